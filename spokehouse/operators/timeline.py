@@ -1,0 +1,49 @@
+"""Turning dated changes into the state at the end of each of a list of days."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def _days_sql(days: Sequence[date]) -> str:
+    literals = ", ".join(f"DATE'{day}'" for day in sorted(set(days)))
+    return f"CAST(array({literals}) AS ARRAY<DATE>)"
+
+
+def on_each_day(spans: DataFrame, days: Sequence[date], first: str, until: str) -> DataFrame:
+    """Repeat each row for every listed ``snapshot_date`` from ``first`` up to but not including ``until``.
+
+    Both are SQL date expressions, and a null ``until`` is an open end.
+    """
+    covered = f"filter({_days_sql(days)}, day -> day >= _first AND (_until IS NULL OR day < _until))"
+    bounded = spans.selectExpr("*", f"{first} AS _first", f"{until} AS _until")
+    return bounded.selectExpr("*", f"explode({covered}) AS snapshot_date").drop("_first", "_until")
+
+
+def span_changes(spans: DataFrame, first: str, until: str, **measures: str) -> DataFrame:
+    """Each span as two changes: its measures are added on day ``first`` and taken off on day ``until``."""
+    ends = f"stack(2, {first}, 1, {until}, -1) AS (snapshot_date, _sign)"
+    signed = [f"_sign * bigint({measure}) AS {name}" for name, measure in measures.items()]
+    return spans.selectExpr("*", ends).where("snapshot_date IS NOT NULL").selectExpr("snapshot_date", *signed)
+
+
+def running_totals(changes: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each listed day, the sum of every measure's changes up to and including that ``snapshot_date``.
+
+    Changes are summed per day first, so the ordered window only ever sees one row per calendar day.
+    """
+    measures = [column for column in changes.columns if column != "snapshot_date"]
+    listed = changes.sparkSession.sql(f"SELECT explode({_days_sql(days)}) AS snapshot_date, true AS _listed")
+    so_far = Window.orderBy("snapshot_date")
+    return (
+        changes.unionByName(listed, allowMissingColumns=True)
+        .groupBy("snapshot_date")
+        .agg(F.expr("bool_or(_listed) AS _listed"), *[F.expr(f"coalesce(sum({m}), 0) AS {m}") for m in measures])
+        .withColumns({measure: F.sum(measure).over(so_far) for measure in measures})
+        .where("_listed")
+        .drop("_listed")
+    )

@@ -11,12 +11,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.anomaly_rules import top_rules_hit
 from spokehouse.analytics.star import Star
-from spokehouse.domains import BIKES, DIM_BIKE, DIM_STATION, DIM_USER, RENTALS, STATIONS, USERS, Domain
+from spokehouse.domains import (
+    BIKES,
+    DIM_BIKE,
+    DIM_STATION,
+    DIM_USER,
+    RENTALS,
+    RIDER,
+    START_STATION,
+    STATIONS,
+    USERS,
+    Domain,
+    Link,
+)
 from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, money_parts, percentage
 from spokehouse.operators.facts import started_on, started_since
 from spokehouse.operators.frames import union_all
@@ -46,6 +58,12 @@ def _dated(rows: DataFrame, day: date) -> DataFrame:
     return rows.withColumn("snapshot_date", F.lit(day))
 
 
+def _pointers(star: Star, link: Link, period: Column, by_id: bool) -> DataFrame:
+    """For each fact of the period, the id or the version it points at, in the dimension's own column names."""
+    names = {link.id: link.dimension.id, **({} if by_id else {link.version_start: "effective_from"})}
+    return star.facts(*names, "start_month", "date_sk").where(period).select(*names).toDF(*names.values())
+
+
 def anomalous_rental(star: Star, day: date) -> DataFrame:
     """The share of all rentals that their source flagged, and the anomaly rules they hit most, if tagged."""
     totals = star.facts("is_flagged", "anomaly_rules_hit").agg(
@@ -75,13 +93,12 @@ def _anomaly_columns(totals: DataFrame) -> DataFrame:
     )
 
 
-def station_availability(star: Star, day: date) -> DataFrame:
-    """Per current station version, its capacity less the day's rental starts tied to it. May be negative."""
-    starts = (
-        star.facts("start_station_id", "start_station_from", "start_month", "date_sk")
-        .where(started_on(day))
-        .selectExpr("start_station_id AS station_id", "start_station_from AS effective_from")
-    )
+def station_availability(star: Star, day: date, by_id: bool = False) -> DataFrame:
+    """Per current station version, its capacity less the day's rental starts tied to it. May be negative.
+
+    With ``by_id``, starts tied to an earlier version of the station, or to none, count as well.
+    """
+    starts = _pointers(star, START_STATION, started_on(day), by_id)
     return _availability_columns(_dated(star.current(DIM_STATION), day), starts)
 
 
@@ -126,15 +143,13 @@ def engagement_start(day: date) -> date:
     return day - timedelta(days=ENGAGEMENT_DAYS)
 
 
-def rider_engagement(star: Star, day: date) -> DataFrame:
-    """The share of current rider versions with a recent rental tied to that very version."""
-    active = (
-        star.facts("user_id", "user_from", "start_month", "date_sk")
-        .where(started_since(engagement_start(day)))
-        .selectExpr("user_id", "user_from AS effective_from", "true AS is_active")
-        .distinct()
-    )
-    riders = star.current(DIM_USER).join(active, ["user_id", "effective_from"], "left")
+def rider_engagement(star: Star, day: date, by_id: bool = False) -> DataFrame:
+    """The share of current rider versions with a recent rental tied to that very version.
+
+    With ``by_id``, rentals tied to an earlier version of the rider, or to none, count as well.
+    """
+    active = _pointers(star, RIDER, started_since(engagement_start(day)), by_id).distinct()
+    riders = star.current(DIM_USER).join(active.selectExpr("*", "true AS is_active"), active.columns, "left")
     totals = riders.selectExpr("count(*) AS total_registered", "count(is_active) AS active_last_30d")
     return _engagement_columns(_dated(totals, day))
 

@@ -11,9 +11,10 @@ from spokehouse.analytics.kpis import engagement_start
 from spokehouse.analytics.star import Star
 from spokehouse.domains import BIKE, DIM_BIKE, DIM_STATION, DIM_USER, RENTALS, RIDER, START_STATION, Dimension
 from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, money_parts, money_total, percentage
-from spokehouse.operators.as_of import join_as_of, profile
+from spokehouse.operators.as_of import join_as_of
 from spokehouse.operators.facts import started_since
 from spokehouse.operators.frames import side_by_side
+from spokehouse.operators.profile import profile
 
 # The sales channels that get a column of their own in the revenue trend.
 CHANNELS = ("app", "kiosk", "corporate")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import LINKS, RENTALS, Dimension, Domain
 from spokehouse.functions.times import instant
-from spokehouse.operators.as_of import profile
+from spokehouse.governance import read_as
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, tie_to_versions
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.profile import profile
 from spokehouse.operators.scd2 import build_versions
 from spokehouse.operators.validation import first_valid_offers, narrowed, valid_offers
 from spokehouse.warehouse import Warehouse
@@ -77,6 +78,25 @@ class StoredStar(Star):
         return self.warehouse.calendar.read() if self.warehouse.calendar.head() else super().calendar()
 
 
+class GovernedStar(StoredStar):
+    """The curated tables as one role sees them, so that every report inherits its masks and row filters."""
+
+    def __init__(self, warehouse: Warehouse, role: str):
+        super().__init__(warehouse)
+        self.role = role
+
+    def raw(self, domain: Domain) -> DataFrame:
+        """Raw text cannot be masked, so only load times and ids show."""
+        ids = [link.id for link in LINKS] if domain == RENTALS else []
+        return super().raw(domain).select("_loaded_at", domain.id, *ids)
+
+    def versions(self, dimension: Dimension) -> DataFrame:
+        return read_as(self.warehouse, f"curated/{dimension.name}", self.role)
+
+    def facts(self, *columns: str) -> DataFrame:
+        return read_as(self.warehouse, "curated/fact_rental", self.role).selectExpr(*columns)
+
+
 class ReplayedStar(Star):
     """What curating the raw rows load by load would store, derived on the fly and only as far as it is asked for.
 

@@ -2,46 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
-TIME_SLICES = 256
-
-
-@dataclass(frozen=True)
-class Profile:
-    """Size, span of load times (epoch microseconds) and hot ids of a batch."""
-
-    rows: int
-    first_load: int
-    last_load: int
-    hot_ids: Mapping[str, Sequence[str]]
+from spokehouse.operators.profile import Profile
 
-    def time_slice(self, time: str) -> Column:
-        """Which of the equal slices of the span a time falls in. The outer two slices are open-ended."""
-        width = (self.last_load - self.first_load) // TIME_SLICES + 1
-        clamped = f"greatest(least(unix_micros({time}), {self.last_load}L), {self.first_load}L)"
-        return F.expr(f"({clamped} - ({self.first_load}L)) DIV {width}L")
-
-
-def profile(batch: DataFrame, id_columns: Sequence[str] = ()) -> Profile:
-    """Measure a batch in one pass. A fixed-size sketch finds the ids that hold ``HOT_SHARE`` of its rows."""
-    most = round(1 / HOT_SHARE)
-    rows, first_load, last_load, *frequent = batch.selectExpr(
-        "count(*)",
-        "unix_micros(min(_loaded_at))",
-        "unix_micros(max(_loaded_at))",
-        *[f"approx_top_k({column}, {most}, {10 * most})" for column in id_columns],
-    ).first()
-    hot_ids = {
-        column: [item for item, count in items or [] if item is not None and count >= HOT_SHARE * rows]
-        for column, items in zip(id_columns, frequent, strict=True)
-    }
-    return Profile(rows, first_load or 0, last_load or 0, hot_ids)
+TIME_SLICES = 256
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, batch: Profile) -> DataFrame:
@@ -55,9 +21,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, batch:
     is_hot = F.col(key).isNull() | F.col(key).isin(list(batch.hot_ids.get(key, ())))
 
     def salt(column: str) -> Column:
-        return F.when(is_hot, batch.time_slice(column)).otherwise(0)
+        return F.when(is_hot, _time_slice(column, batch)).otherwise(0)
 
-    # An open end is null, which the clamp of time_slice reads as the last slice.
+    # An open end is null, which falls in the last slice.
     listed = versions.withColumn("_version_slice", F.explode(F.sequence(salt("effective_from"), salt("effective_to"))))
     listed = listed.withColumnsRenamed({key: "_version_id", "effective_from": "_from", "effective_to": "_to"})
     matches = F.expr(
@@ -65,3 +31,10 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, batch:
     )
     joined = rows.withColumn("_slice", salt(time)).join(listed, matches, "left")
     return joined.drop("_slice", "_version_slice", "_version_id", "_from", "_to")
+
+
+def _time_slice(time: str, batch: Profile) -> Column:
+    """Which of the equal slices of the batch's span a time falls in. The outer two slices are open-ended."""
+    width = (batch.last_load - batch.first_load) // TIME_SLICES + 1
+    clamped = f"greatest(least(unix_micros({time}), {batch.last_load}L), {batch.first_load}L)"
+    return F.expr(f"({clamped} - ({batch.first_load}L)) DIV {width}L")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import Link
 from spokehouse.functions.times import date_key, date_key_of
-from spokehouse.operators.as_of import Profile, join_as_of
+from spokehouse.operators.as_of import join_as_of
 from spokehouse.operators.dedup import keep_first
+from spokehouse.operators.profile import Profile
 
 
 def as_facts(offers: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], batch:
     """Add, per link, the key and start of the version that was current at ``_curated_at``; null without one."""
     for link, table in versions.items():
         # Versions closed before the batch began cannot match, so a routine run joins current versions only.
-        candidates = table.where(f"effective_to IS NULL OR effective_to > timestamp_micros({batch.first_load}L)")
+        candidates = table.where(f"effective_to IS NULL OR effective_to > {batch.first_load_sql}")
         candidates = candidates.selectExpr(
             f"{link.dimension.id} AS {link.id}",
             f"{link.dimension.surrogate_key} AS {link.surrogate_key}",

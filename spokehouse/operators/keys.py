@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fresh_key(stored: DataFrame, column: str) -> Column:
-    """A number that is unique among the new rows and greater than every stored one.
+def fresh_key(column: str, stored: DataFrame | None) -> Column:
+    """A number that is unique among the new rows and greater than every ``column`` of ``stored``.
 
     Each task numbers its rows in a range of its own, so unlike a 64-bit hash the keys cannot collide at any
     scale. Apply it after the last shuffle before the write: a retried task then replaces its whole range.
     """
-    greatest = stored.agg(F.coalesce(F.max(column), F.lit(0))).scalar()
-    return greatest + 1 + F.monotonically_increasing_id()
+    key = F.expr("monotonically_increasing_id() + 1")
+    return key if stored is None else key + stored.selectExpr(f"coalesce(max({column}), 0)").scalar()

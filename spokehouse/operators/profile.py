@@ -1,0 +1,40 @@
+"""Measuring a batch before it is processed, so that a job can skip it, prune its scans and salt its hot ids."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+HOT_SHARE = 0.01
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Size, span of load times (in epoch microseconds) and hot ids of a batch."""
+
+    rows: int
+    first_load: int
+    last_load: int
+    hot_ids: Mapping[str, Sequence[str]]
+
+    @property
+    def first_load_sql(self) -> str:
+        return f"timestamp_micros({self.first_load}L)"
+
+
+def profile(batch: DataFrame, id_columns: Sequence[str] = ()) -> Profile:
+    """Measure a batch in one pass. A fixed-size sketch finds the ids that hold ``HOT_SHARE`` of its rows."""
+    most = round(1 / HOT_SHARE)
+    rows, first_load, last_load, *frequent = batch.selectExpr(
+        "count(*)",
+        "unix_micros(min(_loaded_at))",
+        "unix_micros(max(_loaded_at))",
+        *[f"approx_top_k({column}, {most}, {10 * most})" for column in id_columns],
+    ).first()
+    hot_ids = {
+        column: [item for item, count in items or [] if item is not None and count >= HOT_SHARE * rows]
+        for column, items in zip(id_columns, frequent, strict=True)
+    }
+    return Profile(rows, first_load or 0, last_load or 0, hot_ids)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import Domain, Link, Rule
 from spokehouse.operators.dedup import keep_first, newest_per_id, newest_per_load, recency
+from spokehouse.operators.frames import union_all
 
 
 def typed(raw: DataFrame, domain: Domain, keep: Sequence[str] = ()) -> DataFrame:
@@ -88,17 +89,20 @@ def check_references(rentals: DataFrame, known: Mapping[Link, DataFrame]) -> Dat
     return rentals.withColumn("_ref_checks_passed", F.expr(all_found)).drop(*found)
 
 
-def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain) -> DataFrame:
+def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_load: str) -> DataFrame:
     """The validated rows that an upsert must write, with ``_is_update`` true where the id is stored already.
 
     Both sides are ranked by their raw text, so the outcome is the same however the rows were split into batches.
+    ``first_load`` is SQL for the earliest load time in ``rows``. Stored rows before it lose whatever they hold,
+    so only their ids are read.
     """
     texts = [f"_source_text.{name}" if name in domain.converted_columns else name for name in domain.raw_columns[1:]]
     rank = f"struct({', '.join(recency(texts))})"
-    ranks = stored.selectExpr(f"{domain.id} AS _stored_id", f"{rank} AS _stored_rank")
+    identity = [f"{domain.id} AS _stored_id", "true AS _is_update"]
+    older = stored.where(f"_loaded_at < {first_load}").selectExpr(*identity)
+    rivals = stored.where(f"_loaded_at >= {first_load}").selectExpr(*identity, f"{rank} AS _stored_rank")
     return (
-        rows.join(ranks, F.expr(f"{domain.id} <=> _stored_id"), "left")
-        .withColumn("_is_update", F.expr("_stored_rank IS NOT NULL"))
-        .where(f"NOT _is_update OR {rank} > _stored_rank")
+        rows.join(union_all([rivals, older]), F.expr(f"{domain.id} <=> _stored_id"), "left")
+        .where(f"_stored_rank IS NULL OR {rank} > _stored_rank")
         .drop("_stored_id", "_stored_rank")
     )

@@ -16,29 +16,31 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import DIMENSIONS, DOMAINS, LINKS, RENTALS, Dimension, Domain
 from spokehouse.functions.times import instant
-from spokehouse.operators.as_of import Profile, profile
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
 from spokehouse.operators.keys import fresh_key
+from spokehouse.operators.profile import profile
 from spokehouse.operators.scd2 import version_changes
 from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.plans.audit import FAILED, Counts, Step, audited
 from spokehouse.session import concurrently
+from spokehouse.sources.table import UPSERT, Table
 from spokehouse.warehouse import Warehouse
 
-# A curated commit is labelled with the last validated commit it covers, so data and progress move together.
-_COVERS = "validated-"
 
-
-def curate_validated(warehouse: Warehouse, run_time: datetime, domains: Sequence[Domain] = DOMAINS) -> list[Step]:
+def curate_validated(
+    warehouse: Warehouse, run_time: datetime, domains: Sequence[Domain] = DOMAINS, strict_references: bool = False
+) -> list[Step]:
     """Merge the passing validated rows into the dimensions, then the facts. A failure stops no other table.
 
-    Only rows validated since a table's last merge are read. A table without any passing row is skipped.
+    Only rows validated since a table's last merge are read. A table without any passing row is skipped. With
+    ``strict_references``, rentals that name an unknown rider, bike or start station stay out of the facts.
     """
     jobs = [partial(_curate_validated, warehouse, domain, run_time) for domain in domains if domain in DIMENSIONS]
     steps = concurrently(warehouse.spark, jobs)
     if RENTALS in domains:
-        steps.append(_curate_validated(warehouse, RENTALS, run_time))
+        passing = "_dq_passed AND _ref_checks_passed" if strict_references else "_dq_passed"
+        steps.append(_curate_validated(warehouse, RENTALS, run_time, passing))
     return steps
 
 
@@ -66,16 +68,14 @@ def _operation(domain: Domain) -> str:
     return "SCD2_MERGE" if domain in DIMENSIONS else "MERGE"
 
 
-def _curate_validated(warehouse: Warehouse, domain: Domain, run_time: datetime) -> Step:
+def _curate_validated(warehouse: Warehouse, domain: Domain, run_time: datetime, passing: str = "_dq_passed") -> Step:
     source, target = warehouse.validated[domain], warehouse.curated[domain]
     with audited(warehouse, target, domain, _operation(domain)) as step:
-        labels = [commit.label for commit in target.commits() if commit.label.startswith(_COVERS)]
-        covered = max((int(label.removeprefix(_COVERS)) for label in labels), default=0)
-        label = f"{_COVERS}{source.head()}"
-        offers = source.read(after=covered).where("_dq_passed").selectExpr(*domain.columns)
+        position = source.position_label()
+        offers = source.read(after=target.covers(source)).where(passing).selectExpr(*domain.columns)
         offers = offers.withColumn("_loaded_at", instant(run_time))
-        counts = _merge(warehouse, domain, offers, _profile(offers, domain), label)
-        if counts.rows_processed or not source.read().where("_dq_passed").isEmpty():
+        counts = _merge(warehouse, domain, offers, source=offers, label=position)
+        if counts.rows_processed or not source.read().where(passing).isEmpty():
             step.report(counts)
     return step
 
@@ -83,44 +83,47 @@ def _curate_validated(warehouse: Warehouse, domain: Domain, run_time: datetime)
 def _curate_loads(warehouse: Warehouse, domain: Domain, raw: DataFrame, batch_label: str | None) -> Step:
     with audited(warehouse, warehouse.curated[domain], domain, _operation(domain), batch_label) as step:
         offers = valid_offers(raw, domain) if domain in DIMENSIONS else first_valid_offers(raw, domain)
-        counts = _merge(warehouse, domain, offers, _profile(raw, domain))
+        counts = _merge(warehouse, domain, offers, source=raw)
         if counts.rows_inserted or (counts.rows_processed and not offers.isEmpty()):
             step.report(counts)
     return step
 
 
-def _profile(rows: DataFrame, domain: Domain) -> Profile:
-    return profile(rows, [] if domain in DIMENSIONS else [link.id for link in LINKS])
-
-
-def _merge(warehouse: Warehouse, domain: Domain, offers: DataFrame, batch: Profile, label: str | None = None) -> Counts:
+def _merge(
+    warehouse: Warehouse, domain: Domain, offers: DataFrame, source: DataFrame, label: str | None = None
+) -> Counts:
+    """Merge valid offers. Sizes and ids are taken from ``source``, the rows behind them, which needs no shuffle."""
+    batch = profile(source, [] if domain in DIMENSIONS else [link.id for link in LINKS])
     if not batch.rows:
         return Counts()
+    table = warehouse.curated[domain]
+    stored = table.read_for(source.select(domain.id), batch.rows)
     if domain in DIMENSIONS:
-        inserted, closed = _merge_versions(warehouse, DIMENSIONS[domain], offers, batch, label)
+        inserted, closed = _merge_versions(table, stored, offers, DIMENSIONS[domain], label)
     else:
-        inserted, closed = _insert_facts(warehouse, offers, batch, label), 0
+        versions = {
+            link: warehouse.curated[link.dimension.domain].read_for(link.ids_in(source), batch.rows) for link in LINKS
+        }
+        unseen = offers.join(stored, RENTALS.id, "left_anti")
+        inserted, closed = _insert_facts(table, tie_to_versions(as_facts(unseen), versions, batch), label), 0
     return Counts(batch.rows, rows_inserted=inserted, rows_updated=closed, rows_skipped=batch.rows - inserted)
 
 
 def _merge_versions(
-    warehouse: Warehouse, dimension: Dimension, offers: DataFrame, batch: Profile, label: str | None
+    table: Table, stored: DataFrame, offers: DataFrame, dimension: Dimension, label: str | None
 ) -> tuple[int, int]:
     """Close and insert in one commit, so no failure can leave an id with two current versions, or with none."""
-    table, key = warehouse.curated[dimension.domain], dimension.surrogate_key
-    current = table.read_for(offers.select(dimension.id), batch.rows).where("is_current")
-    changes = version_changes(current, offers, dimension).withColumns(
-        {"_is_new": F.col(key).isNull(), key: F.coalesce(key, fresh_key(table.read(), key))}
-    )
+    key, head = dimension.surrogate_key, table.head()
+    # Every merge inserts, so the last commit holds the greatest key.
+    new_key = fresh_key(key, table.read(after=head - 1) if head else None)
+    changes = version_changes(stored.where("is_current"), offers, dimension)
+    changes = changes.withColumns({"_is_new": F.col(key).isNull(), key: F.coalesce(key, new_key)})
     written = table.upsert(changes, label, inserted="count_if(_is_new)")
     return written["inserted"], written["rows"] - written["inserted"]
 
 
-def _insert_facts(warehouse: Warehouse, offers: DataFrame, batch: Profile, label: str | None) -> int:
-    table = warehouse.facts
-    unseen = offers.join(table.read_for(offers.select(RENTALS.id), batch.rows), RENTALS.id, "left_anti")
-    versions = {
-        link: warehouse.curated[link.dimension.domain].read_for(link.ids_in(offers), batch.rows) for link in LINKS
-    }
-    facts = clustered_by_date(tie_to_versions(as_facts(unseen), versions, batch))
-    return table.append(facts.withColumn("rental_sk", fresh_key(table.read(), "rental_sk")), label)["rows"]
+def _insert_facts(table: Table, facts: DataFrame, label: str | None) -> int:
+    # Upserts only amend facts, so the greatest key is in the last commit of another kind.
+    inserts = [commit.number for commit in table.live_commits() if commit.kind != UPSERT]
+    new_key = fresh_key("rental_sk", table.read(after=inserts[-1] - 1) if inserts else None)
+    return table.append(clustered_by_date(facts).withColumn("rental_sk", new_key), label)["rows"]

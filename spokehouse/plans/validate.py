@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import CHECKED_LINKS, DIMENSIONS, DOMAINS, RENTALS, Domain, domain_named
 from spokehouse.functions.times import instant
-from spokehouse.operators.as_of import profile
 from spokehouse.operators.ledger import consumed_rows, pending_rows
+from spokehouse.operators.profile import profile
 from spokehouse.operators.validation import check_references, newer_than_stored, validate
 from spokehouse.plans.audit import FAILED, SUCCESS, Counts, Step, audited
 from spokehouse.session import concurrently
@@ -32,6 +32,7 @@ def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime)
     """Upsert a domain's pending raw rows, and drain exactly those rows once that has succeeded."""
     domain = domain_named(domain_name)
     with audited(warehouse, warehouse.validated[domain], domain, "VALIDATE") as step:
+        position = warehouse.raw[domain].position_label()
         pending = pending_raw(warehouse, domain)
         try:
             step.report(_upsert(warehouse, domain, pending, run_time))
@@ -40,7 +41,7 @@ def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime)
             raise
     if step.status != SUCCESS:
         return [step]
-    return [step, _drain(warehouse, domain, pending, run_time)]
+    return [step, _drain(warehouse, domain, pending, run_time, position)]
 
 
 def validate_rows(
@@ -53,8 +54,12 @@ def validate_rows(
 
 
 def pending_raw(warehouse: Warehouse, domain: Domain) -> DataFrame:
-    """The raw rows not drained yet. Rows that arrive after this call are not part of the frame."""
-    return pending_rows(warehouse.raw[domain].read(), warehouse.ledger.read(), domain)
+    """The raw rows not drained yet. Rows that arrive after this call are not part of the frame.
+
+    Files that a run has drained as a whole are not opened again, so the cost follows the backlog and not history.
+    """
+    raw = warehouse.raw[domain]
+    return pending_rows(raw.read(after=warehouse.ledger.covers(raw)), warehouse.ledger.read(), domain)
 
 
 def drain_raw(warehouse: Warehouse, domain_name: str, attempts: DataFrame, run_time: datetime) -> Step:
@@ -72,9 +77,10 @@ def _upsert(warehouse: Warehouse, domain: Domain, raw: DataFrame, run_time: date
     if not batch.rows:
         return None
     # This filter removes no row. It lets the scan pass over the files of older, drained loads.
-    raw = raw.where(f"_loaded_at >= timestamp_micros({batch.first_load}L)")
+    raw = raw.where(f"_loaded_at >= {batch.first_load_sql}")
     table = warehouse.validated[domain]
-    rows = newer_than_stored(validate(raw, domain), table.read_for(raw.select(domain.id), batch.rows), domain)
+    stored = table.read_for(raw.select(domain.id), batch.rows)
+    rows = newer_than_stored(validate(raw, domain), stored, domain, batch.first_load_sql)
     if domain == RENTALS:
         known = {
             link: warehouse.validated[link.dimension.domain].read_for(link.ids_in(raw), batch.rows)
@@ -95,15 +101,17 @@ def _upsert(warehouse: Warehouse, domain: Domain, raw: DataFrame, run_time: date
     )
 
 
-def _drain(warehouse: Warehouse, domain: Domain, rows: DataFrame, run_time: datetime) -> Step:
+def _drain(warehouse: Warehouse, domain: Domain, rows: DataFrame, run_time: datetime, label: str | None = None) -> Step:
     with audited(warehouse, warehouse.raw[domain], domain, "TRUNCATE_RAW") as step:
-        drained = _record_attempt(warehouse, domain, rows, SUCCESS, run_time)
+        drained = _record_attempt(warehouse, domain, rows, SUCCESS, run_time, label)
         step.report(Counts(rows_processed=drained) if drained else None)
     return step
 
 
-def _record_attempt(warehouse: Warehouse, domain: Domain, rows: DataFrame, status: str, run_time: datetime) -> int:
+def _record_attempt(
+    warehouse: Warehouse, domain: Domain, rows: DataFrame, status: str, run_time: datetime, label: str | None = None
+) -> int:
     """Enter the batches of ``rows`` in the ledger and return the number of rows."""
     attempt = {"domain": F.lit(domain.name), "attempted_at": instant(run_time), "status": F.lit(status)}
     batches = rows.selectExpr("_load_id AS load_id").groupBy("load_id").count().withColumns(attempt)
-    return warehouse.ledger.append(batches, raw_rows="coalesce(sum(count), 0)")["raw_rows"]
+    return warehouse.ledger.append(batches, label, raw_rows="coalesce(sum(count), 0)")["raw_rows"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -62,7 +61,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty shared folder that lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return Folder(spark, shared).make_temporary(f"spokehouse-{uuid.uuid4().hex}").path
+    return Folder(spark, shared).make_temporary("spokehouse")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

@@ -5,65 +5,63 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)
+
+
 class Folder:
-    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+    """A folder on a Hadoop-compatible file system. It need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = path.rstrip("/")
-        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
+        self._jvm = spark._jvm
+        self._location = _java_class(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
-
-    def child(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
-
-    def qualified_path(self) -> str:
-        """The absolute path with its scheme, as Spark reports it for the files inside."""
-        return self._files.makeQualified(self._location).toString().rstrip("/")
+        # The absolute path with its scheme, as Spark reports it for the files inside.
+        self.qualified_path = self._files.makeQualified(self._location).toString().rstrip("/")
 
     def glob(self, pattern: str) -> list[str]:
-        """Sorted paths matching ``pattern``, relative to this folder."""
-        matches = self._files.globStatus(self.child(pattern)._location)
-        if not matches:
-            return []
+        """The sorted names that match ``pattern``."""
+        matches = self._files.globStatus(self._child(pattern))
+        paths = _java_class(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
         # Printed as "{path,path}" inside the JVM, so a long listing costs one call rather than several per entry.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(entry[:-1] for entry in listing.split(f"{self.qualified_path()}/")[1:])
+        listing = _java_class(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{self.qualified_path}/")[1:])
 
     def size_in_bytes(self) -> int:
         if not self._files.exists(self._location):
             return 0
         return self._files.getContentSummary(self._location).getLength()
 
-    def make(self) -> None:
-        self._files.mkdirs(self._location)
-
-    def make_temporary(self, name: str) -> Folder:
-        """Make a new child folder that is removed when the application ends."""
-        child = self.child(name)
-        if self._files.exists(child._location):
-            raise FileExistsError(child.path)
-        child.make()
-        self._files.deleteOnExit(child._location)
-        return child
+    def make(self, name: str = "") -> None:
+        self._files.mkdirs(self._child(name))
 
-    def rename_to(self, target: Folder) -> None:
-        if self._files.exists(target._location) or not self._files.rename(self._location, target._location):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+    def make_temporary(self, prefix: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        self._files.deleteOnExit(self._child(name))
+        return f"{self.path}/{name}"
 
     @contextmanager
-    def staging(self) -> Iterator[Folder]:
-        """A new child path that Spark's readers ignore. What is not renamed away from it is removed."""
-        staged = self.child(f"_staging-{uuid.uuid4().hex}")
+    def staging(self) -> Iterator[str]:
+        """Yield a new name that Spark's readers ignore. What is written there and not renamed is removed."""
+        name = f"_staging-{uuid.uuid4().hex}"
         try:
-            yield staged
+            yield name
         finally:
-            self._files.delete(staged._location, True)
+            self._files.delete(self._child(name), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def _child(self, name: str):
+        return self._location.suffix(f"/{name}")

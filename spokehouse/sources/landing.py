@@ -93,7 +93,7 @@ class LandingFolder(Landing):
         )
 
     def _relative(self, path: Column) -> Column:
-        return F.substr(path, F.lit(len(Folder(self.spark, self.path).qualified_path()) + 2))
+        return F.substr(path, F.lit(len(Folder(self.spark, self.path).qualified_path) + 2))
 
     def _paths_except(self, loaded_files: DataFrame) -> list[str]:
         """Paths of the files not loaded yet, from the folder listing alone; no file is opened."""

@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from spokehouse.sources.folder import Folder
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
+_NUMBER = "bigint(substring_index(commit, '-', 1))"
 
 # Ids are broadcast as 8-byte hashes, so a bound on their number is a bound on the size.
 MAX_BROADCAST_IDS = 2_000_000
@@ -88,18 +89,22 @@ class Table:
         """Number of the last commit, 0 for a table never written."""
         return max((commit.number for commit in self.commits()), default=0)
 
+    def position_label(self) -> str:
+        """A label for a commit to another table, saying that it covers this table as it is now."""
+        return f"{self.name}-{self.head()}"
+
+    def covers(self, source: Table) -> int | None:
+        """The last commit of ``source`` that a commit here is labelled with, so data and progress move together."""
+        positions = [commit.label.rpartition("-") for commit in self.commits()]
+        return max((int(number) for name, _, number in positions if name == source.name), default=None)
+
     def read(self, after: int | None = None) -> DataFrame:
         """The table's rows, or only those written after commit number ``after``."""
         commits = [commit for commit in self.live_commits() if commit.number > (after or 0)]
-        rows = self._scan([commit.folder_name for commit in commits])
-        upserts = [commit.folder_name for commit in commits[1:] if commit.kind == UPSERT]
-        if upserts:
-            last = self._scan(upserts).groupBy(F.col(self.key).alias("_key")).agg(F.max("commit").alias("_last"))
-            rows = rows.join(last, F.expr(f"{self.key} <=> _key AND commit < _last"), "left_anti")
-        rows = rows.selectExpr(*self.schema.names)
-        if self.existing and after is None:
-            rows = self.spark.read.schema(self.schema).parquet(self.existing).unionByName(rows)
-        return rows
+        if self.existing is None or after is not None:
+            return self._merged(commits)
+        adopted = self.spark.read.schema(self.schema).parquet(self.existing)
+        return adopted.unionByName(self._merged(commits)) if commits else adopted
 
     def read_for(self, ids: DataFrame, at_most: int) -> DataFrame:
         """At least the rows matching ``ids``, a one-column frame of no more than ``at_most`` rows.
@@ -107,11 +112,9 @@ class Table:
         A small batch filters a large table during its scan, so the join that follows shuffles only what the
         batch touches. Beyond the broadcast bound the whole table is returned and that join does the work.
         """
-        if at_most > MAX_BROADCAST_IDS or self.folder.size_in_bytes() < MIN_BYTES_WORTH_NARROWING:
+        if self.existing or at_most > MAX_BROADCAST_IDS or self.folder.size_in_bytes() < MIN_BYTES_WORTH_NARROWING:
             return self.read()
-        (column,) = ids.columns
-        wanted = F.broadcast(ids.selectExpr(f"xxhash64({column}) AS _wanted"))
-        return self.read().join(wanted, F.expr(f"xxhash64({column}) = _wanted"), "left_semi")
+        return self._merged(self.live_commits(), ids)
 
     def stream(self) -> DataFrame:
         """The commits of an append-only table as a stream. A micro-batch holds whole commits."""
@@ -139,14 +142,33 @@ class Table:
         stored = self.commits()
         return [f"{self.path}/{commit.folder_name}" for commit in sorted(set(stored) - set(self.live_commits()))]
 
+    def _merged(self, commits: Sequence[Commit], ids: DataFrame | None = None) -> DataFrame:
+        """The rows of these commits, without those whose key a later upsert wrote again."""
+
+        def scan(chosen: Sequence[Commit]) -> DataFrame:
+            rows = self._scan([commit.folder_name for commit in chosen])
+            if ids is None:
+                return rows
+            hashed = f"xxhash64({ids.columns[0]})"
+            return rows.join(F.broadcast(ids.selectExpr(f"{hashed} AS _id")), F.expr(f"{hashed} = _id"), "left_semi")
+
+        rows = scan(commits)
+        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
+            later = scan(upserts).groupBy(F.expr(f"{self.key} AS _key")).agg(F.expr(f"max({_NUMBER}) AS _last"))
+            rows = rows.join(later, F.expr(f"{self.key} <=> _key AND {_NUMBER} < _last"), "left_anti")
+        return self._declared_columns(rows)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("commit", StringType())])
         if not folders:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def _declared_columns(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names)
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None, measures: Mapping[str, str]) -> dict[str, int]:
         with self.folder.staging() as staged:
             counts = self._write(rows, staged, measures)
@@ -154,17 +176,16 @@ class Table:
                 self._publish(staged, kind, label)
         return counts
 
-    def _write(self, rows: DataFrame, staged: Folder, measures: Mapping[str, str]) -> dict[str, int]:
+    def _write(self, rows: DataFrame, staged: str, measures: Mapping[str, str]) -> dict[str, int]:
         # Counted in the writing stage itself: no second pass, and a retried task counts once.
         written = Observation()
         counts = [F.expr(f"{measure} AS `{name}`") for name, measure in {"rows": "count(*)", **measures}.items()]
-        rows = rows.observe(written, *counts).selectExpr(*self.schema.names)
-        rows.write.partitionBy(*self.partition_by).parquet(staged.path)
+        rows = self._declared_columns(rows.observe(written, *counts))
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{staged}")
         return written.get
 
-    def _publish(self, staged: Folder, kind: str, label: str | None) -> None:
-        commit = Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12])
-        staged.rename_to(self.folder.child(commit.folder_name))
+    def _publish(self, staged: str, kind: str, label: str | None) -> None:
+        self.folder.rename(staged, Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)
 
 
 class SnapshotTable(Table):
@@ -175,17 +196,17 @@ class SnapshotTable(Table):
 
     def read(self, after: int | None = None) -> DataFrame:
         folders = [path for path in self._live_folders() if Commit.parse(path.split("/")[0]).number > (after or 0)]
-        return self._scan(folders).selectExpr(*self.schema.names)
+        return self._declared_columns(self._scan(folders))
 
     def latest(self) -> DataFrame:
         """The rows of the greatest stored date. No other date's files are opened."""
-        return self._scan(self._live_folders()[-1:]).selectExpr(*self.schema.names)
+        return self._declared_columns(self._scan(self._live_folders()[-1:]))
 
     def replace_date(self, rows: DataFrame, day: date) -> dict[str, int]:
         """Make ``rows`` the snapshot of ``day``, even if there are none."""
         with self.folder.staging() as staged:
             counts = self._write(rows, staged, {})
-            staged.child(f"snapshot_date={day.isoformat()}").make()
+            self.folder.make(f"{staged}/snapshot_date={day.isoformat()}")
             self._publish(staged, UPSERT, None)
         return counts
 

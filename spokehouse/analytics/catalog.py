@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spokehouse.analytics import kpi_reports, kpis, reports
-from spokehouse.analytics.star import GovernedStar
+from spokehouse.analytics import estimates, integrity, kpi_reports, kpis, network, quality, reports
+from spokehouse.governance import GovernedStar
 from spokehouse.warehouse import Warehouse
 
 _ON_STAR = {
@@ -19,6 +19,7 @@ _ON_STAR = {
         reports.rider_activity,
         reports.bike_status_distribution,
         reports.ebike_battery_levels,
+        reports.bikes_needing_attention,
         reports.station_version_history,
         reports.user_version_history,
         reports.bike_version_history,
@@ -27,7 +28,14 @@ _ON_STAR = {
         reports.rentals_by_month,
         reports.rentals_weekday_weekend,
         reports.rentals_by_quarter,
+        reports.rentals_on_holidays,
         reports.calendar_coverage,
+        quality.late_rentals_per_day,
+        integrity.star_integrity,
+        estimates.rolling_riders,
+        estimates.trip_percentiles,
+        network.service_areas,
+        network.flow_shares,
     )
 }
 _ON_ALL_SNAPSHOTS = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.analytics.kpis import ENGAGEMENT_DAYS
 from spokehouse.analytics.star import Star
+from spokehouse.operators.frames import sort_few
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -14,7 +15,7 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
 
 
-def active_riders(star: Star) -> DataFrame:
+def rolling_riders(star: Star) -> DataFrame:
     """Per ride day, the distinct riders of that day and of the 30 days up to it.
 
     Each day is sketched once, and its sketch is handed on to the later days whose window it falls in.
@@ -31,7 +32,7 @@ def active_riders(star: Star) -> DataFrame:
             F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS riders_30d"),
         )
         .where("riders_day IS NOT NULL")
-        .orderBy("ride_date")
+        .transform(sort_few, "ride_date")
     )
 
 

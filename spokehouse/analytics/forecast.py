@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.star import Star
-from spokehouse.session import cut_lineage
+from spokehouse.sources.scratch import checkpointed
 
 WEEK = 7
 HISTORY_DAYS = 8 * WEEK
@@ -34,7 +34,7 @@ def forecast_starts(star: Star, first_day: date) -> DataFrame:
     Only rides before ``first_day`` enter the prediction. Actual starts are 0 for days still to come.
     """
     # Age 0 is the last known day; the forecast days have the ages -1 to -7.
-    daily = cut_lineage(
+    daily = checkpointed(
         star.facts("start_station_id", "start_time")
         .selectExpr("start_station_id", f"least(datediff(DATE'{first_day}', start_time) - 1, {HISTORY_DAYS}) AS age")
         .where(f"age >= -{WEEK}")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.anomaly_rules import top_rules_hit
@@ -27,12 +27,11 @@ from spokehouse.domains import (
     STATIONS,
     USERS,
     Domain,
-    Link,
 )
 from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, money_parts, percentage
+from spokehouse.operators.days import on_each_day, running_totals, span_changes
 from spokehouse.operators.facts import started_on, started_since
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.timeline import on_each_day, running_totals, span_changes
 
 ENGAGEMENT_DAYS = 30
 LOW_BATTERY_PERCENT = 25
@@ -40,7 +39,7 @@ SERVICE_DUE_KM = 50000
 UNKNOWN_LABEL = "unknown"
 
 # Whether a bike counts towards each figure of the fleet snapshot.
-_FLEET_FIGURES = {
+FLEET_FIGURES = {
     "healthy_bikes": (
         "status != 'maintenance'"
         f" AND (bike_type = 'classic' OR battery_level >= {LOW_BATTERY_PERCENT})"
@@ -58,12 +57,6 @@ def _dated(rows: DataFrame, day: date) -> DataFrame:
     return rows.withColumn("snapshot_date", F.lit(day))
 
 
-def _pointers(star: Star, link: Link, period: Column, by_id: bool) -> DataFrame:
-    """For each fact of the period, the id or the version it points at, in the dimension's own column names."""
-    names = {link.id: link.dimension.id, **({} if by_id else {link.version_start: "effective_from"})}
-    return star.facts(*names, "start_month", "date_sk").where(period).select(*names).toDF(*names.values())
-
-
 def anomalous_rental(star: Star, day: date) -> DataFrame:
     """The share of all rentals that their source flagged, and the anomaly rules they hit most, if tagged."""
     totals = star.facts("is_flagged", "anomaly_rules_hit").agg(
@@ -98,22 +91,18 @@ def station_availability(star: Star, day: date, by_id: bool = False) -> DataFram
 
     With ``by_id``, starts tied to an earlier version of the station, or to none, count as well.
     """
-    starts = _pointers(star, START_STATION, started_on(day), by_id)
-    return _availability_columns(_dated(star.current(DIM_STATION), day), starts)
+    starts = star.facts("start_station_id", star.tied_at(START_STATION)).where(started_on(day))
+    return _availability(star, _dated(star.current(DIM_STATION), day), starts, ["station_id"], by_id)
 
 
 def station_availability_history(star: Star, days: Sequence[date]) -> DataFrame:
     """Rentals loaded after the day they started on never reach that day's snapshot."""
     starts = (
-        star.facts("start_station_id", "start_station_from", "start_time", "_curated_at")
-        .where("to_date(_curated_at) <= to_date(start_time)")
-        .selectExpr(
-            "start_station_id AS station_id",
-            "start_station_from AS effective_from",
-            "to_date(start_time) AS snapshot_date",
-        )
+        star.facts("start_station_id", "start_time", "_curated_at", star.tied_at(START_STATION))
+        .withColumn("snapshot_date", F.to_date("start_time"))
+        .where("to_date(_curated_at) <= snapshot_date")
     )
-    return _availability_columns(stations_by_day(star, days), starts)
+    return _availability(star, stations_by_day(star, days), starts, ["station_id", "snapshot_date"])
 
 
 def stations_by_day(star: Star, days: Sequence[date]) -> DataFrame:
@@ -121,11 +110,20 @@ def stations_by_day(star: Star, days: Sequence[date]) -> DataFrame:
     return on_each_day(star.versions(DIM_STATION), days, *_VERSION_DAYS)
 
 
-def _availability_columns(stations: DataFrame, starts: DataFrame) -> DataFrame:
-    counted = starts.groupBy(*starts.columns).agg(F.expr("count(*) AS starts"))
+def _availability(
+    star: Star, stations: DataFrame, starts: DataFrame, keys: list[str], by_id: bool = False
+) -> DataFrame:
+    """Starts are counted per load before the join, so the busiest station brings no more rows than any other."""
+    per_load = (
+        starts.withColumnsRenamed({"start_station_id": "station_id", star.tied_at(START_STATION): "tied_at"})
+        .groupBy(*keys, "tied_at")
+        .agg(F.expr("count(*) AS starts"))
+    )
+    counts = "true" if by_id else "tied_at >= effective_from"
     return (
-        stations.join(counted, starts.columns, "left")
-        .fillna({"starts": 0})
+        stations.join(per_load, keys, "left")
+        .groupBy("snapshot_date", "station_sk", "station_id", "city_zone", "capacity")
+        .agg(F.expr(f"coalesce(sum(starts) FILTER (WHERE {counts}), 0) AS starts"))
         .select(
             "snapshot_date",
             "station_sk",
@@ -143,39 +141,61 @@ def engagement_start(day: date) -> date:
     return day - timedelta(days=ENGAGEMENT_DAYS)
 
 
+def active_riders(star: Star, day: date) -> DataFrame:
+    """The current rider versions, each with whether it is active on ``day`` by either way of counting.
+
+    A rider ``is_active_by_id`` with any recent rental, and ``is_active_by_version`` with one that is tied to
+    this very version.
+    """
+    tied_at = star.tied_at(RIDER)
+    recent = star.facts("user_id", tied_at).where(started_since(engagement_start(day)))
+    renters = recent.groupBy("user_id").agg(F.expr("count(*) AS rentals"), F.expr(f"max({tied_at}) AS tied_at"))
+    return (
+        star.current(DIM_USER)
+        .join(renters, "user_id", "left")
+        .selectExpr("*", "rentals > 0 AS is_active_by_id", "tied_at >= effective_from AS is_active_by_version")
+    )
+
+
 def rider_engagement(star: Star, day: date, by_id: bool = False) -> DataFrame:
     """The share of current rider versions with a recent rental tied to that very version.
 
     With ``by_id``, rentals tied to an earlier version of the rider, or to none, count as well.
     """
-    active = _pointers(star, RIDER, started_since(engagement_start(day)), by_id).distinct()
-    riders = star.current(DIM_USER).join(active.selectExpr("*", "true AS is_active"), active.columns, "left")
-    totals = riders.selectExpr("count(*) AS total_registered", "count(is_active) AS active_last_30d")
-    return _engagement_columns(_dated(totals, day))
+    active = f"count_if({'is_active_by_id' if by_id else 'is_active_by_version'}) AS active_last_30d"
+    return _engagement_columns(_dated(active_riders(star, day).selectExpr("count(*) AS total_registered", active), day))
 
 
 def rider_engagement_history(star: Star, days: Sequence[date]) -> DataFrame:
     """A rental keeps its rider's version active from the day it is loaded until it is too old, or the version ends.
 
-    Each such span is cut to begin where the version's earlier ones ended, so no rider counts twice on a day. The
-    rentals are reduced to one row per version and load day first, which bounds the window of the busiest rider.
+    Rentals are reduced to one row per rider and load, which bounds the window of the busiest rider, and are then
+    sorted in behind their version. Each span is cut to begin where the version's earlier ones ended, so no rider
+    counts twice on a day.
     """
-    version = ["user_id", "effective_from"]
-    versions = star.versions(DIM_USER).select(*version, "effective_to")
-    earlier = Window.partitionBy(*version).orderBy("loaded_on").rowsBetween(Window.unboundedPreceding, -1)
-    spans = (
-        star.facts("user_id", "user_from", "start_time", "_curated_at")
-        .withColumnRenamed("user_from", "effective_from")
-        .groupBy(*version, F.to_date("_curated_at").alias("loaded_on"))
+    versions = star.versions(DIM_USER).selectExpr("user_id", "effective_from", "effective_to")
+    rentals = (
+        star.facts("user_id", "start_time", "_curated_at", star.tied_at(RIDER))
+        .groupBy("user_id", F.expr(f"{star.tied_at(RIDER)} AS tied_at"), F.expr("to_date(_curated_at) AS loaded_on"))
         .agg(F.expr(f"to_date(max(start_time)) + {ENGAGEMENT_DAYS + 1} AS stale_on"))
-        .join(versions, version)
-        .withColumn("active_from", F.greatest("loaded_on", F.max("stale_on").over(earlier)))
-        .withColumn("active_until", F.least("stale_on", F.to_date("effective_to")))
-        .where("active_from < active_until")
     )
-    registered = span_changes(versions, *_VERSION_DAYS, total_registered="1")
-    active = span_changes(spans, "active_from", "active_until", active_last_30d="1")
-    return _engagement_columns(running_totals(union_all([registered, active]), days))
+    in_order = Window.partitionBy("user_id").orderBy(F.coalesce("effective_from", "tied_at"), "loaded_on")
+    version = F.expr("last(if(loaded_on IS NULL, struct(effective_from, effective_to), NULL), true)").over(in_order)
+    earlier = Window.partitionBy("user_id", "version").orderBy("loaded_on").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        union_all([versions, rentals])
+        .withColumn("version", version)
+        .where("version IS NOT NULL")
+        .withColumn("counted_until", F.max("stale_on").over(earlier))
+        .selectExpr(
+            "greatest(to_date(version.effective_from), loaded_on, counted_until) AS first",
+            "least(stale_on, to_date(version.effective_to)) AS until",
+            "loaded_on IS NULL AS is_version",
+        )
+        .where("until IS NULL OR first < until")
+    )
+    changes = span_changes(spans, "first", "until", total_registered="is_version", active_last_30d="NOT is_version")
+    return _engagement_columns(running_totals(changes, days))
 
 
 def _engagement_columns(totals: DataFrame) -> DataFrame:
@@ -185,18 +205,18 @@ def _engagement_columns(totals: DataFrame) -> DataFrame:
 
 def fleet_health(star: Star, day: date) -> DataFrame:
     """The share of bikes that are in service, charged and not due for an overhaul."""
-    figures = [f"count_if({test}) AS {name}" for name, test in _FLEET_FIGURES.items()]
+    figures = [f"count_if({test}) AS {name}" for name, test in FLEET_FIGURES.items()]
     return _fleet_columns(_dated(star.current(DIM_BIKE).selectExpr("count(*) AS total_bikes", *figures), day))
 
 
 def fleet_health_history(star: Star, days: Sequence[date]) -> DataFrame:
     """A bike's version counts from the day it opens until the day it closes."""
-    changes = span_changes(star.versions(DIM_BIKE), *_VERSION_DAYS, total_bikes="1", **_FLEET_FIGURES)
+    changes = span_changes(star.versions(DIM_BIKE), *_VERSION_DAYS, total_bikes="1", **FLEET_FIGURES)
     return _fleet_columns(running_totals(changes, days))
 
 
 def _fleet_columns(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({name: F.expr(f"if(total_bikes > 0, {name}, NULL)") for name in _FLEET_FIGURES}).select(
+    return totals.withColumns({name: F.expr(f"if(total_bikes > 0, {name}, NULL)") for name in FLEET_FIGURES}).select(
         "snapshot_date",
         "total_bikes",
         "healthy_bikes",
@@ -242,18 +262,25 @@ def _revenue_columns(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Kpi:
-    """An indicator: the name of its table, the domain it is audited under, and how to compute it."""
+    """An indicator: the name of its table, the domains it is computed from, and how."""
 
     name: str
-    domain: Domain
+    sources: tuple[Domain, ...]
     snapshot: Callable[[Star, date], DataFrame]
     history: Callable[[Star, Sequence[date]], DataFrame]
 
+    @property
+    def domain(self) -> Domain:
+        """The domain it is audited under."""
+        return self.sources[0]
 
-ANOMALOUS_RENTAL = Kpi("kpi_anomalous_rental", RENTALS, anomalous_rental, anomalous_rental_history)
-STATION_AVAILABILITY = Kpi("kpi_station_availability", STATIONS, station_availability, station_availability_history)
-RIDER_ENGAGEMENT = Kpi("kpi_rider_engagement", USERS, rider_engagement, rider_engagement_history)
-FLEET_HEALTH = Kpi("kpi_fleet_health", BIKES, fleet_health, fleet_health_history)
-REVENUE_BY_CHANNEL = Kpi("kpi_arr_by_channel", RENTALS, revenue_by_channel, revenue_by_channel_history)
+
+ANOMALOUS_RENTAL = Kpi("kpi_anomalous_rental", (RENTALS,), anomalous_rental, anomalous_rental_history)
+STATION_AVAILABILITY = Kpi(
+    "kpi_station_availability", (STATIONS, RENTALS), station_availability, station_availability_history
+)
+RIDER_ENGAGEMENT = Kpi("kpi_rider_engagement", (USERS, RENTALS), rider_engagement, rider_engagement_history)
+FLEET_HEALTH = Kpi("kpi_fleet_health", (BIKES,), fleet_health, fleet_health_history)
+REVENUE_BY_CHANNEL = Kpi("kpi_arr_by_channel", (RENTALS,), revenue_by_channel, revenue_by_channel_history)
 
 KPIS = (ANOMALOUS_RENTAL, STATION_AVAILABILITY, RIDER_ENGAGEMENT, FLEET_HEALTH, REVENUE_BY_CHANNEL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.kpis import stations_by_day
@@ -13,7 +13,7 @@ from spokehouse.analytics.star import Star
 from spokehouse.domains import DIM_STATION
 from spokehouse.functions.numeric import percentage
 from spokehouse.operators.graph import connected_components, stationary_shares
-from spokehouse.session import cut_lineage
+from spokehouse.sources.scratch import checkpointed
 
 MIN_TRIPS_PER_LINK = 2
 FOLLOW_TRIP_CHANCE = 0.85
@@ -22,39 +22,28 @@ SHARE_TOLERANCE = 0.001
 _MINUTES_PER_DAY = 24 * 60
 
 
-def _stations(star: Star) -> DataFrame:
-    return cut_lineage(star.current(DIM_STATION).selectExpr("station_id AS node"))
-
-
-def _trips(star: Star) -> DataFrame:
+def _network(star: Star, source: Column, target: Column) -> tuple[DataFrame, DataFrame]:
+    """The stations as ``node``, and the routes between them with their number of trips as ``weight``."""
+    stations = checkpointed(star.current(DIM_STATION).selectExpr("station_id AS node"))
     trips = star.facts("start_station_id", "end_station_id").where("end_station_id IS NOT NULL")
-    return trips.selectExpr("start_station_id AS source", "end_station_id AS target")
-
-
-def _between(stations: DataFrame, routes: DataFrame) -> DataFrame:
+    routes = trips.groupBy(source.alias("source"), target.alias("target")).agg(F.expr("count(*) AS weight"))
     for end in ("source", "target"):
         routes = routes.join(stations.withColumnRenamed("node", end), end)
-    return routes
+    return stations, routes
 
 
 def service_areas(star: Star) -> DataFrame:
     """Each station with its area: the stations it is connected to by chains of repeatedly ridden links."""
-    stations = _stations(star)
-    links = (
-        _trips(star)
-        .groupBy(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-        .count()
-        .where(f"count >= {MIN_TRIPS_PER_LINK}")
-    )
-    areas = connected_components(stations, _between(stations, links))
+    ends = ("start_station_id", "end_station_id")
+    stations, routes = _network(star, F.least(*ends), F.greatest(*ends))
+    areas = connected_components(stations, routes.where(f"weight >= {MIN_TRIPS_PER_LINK}"))
     return areas.selectExpr("node AS station_id", "component AS area_id", "size AS area_stations")
 
 
 def flow_shares(star: Star) -> DataFrame:
     """Each station with its trips and the share of all bikes that ends up there if riders keep their habits."""
-    stations = _stations(star)
-    routes = _trips(star).groupBy("source", "target").agg(F.expr("count(*) AS weight"))
-    routes = cut_lineage(_between(stations, routes))
+    stations, routes = _network(star, F.col("start_station_id"), F.col("end_station_id"))
+    routes = checkpointed(routes)
     traffic = (
         routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, leaving, arriving)")
         .groupBy("node")
@@ -66,6 +55,27 @@ def flow_shares(star: Star) -> DataFrame:
     )
 
 
+def _moves(star: Star) -> DataFrame:
+    """Each rental as a bike that leaves one station and, if it was returned, arrives at another."""
+    ends = "stack(2, start_station_id, start_time, -1, end_station_id, end_time, 1) AS (station_id, moved_at, bikes)"
+    moves = star.facts("start_station_id", "start_time", "end_station_id", "end_time").selectExpr(ends)
+    return moves.where("station_id IS NOT NULL AND moved_at IS NOT NULL")
+
+
+def net_flow(star: Star, day: date) -> DataFrame:
+    """Per station, the bikes that left and came on ``day``. The surplus is what a van has to take away again."""
+    counts = [F.expr("count_if(bikes < 0) AS departures"), F.expr("count_if(bikes > 0) AS arrivals")]
+    traffic = _moves(star).where(F.to_date("moved_at") == day).groupBy("station_id").agg(*counts)
+    return (
+        star.current(DIM_STATION)
+        .select("station_id", "city_zone", "capacity")
+        .join(traffic, "station_id", "left")
+        .fillna(0, ["departures", "arrivals"])
+        .withColumn("surplus", F.expr("arrivals - departures"))
+        .withColumn("pct_of_capacity", percentage("surplus", "capacity"))
+    )
+
+
 def time_availability(star: Star, days: Sequence[date]) -> DataFrame:
     """Per station and day, the share of minutes with at least one bike and one free dock, and the mean stock.
 
@@ -74,11 +84,7 @@ def time_availability(star: Star, days: Sequence[date]) -> DataFrame:
     per minute first, which bounds the list of the busiest station's day at 1440 entries.
     """
     moves = (
-        star.facts("start_station_id", "start_time", "end_station_id", "end_time")
-        .selectExpr(
-            "stack(2, start_station_id, start_time, -1, end_station_id, end_time, 1) AS (station_id, moved_at, bikes)"
-        )
-        .where("station_id IS NOT NULL AND moved_at IS NOT NULL")
+        _moves(star)
         .groupBy(
             "station_id",
             F.expr("to_date(moved_at) AS snapshot_date"),

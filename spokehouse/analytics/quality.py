@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,11 @@ from spokehouse.analytics.star import Star
 from spokehouse.domains import CHECKED_LINKS, DIMENSIONS, RENTALS, Dimension, Domain
 from spokehouse.functions.casts import BOOLEAN, DATE, INTEGER, NUMBER, TEXT, TIME
 from spokehouse.functions.numeric import money_difference, money_total, percentage
-from spokehouse.operators.frames import side_by_side, union_all
-from spokehouse.operators.scd2 import build_versions, tracked_text
-from spokehouse.operators.validation import judged_per_load, narrowed, typed, valid_offers, validate
+from spokehouse.operators.batch import Batch
+from spokehouse.operators.dedup import timeline, with_id_hash
+from spokehouse.operators.frames import union_all
+from spokehouse.operators.scd2 import change_hash, tracked_text
+from spokehouse.operators.validation import judged_per_load, typed
 
 # Every typed value as a (double, bigint) pair, so that columns of all types share one shuffle.
 _AS_PAIR = {
@@ -36,13 +38,14 @@ def _with_every_column(counts: DataFrame, names: list[str]) -> DataFrame:
     return union_all([counts, listed]).groupBy("column_name").agg(*sums)
 
 
-def cast_profile(raw: DataFrame, domain: Domain) -> DataFrame:
+def cast_profile(batch: Batch) -> DataFrame:
     """Per typed column, how many raw texts are missing, unreadable and readable, and the distinct values."""
+    domain = batch.domain
     fields = [field for field in domain.fields if field.cast is not TEXT]
-    absent = {f"_no_{column}": F.col(column).isNull() for column in domain.converted_columns}
+    absent = [f"{column} IS NULL AS _no_{column}" for column in domain.converted_columns]
     cells = ", ".join(f"'{f.name}', _no_{f.source}, {_AS_PAIR[f.cast].format(f.name)}" for f in fields)
     counts = (
-        typed(raw.withColumns(absent), domain, keep=list(absent))
+        typed(batch.rows, domain, keep=absent)
         .selectExpr(f"stack({len(fields)}, {cells}) AS (column_name, is_missing, real, whole)")
         .groupBy("column_name", "is_missing", "real", "whole")
         .count()
@@ -58,10 +61,11 @@ def cast_profile(raw: DataFrame, domain: Domain) -> DataFrame:
     return _labelled(_with_every_column(counts, [field.name for field in fields]), domain)
 
 
-def flag_counts(validated: DataFrame, domain: Domain) -> DataFrame:
-    """The validated rows that break each rule, with NO_FLAG for those that fail without one."""
+def flag_counts(batch: Batch) -> DataFrame:
+    """The ids whose newest row breaks each rule, with NO_FLAG for those that fail without one."""
+    newest = judged_per_load(batch, wanted=[]).where("_is_newest")
     # One row per combination of flags, of which a domain's few rules allow a few hundred at most.
-    combinations = validated.groupBy("_dq_passed", F.expr("array_join(_dq_flags, ',') AS flags")).count()
+    combinations = newest.groupBy("_dq_passed", F.expr("array_join(_dq_flags, ',') AS flags")).count()
     counts = (
         combinations.selectExpr("*", "sum(count) OVER () AS all_rows")
         .where("NOT _dq_passed")
@@ -69,15 +73,15 @@ def flag_counts(validated: DataFrame, domain: Domain) -> DataFrame:
         .groupBy("flag")
         .agg(F.sum("count").alias("failed_rows"), percentage("sum(count)", "max(all_rows)").alias("pct_of_rows"))
     )
-    return _labelled(counts, domain)
+    return _labelled(counts, batch.domain)
 
 
-def pass_rate_by_day(raw: DataFrame, domain: Domain) -> DataFrame:
+def pass_rate_by_day(batch: Batch) -> DataFrame:
     """Per load day: rows delivered, rows judged (one per id and load), and the share of those that pass."""
     day = "to_date(_loaded_at) AS load_date"
-    judged = judged_per_load(raw, narrowed(domain)).selectExpr(day, "_dq_passed")
+    judged = judged_per_load(batch, wanted=[]).selectExpr(day, "_dq_passed")
     days = (
-        union_all([raw.selectExpr(day), judged])
+        union_all([batch.rows.selectExpr(day), judged])
         .groupBy("load_date")
         .agg(
             F.expr("count_if(_dq_passed IS NULL) AS raw_rows"),
@@ -85,58 +89,58 @@ def pass_rate_by_day(raw: DataFrame, domain: Domain) -> DataFrame:
             F.expr("count_if(_dq_passed) AS passed_rows"),
         )
     )
-    return _labelled(days.withColumn("pass_rate", percentage("passed_rows", "judged_rows")), domain)
+    return _labelled(days.withColumn("pass_rate", percentage("passed_rows", "judged_rows")), batch.domain)
 
 
-def orphan_references(read_raw: Callable[[Domain], DataFrame]) -> DataFrame:
-    """The riders, bikes and start stations that validated rentals name but that were never delivered."""
+def orphan_references(rentals: Batch, raw: Mapping[Domain, DataFrame]) -> DataFrame:
+    """The riders, bikes and start stations that rentals name in their newest row but that ``raw`` does not have."""
     named = (
-        validate(read_raw(RENTALS), narrowed(RENTALS))
+        judged_per_load(rentals, wanted=[])
+        .where("_is_newest")
         .unpivot("start_time", [link.id for link in CHECKED_LINKS], "reference", "missing_id")
         .where("missing_id IS NOT NULL")
         .groupBy("reference", "missing_id")
         .agg(F.expr("count(*) AS rentals"), F.expr("max(start_time) AS last_start"))
     )
     delivered = union_all(
-        read_raw(link.dimension.domain).selectExpr(f"'{link.id}' AS reference", f"{link.dimension.id} AS missing_id")
+        raw[link.domain].selectExpr(f"'{link.id}' AS reference", f"{link.dimension.id} AS missing_id")
         for link in CHECKED_LINKS
     )
     return named.join(delivered.distinct(), ["reference", "missing_id"], "left_anti")
 
 
-def layer_reconciliation(raw: DataFrame, domain: Domain) -> DataFrame:
-    """One row that follows a domain's raw rows through validation into the star schema."""
-    ids = (
-        judged_per_load(raw, narrowed(domain))
-        .groupBy(domain.id)
-        .agg(F.expr("max_by(_dq_passed, _loaded_at) AS passes_now"), F.expr("bool_or(_dq_passed) AS ever_passed"))
-    )
-    counts = [
-        raw.selectExpr("count(*) AS raw_rows"),
-        ids.selectExpr(
-            "count(*) AS validated_rows",
-            "count_if(passes_now) AS passing_rows",
-            "count_if(ever_passed) AS curated_ids",
-            "count_if(ever_passed AND NOT passes_now) AS curated_now_failing",
-        ),
-    ]
-    if domain in DIMENSIONS:
-        counts.append(build_versions(valid_offers(raw, domain), DIMENSIONS[domain]).selectExpr("count(*) AS versions"))
-    row = side_by_side(counts).selectExpr(
-        "raw_rows",
-        "validated_rows",
-        "passing_rows",
-        f"{'versions' if domain in DIMENSIONS else 'curated_ids'} AS curated_rows",
-        "curated_ids",
-        "curated_now_failing",
+def _before_each_load(domain: Domain) -> str:
+    return f"OVER ({timeline(domain.id, '_loaded_at')} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
+def layer_reconciliation(batch: Batch) -> DataFrame:
+    """One row that follows a domain's raw rows through validation into the star schema.
+
+    A valid row enters the star schema if it differs from the id's last valid one. Rentals never do.
+    """
+    domain = batch.domain
+    content = change_hash(DIMENSIONS[domain]) if domain in DIMENSIONS else "true"
+    row = (
+        judged_per_load(batch, wanted=DIMENSIONS[domain].tracked if domain in DIMENSIONS else [])
+        .selectExpr("*", f"if(_dq_passed, {content}, NULL) AS offer")
+        .selectExpr("*", f"last(offer, true) {_before_each_load(domain)} AS last_offer")
+        .selectExpr(
+            f"{batch.profile.rows}L AS raw_rows",
+            "count_if(_is_newest) AS validated_rows",
+            "count_if(_is_newest AND _dq_passed) AS passing_rows",
+            "count_if(_dq_passed AND offer IS DISTINCT FROM last_offer) AS curated_rows",
+            "count_if(_dq_passed AND last_offer IS NULL) AS curated_ids",
+            "count_if(_is_newest AND NOT _dq_passed AND last_offer IS NOT NULL) AS curated_now_failing",
+        )
     )
     return _labelled(row, domain)
 
 
-def load_outcomes(raw: DataFrame, curated: DataFrame, domain: Domain) -> DataFrame:
+def load_outcomes(batch: Batch, curated: DataFrame) -> DataFrame:
     """Per load: its valid rows, and the rows it inserted into and closed in the domain's curated table."""
+    domain = batch.domain
     opened, closed = ("effective_from", "effective_to") if domain in DIMENSIONS else ("_curated_at", "timestamp(NULL)")
-    offered = judged_per_load(raw, narrowed(domain)).selectExpr(
+    offered = judged_per_load(batch, wanted=[]).selectExpr(
         "_loaded_at AS loaded_at", "if(_dq_passed, 'valid', 'invalid') AS event"
     )
     written = curated.selectExpr(f"stack(2, {opened}, 'inserted', {closed}, 'closed') AS (loaded_at, event)")
@@ -145,40 +149,35 @@ def load_outcomes(raw: DataFrame, curated: DataFrame, domain: Domain) -> DataFra
     return _labelled(events.groupBy("loaded_at").agg(*counts), domain)
 
 
-def ignored_corrections(raw_rentals: DataFrame) -> DataFrame:
+def ignored_corrections(rentals: Batch) -> DataFrame:
     """The rentals whose newest row passes but differs in price or flag from the row that became the fact."""
-    valid_at = "if(_dq_passed, _loaded_at, NULL)"
+    offer = "if(_dq_passed, struct(price, is_flagged), NULL)"
     return (
-        judged_per_load(raw_rentals, RENTALS)
-        .groupBy("rental_id")
-        .agg(
-            F.expr(f"min_by(price, {valid_at}) AS fact_price"),
-            F.expr("max_by(price, _loaded_at) AS latest_price"),
-            F.expr(f"min_by(is_flagged, {valid_at}) AS fact_flagged"),
-            F.expr("max_by(is_flagged, _loaded_at) AS latest_flagged"),
-            F.expr("max_by(_dq_passed, _loaded_at) AS passes_now"),
-            F.expr("max(_loaded_at) AS corrected_at"),
-        )
-        .where("passes_now AND NOT (fact_price <=> latest_price AND fact_flagged <=> latest_flagged)")
-        .select(
+        judged_per_load(rentals)
+        .selectExpr("*", f"first({offer}, true) {_before_each_load(RENTALS)} AS fact")
+        .where("_is_newest AND _dq_passed AND fact IS NOT NULL")
+        .where("fact.price IS DISTINCT FROM price OR fact.is_flagged IS DISTINCT FROM is_flagged")
+        .withColumn("price_change", money_difference("price", "fact.price"))
+        .selectExpr(
             "rental_id",
-            "fact_price",
-            "latest_price",
-            money_difference("latest_price", "fact_price").alias("price_change"),
-            "fact_flagged",
-            "latest_flagged",
-            "corrected_at",
+            "fact.price AS fact_price",
+            "price AS latest_price",
+            "price_change",
+            "fact.is_flagged AS fact_flagged",
+            "is_flagged AS latest_flagged",
+            "_loaded_at AS corrected_at",
         )
     )
 
 
 def change_causes(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Per tracked column: the versions it changed in, those it alone caused, and the ids concerned."""
-    timeline = f"OVER (PARTITION BY {dimension.id} ORDER BY effective_from)"
+    in_order = f"OVER ({timeline(dimension.id, 'effective_from')})"
     texts = {column: tracked_text(dimension, column) for column in dimension.tracked}
-    changed = ", ".join(f"if({text} != lag({text}) {timeline}, '{column}', NULL)" for column, text in texts.items())
+    changed = ", ".join(f"if({text} != lag({text}) {in_order}, '{column}', NULL)" for column, text in texts.items())
     per_id = (
-        versions.selectExpr(dimension.id, f"array_compact(array({changed})) AS changed")
+        with_id_hash(versions, dimension.id)
+        .selectExpr(dimension.id, f"array_compact(array({changed})) AS changed")
         .selectExpr(dimension.id, "explode(changed) AS column_name", "size(changed) = 1 AS is_sole")
         .groupBy(dimension.id, "column_name")
         .agg(F.expr("count(*) AS changes"), F.expr("count_if(is_sole) AS sole_changes"), F.expr("1 AS entities"))

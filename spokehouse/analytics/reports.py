@@ -7,18 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.kpis import engagement_start
+from spokehouse.analytics.kpis import FLEET_FIGURES, active_riders
 from spokehouse.analytics.star import Star
-from spokehouse.domains import BIKE, DIM_BIKE, DIM_STATION, DIM_USER, RENTALS, RIDER, START_STATION, Dimension
-from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, money_parts, money_total, percentage
-from spokehouse.operators.as_of import join_as_of
-from spokehouse.operators.facts import started_since
-from spokehouse.operators.frames import side_by_side
-from spokehouse.operators.profile import profile
+from spokehouse.domains import BIKE, DIM_BIKE, DIM_STATION, DIM_USER, RIDER, START_STATION, Dimension, Rule
+from spokehouse.functions.numeric import exact_mean, money_parts, money_parts_total, money_total, percentage
+from spokehouse.operators.dedup import timeline, with_id_hash
+from spokehouse.operators.frames import side_by_side, sort_few
+from spokehouse.operators.validation import flags_sql
 
 # The sales channels that get a column of their own in the revenue trend.
 CHANNELS = ("app", "kiosk", "corporate")
 
+# Why a bike does not count as healthy in the fleet snapshot.
+ATTENTION_REASONS = (
+    Rule("IN_MAINTENANCE", "status = 'maintenance'"),
+    Rule("UNKNOWN_STATUS", "status IS NULL"),
+    Rule("LOW_BATTERY", FLEET_FIGURES["ebikes_low_battery"]),
+    Rule("OVERDUE_SERVICE", FLEET_FIGURES["bikes_overdue_service"]),
+)
+
 _RIDE_DATE = "to_date(start_time) AS ride_date"
 
 
@@ -36,13 +43,13 @@ def overview_counts(star: Star) -> DataFrame:
 def rentals_per_day(star: Star) -> DataFrame:
     """The number of rentals that started on each day."""
     days = star.facts("start_time").groupBy(F.expr(_RIDE_DATE))
-    return days.agg(F.expr("count(*) AS rentals")).orderBy("ride_date")
+    return sort_few(days.agg(F.expr("count(*) AS rentals")), "ride_date")
 
 
 def revenue_per_day(star: Star) -> DataFrame:
     """The revenue of the rentals that started on each day, refunds included."""
     days = star.facts("start_time", "price").groupBy(F.expr(_RIDE_DATE))
-    return days.agg(money_total("price").alias("revenue")).orderBy("ride_date")
+    return sort_few(days.agg(money_total("price").alias("revenue")), "ride_date")
 
 
 def revenue_trend_by_channel(star: Star) -> DataFrame:
@@ -56,7 +63,7 @@ def revenue_trend_by_channel(star: Star) -> DataFrame:
         .pivot("heading", [*CHANNELS, "other"])
         .max("revenue")
         .fillna(0.0)
-        .orderBy("ride_date")
+        .transform(sort_few, "ride_date")
     )
 
 
@@ -74,39 +81,34 @@ def flagged_rentals(star: Star, limit: int = 50) -> DataFrame:
 
 def rider_activity(star: Star) -> DataFrame:
     """Per current rider version: its rentals, their last day and what they cost; busiest riders first."""
-    activity = (
-        star.facts("user_id", "user_from", "start_time", "price")
-        .groupBy("user_id", F.col("user_from").alias("effective_from"))
-        .agg(
-            F.expr("count(*) AS rentals"),
-            F.expr("to_date(max(start_time)) AS last_rental"),
-            money_total("price").alias("total_spent"),
-        )
+    tied_at = star.tied_at(RIDER)
+    per_load = (
+        star.facts("user_id", "start_time", "price", tied_at)
+        .groupBy(F.expr("user_id AS renter"), tied_at)
+        .agg(F.expr("count(*) AS rentals"), F.expr("max(start_time) AS last_start"), *money_parts("price"))
     )
     return (
         star.current(DIM_USER)
-        .join(activity, ["user_id", "effective_from"], "left")
-        .selectExpr("user_id", "region", "coalesce(rentals, 0) AS total_rentals", "last_rental", "total_spent")
+        .join(per_load, F.expr(f"user_id = renter AND {tied_at} >= effective_from"), "left")
+        .groupBy("user_id", "region")
+        .agg(
+            F.expr("coalesce(sum(rentals), 0) AS total_rentals"),
+            F.expr("to_date(max(last_start)) AS last_rental"),
+            money_parts_total().alias("total_spent"),
+        )
         .orderBy(F.desc("total_rentals"), "user_id")
     )
 
 
 def engagement_by_durable_id(star: Star, day: date) -> DataFrame:
     """Engagement per region, counted by rider id beside the count by version, which forgets a rider who changed."""
-    last_loads = (
-        star.facts("user_id", "_curated_at", "start_month", "date_sk")
-        .where(started_since(engagement_start(day)))
-        .groupBy("user_id")
-        .agg(F.max("_curated_at").alias("last_loaded"))
-    )
     return (
-        star.current(DIM_USER)
-        .join(last_loads, "user_id", "left")
+        active_riders(star, day)
         .groupBy("region")
         .agg(
             F.expr("count(*) AS total_registered"),
-            F.expr("count(last_loaded) AS active_by_id"),
-            F.expr("count_if(last_loaded >= effective_from) AS active_by_version"),
+            F.expr("count_if(is_active_by_id) AS active_by_id"),
+            F.expr("count_if(is_active_by_version) AS active_by_version"),
         )
         .withColumn("engagement_ratio", percentage("active_by_id", "total_registered"))
     )
@@ -123,6 +125,13 @@ def ebike_battery_levels(star: Star) -> DataFrame:
     return ebikes.select("bike_id", "battery_level", "status", "odometer_km").orderBy("battery_level", "bike_id")
 
 
+def bikes_needing_attention(star: Star) -> DataFrame:
+    """The workshop's list: every bike that the fleet snapshot does not count as healthy, with the reasons."""
+    details = ["bike_type", "status", "battery_level", "odometer_km"]
+    bikes = star.current(DIM_BIKE).where(f"({FLEET_FIGURES['healthy_bikes']}) IS NOT TRUE")
+    return bikes.selectExpr("bike_id", *details, f"{flags_sql(ATTENTION_REASONS)} AS reasons")
+
+
 def station_version_history(star: Star) -> DataFrame:
     """Every version of every station with the dates it was valid."""
     return _version_history(star.versions(DIM_STATION), DIM_STATION, "capacity", "city_zone")
@@ -135,9 +144,10 @@ def user_version_history(star: Star) -> DataFrame:
 
 def bike_version_history(star: Star) -> DataFrame:
     """All versions of the bikes that have more than one."""
-    counted = star.versions(DIM_BIKE).selectExpr("*", "count(*) OVER (PARTITION BY bike_id) AS versions")
-    attributes = ["bike_type", "status", "battery_level", "odometer_km"]
-    return _version_history(counted.where("versions > 1"), DIM_BIKE, *attributes)
+    number = f"row_number() OVER ({timeline('bike_id', 'effective_from')}) AS number"
+    numbered = with_id_hash(star.versions(DIM_BIKE), "bike_id").selectExpr("*", number)
+    changed = numbered.where("number > 1 OR NOT is_current")
+    return _version_history(changed, DIM_BIKE, "bike_type", "status", "battery_level", "odometer_km")
 
 
 def _version_history(versions: DataFrame, dimension: Dimension, *attributes: str) -> DataFrame:
@@ -157,15 +167,7 @@ def ride_time_versions(star: Star) -> DataFrame:
         BIKE: ["status AS bike_status", "battery_level"],
         RIDER: ["region", "kyc_status"],
     }
-    ids = [link.id for link in attributes]
-    batch = profile(star.raw(RENTALS), ids)
-    rides = star.facts("rental_id", "start_time", *ids)
-    for link, columns in attributes.items():
-        versions = star.versions(link.dimension).selectExpr(
-            f"{link.dimension.id} AS {link.id}", "effective_from", "effective_to", *columns
-        )
-        rides = join_as_of(rides, versions, link.id, "start_time", batch).drop(link.id)
-    return rides
+    return star.facts_as_of("start_time", ["rental_id", "start_time"], attributes)
 
 
 def rentals_by_weekday(star: Star) -> DataFrame:
@@ -188,17 +190,32 @@ def rentals_by_quarter(star: Star) -> DataFrame:
     return _by_calendar(star, "year", "quarter", "concat(year, ' Q', quarter) AS period")
 
 
+def rentals_on_holidays(star: Star, calendar: DataFrame | None = None) -> DataFrame:
+    """Rentals and revenue on holidays, other weekend days and workdays, with the mean per day that had rentals."""
+    days = star.facts("date_sk", "price").groupBy("date_sk").agg(F.expr("count(*) AS starts"), *money_parts("price"))
+    return (
+        days.join(star.calendar() if calendar is None else calendar, "date_sk")
+        .groupBy(F.expr("if(is_holiday, 'Holiday', if(is_weekend, 'Weekend', 'Workday')) AS day_type"))
+        .agg(
+            F.expr("count(*) AS ride_days"),
+            F.expr("sum(starts) AS rentals"),
+            exact_mean("starts").alias("rentals_per_day"),
+            money_parts_total().alias("revenue"),
+        )
+    )
+
+
 def _by_calendar(star: Star, *groups: str, with_revenue: bool = True) -> DataFrame:
     """Totals per group of calendar days, in order. Rentals outside the calendar drop out."""
+    per_day, per_group = [F.expr("count(*) AS rentals")], [F.expr("sum(rentals) AS rentals")]
+    if with_revenue:
+        per_day += money_parts("price")
+        per_group.append(money_parts_total().alias("revenue"))
     facts = star.facts("date_sk", "price") if with_revenue else star.facts("date_sk")
-    revenue = money_parts("price") if with_revenue else []
-    days = facts.groupBy("date_sk").agg(F.expr("count(*) AS rentals"), *revenue)
+    days = facts.groupBy("date_sk").agg(*per_day)
     calendar = star.calendar().selectExpr("date_sk", *groups)
     names = calendar.columns[1:]
-    totals = days.join(calendar, "date_sk").groupBy(*names).agg(*[F.sum(c).alias(c) for c in days.columns[1:]])
-    if with_revenue:
-        totals = totals.withColumn("revenue", from_money_parts()).drop(*MONEY_PARTS)
-    return totals.orderBy(*names)
+    return sort_few(days.join(calendar, "date_sk").groupBy(*names).agg(*per_group), *names)
 
 
 def calendar_coverage(star: Star) -> DataFrame:

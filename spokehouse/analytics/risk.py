@@ -7,13 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.star import Star
-from spokehouse.session import cut_lineage
+from spokehouse.sources.scratch import checkpointed
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ FEATURES = {
 }
 FEATURE_COLUMNS = ("start_time", "end_station_id", "duration_sec", "distance_km", "price")
 
-# Ridge penalty, in rentals: it keeps the weights of rarely seen bands near zero and fades as data grows.
-PRIOR_STRENGTH = 2.0
+# Keeps the weights of rarely seen bands near zero.
+RIDGE_PENALTY = 0.001
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def train_risk_model(facts: DataFrame) -> RiskModel:
     Rentals with the same bands and flag are counted in one pass and enter the fit as one weighted row. That
     loses nothing, and the iterations take the same time at any scale.
     """
-    cells = cut_lineage(
+    cells = checkpointed(
         facts.where("is_flagged IS NOT NULL")
         .selectExpr("double(is_flagged) AS label", *[f"{feature.band} AS {name}" for name, feature in FEATURES.items()])
         .groupBy("label", *FEATURES)
@@ -80,9 +80,7 @@ def train_risk_model(facts: DataFrame) -> RiskModel:
 
     indicators = [f"double({name} = {band})" for name, feature in FEATURES.items() for band in range(feature.bands)]
     examples = cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})")))
-    regression = LogisticRegression(
-        weightCol="rentals", regParam=PRIOR_STRENGTH / rentals, standardization=False, tol=1e-4
-    )
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="rentals", regParam=RIDGE_PENALTY, tol=1e-3)
     fitted = regression.fit(examples)
     coefficients = iter(fitted.coefficients.toArray().tolist())
     weights = {name: [next(coefficients) for _ in range(feature.bands)] for name, feature in FEATURES.items()}
@@ -91,7 +89,8 @@ def train_risk_model(facts: DataFrame) -> RiskModel:
 
 def score_held_out(star: Star, cutoff: date) -> DataFrame:
     """Learn from the rentals that start before ``cutoff`` and score all others, whose flags play no part."""
-    facts = star.facts("rental_id", "is_flagged", *FEATURE_COLUMNS)
+    columns = ["rental_id", "is_flagged", *FEATURE_COLUMNS]
+    facts = checkpointed(star.facts(*columns).select(columns))
     is_past = F.to_date("start_time") < cutoff
     model = train_risk_model(facts.where(is_past))
     return facts.where(~is_past).select("rental_id", "is_flagged", model.score().alias("anomaly_score"))

@@ -3,44 +3,48 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.domains import LINKS, RENTALS, Dimension, Domain
-from spokehouse.functions.times import instant
-from spokehouse.governance import read_as
+from spokehouse.domains import RENTALS, Dimension, Link
+from spokehouse.functions.times import instant_sql
+from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.calendar import build_calendar
-from spokehouse.operators.facts import as_facts, tie_to_versions
-from spokehouse.operators.frames import union_all
-from spokehouse.operators.profile import profile
+from spokehouse.operators.days import load_days
+from spokehouse.operators.facts import as_facts
+from spokehouse.operators.joins import join_as_of
+from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions
-from spokehouse.operators.validation import first_valid_offers, narrowed, valid_offers
+from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.warehouse import Warehouse
 
 
 class Star(ABC):
-    """Three versioned dimensions, a calendar and the rental facts.
-
-    A fact names the version it is tied to by id and start, as in ``user_id`` and ``user_from``. Joins use
-    that pair, which means the same in a stored and in a replayed star.
-    """
+    """Three versioned dimensions, a calendar and the rental facts."""
 
     spark: SparkSession
 
-    @abstractmethod
-    def raw(self, domain: Domain) -> DataFrame:
-        """The raw rows behind the star."""
-
     @abstractmethod
     def versions(self, dimension: Dimension) -> DataFrame:
         """All versions of a dimension, current and closed."""
 
     @abstractmethod
     def facts(self, *columns: str) -> DataFrame:
-        """These columns of all facts."""
+        """All facts, with at least these columns."""
+
+    @abstractmethod
+    def tied_at(self, link: Link) -> str:
+        """The fact column with a time at which the version that the fact is tied to was current.
+
+        So a fact is tied to an id's current version exactly if that time is at or after the version's start.
+        """
+
+    @abstractmethod
+    def profile(self, links: Iterable[Link]) -> Profile:
+        """What a join of the facts on these links must know about their hot ids."""
 
     def current(self, dimension: Dimension) -> DataFrame:
         return self.versions(dimension).where("is_current")
@@ -48,14 +52,16 @@ class Star(ABC):
     def calendar(self) -> DataFrame:
         return build_calendar(self.spark)
 
-    def load_days(self, *domains: Domain) -> list[date]:
-        """The days on which any of these domains was loaded, in order. The list grows by one entry a day at most."""
-        days = union_all(self.raw(domain).selectExpr("to_date(_loaded_at) AS day") for domain in domains)
-        return sorted(row.day for row in days.distinct().collect())
-
-    def before(self, cutoff: datetime) -> Star:
-        """The star as it stood just before ``cutoff``."""
-        return _EarlierStar(self, cutoff)
+    def facts_as_of(self, time: str, columns: Sequence[str], attributes: Mapping[Link, Sequence[str]]) -> DataFrame:
+        """These fact columns, followed by ``attributes`` of the versions valid at the fact's own ``time``."""
+        facts = self.facts(RENTALS.id, time, *columns, *[link.id for link in attributes])
+        own_columns, profile = facts.columns, self.profile(attributes)
+        for link, wanted in attributes.items():
+            versions = self.versions(link.dimension).selectExpr(
+                f"{link.dimension.id} AS {link.id}", "effective_from", "effective_to", *wanted
+            )
+            facts = join_as_of(facts, versions, link.id, time, profile)
+        return facts.selectExpr(*columns, *facts.columns[len(own_columns) :])
 
 
 class StoredStar(Star):
@@ -65,81 +71,65 @@ class StoredStar(Star):
         self.spark = warehouse.spark
         self.warehouse = warehouse
 
-    def raw(self, domain: Domain) -> DataFrame:
-        return self.warehouse.raw[domain].read()
-
     def versions(self, dimension: Dimension) -> DataFrame:
         return self.warehouse.curated[dimension.domain].read()
 
     def facts(self, *columns: str) -> DataFrame:
-        return self.warehouse.facts.read().selectExpr(*columns)
+        return self.warehouse.facts.read()
+
+    def tied_at(self, link: Link) -> str:
+        return link.version_start
+
+    def profile(self, links: Iterable[Link]) -> Profile:
+        return measure(self.warehouse.facts.read(), [link.id for link in links], load_time="_curated_at")
 
     def calendar(self) -> DataFrame:
         return self.warehouse.calendar.read() if self.warehouse.calendar.head() else super().calendar()
 
 
-class GovernedStar(StoredStar):
-    """The curated tables as one role sees them, so that every report inherits its masks and row filters."""
+class EarlierStar(StoredStar):
+    """The curated tables without the versions and facts that came at or after ``cutoff``."""
 
-    def __init__(self, warehouse: Warehouse, role: str):
+    def __init__(self, warehouse: Warehouse, cutoff: datetime):
         super().__init__(warehouse)
-        self.role = role
-
-    def raw(self, domain: Domain) -> DataFrame:
-        """Raw text cannot be masked, so only load times and ids show."""
-        ids = [link.id for link in LINKS] if domain == RENTALS else []
-        return super().raw(domain).select("_loaded_at", domain.id, *ids)
+        self._cutoff = instant_sql(cutoff)
 
     def versions(self, dimension: Dimension) -> DataFrame:
-        return read_as(self.warehouse, f"curated/{dimension.name}", self.role)
+        end = F.expr(f"if(effective_to < {self._cutoff}, effective_to, NULL)")
+        opened = super().versions(dimension).where(f"effective_from < {self._cutoff}")
+        return opened.withColumns({"effective_to": end, "is_current": end.isNull()})
 
     def facts(self, *columns: str) -> DataFrame:
-        return read_as(self.warehouse, "curated/fact_rental", self.role).selectExpr(*columns)
+        return super().facts(*columns).where(f"_curated_at < {self._cutoff}")
 
 
 class ReplayedStar(Star):
-    """What curating the raw rows load by load would store, derived on the fly and only as far as it is asked for.
+    """What curating batches of raw rows load by load would store, derived only as far as it is asked for.
 
-    Nothing is stored, so its surrogate keys are unique within one result only.
+    Nothing is stored, so its facts have no surrogate keys, and those of its versions hold within one result only.
     """
 
-    def __init__(self, spark: SparkSession, read_raw: Callable[[Domain], DataFrame]):
+    def __init__(self, spark: SparkSession, batches: Iterable[Batch]):
         self.spark = spark
-        self._read_raw = read_raw
-
-    def raw(self, domain: Domain) -> DataFrame:
-        return self._read_raw(domain)
+        self.batches = {batch.domain: batch for batch in batches}
 
     def versions(self, dimension: Dimension) -> DataFrame:
-        versions = build_versions(valid_offers(self.raw(dimension.domain), dimension.domain), dimension)
-        return versions.withColumn(dimension.surrogate_key, F.monotonically_increasing_id())
+        versions = build_versions(valid_offers(self.batches[dimension.domain]), dimension)
+        return versions.withColumn(dimension.surrogate_key, fresh_key(dimension.surrogate_key))
 
     def facts(self, *columns: str) -> DataFrame:
-        raw = self.raw(RENTALS)
-        facts = as_facts(first_valid_offers(raw, narrowed(RENTALS, *columns)))
-        versions = {link: self.versions(link.dimension) for link in LINKS if link.version_start in columns}
-        if versions:
-            facts = tie_to_versions(facts, versions, profile(raw, [link.id for link in versions]))
-        return facts.selectExpr(*columns)
+        return as_facts(first_valid_offers(self.batches[RENTALS], columns))
 
+    def tied_at(self, link: Link) -> str:
+        return "_curated_at"
 
-class _EarlierStar(Star):
-    def __init__(self, star: Star, cutoff: datetime):
-        self.spark = star.spark
-        self._star = star
-        self._cutoff = instant(cutoff)
+    def profile(self, links: Iterable[Link]) -> Profile:
+        return measure(self.batches[RENTALS].rows, [link.id for link in links])
 
-    def raw(self, domain: Domain) -> DataFrame:
-        return self._star.raw(domain).where(F.col("_loaded_at") < self._cutoff)
+    def load_days(self) -> list[date]:
+        """The days on which any of the batches was loaded."""
+        return load_days(batch.rows for batch in self.batches.values())
 
-    def versions(self, dimension: Dimension) -> DataFrame:
-        end = F.when(F.col("effective_to") < self._cutoff, F.col("effective_to"))
-        opened = self._star.versions(dimension).where(F.col("effective_from") < self._cutoff)
-        return opened.withColumns({"effective_to": end, "is_current": end.isNull()})
-
-    def facts(self, *columns: str) -> DataFrame:
-        facts = self._star.facts(*dict.fromkeys([*columns, "_curated_at"]))
-        return facts.where(F.col("_curated_at") < self._cutoff).selectExpr(*columns)
-
-    def calendar(self) -> DataFrame:
-        return self._star.calendar()
+    def last_load_day(self) -> date | None:
+        profiles = [batch.profile for batch in self.batches.values()]
+        return max((profile.last_load.date() for profile in profiles if profile.rows), default=None)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse import schemas
 from spokehouse.analytics import catalog
 from spokehouse.analytics.risk import train_risk_model
-from spokehouse.analytics.star import StoredStar
-from spokehouse.domains import DOMAINS
 from spokehouse.functions.times import in_utc, utc_now
-from spokehouse.governance import read_as
+from spokehouse.governance import read_as, register_views
+from spokehouse.operators.days import load_days
 from spokehouse.plans import maintenance
 from spokehouse.plans.audit import FAILED, Step
 from spokehouse.plans.chain import run_chain, run_from_landing
@@ -66,7 +65,8 @@ def _curate(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
 def _snapshots(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
     """Take the five snapshots for one date, or for every past load day."""
     if args.backfill:
-        return backfill_snapshots(warehouse, StoredStar(warehouse).load_days(*DOMAINS), args.run_time)
+        days = load_days(table.read() for table in warehouse.raw.values())
+        return backfill_snapshots(warehouse, days, args.run_time)
     return refresh_snapshots(warehouse, args.date or in_utc(args.run_time).date(), args.run_time)
 
 
@@ -106,6 +106,12 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
     return _present(catalog.report(warehouse, args.name, args.role), args)
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
+    """Print or export a SQL query on the tables as a role sees them."""
+    register_views(warehouse, args.role)
+    return _present(warehouse.spark.sql(args.query), args)
+
+
 def _present(rows: DataFrame, args: argparse.Namespace) -> list[Step]:
     if args.output:
         rows.write.parquet(args.output)
@@ -144,10 +150,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("score", _score)
     command("compact", _compact).add_argument("--min-commits", type=int, default=2)
 
-    show, report = command("show", _show), command("report", _report)
+    show, report, sql = command("show", _show), command("report", _report), command("sql", _sql)
     show.add_argument("table", help="for example curated/dim_user")
     report.add_argument("name", choices=catalog.names(), metavar="NAME", help="one of %(choices)s")
-    for options in (show, report):
+    sql.add_argument("query", help="for example: SELECT count(*) FROM curated_fact_rental")
+    for options in (show, report, sql):
         options.add_argument("--role", required=True)
         options.add_argument("--rows", type=int, default=20, help="rows to print")
         options.add_argument("--output", help="write all rows to this new Parquet folder instead")

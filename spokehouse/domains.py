@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from spokehouse.functions.casts import BOOLEAN, DATE, INTEGER, NUMBER, TEXT, TIME, Cast
 
@@ -63,6 +63,17 @@ class Domain:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def up_to(self, wanted: Iterable[str]) -> Domain:
+        """This domain cut off after the last field that is wanted or that a rule looks at.
+
+        Ties between deliveries are broken column by column, so later columns cannot change the values chosen
+        for earlier ones. Catalyst cannot know that, and would read and shuffle them all.
+        """
+        in_rules = re.findall(r"\w+", " ".join(rule.condition for rule in self.rules))
+        needed = {self.id, *in_rules, *self.required, *wanted}
+        last = max(index for index, column in enumerate(self.columns) if column in needed)
+        return replace(self, fields=self.fields[: last + 1])
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -108,9 +119,9 @@ class Link:
     def version_start(self) -> str:
         return f"{self.role}_from"
 
-    def ids_in(self, rentals: DataFrame) -> DataFrame:
-        """The ids that the rentals name in this role, under the dimension's own column name."""
-        return rentals.selectExpr(f"{self.id} AS {self.dimension.id}")
+    @property
+    def domain(self) -> Domain:
+        return self.dimension.domain
 
 
 def _blank(column: str) -> str:
@@ -247,6 +258,11 @@ LINKS = (RIDER, BIKE, START_STATION, END_STATION)
 CHECKED_LINKS = tuple(link for link in LINKS if link.checked)
 
 
+def links_of(domain: Domain) -> tuple[Link, ...]:
+    """The dimensions that a domain's rows point at."""
+    return LINKS if domain == RENTALS else ()
+
+
 def domain_named(name: str) -> Domain:
     for domain in DOMAINS:
         if domain.name == name:

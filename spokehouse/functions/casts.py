@@ -29,6 +29,7 @@ _TIME_SHAPE = rf"{_YEAR}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?Z?"
 
 # Within these characters Spark's cast accepts exactly: sign, digits with an optional point, exponent.
 _NUMBER_SHAPE = r"[-+.0-9eE]++"
+_PLAIN_INTEGER_SHAPE = r"\d++"
 
 
 def _has_shape(text: str, shape: str) -> str:
@@ -36,9 +37,9 @@ def _has_shape(text: str, shape: str) -> str:
 
 
 def number_sql(text: str) -> str:
-    """A finite double."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {_has_shape(text, _NUMBER_SHAPE)} AND abs({value}) < double('inf') THEN {value} END"
+    """A finite double. Modulo infinity, a finite value is itself and an infinite one is NaN."""
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return f"CASE WHEN {_has_shape(text, _NUMBER_SHAPE)} THEN {finite} END"
 
 
 def integer_sql(text: str) -> str:
@@ -48,7 +49,8 @@ def integer_sql(text: str) -> str:
     """
     size = f"abs(try_cast({text} AS DOUBLE))"
     return (
-        f"CASE WHEN NOT {_has_shape(text, _NUMBER_SHAPE)} THEN NULL WHEN {size} < 0.25D THEN 0L "
+        f"CASE WHEN {_has_shape(text, _PLAIN_INTEGER_SHAPE)} THEN try_cast({text} AS BIGINT) "
+        f"WHEN NOT {_has_shape(text, _NUMBER_SHAPE)} THEN NULL WHEN {size} < 0.25D THEN 0L "
         f"WHEN {size} < 1e19D THEN try_cast(try_cast({text} AS DECIMAL(20, 0)) AS BIGINT) END"
     )
 

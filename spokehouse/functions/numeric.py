@@ -41,6 +41,11 @@ def money_parts(amount: str) -> list[Column]:
     return [F.expr(f"{total} AS {name}") for total, name in zip(_sums(amount), MONEY_PARTS, strict=True)]
 
 
+def money_parts_total() -> Column:
+    """Aggregate: the sum of the amounts held in ``MONEY_PARTS``, rounded half away from zero to cents."""
+    return _rounded(*[f"sum({name})" for name in MONEY_PARTS], "1", 2)
+
+
 def from_money_parts(per: str = "1") -> Column:
     """The amount held in ``MONEY_PARTS``, divided by ``per`` and rounded half away from zero to cents."""
     return _rounded(*MONEY_PARTS, per, 2)

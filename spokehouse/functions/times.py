@@ -16,15 +16,19 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant(moment: datetime) -> Column:
+def instant_sql(moment: datetime) -> str:
     """A timestamp literal that does not depend on the machine's time zone."""
-    return F.lit(in_utc(moment))
+    return f"TIMESTAMP'{in_utc(moment).isoformat()}'"
+
+
+def instant(moment: datetime) -> Column:
+    return F.expr(instant_sql(moment))
 
 
-def date_key(day: str) -> Column:
+def date_key_sql(day: str) -> str:
     """The date of a date or timestamp column as the number yyyymmdd."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    return f"year({day}) * 10000 + month({day}) * 100 + day({day})"
 
 
-def date_key_of(day: date) -> int:
+def date_key(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import USERS
+from spokehouse.analytics.star import StoredStar
+from spokehouse.domains import USERS, Dimension
 from spokehouse.functions.masks import hide_email, shorten_email, shorten_phone
 from spokehouse.warehouse import Warehouse
 
@@ -36,28 +37,54 @@ def serve(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     return served.withColumns({column: mask for column, mask in _masks(role).items() if column in rows.columns})
 
 
-def serve_facts(facts: DataFrame, rider_versions: DataFrame, roles: Sequence[str]) -> DataFrame:
-    """Like ``serve``, where a rental's region is that of the rider version it is tied to."""
-    if not any(role in REGIONAL_ROLES for role in roles):
-        return serve(facts, roles)
-    regions = rider_versions.selectExpr("user_id", "effective_from AS user_from", "region")
-    # Rentals tied to no rider version matter only to roles that see every region.
-    how = "inner" if all(role in REGIONAL_ROLES for role in roles) else "left"
-    return serve(facts.join(regions, ["user_id", "user_from"], how), roles).select("role", *facts.columns)
+def may_read(role: str, table_name: str) -> bool:
+    """Raw text cannot be masked by column, so only trusted roles read the raw layer.
+
+    Regional roles read nothing before the star schema, where rentals get their region.
+    """
+    layer = table_name.split("/")[0]
+    if layer == "raw":
+        return role in TRUSTED_ROLES
+    return layer != "validated" or role not in REGIONAL_ROLES
 
 
 def read_as(warehouse: Warehouse, table_name: str, role: str) -> DataFrame:
     """A table such as ``curated/dim_user`` as ``role`` may see it.
 
-    Raw text cannot be masked by column, so only trusted roles read the raw layer. Regional roles read nothing
-    before the star schema, where rentals get their region.
+    The region of a fact is that of the rider version it is tied to.
     """
-    table, layer = warehouse.tables[table_name], table_name.split("/")[0]
-    if (layer == "raw" and role not in TRUSTED_ROLES) or (layer == "validated" and role in REGIONAL_ROLES):
-        raise PermissionError(f"role {role} may not read the {layer} layer")
-    if table is warehouse.facts:
-        return serve_facts(table.read(), warehouse.curated[USERS].read(), [role]).drop("role")
-    return serve(table.read(), [role]).drop("role")
+    table = warehouse.tables[table_name]
+    if not may_read(role, table_name):
+        raise PermissionError(f"role {role} may not read {table_name}")
+    rows = table.read()
+    if table is warehouse.facts and role in REGIONAL_ROLES:
+        rows = rows.join(warehouse.curated[USERS].read().select("user_sk", "region"), "user_sk")
+    return serve(rows, [role]).select(table.schema.names)
+
+
+def register_views(warehouse: Warehouse, role: str) -> list[str]:
+    """Offer the tables to SQL as ``role`` sees them now, under names such as ``curated_dim_user``."""
+    views = {name: name.replace("/", "_") for name in warehouse.tables}
+    for name, view in views.items():
+        if may_read(role, name):
+            read_as(warehouse, name, role).createOrReplaceTempView(view)
+        else:
+            warehouse.spark.catalog.dropTempView(view)
+    return [view for name, view in views.items() if may_read(role, name)]
+
+
+class GovernedStar(StoredStar):
+    """The curated tables as one role sees them, so that every report inherits its masks and row filters."""
+
+    def __init__(self, warehouse: Warehouse, role: str):
+        super().__init__(warehouse)
+        self.role = role
+
+    def versions(self, dimension: Dimension) -> DataFrame:
+        return read_as(self.warehouse, f"curated/{dimension.name}", self.role)
+
+    def facts(self, *columns: str) -> DataFrame:
+        return read_as(self.warehouse, "curated/fact_rental", self.role)
 
 
 def _masks(role: Column) -> dict[str, Column]:

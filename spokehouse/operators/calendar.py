@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.times import date_key
+from spokehouse.functions.times import date_key_sql
 
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2030, 12, 31)
@@ -24,8 +24,8 @@ def build_calendar(
         days = days.withColumn("holiday_date", F.lit(None))
     else:
         days = days.join(holidays.select("holiday_date").distinct(), F.expr("full_date = holiday_date"), "left")
-    return days.withColumn("date_sk", date_key("full_date")).selectExpr(
-        "date_sk",
+    return days.selectExpr(
+        f"{date_key_sql('full_date')} AS date_sk",
         "full_date",
         "year(full_date) AS year",
         "quarter(full_date) AS quarter",

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.frames import union_all
+
+
+def load_days(raw_tables: Iterable[DataFrame]) -> list[date]:
+    """The days on which any of these tables was loaded, in order. The list grows by one entry a day at most."""
+    days = union_all(raw.selectExpr("to_date(_loaded_at) AS day") for raw in raw_tables)
+    return sorted(row.day for row in days.distinct().collect())
+
 
 def _days_sql(days: Sequence[date]) -> str:
     literals = ", ".join(f"DATE'{day}'" for day in sorted(set(days)))

@@ -2,6 +2,8 @@
 
 The newest row has the greatest ``_loaded_at``. On a tie an increment beats a full export, then the greater raw
 text wins, column by column with null lowest. The order is total, so the choice never depends on row order.
+
+Rows are shuffled by id and sorted once. Later steps that walk an id's ``timeline`` reuse that shuffle and sort.
 """
 
 from __future__ import annotations
@@ -12,41 +14,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import Domain
+from spokehouse.functions.times import instant_sql
+from spokehouse.operators.batch import Batch
+
+# Sorting by the hash of an id first spares comparing the long prefix that ids have in common.
+ID_HASH = "_id_hash"
+
+_IS_INCREMENT = "endswith(_source_file, '_inc.csv')"
+
+
+def with_id_hash(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows if ID_HASH in rows.columns else rows.selectExpr("*", f"xxhash64({id_column}) AS {ID_HASH}")
 
-IS_INCREMENT = "endswith(_source_file, '_inc.csv')"
+
+def timeline(id_column: str, *order: str) -> str:
+    """SQL for the window over the rows of one id, which must have their ``ID_HASH``."""
+    return f"PARTITION BY {ID_HASH}, {id_column} ORDER BY {', '.join(order)}"
+
+
+def recency(texts: Sequence[str]) -> list[str]:
+    """SQL terms that rank the rows of one id from old to new, given its raw data columns after the id."""
+    return ["_loaded_at", _IS_INCREMENT, *texts, "_source_file", "_load_id"]
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row per key in the given SQL order. Null is a key like any other.
 
     Spark applies the limit on both sides of the shuffle, so a key holding a third of all rows sends one row per
-    input task. The leading hash spares the sorts from comparing the long prefix that ids have in common.
+    input task.
     """
     key_list = ", ".join(keys)
     place = f"row_number() OVER (PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {', '.join(order)})"
-    return rows.withColumn("_place", F.expr(place)).where("_place = 1").drop("_place")
+    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
-def recency(texts: Sequence[str]) -> list[str]:
-    """SQL terms that rank the rows of one id from old to new, given its raw data columns after the id."""
-    return ["_loaded_at", IS_INCREMENT, *texts, "_source_file", "_load_id"]
-
-
-def newest_per_id(raw: DataFrame, domain: Domain) -> DataFrame:
+def newest_per_id(batch: Batch) -> DataFrame:
     """The newest raw row of each id."""
-    return keep_first(raw, [domain.id], [f"{term} DESC" for term in recency(domain.raw_columns[1:])])
+    # This filter removes no row. Where the batch is the pending part of a table, it prunes the files before it.
+    rows = batch.rows.where(f"_loaded_at >= {instant_sql(batch.profile.first_load)}")
+    return _with_next_load(rows, batch, recency(batch.domain.raw_columns[1:])).where("_next_load IS NULL")
+
 
+def newest_per_load(batch: Batch, columns: Sequence[str]) -> DataFrame:
+    """These leading data columns of the newest raw row of each id within each load.
 
-def newest_per_load(raw: DataFrame, domain: Domain) -> DataFrame:
-    """``_loaded_at`` and the data columns of the newest raw row of each id within each load."""
-    rows = raw.selectExpr("_loaded_at", f"{IS_INCREMENT} AS _increment", *domain.raw_columns)
-    order = [f"{column} DESC" for column in ["_increment", *domain.raw_columns[1:]]]
-    return keep_first(rows, [domain.id, "_loaded_at"], order).drop("_increment")
+    ``_next_load`` is the time of the id's next load, and null in its last.
+    """
+    rows = batch.rows.selectExpr("_loaded_at", f"{_IS_INCREMENT} AS _increment", *columns)
+    ordered = _with_next_load(rows, batch, ["_loaded_at", "_increment", *columns[1:]])
+    return ordered.where("_next_load IS DISTINCT FROM _loaded_at")
 
 
 def newest_with_deliveries(raw: DataFrame, domain: Domain) -> DataFrame:
     """The newest raw row of each id, with the number of rows it stands for as ``deliveries``."""
     newest = F.expr(f"max(struct({', '.join(recency(domain.raw_columns[1:]))})) AS newest")
     kept = [f"newest.{column}" for column in ["_load_id", "_loaded_at", "_source_file", *domain.raw_columns[1:]]]
-    counted = raw.groupBy(domain.id).agg(newest, F.count("*").alias("deliveries"))
+    counted = with_id_hash(raw, domain.id).groupBy(ID_HASH, domain.id).agg(newest, F.expr("count(*) AS deliveries"))
     return counted.selectExpr(domain.id, *kept, "deliveries")
+
+
+def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str]) -> DataFrame:
+    """Line up each id's rows from old to new, each with the load time of its successor.
+
+    Hot ids are first cut down to one row per load on the map side, so no task gets more than that of them. If
+    there are too many to list, all ids take that way.
+    """
+    id_column, profile = batch.domain.id, batch.profile
+    if is_hot := "true" if profile.has_unlisted_hot_ids else profile.is_hot_sql(id_column):
+        thinned = keep_first(rows.where(is_hot), [id_column, "_loaded_at"], [f"{term} DESC" for term in order])
+        rows = rows.where(f"NOT {is_hot}").unionByName(thinned)
+    gathered = with_id_hash(rows.repartition(id_column), id_column)
+    return gathered.selectExpr("*", f"lead(_loaded_at) OVER ({timeline(id_column, *order)}) AS _next_load")

@@ -8,29 +8,33 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import Link
-from spokehouse.functions.times import date_key, date_key_of
-from spokehouse.operators.as_of import join_as_of
+from spokehouse.domains import LINKS, Link
+from spokehouse.functions.times import date_key, date_key_sql, instant_sql
+from spokehouse.operators.batch import Profile
 from spokehouse.operators.dedup import keep_first
-from spokehouse.operators.profile import Profile
+from spokehouse.operators.joins import join_as_of, join_on_id
+
+# Fewer rows than this make few files however they are spread, and are written without another shuffle.
+MIN_ROWS_TO_REGROUP = 20_000_000
 
 
 def as_facts(offers: DataFrame) -> DataFrame:
     """Valid rentals with their date keys and blank anomaly columns, not yet tied to any dimension."""
-    dated = offers.withColumnRenamed("_loaded_at", "_curated_at").withColumn("date_sk", date_key("start_time"))
-    return dated.selectExpr(
-        "*",
+    return offers.selectExpr(
+        "* EXCEPT (_loaded_at)",
+        "_loaded_at AS _curated_at",
+        f"{date_key_sql('start_time')} AS date_sk",
         "int(date_sk DIV 100) AS start_month",
         "0D AS anomaly_score",
         "CAST(NULL AS ARRAY<STRING>) AS anomaly_rules_hit",
     )
 
 
-def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], batch: Profile) -> DataFrame:
+def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
     """Add, per link, the key and start of the version that was current at ``_curated_at``; null without one."""
     for link, table in versions.items():
         # Versions closed before the batch began cannot match, so a routine run joins current versions only.
-        candidates = table.where(f"effective_to IS NULL OR effective_to > {batch.first_load_sql}")
+        candidates = table.where(f"effective_to IS NULL OR effective_to > {instant_sql(profile.first_load)}")
         candidates = candidates.selectExpr(
             f"{link.dimension.id} AS {link.id}",
             f"{link.dimension.surrogate_key} AS {link.surrogate_key}",
@@ -38,41 +42,44 @@ def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], batch:
             "effective_from",
             "effective_to",
         )
-        facts = join_as_of(facts, candidates, link.id, "_curated_at", batch)
+        facts = join_as_of(facts, candidates, link.id, "_curated_at", profile)
     return facts
 
 
-def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame]) -> DataFrame:
+def with_open_keys(facts: DataFrame) -> DataFrame:
+    """The facts that name a rider, bike or station but are tied to no version of it."""
+    return facts.where(" OR ".join(f"({link.surrogate_key} IS NULL AND {link.id} IS NOT NULL)" for link in LINKS))
+
+
+def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
     """The facts with a null key whose entity has arrived since, now tied to that entity's first version."""
-    facts = facts.where(" OR ".join(f"({link.surrogate_key} IS NULL AND {link.id} IS NOT NULL)" for link in versions))
-    facts = facts.withColumn("_repaired", F.lit(False))
+    filled, repairs = {}, []
     for link, table in versions.items():
-        dimension = link.dimension
+        dimension, key, start = link.dimension, f"_first_{link.surrogate_key}", f"_first_{link.version_start}"
         first = keep_first(table, [dimension.id], ["effective_from"]).selectExpr(
-            f"{dimension.id} AS _id", f"{dimension.surrogate_key} AS _key", "effective_from AS _from"
+            f"{dimension.id} AS {link.id}", f"{dimension.surrogate_key} AS {key}", f"effective_from AS {start}"
         )
-        filled = {
-            link.surrogate_key: F.coalesce(link.surrogate_key, "_key"),
-            link.version_start: F.coalesce(link.version_start, "_from"),
-            "_repaired": F.expr("_repaired OR _key IS NOT NULL"),
-        }
-        joined = facts.join(first, F.expr(f"{link.id} = _id AND {link.surrogate_key} IS NULL"), "left")
-        facts = joined.withColumns(filled).drop("_id", "_key", "_from")
-    return facts.where("_repaired").drop("_repaired")
+        facts = join_on_id(facts, first, link.id, profile)
+        filled[link.surrogate_key] = F.coalesce(link.surrogate_key, key)
+        filled[link.version_start] = F.coalesce(link.version_start, start)
+        repairs.append(f"({link.surrogate_key} IS NULL AND {key} IS NOT NULL)")
+    return facts.where(" OR ".join(repairs)).withColumns(filled)
 
 
-def clustered_by_date(facts: DataFrame) -> DataFrame:
-    """Lay facts out for writing: evenly sized files per month, ordered by day. A busy month is split."""
-    return facts.hint("rebalance", "start_month").sortWithinPartitions("start_month", "date_sk")
+def clustered_by_date(facts: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Lay out no more than ``at_most`` facts for writing: evenly sized files per month, ordered by day."""
+    if at_most is None or at_most >= MIN_ROWS_TO_REGROUP:
+        facts = facts.hint("rebalance", "start_month")
+    return facts.sortWithinPartitions("start_month", "date_sk")
 
 
 def started_on(day: date) -> Column:
     """Filter for the facts of one day, stated so that it prunes partitions and row groups."""
-    key = date_key_of(day)
+    key = date_key(day)
     return F.expr(f"start_month = {key // 100} AND date_sk = {key}")
 
 
 def started_since(day: date) -> Column:
     """Filter for the facts from ``day`` on, stated so that it prunes partitions and row groups."""
-    key = date_key_of(day)
+    key = date_key(day)
     return F.expr(f"start_month >= {key // 100} AND date_sk >= {key}")

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,7 +19,6 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     return stacked.selectExpr(*[f"max({column}) AS {column}" for column in stacked.columns])
 
 
-def from_records(spark: SparkSession, records: Sequence[Mapping], schema: StructType) -> DataFrame:
-    """A frame of a few records. Handing them over as Arrow spares the start of a Python worker."""
-    columns = {name: [record.get(name) for record in records] for name in schema.names}
-    return spark.createDataFrame(pa.table(columns), schema)
+def sort_few(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort a summary of at most one row per calendar day, without the sampling pass of a distributed sort."""
+    return rows.repartition(1).sortWithinPartitions(*order)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.session import cut_lineage
+from spokehouse.sources.scratch import checkpointed, materialized
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_PASS = 10
+# The edges that leave a hub are split into lanes of about this many.
+EDGES_PER_LANE = 100_000
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,26 +21,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` holds undirected pairs of nodes as ``source`` and ``target``. In each pass every node merges into
     its neighbour of least hash, under a hash drawn afresh for that pass. A constant share of the nodes is
     expected to disappear each time, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020).
+    and Todor, "In-database connected component analysis", 2020). Both sides of every join on a node that may be
+    a hub are shuffled for that join alone, so adaptive execution can split it.
     """
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    edges = cut_lineage(both_ways.where("source != target"))
+    edges, left = materialized(both_ways.where("source != target"))
     merges = []
-    while not edges.isEmpty():
+    while left["rows"]:
         own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("source", "target"))
-        merge = cut_lineage(edges.groupBy("source").agg(F.expr(f"least({own}, min({other})).node AS merged")))
+        merge = checkpointed(edges.groupBy("source").agg(F.expr(f"least({own}, min({other})).node AS merged")))
         merges.append(merge)
         edges = edges.join(merge, "source").selectExpr("target AS source", "merged AS target")
         edges = edges.join(merge, "source").selectExpr("merged AS source", "target")
-        edges = cut_lineage(edges.where("source != target").distinct())
+        edges, left = materialized(edges.where("source != target").distinct())
 
     # Composed from the last and smallest merge back to the first, so most joins are small.
     groups = nodes.selectExpr("node AS merged", "node AS group").limit(0)
     for merge in [*reversed(merges), nodes.selectExpr("node AS source", "node AS merged")]:
         groups = merge.join(groups, "merged", "left").selectExpr("source AS merged", "coalesce(group, merged) AS group")
-    groups = cut_lineage(groups.withColumnRenamed("merged", "node"))
-    # Both sides come from checkpoints, so adaptive execution can split the join on a giant component.
-    totals = cut_lineage(groups.groupBy("group").agg(F.min("node").alias("component"), F.count("*").alias("size")))
+    groups = checkpointed(groups.withColumnRenamed("merged", "node"))
+    totals = checkpointed(groups.groupBy("group").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size")))
     return groups.join(totals, "group").drop("group")
 
 
@@ -47,24 +52,53 @@ def stationary_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolera
     proportional to the solution of ``x = 1 + damping * inflow(x)``. If one step of that equation moves no value
     by more than e, every value is within a factor of 1 ± e of the solution, which gives the stopping rule.
     """
-    outflow = cut_lineage(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
-    moves = edges.join(outflow, "source").selectExpr("source", "target", f"{damping}D * weight / outflow AS chance")
-    # A move of chance 0 to itself keeps a node without inflow in the result and carries its previous value.
-    moves = cut_lineage(moves.unionByName(nodes.selectExpr("node AS source", "node AS target", "0D AS chance")))
+    # An edge of weight 0 to itself keeps a node without inflow in the result and carries its earlier values.
+    edges = edges.unionByName(nodes.selectExpr("node AS source", "node AS target", "0L AS weight"))
+    outflow = [F.expr("sum(weight) AS outflow"), F.expr(f"count(*) DIV {EDGES_PER_LANE} + 1 AS lanes")]
+    sources, _ = materialized(edges.groupBy("source").agg(*outflow))
+    chance = f"coalesce({damping}D * try_divide(weight, outflow), 0) AS chance"
+    moves = edges.join(sources, "source").selectExpr("source", "pmod(hash(target), lanes) AS lane", "target", chance)
+    moves, _ = materialized(moves)
 
-    values = nodes.selectExpr("node AS source", f"{1 / (1 - damping)}D AS value")
+    values = sources.selectExpr("source", "lanes", f"{1 / (1 - damping)}D AS x0")
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            values = (
-                moves.join(values, "source")
-                .groupBy("target")
-                .agg(
-                    F.expr("1 + sum(chance * value) AS value"),
-                    F.expr("max(if(source = target, value, NULL)) AS previous"),
-                )
-                .withColumnRenamed("target", "source")
-            )
-        values = cut_lineage(values)
-        change, total = values.selectExpr("max(abs(value - previous))", "sum(value)").first()
-        if change is None or change <= tolerance / (2 + tolerance):
-            return values.select(F.col("source").alias("node"), (F.col("value") / F.lit(total)).alias("share"))
+        for step in range(STEPS_PER_PASS):
+            values = _next_step(values, moves, step)
+        values, change, total = _extrapolated(values)
+        if change <= tolerance / (2 + tolerance):
+            return values.selectExpr("source AS node", f"x0 / {total!r}D AS share")
+
+
+def _next_step(values: DataFrame, moves: DataFrame, step: int) -> DataFrame:
+    """To each node's values ``x0`` up to ``x<step>``, add the one after a further step."""
+    carried = [F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in values.columns[1:]]
+    return (
+        values.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
+        .join(moves, ["source", "lane"])
+        .groupBy(F.expr("target AS source"))
+        .agg(*carried, F.expr(f"1 + sum(chance * x{step}) AS x{step + 1}"))
+    )
+
+
+def _extrapolated(values: DataFrame) -> tuple[DataFrame, float, float]:
+    """The best estimate from a pass as a new ``x0``, with its largest change in the last step and its total.
+
+    The steps are mixed so that their changes cancel as far as possible (reduced rank extrapolation), which about
+    halves the number of steps. The plain last step stands by in case the mix is no better, so every pass gains.
+    """
+    changes = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_PASS)]
+    results = [f"x{step + 1}" for step in range(STEPS_PER_PASS)]
+    products = ", ".join(f"coalesce(sum({first} * {second}), 0)" for first in changes for second in changes)
+    values, measured = materialized(values, overlaps=f"array({products})")
+    overlaps = np.reshape(measured["overlaps"], (STEPS_PER_PASS, STEPS_PER_PASS))
+    ridge = (1e-14 * np.trace(overlaps) or 1) * np.eye(STEPS_PER_PASS)
+    weights = np.linalg.solve(overlaps + ridge, np.ones(STEPS_PER_PASS))
+
+    def mixed(terms: Sequence[str]) -> str:
+        shares = (weights / weights.sum()).tolist()
+        return " + ".join(f"{share!r}D * {term}" for share, term in zip(shares, terms, strict=True))
+
+    candidates = {results[-1]: changes[-1], mixed(results): mixed(changes)}
+    ratings = [f"struct(sum(abs({moved})), max(abs({moved})), sum({value}))" for value, moved in candidates.items()]
+    (_, change, total), best = min(zip(values.selectExpr(*ratings).first(), candidates, strict=True))
+    return values.selectExpr("source", "lanes", f"{best} AS x0"), change or 0.0, total or 1.0

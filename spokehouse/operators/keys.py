@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fresh_key(column: str, stored: DataFrame | None) -> Column:
+def fresh_key(column: str, stored: DataFrame | None = None) -> Column:
     """A number that is unique among the new rows and greater than every ``column`` of ``stored``.
 
     Each task numbers its rows in a range of its own, so unlike a 64-bit hash the keys cannot collide at any

@@ -28,6 +28,11 @@ def _domain_name(domains: Sequence[Domain]) -> str:
     return _by_domain(domains, lambda domain: f"'{domain.name}'")
 
 
+def file_name_pattern(domains: Sequence[Domain] = DOMAINS) -> str:
+    """The glob that the names of these domains' files match."""
+    return f"*{{{','.join(domain.name for domain in domains)}}}_{{{','.join(LOAD_KINDS)}}}.csv"
+
+
 def file_routes(lines: DataFrame) -> DataFrame:
     """One row per file, with the domain and kind of load that pick it up; both null for a stray file."""
     files = lines.groupBy("file_path").agg(

@@ -6,11 +6,12 @@ most one row per load, however many raw rows that id has.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spokehouse.domains import Dimension
 from spokehouse.functions.casts import NUMBER, TEXT
+from spokehouse.operators.dedup import ID_HASH, timeline, with_id_hash
+from spokehouse.operators.frames import union_all
 
 
 def tracked_text(dimension: Dimension, column: str) -> str:
@@ -19,15 +20,15 @@ def tracked_text(dimension: Dimension, column: str) -> str:
     return f"coalesce(string({value}), '')"
 
 
-def change_hash(dimension: Dimension) -> Column:
-    """MD5 of the tracked values, joined with ``|``."""
+def change_hash(dimension: Dimension) -> str:
+    """SQL for the MD5 of the tracked values, joined with ``|``."""
     parts = []
     for column in dimension.tracked:
         text = tracked_text(dimension, column)
         if dimension.escape_separator and dimension.domain.field(column).cast is TEXT:
             text = f"replace(replace({text}, '%', '%25'), '|', '%7C')"
         parts.append(text)
-    return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")
+    return f"md5(concat_ws('|', {', '.join(parts)}))"
 
 
 def build_versions(offers: DataFrame, dimension: Dimension) -> DataFrame:
@@ -41,36 +42,29 @@ def version_changes(current: DataFrame, offers: DataFrame, dimension: Dimension)
     Offers up to the start of an id's current version are ignored. Later ones that were merged before equal that
     version, so merging the same offers twice changes nothing.
     """
-    is_stored = F.col(dimension.surrogate_key).isNotNull()
-    current_since = F.max(F.when(is_stored, F.col("effective_from"))).over(
-        _timeline(dimension).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_stored = f"{dimension.surrogate_key} IS NOT NULL"
+    whole_id = f"{timeline(dimension.id, 'effective_from')} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    stored = with_id_hash(current.drop("effective_to", "is_current"), dimension.id)
+    candidates = (
+        union_all([stored, _candidates(offers, dimension)])
+        .selectExpr("*", f"max(if({is_stored}, effective_from, NULL)) OVER ({whole_id}) AS _current_since")
+        .where(f"{is_stored} OR _current_since IS NULL OR effective_from > _current_since")
     )
-    timeline = (
-        current.drop("effective_to", "is_current")
-        .unionByName(_candidates(offers, dimension), allowMissingColumns=True)
-        .withColumn("_current_since", current_since)
-        .where(is_stored | F.expr("_current_since IS NULL OR effective_from > _current_since"))
-        .drop("_current_since")
-    )
-    return _chain(timeline, dimension).where(~(is_stored & F.col("is_current")))
-
-
-def _timeline(dimension: Dimension):
-    return Window.partitionBy(dimension.id).orderBy("effective_from")
+    return _chain(candidates, dimension).where(f"NOT ({is_stored} AND is_current)")
 
 
 def _candidates(offers: DataFrame, dimension: Dimension) -> DataFrame:
-    rows = offers.selectExpr(*dimension.columns, "_loaded_at AS effective_from")
-    return rows.withColumn("_hash_diff", change_hash(dimension))
+    return with_id_hash(offers, dimension.id).selectExpr(
+        ID_HASH, *dimension.columns, "_loaded_at AS effective_from", f"{change_hash(dimension)} AS _hash_diff"
+    )
 
 
 def _chain(candidates: DataFrame, dimension: Dimension) -> DataFrame:
     """Drop candidates that repeat their predecessor, and end each remaining one where the next begins."""
-    timeline = _timeline(dimension)
+    in_order = timeline(dimension.id, "effective_from")
     return (
-        candidates.withColumn("_previous_hash", F.lag("_hash_diff").over(timeline))
+        candidates.selectExpr("*", f"lag(_hash_diff) OVER ({in_order}) AS _previous_hash")
         .where("_hash_diff IS DISTINCT FROM _previous_hash")
-        .drop("_previous_hash")
-        .withColumn("effective_to", F.lead("effective_from").over(timeline))
-        .withColumn("is_current", F.expr("effective_to IS NULL"))
+        .selectExpr("* EXCEPT (_previous_hash)", f"lead(effective_from) OVER ({in_order}) AS effective_to")
+        .selectExpr("*", "effective_to IS NULL AS is_current")
     )

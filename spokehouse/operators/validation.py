@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import Domain, Link, Rule
-from spokehouse.operators.dedup import keep_first, newest_per_id, newest_per_load, recency
+from spokehouse.functions.times import instant_sql
+from spokehouse.operators.batch import Batch, Profile
+from spokehouse.operators.dedup import ID_HASH, newest_per_id, newest_per_load, recency, timeline
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.joins import join_on_id
 
 
 def typed(raw: DataFrame, domain: Domain, keep: Sequence[str] = ()) -> DataFrame:
-    """The domain's fields as typed values, followed by the columns in ``keep``."""
-    texts = [
-        f"split_part({field.source}, ',', {field.piece}) AS {field.name}" if field.piece_of else field.name
-        for field in domain.fields
-    ]
-    values = [f"{field.cast.sql(field.name)} AS {field.name}" for field in domain.fields]
-    return raw.selectExpr(*texts, *keep).selectExpr(*values, *keep)
+    """The domain's fields as typed values, followed by the SQL expressions in ``keep``."""
+    if pieces := [field for field in domain.fields if field.piece_of]:
+        raw = raw.selectExpr("*", *[f"split_part({f.piece_of}, ',', {f.piece}) AS {f.name}" for f in pieces])
+    return raw.selectExpr(*[f"{field.cast.sql(field.name)} AS {field.name}" for field in domain.fields], *keep)
 
 
 def flags_sql(rules: Iterable[Rule]) -> str:
@@ -39,68 +38,58 @@ def judged(rows: DataFrame, domain: Domain) -> DataFrame:
     return rows.selectExpr("*", f"{passed} AS _dq_passed", f"{flags_sql(domain.rules)} AS _dq_flags")
 
 
-def validate(raw: DataFrame, domain: Domain) -> DataFrame:
-    """One typed and judged row per id, from its newest delivery. Failing rows stay."""
-    source_text = F.expr(f"struct({', '.join(domain.converted_columns)})")
-    newest = newest_per_id(raw, domain).withColumn("_source_text", source_text)
-    return judged(typed(newest, domain, keep=["_source_file", "_loaded_at", "_load_id", "_source_text"]), domain)
+def validate(batch: Batch) -> DataFrame:
+    """One typed and judged row per id, from its newest delivery and with its lineage. Failing rows stay."""
+    source_text = f"struct({', '.join(batch.domain.converted_columns)}) AS _source_text"
+    rows = typed(newest_per_id(batch), batch.domain, keep=["_source_file", "_loaded_at", "_load_id", source_text])
+    return judged(rows, batch.domain)
 
 
-def judged_per_load(raw: DataFrame, domain: Domain) -> DataFrame:
-    """One typed and judged row per id and load."""
-    return judged(typed(newest_per_load(raw, domain), domain, keep=["_loaded_at"]), domain)
+def judged_per_load(batch: Batch, wanted: Iterable[str] | None = None) -> DataFrame:
+    """One typed and judged row per id and load; ``_is_newest`` marks the id's last.
+
+    If only some columns are ``wanted``, those that cannot affect them are neither read nor returned.
+    """
+    domain = batch.domain if wanted is None else batch.domain.up_to(wanted)
+    rows = newest_per_load(batch, domain.raw_columns)
+    return judged(typed(rows, domain, keep=["_loaded_at", ID_HASH, "_next_load IS NULL AS _is_newest"]), domain)
 
 
-def valid_offers(raw: DataFrame, domain: Domain) -> DataFrame:
+def valid_offers(batch: Batch) -> DataFrame:
     """What each load offers the star schema: per id its newest row, if that row passes."""
-    return judged_per_load(raw, domain).where("_dq_passed").drop("_dq_passed", "_dq_flags")
+    return judged_per_load(batch).where("_dq_passed")
 
 
-def first_valid_offers(raw: DataFrame, domain: Domain) -> DataFrame:
+def first_valid_offers(batch: Batch, wanted: Iterable[str] | None = None) -> DataFrame:
     """The earliest valid offer of each id."""
-    # Failing rows are sorted last rather than filtered first, which would evaluate every cast a second time.
-    first = keep_first(judged_per_load(raw, domain), [domain.id], ["_dq_passed DESC", "_loaded_at"])
-    return first.where("_dq_passed").drop("_dq_passed", "_dq_flags")
-
-
-def narrowed(domain: Domain, *wanted: str) -> Domain:
-    """The domain cut off after the last field that is wanted or that a rule looks at.
-
-    Ties between deliveries are broken column by column, so later columns cannot change the values chosen for
-    earlier ones. Catalyst cannot know that, and would read and shuffle them all.
-    """
-    words = {word for rule in domain.rules for word in re.findall(r"\w+", rule.condition)}
-    needed = words.union(domain.required, wanted, [domain.id])
-    last = max(index for index, column in enumerate(domain.columns) if column in needed)
-    return replace(domain, fields=domain.fields[: last + 1])
+    # Failing rows are counted past rather than filtered first, which would evaluate their casts a second time.
+    valid_so_far = f"count_if(_dq_passed) OVER ({timeline(batch.domain.id, '_loaded_at')} ROWS UNBOUNDED PRECEDING)"
+    counted = judged_per_load(batch, wanted).selectExpr("*", f"{valid_so_far} AS _valid_so_far")
+    return counted.where("_dq_passed AND _valid_so_far = 1")
 
 
-def check_references(rentals: DataFrame, known: Mapping[Link, DataFrame]) -> DataFrame:
-    """Add ``_ref_checks_passed``: whether each link's id is in its validated table, passing or not.
-
-    Those tables hold each id once, so the joins need no aggregation and adaptive execution can split hot ids.
-    """
-    found = []
+def check_references(rentals: DataFrame, known: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
+    """Add ``_ref_checks_passed``: whether each link's id is in its validated table, passing or not."""
+    found = {link: f"_known_{link.role}" for link in known}
     for link, table in known.items():
-        found.append(f"_known_{link.id}")
-        ids = table.selectExpr(f"{link.dimension.id} AS {found[-1]}")
-        rentals = rentals.join(ids, F.expr(f"{link.id} = {found[-1]}"), "left")
-    all_found = " AND ".join(f"{column} IS NOT NULL" for column in found)
-    return rentals.withColumn("_ref_checks_passed", F.expr(all_found)).drop(*found)
+        ids = table.selectExpr(f"{link.dimension.id} AS {link.id}", f"true AS {found[link]}")
+        rentals = join_on_id(rentals, ids, link.id, profile)
+    all_found = F.expr(f"({' AND '.join(found.values())}) IS TRUE")
+    return rentals.withColumn("_ref_checks_passed", all_found).drop(*found.values())
 
 
-def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_load: str) -> DataFrame:
+def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_load: datetime) -> DataFrame:
     """The validated rows that an upsert must write, with ``_is_update`` true where the id is stored already.
 
     Both sides are ranked by their raw text, so the outcome is the same however the rows were split into batches.
-    ``first_load`` is SQL for the earliest load time in ``rows``. Stored rows before it lose whatever they hold,
-    so only their ids are read.
+    Stored rows before ``first_load``, the earliest load time in ``rows``, lose whatever they hold, so only their
+    ids are read.
     """
     texts = [f"_source_text.{name}" if name in domain.converted_columns else name for name in domain.raw_columns[1:]]
     rank = f"struct({', '.join(recency(texts))})"
     identity = [f"{domain.id} AS _stored_id", "true AS _is_update"]
-    older = stored.where(f"_loaded_at < {first_load}").selectExpr(*identity)
-    rivals = stored.where(f"_loaded_at >= {first_load}").selectExpr(*identity, f"{rank} AS _stored_rank")
+    older = stored.where(f"_loaded_at < {instant_sql(first_load)}").selectExpr(*identity)
+    rivals = stored.where(f"_loaded_at >= {instant_sql(first_load)}").selectExpr(*identity, f"{rank} AS _stored_rank")
     return (
         rows.join(union_all([rivals, older]), F.expr(f"{domain.id} <=> _stored_id"), "left")
         .where(f"_stored_rank IS NULL OR {rank} > _stored_rank")

@@ -13,10 +13,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse import schemas
 from spokehouse.domains import Domain
 from spokehouse.functions.times import utc_now
-from spokehouse.operators.frames import from_records
 from spokehouse.sources.table import Table
 from spokehouse.warehouse import Warehouse
 
@@ -90,7 +88,7 @@ def audited(
         return
     label = f"{batch_label}-{table.name}" if batch_label and step.status != FAILED else None
     if label is None or all(commit.label != label for commit in warehouse.audit_log.commits()):
-        warehouse.audit_log.append(from_records(warehouse.spark, [_log_entry(step)], schemas.AUDIT_LOG), label)
+        warehouse.audit_log.append_record(_log_entry(step), label)
 
 
 def _log_entry(step: Step) -> dict:

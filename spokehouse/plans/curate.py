@@ -14,17 +14,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import DIMENSIONS, DOMAINS, LINKS, RENTALS, Dimension, Domain
-from spokehouse.functions.times import instant
+from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS, Domain
+from spokehouse.functions.times import instant_sql
+from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
 from spokehouse.operators.keys import fresh_key
-from spokehouse.operators.profile import profile
-from spokehouse.operators.scd2 import version_changes
+from spokehouse.operators.scd2 import build_versions, version_changes
 from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.plans.audit import FAILED, Counts, Step, audited
 from spokehouse.session import concurrently
-from spokehouse.sources.table import UPSERT, Table
+from spokehouse.sources.table import IS_UPDATE, UPSERT
 from spokehouse.warehouse import Warehouse
 
 
@@ -44,18 +44,30 @@ def curate_validated(
     return steps
 
 
-def curate_loads(warehouse: Warehouse, raw: Mapping[Domain, DataFrame], batch_label: str | None = None) -> list[Step]:
+def curate_loads(warehouse: Warehouse, raw: Mapping[Domain, DataFrame]) -> list[Step]:
     """Merge whole loads of raw rows, none older than the loads merged before, into the dimensions, then the facts.
 
     A fact keeps the keys it is inserted with, so facts are held back if a dimension could not be updated.
     """
-    jobs = {domain: partial(_curate_loads, warehouse, domain, rows, batch_label) for domain, rows in raw.items()}
+    jobs = {domain: partial(curate_batch, warehouse, Batch.with_links(domain, rows)) for domain, rows in raw.items()}
     steps = concurrently(warehouse.spark, [jobs[domain] for domain in DIMENSIONS if domain in jobs])
     if RENTALS in jobs and all(step.status != FAILED for step in steps):
         steps.append(jobs[RENTALS]())
     return steps
 
 
+def curate_batch(warehouse: Warehouse, batch: Batch, batch_label: str | None = None) -> Step:
+    """Merge whole loads of one domain's raw rows into its curated table. Without any valid row it is skipped."""
+    domain = batch.domain
+    with audited(warehouse, warehouse.curated[domain], domain, _operation(domain), batch_label) as step:
+        if batch.profile.rows:
+            offers = valid_offers(batch) if domain in DIMENSIONS else first_valid_offers(batch)
+            counts = _merge(warehouse, batch, offers)
+            if counts.rows_inserted or not offers.isEmpty():
+                step.report(counts)
+    return step
+
+
 def rebuild_calendar(warehouse: Warehouse, holidays: DataFrame | None = None) -> Step:
     """Write the calendar dimension in place of the stored one."""
     with audited(warehouse, warehouse.calendar, None, "REBUILD") as step:
@@ -72,58 +84,42 @@ def _curate_validated(warehouse: Warehouse, domain: Domain, run_time: datetime,
     source, target = warehouse.validated[domain], warehouse.curated[domain]
     with audited(warehouse, target, domain, _operation(domain)) as step:
         position = source.position_label()
-        offers = source.read(after=target.covers(source)).where(passing).selectExpr(*domain.columns)
-        offers = offers.withColumn("_loaded_at", instant(run_time))
-        counts = _merge(warehouse, domain, offers, source=offers, label=position)
-        if counts.rows_processed or not source.read().where(passing).isEmpty():
-            step.report(counts)
+        unmerged = source.read(after=target.covers(source)).where(passing)
+        batch = Batch.with_links(domain, unmerged.selectExpr(*domain.columns, f"{instant_sql(run_time)} AS _loaded_at"))
+        if batch.profile.rows:
+            step.report(_merge(warehouse, batch, batch.rows, position))
+        elif not source.read().where(passing).isEmpty():
+            step.report(Counts())
     return step
 
 
-def _curate_loads(warehouse: Warehouse, domain: Domain, raw: DataFrame, batch_label: str | None) -> Step:
-    with audited(warehouse, warehouse.curated[domain], domain, _operation(domain), batch_label) as step:
-        offers = valid_offers(raw, domain) if domain in DIMENSIONS else first_valid_offers(raw, domain)
-        counts = _merge(warehouse, domain, offers, source=raw)
-        if counts.rows_inserted or (counts.rows_processed and not offers.isEmpty()):
-            step.report(counts)
-    return step
+def _merge(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None = None) -> Counts:
+    """Merge the valid offers of a batch."""
+    merge = _merge_versions if batch.domain in DIMENSIONS else _insert_facts
+    written = merge(warehouse, batch, offers, label)
+    closed = written.get("updated", 0)
+    inserted = written["rows"] - closed
+    return Counts(batch.profile.rows, inserted, rows_updated=closed, rows_skipped=batch.profile.rows - inserted)
 
 
-def _merge(
-    warehouse: Warehouse, domain: Domain, offers: DataFrame, source: DataFrame, label: str | None = None
-) -> Counts:
-    """Merge valid offers. Sizes and ids are taken from ``source``, the rows behind them, which needs no shuffle."""
-    batch = profile(source, [] if domain in DIMENSIONS else [link.id for link in LINKS])
-    if not batch.rows:
-        return Counts()
-    table = warehouse.curated[domain]
-    stored = table.read_for(source.select(domain.id), batch.rows)
-    if domain in DIMENSIONS:
-        inserted, closed = _merge_versions(table, stored, offers, DIMENSIONS[domain], label)
-    else:
-        versions = {
-            link: warehouse.curated[link.dimension.domain].read_for(link.ids_in(source), batch.rows) for link in LINKS
-        }
-        unseen = offers.join(stored, RENTALS.id, "left_anti")
-        inserted, closed = _insert_facts(table, tie_to_versions(as_facts(unseen), versions, batch), label), 0
-    return Counts(batch.rows, rows_inserted=inserted, rows_updated=closed, rows_skipped=batch.rows - inserted)
-
-
-def _merge_versions(
-    table: Table, stored: DataFrame, offers: DataFrame, dimension: Dimension, label: str | None
-) -> tuple[int, int]:
+def _merge_versions(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> dict[str, int]:
     """Close and insert in one commit, so no failure can leave an id with two current versions, or with none."""
+    table, dimension = warehouse.curated[batch.domain], DIMENSIONS[batch.domain]
     key, head = dimension.surrogate_key, table.head()
+    if not head:
+        versions = build_versions(offers, dimension)
+        return table.upsert(versions.withColumns({IS_UPDATE: F.lit(False), key: fresh_key(key)}), label)
+    current = table.read_for(batch.ids(), batch.profile.rows).where("is_current")
     # Every merge inserts, so the last commit holds the greatest key.
-    new_key = fresh_key(key, table.read(after=head - 1) if head else None)
-    changes = version_changes(stored.where("is_current"), offers, dimension)
-    changes = changes.withColumns({"_is_new": F.col(key).isNull(), key: F.coalesce(key, new_key)})
-    written = table.upsert(changes, label, inserted="count_if(_is_new)")
-    return written["inserted"], written["rows"] - written["inserted"]
-
-
-def _insert_facts(table: Table, facts: DataFrame, label: str | None) -> int:
-    # Upserts only amend facts, so the greatest key is in the last commit of another kind.
-    inserts = [commit.number for commit in table.live_commits() if commit.kind != UPSERT]
-    new_key = fresh_key("rental_sk", table.read(after=inserts[-1] - 1) if inserts else None)
-    return table.append(clustered_by_date(facts).withColumn("rental_sk", new_key), label)["rows"]
+    keys = {IS_UPDATE: F.isnotnull(key), key: F.coalesce(key, fresh_key(key, table.read(after=head - 1)))}
+    return table.upsert(version_changes(current, offers, dimension).withColumns(keys), label)
+
+
+def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> dict[str, int]:
+    table, size, last_inserted = warehouse.facts, batch.profile.rows, None
+    if inserts := [commit for commit in table.live_commits() if commit.kind != UPSERT]:
+        offers = offers.join(table.read_for(batch.ids(), size), RENTALS.id, "left_anti")
+        last_inserted = table.read(after=inserts[-1].number - 1)
+    versions = {link: warehouse.curated[link.domain].read_for(batch.ids(link), size) for link in batch.links}
+    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile), at_most=size)
+    return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.domains import DOMAINS, Domain
-from spokehouse.operators.frames import union_all
-from spokehouse.operators.records import malformed_lines, raw_records
+from spokehouse.operators.records import file_name_pattern, malformed_lines, raw_records
 from spokehouse.plans.audit import PARTIAL, SUCCESS, Counts, Step, audited
 from spokehouse.session import concurrently
 from spokehouse.sources.landing import open_landing
@@ -19,18 +19,17 @@ from spokehouse.warehouse import Warehouse
 
 def ingest(warehouse: Warehouse, landing_path: str, domains: Sequence[Domain] = DOMAINS) -> list[Step]:
     """Load the files of the landing area that the raw layer does not have yet."""
-    loaded_files = union_all(_loaded_files(warehouse, domain) for domain in domains)
-    return ingest_lines(warehouse, open_landing(warehouse.spark, landing_path).lines(loaded_files), domains)
+    landing = open_landing(warehouse.spark, landing_path, file_name_pattern(domains))
+    return ingest_lines(warehouse, landing.lines(loaded_files(warehouse, domains)), domains)
 
 
 def ingest_lines(
     warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS, batch_label: str | None = None
 ) -> list[Step]:
-    """Load the lines of whole files, each domain as one batch. A step that left broken lines behind is PARTIAL.
-
-    The raw table itself is the record of which files are loaded, so no failure can make it load one twice.
-    """
-    return concurrently(warehouse.spark, [partial(_load, warehouse, lines, domain, batch_label) for domain in domains])
+    """Load the lines of whole files, each domain as one batch. A step that left broken lines behind is PARTIAL."""
+    new_lines = lines.join(loaded_files(warehouse, domains), "file_path", "left_anti")
+    jobs = [partial(_load, warehouse, new_lines, domain, batch_label) for domain in domains]
+    return concurrently(warehouse.spark, jobs)
 
 
 def quarantine(warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS) -> dict[str, int]:
@@ -40,16 +39,31 @@ def quarantine(warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain]
     return warehouse.rejects.append(unseen, broken="count_if(NOT loaded)")
 
 
-def _loaded_files(warehouse: Warehouse, domain: Domain) -> DataFrame:
-    return warehouse.raw[domain].read().selectExpr("_source_file AS file_path").distinct()
+def loaded_files(warehouse: Warehouse, domains: Sequence[Domain] = DOMAINS) -> DataFrame:
+    """The register of loaded files, brought up to date for these domains.
+
+    It is derived from the raw rows stored since it was last asked for. So no failure can make it disagree with
+    the raw layer and load a file twice, and older raw rows are not read again.
+    """
+    concurrently(warehouse.spark, [partial(_register_files, warehouse, domain) for domain in domains])
+    return warehouse.loaded_files.read()
+
+
+def _register_files(warehouse: Warehouse, domain: Domain) -> None:
+    raw, register = warehouse.raw[domain], warehouse.loaded_files
+    covered, head = register.covers(raw), raw.head()
+    if covered != head and (head or raw.existing):
+        position = raw.position_label()
+        files = raw.read(after=covered).groupBy(F.col("_source_file").alias("file_path"))
+        entries = files.agg(F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("rows_loaded"))
+        register.append(entries.withColumn("domain", F.lit(domain.name)), position)
 
 
 def _load(warehouse: Warehouse, lines: DataFrame, domain: Domain, batch_label: str | None) -> Step:
     with audited(warehouse, warehouse.raw[domain], domain, "COPY_INTO", batch_label) as step:
-        new_lines = lines.join(_loaded_files(warehouse, domain), "file_path", "left_anti")
         # Rejects go first: once a file's records are stored, the file is never looked at again.
-        rejected = quarantine(warehouse, new_lines, [domain])
-        loaded = warehouse.raw[domain].append(raw_records(new_lines, domain, load_id=str(uuid.uuid4())))["rows"]
+        rejected = quarantine(warehouse, lines, [domain])
+        loaded = warehouse.raw[domain].append(raw_records(lines, domain, load_id=str(uuid.uuid4())))["rows"]
         if loaded or rejected["rows"]:
             counts = Counts(
                 rows_processed=loaded + rejected["broken"],

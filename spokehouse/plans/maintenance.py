@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.anomaly_rules import rules_hit
 from spokehouse.analytics.risk import RiskModel
 from spokehouse.domains import DOMAINS, LINKS, RENTALS
-from spokehouse.operators.facts import clustered_by_date, fill_late_keys
+from spokehouse.operators.batch import measure
+from spokehouse.operators.facts import clustered_by_date, fill_late_keys, with_open_keys
 from spokehouse.plans.audit import Counts, Step, audited
+from spokehouse.sources.table import IS_UPDATE
 from spokehouse.warehouse import Warehouse
 
 
@@ -19,7 +21,10 @@ def repair_late_keys(warehouse: Warehouse) -> Step:
     """Fill the fact keys that stayed null because the rider, bike or station arrived after the rental."""
 
     def repaired(facts: DataFrame) -> DataFrame:
-        return fill_late_keys(facts, {link: warehouse.curated[link.dimension.domain].read() for link in LINKS})
+        untied = with_open_keys(facts)
+        profile = measure(untied, [link.id for link in LINKS], load_time="_curated_at")
+        filled = fill_late_keys(untied, {link: warehouse.curated[link.domain].read() for link in LINKS}, profile)
+        return clustered_by_date(filled, at_most=profile.rows)
 
     return _amend_facts(warehouse, "REPAIR_KEYS", repaired)
 
@@ -29,16 +34,18 @@ def tag_anomalies(warehouse: Warehouse) -> Step:
 
     def tagged(facts: DataFrame) -> DataFrame:
         changed = F.coalesce("anomaly_rules_hit", F.array()) != rules_hit()
-        return facts.where(changed).withColumn("anomaly_rules_hit", rules_hit())
+        return clustered_by_date(facts.where(changed).withColumn("anomaly_rules_hit", rules_hit()))
 
     return _amend_facts(warehouse, "TAG_RULES", tagged)
 
 
 def score_rentals(warehouse: Warehouse, model: RiskModel) -> Step:
     """Fill ``anomaly_score`` in the facts that have none yet."""
-    return _amend_facts(
-        warehouse, "SCORE", lambda facts: facts.where("anomaly_score = 0").withColumn("anomaly_score", model.score())
-    )
+
+    def scored(facts: DataFrame) -> DataFrame:
+        return facts.where("anomaly_score = 0").withColumn("anomaly_score", model.score())
+
+    return _amend_facts(warehouse, "SCORE", scored)
 
 
 def compact(warehouse: Warehouse, min_commits: int = 2) -> list[Step]:
@@ -47,7 +54,8 @@ def compact(warehouse: Warehouse, min_commits: int = 2) -> list[Step]:
     Run it while no other job writes. The raw tables are left alone, since streams follow their files.
     """
     tables = [(layer[domain], domain) for layer in (warehouse.validated, warehouse.curated) for domain in DOMAINS]
-    tables += [(table, None) for table in (warehouse.rejects, warehouse.ledger, warehouse.audit_log)]
+    logs = (warehouse.loaded_files, warehouse.rejects, warehouse.ledger, warehouse.audit_log)
+    tables += [(table, None) for table in logs]
     steps = []
     for table, domain in tables:
         with audited(warehouse, table, domain, "COMPACT") as step:
@@ -60,6 +68,6 @@ def compact(warehouse: Warehouse, min_commits: int = 2) -> list[Step]:
 
 def _amend_facts(warehouse: Warehouse, operation: str, amended: Callable[[DataFrame], DataFrame]) -> Step:
     with audited(warehouse, warehouse.facts, RENTALS, operation) as step:
-        updated = warehouse.facts.upsert(clustered_by_date(amended(warehouse.facts.read())))["rows"]
+        updated = warehouse.facts.upsert(amended(warehouse.facts.read()).withColumn(IS_UPDATE, F.lit(True)))["rows"]
         step.report(Counts(rows_processed=updated, rows_updated=updated) if updated else None)
     return step

@@ -29,7 +29,7 @@ def refresh_snapshots(
         table = warehouse.snapshots[kpi.name]
         with audited(warehouse, table, kpi.domain, "KPI", batch_label) as step:
             rows = kpi.snapshot(star, day).withColumn("_computed_at", instant(run_time))
-            step.report(Counts(rows_inserted=table.replace_date(rows, day)["rows"]))
+            step.report(Counts(rows_inserted=table.replace_dates(rows, [day])))
         return step
 
     return concurrently(warehouse.spark, [partial(refresh, kpi) for kpi in kpis])
@@ -45,7 +45,7 @@ def backfill_snapshots(
         table = warehouse.snapshots[kpi.name]
         with audited(warehouse, table, kpi.domain, "KPI") as step:
             rows = kpi.history(star, days).withColumn("_computed_at", instant(run_time))
-            step.report(Counts(rows_inserted=table.upsert(rows.hint("rebalance", "snapshot_date"))["rows"]))
+            step.report(Counts(rows_inserted=table.replace_dates(rows.hint("rebalance", "snapshot_date"), days)))
         return step
 
     return concurrently(warehouse.spark, [partial(backfill, kpi) for kpi in kpis])

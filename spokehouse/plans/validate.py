@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import CHECKED_LINKS, DIMENSIONS, DOMAINS, RENTALS, Domain, domain_named
 from spokehouse.functions.times import instant
+from spokehouse.operators.batch import Batch
 from spokehouse.operators.ledger import consumed_rows, pending_rows
-from spokehouse.operators.profile import profile
 from spokehouse.operators.validation import check_references, newer_than_stored, validate
 from spokehouse.plans.audit import FAILED, SUCCESS, Counts, Step, audited
 from spokehouse.session import concurrently
+from spokehouse.sources.table import IS_UPDATE
 from spokehouse.warehouse import Warehouse
 
 
@@ -35,7 +36,7 @@ def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime)
         position = warehouse.raw[domain].position_label()
         pending = pending_raw(warehouse, domain)
         try:
-            step.report(_upsert(warehouse, domain, pending, run_time))
+            step.report(_upsert(warehouse, Batch.with_links(domain, pending), run_time))
         except Exception:
             _record_attempt(warehouse, domain, pending, FAILED, run_time)
             raise
@@ -44,12 +45,10 @@ def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime)
     return [step, _drain(warehouse, domain, pending, run_time, position)]
 
 
-def validate_rows(
-    warehouse: Warehouse, domain: Domain, raw: DataFrame, run_time: datetime, batch_label: str | None = None
-) -> Step:
+def validate_batch(warehouse: Warehouse, batch: Batch, run_time: datetime, batch_label: str | None = None) -> Step:
     """Upsert the given raw rows, for callers that track their progress themselves, such as streams."""
-    with audited(warehouse, warehouse.validated[domain], domain, "VALIDATE", batch_label) as step:
-        step.report(_upsert(warehouse, domain, raw, run_time))
+    with audited(warehouse, warehouse.validated[batch.domain], batch.domain, "VALIDATE", batch_label) as step:
+        step.report(_upsert(warehouse, batch, run_time))
     return step
 
 
@@ -72,31 +71,24 @@ def drain_raw(warehouse: Warehouse, domain_name: str, attempts: DataFrame, run_t
     return _drain(warehouse, domain, consumed_rows(pending_raw(warehouse, domain), attempts, domain), run_time)
 
 
-def _upsert(warehouse: Warehouse, domain: Domain, raw: DataFrame, run_time: datetime) -> Counts | None:
-    batch = profile(raw)
-    if not batch.rows:
+def _upsert(warehouse: Warehouse, batch: Batch, run_time: datetime) -> Counts | None:
+    size, table = batch.profile.rows, warehouse.validated[batch.domain]
+    if not size:
         return None
-    # This filter removes no row. It lets the scan pass over the files of older, drained loads.
-    raw = raw.where(f"_loaded_at >= {batch.first_load_sql}")
-    table = warehouse.validated[domain]
-    stored = table.read_for(raw.select(domain.id), batch.rows)
-    rows = newer_than_stored(validate(raw, domain), stored, domain, batch.first_load_sql)
-    if domain == RENTALS:
-        known = {
-            link: warehouse.validated[link.dimension.domain].read_for(link.ids_in(raw), batch.rows)
-            for link in CHECKED_LINKS
-        }
-        rows = check_references(rows, known)
-    written = table.upsert(
-        rows.withColumn("_validated_at", instant(run_time)),
-        updated="count_if(_is_update)",
-        failing="count_if(NOT _dq_passed)",
-    )
+    rows = validate(batch).withColumn("_validated_at", instant(run_time))
+    if table.head():
+        rows = newer_than_stored(rows, table.read_for(batch.ids(), size), batch.domain, batch.profile.first_load)
+    else:
+        rows = rows.withColumn(IS_UPDATE, F.lit(False))
+    if batch.domain == RENTALS:
+        known = {link: warehouse.validated[link.domain].read_for(batch.ids(link), size) for link in CHECKED_LINKS}
+        rows = check_references(rows, known, batch.profile)
+    written = table.upsert(rows, failing="count_if(NOT _dq_passed)")
     return Counts(
-        rows_processed=batch.rows,
+        rows_processed=size,
         rows_inserted=written["rows"] - written["updated"],
         rows_updated=written["updated"],
-        rows_skipped=batch.rows - written["rows"],
+        rows_skipped=size - written["rows"],
         dq_failures=written["failing"],
     )
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.domains import DIM_USER, RENTALS, USERS
-from spokehouse.governance import ANALYST, POSITION_COLUMNS, REGIONAL_ROLES, TRUSTED_ROLES, serve, serve_facts
+from spokehouse.domains import DIM_USER, RENTALS, RIDER, USERS
+from spokehouse.governance import ANALYST, POSITION_COLUMNS, REGIONAL_ROLES, TRUSTED_ROLES, serve
+from spokehouse.operators.validation import validate
 from spokehouse.queries.common import replayed_star
-from spokehouse.queries.validation import validated_table
+from spokehouse.sources.extract import Extract
 
 # Stands for any role that no policy names.
 OTHER_ROLE = "OTHER"
@@ -17,24 +18,25 @@ _RENTAL_COLUMNS = ("rental_id", "user_id", "start_station_id", "start_time")
 
 def masked_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated riders per role, with email and phone masked by policy."""
-    riders = validated_table(spark, data_dir, USERS).select("user_id", "customer_name", "region", "email", "phone")
-    return serve(riders, [*TRUSTED_ROLES, ANALYST, OTHER_ROLE])
+    riders = validate(Extract(spark, data_dir).batch(USERS))
+    columns = ["user_id", "customer_name", "region", "email", "phone"]
+    return serve(riders.select(*columns), [*TRUSTED_ROLES, ANALYST, OTHER_ROLE])
 
 
 def masked_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated rentals for a role that is cleared for positions and for one that is not."""
-    rentals = validated_table(spark, data_dir, RENTALS).select(*_RENTAL_COLUMNS, *POSITION_COLUMNS)
-    return serve(rentals, [ANALYST, OTHER_ROLE])
+    rentals = validate(Extract(spark, data_dir).batch(RENTALS))
+    return serve(rentals.select(*_RENTAL_COLUMNS, *POSITION_COLUMNS), [ANALYST, OTHER_ROLE])
 
 
 def region_access_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each regional operations role, the rider versions of its own region with personal data masked."""
     columns = ["user_id", "effective_from", "is_current", "customer_name", "region", "email", "phone"]
-    return serve(replayed_star(spark, data_dir).versions(DIM_USER).select(*columns), list(REGIONAL_ROLES))
+    return serve(replayed_star(spark, data_dir, USERS).versions(DIM_USER).select(*columns), list(REGIONAL_ROLES))
 
 
 def region_access_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each regional operations role, the rentals of its own region's riders with positions hidden."""
-    star = replayed_star(spark, data_dir)
-    facts = star.facts(*_RENTAL_COLUMNS, "price", *POSITION_COLUMNS, "user_from")
-    return serve_facts(facts, star.versions(DIM_USER), list(REGIONAL_ROLES)).drop("user_from")
+    star = replayed_star(spark, data_dir, USERS, RENTALS)
+    facts = star.facts_as_of(star.tied_at(RIDER), [*_RENTAL_COLUMNS, "price", *POSITION_COLUMNS], {RIDER: ["region"]})
+    return serve(facts, list(REGIONAL_ROLES)).drop("region")

@@ -7,10 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics.star import ReplayedStar, Star
+from spokehouse.analytics.star import ReplayedStar
 from spokehouse.domains import DOMAINS, Domain
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.curate import curate_loads
+from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
 from spokehouse.warehouse import Warehouse
 
@@ -19,9 +20,10 @@ CLOSING_DATE = date(2025, 3, 31)
 LANDED_RUN_TIME = datetime(2025, 4, 8)
 
 
-def replayed_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of the extract's raw tables, derived on the fly."""
-    return ReplayedStar(spark, Extract(spark, data_dir).raw)
+def replayed_star(spark: SparkSession, data_dir: str, *domains: Domain) -> ReplayedStar:
+    """The part of the star schema that comes from these raw tables of the extract, derived on the fly."""
+    extract = Extract(spark, data_dir)
+    return ReplayedStar(spark, concurrently(spark, [extract.batch(domain).measured for domain in domains]))
 
 
 def curated_warehouse(extract: Extract, domains: Iterable[Domain] = DOMAINS) -> Warehouse:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from spokehouse.plans.ingest import ingest
 from spokehouse.plans.maintenance import repair_late_keys
 from spokehouse.plans.validate import validate_all
 from spokehouse.queries.common import LANDED_RUN_TIME, curated_warehouse
+from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
 from spokehouse.warehouse import Warehouse
 
@@ -48,7 +50,8 @@ def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole star schema and report what each load inserted and closed."""
     extract = Extract(spark, data_dir)
     warehouse = curated_warehouse(extract)
-    return union_all(load_outcomes(extract.raw(domain), warehouse.curated[domain].read(), domain) for domain in DOMAINS)
+    outcomes = [partial(load_outcomes, extract.batch(domain), warehouse.curated[domain].read()) for domain in DOMAINS]
+    return union_all(concurrently(spark, outcomes))
 
 
 def _merge_landed(

@@ -7,94 +7,108 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import reports
+from spokehouse.domains import BIKES, DOMAINS, RENTALS, STATIONS, USERS
+from spokehouse.operators.calendar import build_calendar
 from spokehouse.queries.common import CLOSING_DATE, replayed_star
+from spokehouse.sources.extract import Extract
 
 
 def overview_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of rentals, stations, bikes and riders."""
-    return reports.overview_counts(replayed_star(spark, data_dir))
+    return reports.overview_counts(replayed_star(spark, data_dir, *DOMAINS))
 
 
 def rentals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rentals per day."""
-    return reports.rentals_per_day(replayed_star(spark, data_dir))
+    return reports.rentals_per_day(replayed_star(spark, data_dir, RENTALS))
 
 
 def revenue_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rental revenue per day."""
-    return reports.revenue_per_day(replayed_star(spark, data_dir))
+    return reports.revenue_per_day(replayed_star(spark, data_dir, RENTALS))
 
 
 def revenue_trend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with one column per channel and gaps filled with zero."""
-    return reports.revenue_trend_by_channel(replayed_star(spark, data_dir))
+    return reports.revenue_trend_by_channel(replayed_star(spark, data_dir, RENTALS))
 
 
 def flagged_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most recent flagged rentals."""
-    return reports.flagged_rentals(replayed_star(spark, data_dir))
+    return reports.flagged_rentals(replayed_star(spark, data_dir, RENTALS))
 
 
 def rider_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals, last rental date and spending of every registered rider."""
-    return reports.rider_activity(replayed_star(spark, data_dir))
+    return reports.rider_activity(replayed_star(spark, data_dir, USERS, RENTALS))
 
 
 def bike_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of bikes in each status."""
-    return reports.bike_status_distribution(replayed_star(spark, data_dir))
+    return reports.bike_status_distribution(replayed_star(spark, data_dir, BIKES))
 
 
 def ebike_battery_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """All electric bikes by battery level, lowest first."""
-    return reports.ebike_battery_levels(replayed_star(spark, data_dir))
+    return reports.ebike_battery_levels(replayed_star(spark, data_dir, BIKES))
+
+
+def bikes_needing_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bikes that are not healthy, each with the reasons."""
+    return reports.bikes_needing_attention(replayed_star(spark, data_dir, BIKES))
 
 
 def station_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every station with the dates it was valid."""
-    return reports.station_version_history(replayed_star(spark, data_dir))
+    return reports.station_version_history(replayed_star(spark, data_dir, STATIONS))
 
 
 def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every rider with the dates it was valid."""
-    return reports.user_version_history(replayed_star(spark, data_dir))
+    return reports.user_version_history(replayed_star(spark, data_dir, USERS))
 
 
 def bike_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of the bikes that have changed at least once."""
-    return reports.bike_version_history(replayed_star(spark, data_dir))
+    return reports.bike_version_history(replayed_star(spark, data_dir, BIKES))
 
 
 def ride_time_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rental with the station, bike and rider attributes that were valid when the ride began."""
-    return reports.ride_time_versions(replayed_star(spark, data_dir))
+    return reports.ride_time_versions(replayed_star(spark, data_dir, *DOMAINS))
 
 
 def rentals_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rentals per day of the week."""
-    return reports.rentals_by_weekday(replayed_star(spark, data_dir))
+    return reports.rentals_by_weekday(replayed_star(spark, data_dir, RENTALS))
 
 
 def rentals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rentals per month of the year, all years together."""
-    return reports.rentals_by_month(replayed_star(spark, data_dir))
+    return reports.rentals_by_month(replayed_star(spark, data_dir, RENTALS))
 
 
 def rentals_weekday_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals and revenue on weekdays against weekends."""
-    return reports.rentals_weekday_weekend(replayed_star(spark, data_dir))
+    return reports.rentals_weekday_weekend(replayed_star(spark, data_dir, RENTALS))
 
 
 def rentals_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals and revenue per calendar quarter."""
-    return reports.rentals_by_quarter(replayed_star(spark, data_dir))
+    return reports.rentals_by_quarter(replayed_star(spark, data_dir, RENTALS))
+
+
+def rentals_on_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rentals and revenue on holidays against weekends and workdays."""
+    calendar = build_calendar(spark, Extract(spark, data_dir).holidays())
+    return reports.rentals_on_holidays(replayed_star(spark, data_dir, RENTALS), calendar)
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of the calendar, and how many rentals fall outside it and so miss the date reports."""
-    return reports.calendar_coverage(replayed_star(spark, data_dir))
+    return reports.calendar_coverage(replayed_star(spark, data_dir, RENTALS))
 
 
 def engagement_by_durable_id(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
     """30-day engagement per region by rider id, beside the lower count by version."""
-    return reports.engagement_by_durable_id(replayed_star(spark, data_dir), day)
+    return reports.engagement_by_durable_id(replayed_star(spark, data_dir, USERS, RENTALS), day)

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.analytics import quality
-from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS, Domain
+from spokehouse.analytics import integrity, quality
+from spokehouse.analytics.star import StoredStar
+from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS
+from spokehouse.operators.batch import Batch
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.validation import narrowed, validate
-from spokehouse.queries.common import replayed_star
+from spokehouse.queries.common import curated_warehouse, replayed_star
+from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
 
 
-def _per_domain(spark: SparkSession, data_dir: str, report: Callable[[DataFrame, Domain], DataFrame]) -> DataFrame:
+def _per_domain(spark: SparkSession, data_dir: str, report: Callable[[Batch], DataFrame]) -> DataFrame:
     extract = Extract(spark, data_dir)
-    return union_all(report(extract.raw(domain), domain) for domain in DOMAINS)
+    return union_all(concurrently(spark, [partial(report, extract.batch(domain)) for domain in DOMAINS]))
 
 
 def cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +29,7 @@ def cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validated rows that break each quality rule, and those that fail without a flag."""
-    extract = Extract(spark, data_dir)
-    return union_all(quality.flag_counts(validate(extract.raw(domain), narrowed(domain)), domain) for domain in DOMAINS)
+    return _per_domain(spark, data_dir, quality.flag_counts)
 
 
 def dq_pass_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,20 +44,26 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riders, bikes and start stations that rentals name but that were never delivered."""
-    return quality.orphan_references(Extract(spark, data_dir).raw)
+    extract = Extract(spark, data_dir)
+    return quality.orphan_references(extract.batch(RENTALS), {domain: extract.raw(domain) for domain in DIMENSIONS})
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price and flag corrections that the insert-only fact table never took up."""
-    return quality.ignored_corrections(Extract(spark, data_dir).raw(RENTALS))
+    return quality.ignored_corrections(Extract(spark, data_dir).batch(RENTALS))
 
 
 def dimension_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which tracked columns cause the new versions in each dimension."""
-    star = replayed_star(spark, data_dir)
+    star = replayed_star(spark, data_dir, *DIMENSIONS)
     return union_all(quality.change_causes(star.versions(dimension), dimension) for dimension in DIMENSIONS.values())
 
 
 def late_rentals_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ride day, how many rentals arrived too late for that day's snapshots."""
-    return quality.late_rentals_per_day(replayed_star(spark, data_dir))
+    return quality.late_rentals_per_day(replayed_star(spark, data_dir, RENTALS))
+
+
+def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and count the stored rows that violate its keys or leave gaps in a history."""
+    return integrity.star_integrity(StoredStar(curated_warehouse(Extract(spark, data_dir))))

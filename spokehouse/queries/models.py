@@ -38,35 +38,40 @@ def anomaly_rule_hits(spark: SparkSession, data_dir: str, day: date = CLOSING_DA
 
 def anomaly_score_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """Learn the 0 to 100 risk score from the flags of earlier rentals, and score those from ``first_day`` on."""
-    return risk.score_held_out(replayed_star(spark, data_dir), first_day)
+    return risk.score_held_out(replayed_star(spark, data_dir, RENTALS), first_day)
 
 
 def station_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Each station's predicted and actual rental starts for the week from ``first_day``."""
-    return forecast.forecast_starts(replayed_star(spark, data_dir), first_day)
+    return forecast.forecast_starts(replayed_star(spark, data_dir, RENTALS), first_day)
 
 
 def station_time_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and load day, the estimated share of time with at least one bike and one free dock."""
-    star = replayed_star(spark, data_dir)
-    return network.time_availability(star, star.load_days(STATIONS, RENTALS))
+    star = replayed_star(spark, data_dir, STATIONS, RENTALS)
+    return network.time_availability(star, star.load_days())
+
+
+def station_net_flow(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
+    """Per station, the day's arrivals less its departures: the bikes to take away or bring overnight."""
+    return network.net_flow(replayed_star(spark, data_dir, STATIONS, RENTALS), day)
 
 
 def station_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas within which bikes circulate, so that rebalancing can be planned per area."""
-    return network.service_areas(replayed_star(spark, data_dir))
+    return network.service_areas(replayed_star(spark, data_dir, STATIONS, RENTALS))
 
 
 def station_flow_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where bikes pile up in the long run if they keep following the observed trips."""
-    return network.flow_shares(replayed_star(spark, data_dir))
+    return network.flow_shares(replayed_star(spark, data_dir, STATIONS, RENTALS))
 
 
 def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily and rolling 30-day active riders over the whole history."""
-    return estimates.active_riders(replayed_star(spark, data_dir))
+    return estimates.rolling_riders(replayed_star(spark, data_dir, RENTALS))
 
 
 def approx_trip_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and extreme ride durations and distances per channel and plan."""
-    return estimates.trip_percentiles(replayed_star(spark, data_dir))
+    return estimates.trip_percentiles(replayed_star(spark, data_dir, RENTALS))

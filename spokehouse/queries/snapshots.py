@@ -7,8 +7,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import kpi_reports, kpis
-from spokehouse.analytics.star import StoredStar
-from spokehouse.domains import BIKES, RENTALS, STATIONS, USERS, Domain
+from spokehouse.analytics.star import EarlierStar, StoredStar
 from spokehouse.functions.times import utc_now
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
@@ -18,21 +17,27 @@ from spokehouse.warehouse import Warehouse
 
 
 def _stored(spark: SparkSession, data_dir: str, kpi: kpis.Kpi, day: date) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    require_success(refresh_snapshots(warehouse, day, utc_now(), [kpi], replayed_star(spark, data_dir)))
+    warehouse, star = Warehouse.scratch(spark), replayed_star(spark, data_dir, *kpi.sources)
+    require_success(refresh_snapshots(warehouse, day, utc_now(), [kpi], star))
     return warehouse.snapshots[kpi.name].read().drop("_computed_at")
 
 
-def _latest(spark: SparkSession, data_dir: str, kpi: kpis.Kpi, *sources: Domain) -> DataFrame:
+def _backfilled(spark: SparkSession, data_dir: str, kpi: kpis.Kpi) -> DataFrame:
+    warehouse, star = Warehouse.scratch(spark), replayed_star(spark, data_dir, *kpi.sources)
+    require_success(backfill_snapshots(warehouse, star.load_days(), utc_now(), [kpi], star))
+    return warehouse.snapshots[kpi.name].read().drop("_computed_at")
+
+
+def _latest(spark: SparkSession, data_dir: str, kpi: kpis.Kpi) -> DataFrame:
     """The snapshot for the last day on which any of its sources was loaded."""
-    star = replayed_star(spark, data_dir)
-    return kpi.snapshot(star, max(star.load_days(*sources), default=CLOSING_DATE))
+    star = replayed_star(spark, data_dir, *kpi.sources)
+    return kpi.snapshot(star, star.last_load_day() or CLOSING_DATE)
 
 
-def _history(spark: SparkSession, data_dir: str, kpi: kpis.Kpi, *sources: Domain) -> DataFrame:
+def _history(spark: SparkSession, data_dir: str, kpi: kpis.Kpi) -> DataFrame:
     """The snapshots for all days on which any of its sources was loaded."""
-    star = replayed_star(spark, data_dir)
-    return kpi.history(star, star.load_days(*sources))
+    star = replayed_star(spark, data_dir, *kpi.sources)
+    return kpi.history(star, star.load_days())
 
 
 def kpi_anomalous_rental(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
@@ -63,11 +68,10 @@ def kpi_arr_by_channel(spark: SparkSession, data_dir: str, day: date = CLOSING_D
 def kpi_snapshot_refresh(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
     """Refresh all five snapshots as of the eve, the noon and the end of ``day``; control totals of what is stored."""
     warehouse = curated_warehouse(Extract(spark, data_dir))
-    star = StoredStar(warehouse)
     refreshes = [
-        (day - timedelta(days=1), star.before(datetime.combine(day, time(0)))),
-        (day, star.before(datetime.combine(day, time(12)))),
-        (day, star),
+        (day - timedelta(days=1), EarlierStar(warehouse, datetime.combine(day, time(0)))),
+        (day, EarlierStar(warehouse, datetime.combine(day, time(12)))),
+        (day, StoredStar(warehouse)),
     ]
     for snapshot_date, state in refreshes:
         require_success(refresh_snapshots(warehouse, snapshot_date, utc_now(), star=state))
@@ -76,52 +80,54 @@ def kpi_snapshot_refresh(spark: SparkSession, data_dir: str, day: date = CLOSING
 
 def availability_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the station availability snapshot for every past load day, and return the stored table."""
-    warehouse, star, kpi = Warehouse.scratch(spark), replayed_star(spark, data_dir), kpis.STATION_AVAILABILITY
-    require_success(backfill_snapshots(warehouse, star.load_days(STATIONS, RENTALS), utc_now(), [kpi], star))
-    return warehouse.snapshots[kpi.name].read().drop("station_sk", "_computed_at")
+    return _backfilled(spark, data_dir, kpis.STATION_AVAILABILITY).drop("station_sk")
+
+
+def revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the snapshot of revenue per channel and plan for every past load day, and return the stored table."""
+    return _backfilled(spark, data_dir, kpis.REVENUE_BY_CHANNEL)
 
 
 def availability_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stations of the latest availability snapshot, least available first."""
-    return kpi_reports.availability_ranking(_latest(spark, data_dir, kpis.STATION_AVAILABILITY, STATIONS, RENTALS))
+    return kpi_reports.availability_ranking(_latest(spark, data_dir, kpis.STATION_AVAILABILITY))
 
 
 def availability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean availability and station counts of the latest snapshot."""
-    return kpi_reports.availability_summary(_latest(spark, data_dir, kpis.STATION_AVAILABILITY, STATIONS, RENTALS))
+    return kpi_reports.availability_summary(_latest(spark, data_dir, kpis.STATION_AVAILABILITY))
 
 
 def low_availability_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations below 50 percent in the latest snapshot, which need rebalancing."""
-    return kpi_reports.low_availability_stations(_latest(spark, data_dir, kpis.STATION_AVAILABILITY, STATIONS, RENTALS))
+    return kpi_reports.low_availability_stations(_latest(spark, data_dir, kpis.STATION_AVAILABILITY))
 
 
 def revenue_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per channel and plan at the latest snapshot, highest first."""
-    return kpi_reports.revenue_ranking(_latest(spark, data_dir, kpis.REVENUE_BY_CHANNEL, RENTALS))
+    return kpi_reports.revenue_ranking(_latest(spark, data_dir, kpis.REVENUE_BY_CHANNEL))
 
 
 def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, total rentals and revenue per rental."""
-    return kpi_reports.revenue_totals(kpis.revenue_by_channel(replayed_star(spark, data_dir), CLOSING_DATE))
+    return kpi_reports.revenue_totals(_latest(spark, data_dir, kpis.REVENUE_BY_CHANNEL))
 
 
 def revenue_by_channel_and_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue, broken down once by channel and once by plan."""
-    snapshot = kpis.revenue_by_channel(replayed_star(spark, data_dir), CLOSING_DATE)
-    return kpi_reports.revenue_by_channel_and_plan(snapshot)
+    return kpi_reports.revenue_by_channel_and_plan(_latest(spark, data_dir, kpis.REVENUE_BY_CHANNEL))
 
 
 def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of flagged rentals at the end of every load day, with its change from the day before."""
-    return kpi_reports.anomaly_trend(_history(spark, data_dir, kpis.ANOMALOUS_RENTAL, RENTALS))
+    return kpi_reports.anomaly_trend(_history(spark, data_dir, kpis.ANOMALOUS_RENTAL))
 
 
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day rider engagement at the end of every load day."""
-    return kpi_reports.engagement_trend(_history(spark, data_dir, kpis.RIDER_ENGAGEMENT, USERS, RENTALS))
+    return kpi_reports.engagement_trend(_history(spark, data_dir, kpis.RIDER_ENGAGEMENT))
 
 
 def fleet_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fleet health at the end of every load day, with the overdue-service warning."""
-    return kpi_reports.fleet_trend(_history(spark, data_dir, kpis.FLEET_HEALTH, BIKES))
+    return kpi_reports.fleet_trend(_history(spark, data_dir, kpis.FLEET_HEALTH))

@@ -13,7 +13,7 @@ from spokehouse.domains import BIKES, DIMENSIONS, DOMAINS, LINKS, RENTALS
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import require_success
-from spokehouse.plans.validate import validate_rows
+from spokehouse.plans.validate import validate_batch
 from spokehouse.queries.common import CLOSING_DATE, curated_warehouse, stored_snapshots
 from spokehouse.queries.validation import BOOKKEEPING_COLUMNS
 from spokehouse.session import concurrently
@@ -43,7 +43,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_validate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw rentals as a stream; the validated table with one up-to-date row per rental."""
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
-    known = [partial(validate_rows, warehouse, domain, extract.raw(domain), utc_now()) for domain in DIMENSIONS]
+    known = [partial(validate_batch, warehouse, extract.batch(domain), utc_now()) for domain in DIMENSIONS]
     require_success(concurrently(spark, known))
     backfill_raw(warehouse, {RENTALS: extract.raw(RENTALS)}, partial(start_validation, warehouse, RENTALS))
     return warehouse.validated[RENTALS].read().drop(*BOOKKEEPING_COLUMNS)

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from spokehouse.domains import BIKES, DOMAINS, RENTALS, STATIONS, USERS, Domain
 from spokehouse.functions.times import utc_now
+from spokehouse.operators.batch import Batch
 from spokehouse.operators.dedup import newest_with_deliveries
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.ledger import consumed_rows
 from spokehouse.plans.audit import require_success
-from spokehouse.plans.validate import pending_raw, validate_all, validate_domain, validate_rows
+from spokehouse.plans.validate import pending_raw, validate_all, validate_batch, validate_domain
 from spokehouse.sources.extract import Extract
 
 BOOKKEEPING_COLUMNS = ("_load_id", "_source_text", "_validated_at")
 
 
-def validated_table(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
+def _validated_table(spark: SparkSession, data_dir: str, domain: Domain) -> DataFrame:
     """Validate all raw rows of one domain into a scratch warehouse and read them back."""
     warehouse = Extract(spark, data_dir).warehouse()
     require_success(validate_domain(warehouse, domain.name, utc_now()))
@@ -26,17 +27,17 @@ def validated_table(spark: SparkSession, data_dir: str, domain: Domain) -> DataF
 
 def validate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, quality-flagged row per station, from its newest delivery."""
-    return validated_table(spark, data_dir, STATIONS)
+    return _validated_table(spark, data_dir, STATIONS)
 
 
 def validate_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, quality-flagged row per bike, from its newest delivery."""
-    return validated_table(spark, data_dir, BIKES)
+    return _validated_table(spark, data_dir, BIKES)
 
 
 def validate_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed, quality-flagged row per rider, from the newest delivery."""
-    return validated_table(spark, data_dir, USERS)
+    return _validated_table(spark, data_dir, USERS)
 
 
 def validate_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def validate_resume_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = extract.warehouse(with_ledger=True)
     table = warehouse.validated[RENTALS]
     consumed = consumed_rows(extract.raw(RENTALS), extract.load_ledger(), RENTALS)
-    require_success([validate_rows(warehouse, RENTALS, consumed, utc_now())])
+    require_success([validate_batch(warehouse, Batch(RENTALS, consumed), utc_now())])
 
     before = table.read().selectExpr("rental_id AS earlier_id", "_load_id AS earlier_load")
     pending_ids = pending_raw(warehouse, RENTALS).selectExpr("rental_id AS pending_id").distinct()

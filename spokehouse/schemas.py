@@ -61,6 +61,8 @@ REJECTS = _schema(
     file_path=STRING, line_no=BIGINT, domain=STRING, reason=STRING, field_count=INT, loaded=BOOLEAN, line=STRING
 )
 
+LOADED_FILES = _schema(file_path=STRING, domain=STRING, loaded_at=TIMESTAMP, rows_loaded=BIGINT)
+
 LOAD_LEDGER = _schema(load_id=STRING, domain=STRING, attempted_at=TIMESTAMP, status=STRING)
 
 HOLIDAYS = _schema(holiday_date=DATE, holiday_name=STRING)

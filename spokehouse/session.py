@@ -1,16 +1,13 @@
-"""Session settings the library relies on, and the shared folder it keeps scratch data in."""
+"""Session settings the library relies on, and a way to keep the cluster busy with several jobs."""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from spokehouse.sources.folder import Folder
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -20,9 +17,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# One run of the chain compiles several hundred classes, which the next run should find in the cache.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -44,32 +43,6 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
-
-    Only a local session may fall back on a temporary folder: executors of a cluster could not see it.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="spokehouse-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
-    return Folder(spark, shared).make_temporary("spokehouse")
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in the order given."""
     jobs = list(jobs)

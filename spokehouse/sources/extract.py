@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.domains import DOMAINS, Domain
+from spokehouse.operators.batch import Batch
 from spokehouse.session import prepare
 from spokehouse.warehouse import Warehouse
 
@@ -28,6 +29,10 @@ class Extract:
     def raw(self, domain: Domain) -> DataFrame:
         return self._read(f"raw_{domain.name}", schemas.raw(domain))
 
+    def batch(self, domain: Domain) -> Batch:
+        """A whole raw table as one batch."""
+        return Batch(domain, self.raw(domain))
+
     def landed_lines(self) -> DataFrame:
         return self._read("landing_lines", schemas.LANDED_LINES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -42,6 +42,11 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._child(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Write a new small file."""
+        with closing(self._files.create(self._child(name), False)) as stream:
+            stream.write(content)
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         name = f"{prefix}-{uuid.uuid4().hex}"

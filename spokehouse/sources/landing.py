@@ -13,14 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.session import cut_lineage, prepare
+from spokehouse.session import prepare
 from spokehouse.sources.folder import Folder
+from spokehouse.sources.scratch import checkpointed
 
 
 class Landing(ABC):
-    def __init__(self, spark: SparkSession, path: str):
+    """A landing area. Files whose name does not match the glob ``names`` may be left unread."""
+
+    def __init__(self, spark: SparkSession, path: str, names: str):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
+        self.names = names
 
     @abstractmethod
     def lines(self, loaded_files: DataFrame | None = None) -> DataFrame:
@@ -55,14 +59,15 @@ class LandingFolder(Landing):
 
     def lines(self, loaded_files: DataFrame | None = None) -> DataFrame:
         paths = [self.path] if loaded_files is None else self._paths_except(loaded_files)
-        return self.lines_of(self._with_origin(self.spark.read.text(paths, recursiveFileLookup=True)))
+        text = self.spark.read.text(paths, pathGlobFilter=self.names, recursiveFileLookup=True)
+        return self.lines_of(self._with_origin(text))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         # No age limit: a file that is copied in with an old modification time is still new to the warehouse.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_origin(reader.text(self.path, recursiveFileLookup=True))
+        return self._with_origin(reader.text(self.path, pathGlobFilter=self.names, recursiveFileLookup=True))
 
     def lines_of(self, batch: DataFrame) -> DataFrame:
         """Number the lines without bringing a file into one task.
@@ -70,7 +75,7 @@ class LandingFolder(Landing):
         A large file is read in many blocks, and the lines of one block get consecutive serial numbers. So only
         the line counts of the blocks have to be added up. The checkpoint pins the serial numbers.
         """
-        lines = cut_lineage(batch.withColumn("serial", F.monotonically_increasing_id()))
+        lines = checkpointed(batch.withColumn("serial", F.monotonically_increasing_id()))
         earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
         blocks = (
@@ -97,12 +102,12 @@ class LandingFolder(Landing):
 
     def _paths_except(self, loaded_files: DataFrame) -> list[str]:
         """Paths of the files not loaded yet, from the folder listing alone; no file is opened."""
-        listing = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        listing = self.spark.read.load(self.path, "binaryFile", pathGlobFilter=self.names, recursiveFileLookup=True)
         listing = listing.select("path", self._relative(F.col("path")).alias("file_path"))
         new_files = listing.join(loaded_files, "file_path", "left_anti").select("path").collect()
         return [re.sub(r"([*?\[\]{}\\])", r"\\\1", file.path) for file in new_files]
 
 
-def open_landing(spark: SparkSession, path: str) -> Landing:
+def open_landing(spark: SparkSession, path: str, names: str = "*") -> Landing:
     reader = LandingArchive if path.rstrip("/").endswith(".parquet") else LandingFolder
-    return reader(spark, path)
+    return reader(spark, path, names)

@@ -8,24 +8,35 @@ state it was made from, also when lost partitions are recomputed after later wri
 
 from __future__ import annotations
 
+import io
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from spokehouse.sources.folder import Folder
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
-_NUMBER = "bigint(substring_index(commit, '-', 1))"
+
+# In an upsert, whether a row takes the place of a stored one.
+IS_UPDATE = "_is_update"
 
 # Ids are broadcast as 8-byte hashes, so a bound on their number is a bound on the size.
 MAX_BROADCAST_IDS = 2_000_000
-MIN_BYTES_WORTH_NARROWING = 32 << 20
+# Filtering by ids pays off only for a table that is large, both as such and beside the batch.
+MIN_BYTES_TO_FILTER = 32 << 20
+MIN_BYTES_PER_ID = 200
+
+_COMMIT_NUMBER = "bigint(substring_index(commit, '-', 1))"
 
 
 class Commit(NamedTuple):
@@ -44,7 +55,7 @@ class Commit(NamedTuple):
 
 
 class Table:
-    """A Parquet table with a declared schema. Appends may run side by side; other writes need a single writer.
+    """A Parquet table with a declared schema, written by one application at a time.
 
     ``key`` is the column that upserts match on. ``existing`` names Parquet data that an append-only table
     starts from; it is read in place and never changed.
@@ -66,6 +77,7 @@ class Table:
         self.key = key
         self.partition_by = tuple(partition_by)
         self.existing = existing
+        self._publishing = threading.Lock()
 
     @property
     def name(self) -> str:
@@ -107,12 +119,13 @@ class Table:
         return adopted.unionByName(self._merged(commits)) if commits else adopted
 
     def read_for(self, ids: DataFrame, at_most: int) -> DataFrame:
-        """At least the rows matching ``ids``, a one-column frame of no more than ``at_most`` rows.
+        """At least the rows matching ``ids``, a frame of one of the table's columns and ``at_most`` rows.
 
         A small batch filters a large table during its scan, so the join that follows shuffles only what the
         batch touches. Beyond the broadcast bound the whole table is returned and that join does the work.
         """
-        if self.existing or at_most > MAX_BROADCAST_IDS or self.folder.size_in_bytes() < MIN_BYTES_WORTH_NARROWING:
+        worthwhile = max(MIN_BYTES_TO_FILTER, at_most * MIN_BYTES_PER_ID)
+        if self.existing or at_most > MAX_BROADCAST_IDS or self.folder.size_in_bytes() < worthwhile:
             return self.read()
         return self._merged(self.live_commits(), ids)
 
@@ -123,19 +136,31 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None, **measures: str) -> dict[str, int]:
         """Add rows. Returns their number as ``rows``, and the value of each named SQL aggregate over them."""
-        return self._commit(rows, APPEND, label, measures)
+        return self._commit(rows, self.schema.names, APPEND, label, measures)
+
+    def append_record(self, record: Mapping[str, object], label: str | None = None) -> None:
+        """Add a single row, such as a log entry. It needs no executor, so it is stored even when none is left."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(self.schema)), content)
+        with self.folder.staging() as staged:
+            self.folder.write(f"{staged}/record.parquet", content.getvalue())
+            self._publish(staged, APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str | None = None, **measures: str) -> dict[str, int]:
-        """Add rows that take the place of stored ones with the same key; null is a key like any other."""
+        """Add rows, of which those with ``IS_UPDATE`` true take the place of the stored row with their key.
+
+        Null is a key like any other. Besides what ``append`` returns, ``updated`` counts the replacements.
+        """
         if self.key is None:
             raise ValueError(f"{self.name} has no key to upsert on")
-        return self._commit(rows, UPSERT, label, measures)
+        measures = {"updated": f"count_if({IS_UPDATE})", **measures}
+        return self._commit(rows, [*self.schema.names, IS_UPDATE], UPSERT, label, measures)
 
     def replace(self, rows: DataFrame) -> dict[str, int]:
         """Make ``rows`` the whole content of the table."""
         if self.existing:
             raise ValueError(f"{self.name} starts from existing data, which cannot be replaced")
-        return self._commit(rows, REPLACE, None, {})
+        return self._commit(rows, self.schema.names, REPLACE, None, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to expire."""
@@ -143,7 +168,7 @@ class Table:
         return [f"{self.path}/{commit.folder_name}" for commit in sorted(set(stored) - set(self.live_commits()))]
 
     def _merged(self, commits: Sequence[Commit], ids: DataFrame | None = None) -> DataFrame:
-        """The rows of these commits, without those whose key a later upsert wrote again."""
+        """The rows of these commits, without those that a later one updated."""
 
         def scan(chosen: Sequence[Commit]) -> DataFrame:
             rows = self._scan([commit.folder_name for commit in chosen])
@@ -154,38 +179,43 @@ class Table:
 
         rows = scan(commits)
         if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            later = scan(upserts).groupBy(F.expr(f"{self.key} AS _key")).agg(F.expr(f"max({_NUMBER}) AS _last"))
-            rows = rows.join(later, F.expr(f"{self.key} <=> _key AND {_NUMBER} < _last"), "left_anti")
-        return self._declared_columns(rows)
+            updated = scan(upserts).where(IS_UPDATE).groupBy(F.expr(f"{self.key} AS _key"))
+            last_updates = updated.agg(F.expr(f"max({_COMMIT_NUMBER}) AS _last"))
+            rows = rows.join(last_updates, F.expr(f"{self.key} <=> _key AND {_COMMIT_NUMBER} < _last"), "left_anti")
+        return rows.selectExpr(*self.schema.names)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("commit", StringType())])
+        schema = StructType([*self.schema, StructField(IS_UPDATE, BooleanType()), StructField("commit", StringType())])
         if not folders:
+            # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins with it.
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _declared_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names)
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None, measures: Mapping[str, str]) -> dict[str, int]:
+    def _commit(
+        self, rows: DataFrame, columns: Sequence[str], kind: str, label: str | None, measures: Mapping[str, str]
+    ) -> dict[str, int]:
         with self.folder.staging() as staged:
-            counts = self._write(rows, staged, measures)
+            counts = self._write(rows, columns, staged, measures)
             if counts["rows"] or kind == REPLACE:
-                self._publish(staged, kind, label)
+                # An upsert that updated nothing is an append, which readers need not look into for updates.
+                self._publish(staged, APPEND if counts.get("updated") == 0 else kind, label)
         return counts
 
-    def _write(self, rows: DataFrame, staged: str, measures: Mapping[str, str]) -> dict[str, int]:
+    def _write(
+        self, rows: DataFrame, columns: Sequence[str], staged: str, measures: Mapping[str, str]
+    ) -> dict[str, int]:
         # Counted in the writing stage itself: no second pass, and a retried task counts once.
         written = Observation()
         counts = [F.expr(f"{measure} AS `{name}`") for name, measure in {"rows": "count(*)", **measures}.items()]
-        rows = self._declared_columns(rows.observe(written, *counts))
+        rows = rows.observe(written, *counts).selectExpr(*columns)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{staged}")
         return written.get
 
     def _publish(self, staged: str, kind: str, label: str | None) -> None:
-        self.folder.rename(staged, Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)
+        with self._publishing:
+            self.folder.rename(staged, Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)
 
 
 class SnapshotTable(Table):
@@ -196,19 +226,20 @@ class SnapshotTable(Table):
 
     def read(self, after: int | None = None) -> DataFrame:
         folders = [path for path in self._live_folders() if Commit.parse(path.split("/")[0]).number > (after or 0)]
-        return self._declared_columns(self._scan(folders))
+        return self._scan(folders).selectExpr(*self.schema.names)
 
     def latest(self) -> DataFrame:
         """The rows of the greatest stored date. No other date's files are opened."""
-        return self._declared_columns(self._scan(self._live_folders()[-1:]))
+        return self._scan(self._live_folders()[-1:]).selectExpr(*self.schema.names)
 
-    def replace_date(self, rows: DataFrame, day: date) -> dict[str, int]:
-        """Make ``rows`` the snapshot of ``day``, even if there are none."""
+    def replace_dates(self, rows: DataFrame, days: Sequence[date]) -> int:
+        """Make ``rows`` the snapshots of ``days``, also of a day that has none. Returns their number."""
         with self.folder.staging() as staged:
-            counts = self._write(rows, staged, {})
-            self.folder.make(f"{staged}/snapshot_date={day.isoformat()}")
+            counts = self._write(rows, self.schema.names, staged, {})
+            for day in days:
+                self.folder.make(f"{staged}/snapshot_date={day.isoformat()}")
             self._publish(staged, UPSERT, None)
-        return counts
+        return counts["rows"]
 
     def superseded_folders(self) -> list[str]:
         stored = self.folder.glob("commit=*/snapshot_date=*")

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.domains import Domain
 from spokehouse.operators.frames import union_all
-from spokehouse.session import concurrently, scratch_folder
+from spokehouse.session import concurrently
+from spokehouse.sources.scratch import scratch_folder
 from spokehouse.streaming.jobs import UNTIL_CAUGHT_UP, start_ingestion
 from spokehouse.warehouse import Warehouse
 

@@ -17,12 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse import schemas
 from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS, Domain
 from spokehouse.functions.times import utc_now
+from spokehouse.operators.batch import Batch
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.records import file_name_pattern
 from spokehouse.plans.audit import Step, require_success
-from spokehouse.plans.curate import curate_loads
+from spokehouse.plans.curate import curate_batch
 from spokehouse.plans.ingest import ingest_lines
 from spokehouse.plans.snapshots import refresh_snapshots
-from spokehouse.plans.validate import validate_rows
+from spokehouse.plans.validate import validate_batch
 from spokehouse.session import concurrently
 from spokehouse.sources.landing import open_landing
 from spokehouse.warehouse import Warehouse
@@ -36,7 +38,7 @@ def start_ingestion(
     warehouse: Warehouse, landing_path: str, cadence: str | None = CADENCE, max_files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Load the files already in the landing area, then each new arrival, into the four raw tables."""
-    landing = open_landing(warehouse.spark, landing_path)
+    landing = open_landing(warehouse.spark, landing_path, file_name_pattern())
 
     def load(batch: DataFrame, label: str) -> list[Step]:
         return ingest_lines(warehouse, landing.lines_of(batch), batch_label=label)
@@ -47,8 +49,8 @@ def start_ingestion(
 def start_validation(warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE) -> StreamingQuery:
     """Keep a domain's validated table up to date with its raw table. Rows may arrive in any order."""
 
-    def upsert(batch: DataFrame, label: str) -> list[Step]:
-        return [validate_rows(warehouse, domain, batch, utc_now(), label)]
+    def upsert(rows: DataFrame, label: str) -> list[Step]:
+        return [validate_batch(warehouse, Batch.with_links(domain, rows), utc_now(), label)]
 
     return _start(warehouse, f"validate_{domain.name}", warehouse.raw[domain].stream(), upsert, cadence)
 
@@ -56,8 +58,8 @@ def start_validation(warehouse: Warehouse, domain: Domain, cadence: str | None =
 def start_curation(warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE) -> StreamingQuery:
     """Keep a dimension or the fact table up to date with its raw table, which gets whole loads in time order."""
 
-    def merge(batch: DataFrame, label: str) -> list[Step]:
-        return curate_loads(warehouse, {domain: batch}, label)
+    def merge(rows: DataFrame, label: str) -> list[Step]:
+        return [curate_batch(warehouse, Batch.with_links(domain, rows), label)]
 
     return _start(warehouse, f"curate_{domain.name}", warehouse.raw[domain].stream(), merge, cadence)
 
@@ -76,22 +78,25 @@ def start_chain(
     return _start(warehouse, "chain", stream, partial(_run_chain, warehouse, snapshot_date), cadence)
 
 
-def _run_chain(warehouse: Warehouse, snapshot_date: date | None, batch: DataFrame, label: str) -> list[Step]:
+def _run_chain(warehouse: Warehouse, snapshot_date: date | None, rows: DataFrame, label: str) -> list[Step]:
     run_time = utc_now()
-    raw = {
-        domain: batch.where(f"_domain = '{domain.name}'").selectExpr(*schemas.raw(domain).names) for domain in DOMAINS
+    batches = {
+        domain: Batch.with_links(domain, rows.where(f"_domain = '{domain.name}'").select(schemas.raw(domain).names))
+        for domain in DOMAINS
     }
-
-    def validate(domain: Domain) -> Step:
-        return validate_rows(warehouse, domain, raw[domain], run_time, label)
-
-    batch.persist()
+    validate = {domain: partial(validate_batch, warehouse, batch, run_time, label) for domain, batch in batches.items()}
+    curate = {domain: partial(curate_batch, warehouse, batch, label) for domain, batch in batches.items()}
+    phases = [
+        [validate[domain] for domain in DIMENSIONS],
+        [validate[RENTALS], *[curate[domain] for domain in DIMENSIONS]],
+        [curate[RENTALS]],
+    ]
+    # A micro-batch cannot be pruned by domain or column, so every step would read all of its files again.
+    rows.persist()
     try:
-        steps = require_success(concurrently(warehouse.spark, [partial(validate, domain) for domain in DIMENSIONS]))
-        steps += require_success([validate(RENTALS)])
-        steps += require_success(curate_loads(warehouse, raw, label))
+        steps = [step for jobs in phases for step in require_success(concurrently(warehouse.spark, jobs))]
     finally:
-        batch.unpersist()
+        rows.unpersist()
     return steps + refresh_snapshots(warehouse, snapshot_date or run_time.date(), run_time, batch_label=label)
 
 

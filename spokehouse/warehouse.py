@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from spokehouse import schemas
 from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS
-from spokehouse.session import prepare, scratch_folder
+from spokehouse.session import prepare
+from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.table import SnapshotTable, Table
 
 
@@ -35,6 +36,7 @@ class Warehouse:
             return stored
 
         self.raw = {domain: table(f"raw/{domain.name}", schemas.raw(domain)) for domain in DOMAINS}
+        self.loaded_files = table("raw/loaded_files", schemas.LOADED_FILES)
         self.rejects = table("raw/rejects", schemas.REJECTS)
         self.ledger = table("raw/load_ledger", schemas.LOAD_LEDGER)
 

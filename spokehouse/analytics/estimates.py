@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.kpis import ENGAGEMENT_DAYS
 from spokehouse.analytics.star import Star
 from spokehouse.operators.frames import sort_few
+from spokehouse.sources.scratch import checkpointed
 
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
 
+_LARGEST_EXACT_DOUBLE = 2**53
+
 
 def rolling_riders(star: Star) -> DataFrame:
     """Per ride day, the distinct riders of that day and of the 30 days up to it.
@@ -37,10 +40,13 @@ def rolling_riders(star: Star) -> DataFrame:
 
 
 def trip_percentiles(star: Star) -> DataFrame:
-    """Per channel and plan, the median and the 99th percentile of ride duration and distance."""
-    return (
-        star.facts("channel", "plan_type", "duration_sec", "distance_km")
-        .groupBy("channel", "plan_type")
+    """Per channel and plan, the median and the 99th percentile of ride duration and distance.
+
+    Each is a value that occurs in the group.
+    """
+    trips = star.facts("channel", "plan_type", "duration_sec", "distance_km")
+    groups = checkpointed(
+        trips.groupBy("channel", "plan_type")
         .agg(
             F.expr("count(*) AS rentals"),
             F.percentile_approx("duration_sec", [0.5, 0.99], QUANTILE_ACCURACY).alias("duration"),
@@ -56,3 +62,19 @@ def trip_percentiles(star: Star) -> DataFrame:
             "distance[1] AS distance_p99",
         )
     )
+    if not groups.where(f"duration_p99 >= {_LARGEST_EXACT_DOUBLE}").isEmpty():
+        for column in ("duration_p50", "duration_p99"):
+            groups = _with_unrounded_duration(groups, trips, column)
+    return groups
+
+
+def _with_unrounded_duration(groups: DataFrame, trips: DataFrame, column: str) -> DataFrame:
+    """The sketch holds doubles, which round a garbled duration of 16 digits or more. Look the real one up."""
+    group = "struct(channel, plan_type)"
+    garbled = (
+        trips.where(f"duration_sec >= {_LARGEST_EXACT_DOUBLE}")
+        .groupBy(F.expr(f"{group} AS _group"), F.expr("double(duration_sec) AS _rounded"))
+        .agg(F.expr("min(duration_sec) AS _real"))
+    )
+    joined = groups.join(garbled, F.expr(f"{group} = _group AND double({column}) = _rounded"), "left")
+    return joined.withColumn(column, F.coalesce("_real", column)).select(groups.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.star import Star
-from spokehouse.sources.scratch import checkpointed
+from spokehouse.sources.scratch import checkpointed, materialized
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def train_risk_model(facts: DataFrame) -> RiskModel:
 def score_held_out(star: Star, cutoff: date) -> DataFrame:
     """Learn from the rentals that start before ``cutoff`` and score all others, whose flags play no part."""
     columns = ["rental_id", "is_flagged", *FEATURE_COLUMNS]
-    facts = checkpointed(star.facts(*columns).select(columns))
+    facts, _ = materialized(star.facts(*columns).select(columns))
     is_past = F.to_date("start_time") < cutoff
     model = train_risk_model(facts.where(is_past))
     return facts.where(~is_past).select("rental_id", "is_flagged", model.score().alias("anomaly_score"))

@@ -20,6 +20,9 @@ from spokehouse.operators.batch import Batch
 # Sorting by the hash of an id first spares comparing the long prefix that ids have in common.
 ID_HASH = "_id_hash"
 
+# A batch gets more shuffle partitions than the session asks for if that keeps each sort to this many rows.
+ROWS_PER_TASK = 1_000_000
+
 _IS_INCREMENT = "endswith(_source_file, '_inc.csv')"
 
 
@@ -83,5 +86,7 @@ def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str]) -> Data
     if is_hot := "true" if profile.has_unlisted_hot_ids else profile.is_hot_sql(id_column):
         thinned = keep_first(rows.where(is_hot), [id_column, "_loaded_at"], [f"{term} DESC" for term in order])
         rows = rows.where(f"NOT {is_hot}").unionByName(thinned)
-    gathered = with_id_hash(rows.repartition(id_column), id_column)
+    tasks = profile.rows // ROWS_PER_TASK
+    is_large = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    gathered = with_id_hash(rows.repartition(tasks, id_column) if is_large else rows.repartition(id_column), id_column)
     return gathered.selectExpr("*", f"lead(_loaded_at) OVER ({timeline(id_column, *order)}) AS _next_load")

@@ -95,8 +95,7 @@ def _upsert(warehouse: Warehouse, batch: Batch, run_time: datetime) -> Counts |
 
 def _drain(warehouse: Warehouse, domain: Domain, rows: DataFrame, run_time: datetime, label: str | None = None) -> Step:
     with audited(warehouse, warehouse.raw[domain], domain, "TRUNCATE_RAW") as step:
-        drained = _record_attempt(warehouse, domain, rows, SUCCESS, run_time, label)
-        step.report(Counts(rows_processed=drained) if drained else None)
+        step.report(Counts(rows_processed=_record_attempt(warehouse, domain, rows, SUCCESS, run_time, label)))
     return step
 
 

@@ -1 +1,33 @@
 """Ready-made queries: each takes a session and the folder of an extract, and returns a DataFrame."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokehouse.queries import (
+    access,
+    curation,
+    dashboard,
+    data_quality,
+    ingestion,
+    models,
+    runs,
+    snapshots,
+    streams,
+    validation,
+)
+
+TOPICS = (ingestion, validation, curation, snapshots, runs, dashboard, access, data_quality, streams, models)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topic modules."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,5 @@
 """Every query that SQL can state returns just what DuckDB makes of that SQL."""
 
-import importlib
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,12 +7,9 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from spokehouse import queries
-from spokehouse.queries import equivalent_sql
+from spokehouse.queries import all_queries, equivalent_sql
 from tests.extracts import SCHEMAS, awkward_tables, write_extract
 
-MODULES = [importlib.import_module(m.name) for m in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")]
-
 # The order that a query promises, in terms of its own columns.
 ORDERS = {
     "rentals_per_day": "ride_date",
@@ -53,8 +48,7 @@ def results(request, spark, extracts):
     """The selected queries, started side by side because each spends most of its time waiting for small jobs."""
 
     def run(name: str, extract: str) -> pa.Table:
-        (query,) = (vars(module)[name] for module in MODULES if name in vars(module))
-        return query(spark, str(extracts[extract])).toArrow()
+        return all_queries()[name](spark, str(extracts[extract])).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

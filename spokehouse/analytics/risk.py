@@ -65,21 +65,21 @@ class RiskModel:
 def train_risk_model(facts: DataFrame) -> RiskModel:
     """Fit the model to all facts with a flag. If they lack either class, it gives every rental the same score.
 
-    Rentals with the same bands and flag are counted in one pass and enter the fit as one weighted row. That
-    loses nothing, and the iterations take the same time at any scale.
+    Rentals with the same bands are counted in one pass and enter the fit as one weighted row with their share of
+    flags. That loses nothing, and the iterations take the same time at any scale.
     """
     cells = checkpointed(
         facts.where("is_flagged IS NOT NULL")
-        .selectExpr("double(is_flagged) AS label", *[f"{feature.band} AS {name}" for name, feature in FEATURES.items()])
-        .groupBy("label", *FEATURES)
-        .agg(F.expr("double(count(*)) AS rentals"))
+        .groupBy([F.expr(f"{feature.band} AS {name}") for name, feature in FEATURES.items()])
+        .agg(F.expr("count(*) AS rentals"), F.expr("count_if(is_flagged) AS flagged"))
     )
-    flagged, rentals = cells.selectExpr("coalesce(sum(label * rentals), 0)", "coalesce(sum(rentals), 0)").first()
+    flagged, rentals = cells.selectExpr("coalesce(sum(flagged), 0)", "coalesce(sum(rentals), 0)").first()
     if flagged in (0, rentals):
         return RiskModel(math.log((flagged + 1) / (rentals - flagged + 1)), {})
 
     indicators = [f"double({name} = {band})" for name, feature in FEATURES.items() for band in range(feature.bands)]
-    examples = cells.withColumn("features", array_to_vector(F.expr(f"array({', '.join(indicators)})")))
+    features = array_to_vector(F.expr(f"array({', '.join(indicators)})"))
+    examples = cells.withColumns({"features": features, "label": F.expr("flagged / rentals")})
     regression = GeneralizedLinearRegression(family="binomial", weightCol="rentals", regParam=RIDGE_PENALTY, tol=1e-3)
     fitted = regression.fit(examples)
     coefficients = iter(fitted.coefficients.toArray().tolist())

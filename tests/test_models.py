@@ -6,17 +6,21 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spokehouse.analytics import estimates, kpis
 from spokehouse.analytics.forecast import forecast_starts
 from spokehouse.analytics.network import time_availability
-from spokehouse.analytics.risk import RiskModel, score_held_out
+from spokehouse.analytics.risk import RiskModel, score_held_out, train_risk_model
+from spokehouse.domains import RENTALS
 from spokehouse.plans.audit import SKIPPED
 from spokehouse.plans.curate import curate_loads
 from spokehouse.plans.maintenance import score_rentals, tag_anomalies
 from spokehouse.plans.snapshots import refresh_snapshots
 from spokehouse.queries import models
+from spokehouse.queries.common import replayed_star
 from spokehouse.session import concurrently
+from spokehouse.sources.scratch import materialized
 from tests.builders import by_domain, march, rental, star_of, station, values
 from tests.extracts import write_extract
 
@@ -62,6 +66,15 @@ def test_the_risk_score_ranks_held_out_rentals_well(spark, sample_data):
     assert area_under_curve(scores) >= 0.70
 
 
+def test_the_risk_score_is_the_chance_of_a_flag(spark, sample_data):
+    facts, _ = materialized(replayed_star(spark, str(sample_data / "sf0.01"), RENTALS).facts("is_flagged"))
+    scored = facts.where("is_flagged IS NOT NULL").withColumn("score", train_risk_model(facts).score())
+    groups = scored.groupBy(F.expr("score > 10")).agg(F.avg("score"), F.expr("100 * avg(int(is_flagged))")).collect()
+    assert len(groups) == 2
+    for _, predicted, observed in groups:
+        assert predicted == pytest.approx(observed, rel=0.1)
+
+
 def test_the_risk_score_ignores_the_flags_it_is_judged_by_and_copes_with_odd_rows(spark):
     past = [
         rental(f"P{n}", start_time=str(march(0)), duration_sec="30" if n % 5 else "900", is_flagged=str(n % 5 > 0))

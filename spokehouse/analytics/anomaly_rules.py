@@ -41,11 +41,11 @@ def rules_hit() -> Column:
     return F.expr(flags_sql(ANOMALY_RULES))
 
 
-def top_rules_hit() -> Column:
-    """Aggregate: the most frequent names in ``anomaly_rules_hit``, ties by name; null if there is none."""
+def top_rules_hit(weight: str) -> Column:
+    """Aggregate: the names in ``anomaly_rules_hit`` of most ``weight``, ties by name; null if there is none."""
     tallies = ", ".join(
-        f"struct(-count_if(array_contains(anomaly_rules_hit, '{rule.flag}')) AS rank, '{rule.flag}' AS rule)"
-        for rule in ANOMALY_RULES
+        f"struct(-sum(if(array_contains(anomaly_rules_hit, '{name}'), {weight}, 0)) AS rank, '{name}' AS rule)"
+        for name in (rule.flag for rule in ANOMALY_RULES)
     )
     top = f"slice(filter(sort_array(array({tallies})), tally -> tally.rank < 0), 1, {TOP_RULES}).rule"
     return F.expr(f"if(count_if(size(anomaly_rules_hit) > 0) > 0, {top}, NULL)")

@@ -33,7 +33,8 @@ def _outcome(rows: DataFrame, table: str, constraint: str, checked: str, is_viol
 
 
 def _unique(rows: DataFrame, table: str, column: str) -> DataFrame:
-    return _outcome(rows.groupBy(column).count(), table, f"'unique_{column}'", "count", f"count > 1 OR {column} IS NULL")
+    counted = rows.groupBy(column).count()
+    return _outcome(counted, table, f"'unique_{column}'", "count", f"count > 1 OR {column} IS NULL")
 
 
 def _unbroken_history(versions: DataFrame, dimension: Dimension) -> DataFrame:

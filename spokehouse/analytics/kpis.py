@@ -28,9 +28,9 @@ from spokehouse.domains import (
     USERS,
     Domain,
 )
-from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, money_parts, percentage
+from spokehouse.functions.numeric import MONEY_PARTS, from_money_parts, percentage
 from spokehouse.operators.days import on_each_day, running_totals, span_changes
-from spokehouse.operators.facts import started_on, started_since
+from spokehouse.operators.facts import started_on, started_since, totals_of
 from spokehouse.operators.frames import union_all
 
 ENGAGEMENT_DAYS = 30
@@ -59,10 +59,10 @@ def _dated(rows: DataFrame, day: date) -> DataFrame:
 
 def anomalous_rental(star: Star, day: date) -> DataFrame:
     """The share of all rentals that their source flagged, and the anomaly rules they hit most, if tagged."""
-    totals = star.facts("is_flagged", "anomaly_rules_hit").agg(
-        F.expr("count(*) AS total_rentals"),
-        F.expr("count_if(is_flagged) AS flagged_rentals"),
-        top_rules_hit().alias("top_rules_hit"),
+    totals = star.totals("is_flagged", "anomaly_rules_hit").agg(
+        F.expr("coalesce(sum(rentals), 0) AS total_rentals"),
+        F.expr("sum(if(is_flagged, rentals, 0)) AS flagged_rentals"),
+        top_rules_hit(weight="rentals").alias("top_rules_hit"),
     )
     return _anomaly_columns(_dated(totals, day))
 
@@ -228,22 +228,16 @@ def _fleet_columns(totals: DataFrame) -> DataFrame:
 
 def revenue_by_channel(star: Star, day: date) -> DataFrame:
     """Rentals, revenue and average revenue per channel and plan. Null is a group of its own, shown as unknown."""
-    totals = (
-        star.facts("channel", "plan_type", "price")
-        .groupBy("channel", "plan_type")
-        .agg(F.expr("count(*) AS total_rentals"), *money_parts("price"))
-    )
-    return _revenue_columns(_dated(totals, day))
+    return _revenue_columns(_dated(star.totals("channel", "plan_type"), day))
 
 
 def revenue_by_channel_history(star: Star, days: Sequence[date]) -> DataFrame:
     """The running totals of a channel and plan hold from each day it was loaded on until the next."""
     so_far = Window.partitionBy("channel", "plan_type").orderBy("loaded_on")
+    facts = star.facts("channel", "plan_type", "price", "_curated_at").withColumn("loaded_on", F.to_date("_curated_at"))
     totals = (
-        star.facts("channel", "plan_type", "price", "_curated_at")
-        .groupBy("channel", "plan_type", F.to_date("_curated_at").alias("loaded_on"))
-        .agg(F.expr("count(*) AS total_rentals"), *money_parts("price"))
-        .withColumns({name: F.sum(name).over(so_far) for name in ("total_rentals", *MONEY_PARTS)})
+        totals_of(facts, ["channel", "plan_type", "loaded_on"])
+        .withColumns({name: F.sum(name).over(so_far) for name in ("rentals", *MONEY_PARTS)})
         .withColumn("next_loaded_on", F.lead("loaded_on").over(so_far))
     )
     return _revenue_columns(on_each_day(totals, days, "loaded_on", "next_loaded_on"))
@@ -254,9 +248,9 @@ def _revenue_columns(totals: DataFrame) -> DataFrame:
         "snapshot_date",
         "channel",
         "plan_type",
-        "total_rentals",
+        F.expr("rentals AS total_rentals"),
         from_money_parts().alias("total_revenue"),
-        from_money_parts(per="total_rentals").alias("avg_rental_rev"),
+        from_money_parts(per="rentals").alias("avg_rental_rev"),
     )
 
 

@@ -14,13 +14,17 @@ from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.days import load_days
-from spokehouse.operators.facts import as_facts
+from spokehouse.operators.facts import as_facts, regrouped, totals_of
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import join_as_of
 from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.warehouse import Warehouse
 
+# The fact columns by which a warehouse keeps all-time totals.
+TOTALS_BY = ("channel", "plan_type", "is_flagged", "anomaly_rules_hit")
+
 
 class Star(ABC):
     """Three versioned dimensions, a calendar and the rental facts."""
@@ -52,6 +56,10 @@ class Star(ABC):
     def calendar(self) -> DataFrame:
         return build_calendar(self.spark)
 
+    def totals(self, *groups: str) -> DataFrame:
+        """All rentals and their revenue, grouped by some of ``TOTALS_BY``."""
+        return totals_of(self.facts("price", *groups), groups)
+
     def facts_as_of(self, time: str, columns: Sequence[str], attributes: Mapping[Link, Sequence[str]]) -> DataFrame:
         """These fact columns, followed by ``attributes`` of the versions valid at the fact's own ``time``."""
         facts = self.facts(RENTALS.id, time, *columns, *[link.id for link in attributes])
@@ -87,6 +95,18 @@ class StoredStar(Star):
         return self.warehouse.calendar.read() if self.warehouse.calendar.head() else super().calendar()
 
 
+class LiveStar(StoredStar):
+    """The curated tables as they are now, whole and unmasked, so that the stored totals can stand in for facts."""
+
+    def totals(self, *groups: str) -> DataFrame:
+        """Reads only the facts inserted since the totals were stored, unless older ones were changed."""
+        facts, stored = self.warehouse.facts, self.warehouse.rental_totals
+        covered = stored.covers(facts)
+        if covered is None or not facts.only_grew_since(covered):
+            return super().totals(*groups)
+        return regrouped(union_all([stored.read(), totals_of(facts.read(after=covered), groups)]), groups)
+
+
 class EarlierStar(StoredStar):
     """The curated tables without the versions and facts that came at or after ``cutoff``."""
 

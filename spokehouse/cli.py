@@ -17,7 +17,7 @@ from spokehouse.operators.days import load_days
 from spokehouse.plans import maintenance
 from spokehouse.plans.audit import FAILED, Step
 from spokehouse.plans.chain import run_chain, run_from_landing
-from spokehouse.plans.curate import curate_validated, rebuild_calendar
+from spokehouse.plans.curate import curate_loads, curate_validated, rebuild_calendar
 from spokehouse.plans.ingest import ingest
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
 from spokehouse.plans.validate import validate_all
@@ -58,7 +58,9 @@ def _validate(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
 
 
 def _curate(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
-    """Merge the validated rows into the star schema."""
+    """Merge the validated rows into the star schema, or all raw history load by load."""
+    if args.by_load:
+        return curate_loads(warehouse, {domain: table.read() for domain, table in warehouse.raw.items()})
     return curate_validated(warehouse, args.run_time, strict_references=args.strict_references)
 
 
@@ -124,6 +126,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="spokehouse", description="Run the jobs of a bike-rental warehouse.")
     parser.add_argument("warehouse", help="folder that holds the warehouse's tables")
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now; UTC")
+    parser.add_argument(
+        "--adopt",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "PATH"),
+        help="read Parquet data in place as the first rows of a table such as raw/rentals",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Command) -> argparse.ArgumentParser:
@@ -144,7 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest).add_argument("landing")
     command("validate", _validate)
-    command("curate", _curate).add_argument("--strict-references", action="store_true")
+    curate = command("curate", _curate).add_mutually_exclusive_group()
+    curate.add_argument("--by-load", action="store_true")
+    curate.add_argument("--strict-references", action="store_true", help="leave out rentals with unknown ids")
     command("calendar", _calendar).add_argument("--holidays", help="Parquet table with a holiday_date column")
     command("repair-keys", _repair_keys)
     command("score", _score)
@@ -163,7 +175,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = build_parser().parse_args(arguments)
-    steps = args.action(Warehouse(spark or build_session(), args.warehouse), args)
+    steps = args.action(Warehouse(spark or build_session(), args.warehouse, dict(args.adopt)), args)
     for step in steps:
         print(step)
     return int(any(step.status == FAILED for step in steps))

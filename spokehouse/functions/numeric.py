@@ -41,6 +41,11 @@ def money_parts(amount: str) -> list[Column]:
     return [F.expr(f"{total} AS {name}") for total, name in zip(_sums(amount), MONEY_PARTS, strict=True)]
 
 
+def summed_money_parts() -> list[Column]:
+    """Aggregates: the sums of the columns ``MONEY_PARTS``, under the same names."""
+    return [F.expr(f"sum({name}) AS {name}") for name in MONEY_PARTS]
+
+
 def money_parts_total() -> Column:
     """Aggregate: the sum of the amounts held in ``MONEY_PARTS``, rounded half away from zero to cents."""
     return _rounded(*[f"sum({name})" for name in MONEY_PARTS], "1", 2)

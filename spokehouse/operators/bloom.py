@@ -1,0 +1,30 @@
+"""A Bloom filter as a DataFrame, to drop the rows of a large table that a batch cannot match before any shuffle.
+
+Each id sets four bits in one of ``WORDS`` 64-bit words. So the filter never has more than ``WORDS`` rows of two
+numbers, whatever it is built from, and is safe to broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+WORDS = 1 << 22
+# With this many ids, about one in six of all other ids gets through as well. With a tenth of them, one in 2,000.
+CAPACITY = 64_000_000
+
+
+def _word(column: str) -> str:
+    return f"pmod(xxhash64({column}), {WORDS})"
+
+
+def _bits(column: str) -> str:
+    return " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({column}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+
+
+def possible_matches(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows whose value is among ``ids``, and a few others. ``ids`` has one column of ``rows``; null is a value."""
+    (column,) = ids.columns
+    words = ids.groupBy(F.expr(f"{_word(column)} AS _word")).agg(F.expr(f"bit_or({_bits(column)}) AS _bits"))
+    is_set = F.expr(f"{_word(column)} = _word AND ({_bits(column)} | _bits) = _bits")
+    return rows.join(F.broadcast(words), is_set, "left_semi")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import LINKS, Link
+from spokehouse.functions.numeric import money_parts, summed_money_parts
 from spokehouse.functions.times import date_key, date_key_sql, instant_sql
 from spokehouse.operators.batch import Profile
 from spokehouse.operators.dedup import keep_first
@@ -66,6 +67,16 @@ def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile
     return facts.where(" OR ".join(repairs)).withColumns(filled)
 
 
+def totals_of(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group, the number of ``rentals`` and their unrounded revenue as ``MONEY_PARTS``."""
+    return facts.groupBy(*groups).agg(F.expr("count(*) AS rentals"), *money_parts("price"))
+
+
+def regrouped(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add up the rows of ``totals_of`` that agree in these columns."""
+    return totals.groupBy(*groups).agg(F.expr("sum(rentals) AS rentals"), *summed_money_parts())
+
+
 def clustered_by_date(facts: DataFrame, at_most: int | None = None) -> DataFrame:
     """Lay out no more than ``at_most`` facts for writing: evenly sized files per month, ordered by day."""
     if at_most is None or at_most >= MIN_ROWS_TO_REGROUP:

@@ -7,7 +7,8 @@ from datetime import date, datetime
 from functools import partial
 
 from spokehouse.analytics.kpis import KPIS, Kpi
-from spokehouse.analytics.star import Star, StoredStar
+from spokehouse.analytics.star import TOTALS_BY, LiveStar, Star, StoredStar
+from spokehouse.domains import RENTALS
 from spokehouse.functions.times import instant
 from spokehouse.plans.audit import Counts, Step, audited
 from spokehouse.session import concurrently
@@ -23,7 +24,9 @@ def refresh_snapshots(
     batch_label: str | None = None,
 ) -> list[Step]:
     """Take the snapshots for ``day`` from ``star``, by default the warehouse's own. A failure stops no other."""
-    star = star or StoredStar(warehouse)
+    if star is None:
+        star = LiveStar(warehouse)
+        _store_totals(star)
 
     def refresh(kpi: Kpi) -> Step:
         table = warehouse.snapshots[kpi.name]
@@ -49,3 +52,11 @@ def backfill_snapshots(
         return step
 
     return concurrently(warehouse.spark, [partial(backfill, kpi) for kpi in kpis])
+
+
+def _store_totals(star: LiveStar) -> None:
+    """Bring the all-time totals up to date. They only save work, so nothing but a failure is logged."""
+    facts, totals = star.warehouse.facts, star.warehouse.rental_totals
+    with audited(star.warehouse, totals, RENTALS, "ROLL_UP"):
+        if facts.head() > (totals.covers(facts) or 0):
+            totals.replace(star.totals(*TOTALS_BY).to(totals.schema), facts.position_label())

@@ -16,10 +16,12 @@ _FOLDER = Path(__file__).with_name("sql")
 
 _IS_NUMBER = r"regexp_full_match(trim(@, ' '), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
 
-# Calls such as as_number(column) are spelled out with these, @ being the column.
+# Calls such as as_number(column) are spelled out with these, @ being the first argument and # the second.
 _CASTS = {
     "as_number": f"CASE WHEN {_IS_NUMBER} AND isfinite(try_cast(@ AS DOUBLE)) THEN try_cast(@ AS DOUBLE) END",
-    "as_integer": f"CASE WHEN {_IS_NUMBER} THEN try_cast(round(try_cast(trim(@, ' ') AS DECIMAL(38, 18))) AS BIGINT) END",
+    "as_integer": (
+        f"CASE WHEN {_IS_NUMBER} THEN try_cast(round(try_cast(trim(@, ' ') AS DECIMAL(38, 18))) AS BIGINT) END"
+    ),
     "as_boolean": (
         "CASE WHEN lower(trim(@, ' ')) IN ('true', 't', 'yes', 'y', 'on', '1') THEN true"
         " WHEN lower(trim(@, ' ')) IN ('false', 'f', 'no', 'n', 'off', '0') THEN false END"

@@ -24,8 +24,8 @@ SELECT 'bikes' AS domain, 'purchase_date' AS column_name, count(*) - count(deliv
 FROM raw_typed_bikes
 UNION ALL
 SELECT 'bikes' AS domain, 'last_service_date' AS column_name, count(*) - count(delivered.last_service_date) AS missing,
-       count(delivered.last_service_date) - count(last_service_date) AS unreadable, count(last_service_date) AS readable,
-       count(DISTINCT last_service_date) AS distinct_values
+       count(delivered.last_service_date) - count(last_service_date) AS unreadable,
+       count(last_service_date) AS readable, count(DISTINCT last_service_date) AS distinct_values
 FROM raw_typed_bikes
 UNION ALL
 SELECT 'bikes' AS domain, 'odometer_km' AS column_name, count(*) - count(delivered.odometer_km) AS missing,
@@ -44,8 +44,8 @@ SELECT 'users' AS domain, 'dob' AS column_name, count(*) - count(delivered.dob)
 FROM raw_typed_users
 UNION ALL
 SELECT 'users' AS domain, 'registration_date' AS column_name, count(*) - count(delivered.registration_date) AS missing,
-       count(delivered.registration_date) - count(registration_date) AS unreadable, count(registration_date) AS readable,
-       count(DISTINCT registration_date) AS distinct_values
+       count(delivered.registration_date) - count(registration_date) AS unreadable,
+       count(registration_date) AS readable, count(DISTINCT registration_date) AS distinct_values
 FROM raw_typed_users
 UNION ALL
 SELECT 'users' AS domain, 'is_student' AS column_name, count(*) - count(delivered.is_student) AS missing,

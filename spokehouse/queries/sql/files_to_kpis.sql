@@ -2,7 +2,9 @@ WITH new_stations AS (FROM landed_typed_stations WHERE age = 1 AND _dq_passed),
 new_bikes AS (FROM landed_typed_bikes WHERE age = 1 AND _dq_passed),
 new_users AS (FROM landed_typed_users WHERE age = 1 AND _dq_passed),
 new_rentals AS (FROM landed_typed_rentals WHERE age = 1 AND _dq_passed),
-anomalies AS (SELECT count(*) AS total_rentals, sum((is_flagged IS TRUE)::INT)::BIGINT AS flagged_rentals FROM new_rentals),
+anomalies AS (
+    SELECT count(*) AS total_rentals, sum((is_flagged IS TRUE)::INT)::BIGINT AS flagged_rentals FROM new_rentals
+),
 engagement AS (
     SELECT count(*) AS total_registered,
            count(*) FILTER (user_id IN (SELECT user_id FROM new_rentals WHERE start_time >= TIMESTAMP '2025-03-08'))

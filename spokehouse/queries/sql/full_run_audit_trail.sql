@@ -11,7 +11,8 @@ steps(place, layer, domain, operation, rows_processed, rows_inserted) AS (
     UNION ALL SELECT 10 + place, 'CURATED', domain, if(domain = 'rentals', 'MERGE', 'SCD2_MERGE'), passing, passing
               FROM counts WHERE passing > 0
     UNION ALL SELECT 21, 'ANALYTICS', 'rentals', 'KPI', 0, 1
-    UNION ALL SELECT 22, 'ANALYTICS', 'stations', 'KPI', 0, count(*) FROM raw_typed_stations WHERE age = 1 AND _dq_passed
+    UNION ALL SELECT 22, 'ANALYTICS', 'stations', 'KPI', 0, count(*)
+              FROM raw_typed_stations WHERE age = 1 AND _dq_passed
     UNION ALL SELECT 23, 'ANALYTICS', 'users', 'KPI', 0, 1
     UNION ALL SELECT 24, 'ANALYTICS', 'bikes', 'KPI', 0, 1
     UNION ALL SELECT 25, 'ANALYTICS', 'rentals', 'KPI', 0, count(*)

@@ -1,4 +1,6 @@
-WITH days AS (SELECT _loaded_at::DATE AS snapshot_date FROM raw_stations UNION SELECT _loaded_at::DATE FROM raw_rentals),
+WITH days AS (
+    SELECT _loaded_at::DATE AS snapshot_date FROM raw_stations UNION SELECT _loaded_at::DATE FROM raw_rentals
+),
 last_versions AS (
     SELECT * FROM days JOIN station_versions ON effective_from::DATE <= snapshot_date
     QUALIFY effective_from = max(effective_from) OVER (PARTITION BY snapshot_date, station_id)

@@ -6,7 +6,8 @@ WITH offers AS (
     WHERE newest_in_load AND _dq_passed
 ),
 openings AS (
-    SELECT * FROM offers QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY station_id ORDER BY _loaded_at)
+    SELECT * FROM offers
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY station_id ORDER BY _loaded_at)
 )
 SELECT station_id, station_name, latitude, longitude, capacity, neighborhood, city_zone, install_date, status,
        _loaded_at AS effective_from,

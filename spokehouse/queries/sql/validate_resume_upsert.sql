@@ -3,7 +3,8 @@ WITH marked AS (
     FROM raw_typed_rentals
 )
 SELECT rental_id,
-       CASE WHEN consumed THEN 'unchanged' WHEN bool_or(consumed) OVER rental THEN 'updated' ELSE 'inserted' END AS action,
+       CASE WHEN consumed THEN 'unchanged' WHEN bool_or(consumed) OVER rental THEN 'updated' ELSE 'inserted' END
+           AS action,
        _loaded_at, _source_file, price, _dq_passed
 FROM marked
 WINDOW rental AS (PARTITION BY rental_id)

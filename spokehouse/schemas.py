@@ -93,6 +93,16 @@ FACT_RENTAL = _schema(
     start_month=INT,
 )
 
+RENTAL_TOTALS = _schema(
+    channel=STRING,
+    plan_type=STRING,
+    is_flagged=BOOLEAN,
+    anomaly_rules_hit=STRINGS,
+    rentals=BIGINT,
+    _exact_sum=T.DecimalType(38, 12),
+    _oversize_sum=DOUBLE,
+)
+
 AUDIT_LOG = _schema(
     log_id=BIGINT,
     batch_id=STRING,

@@ -18,20 +18,20 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from spokehouse.operators import bloom
 from spokehouse.sources.folder import Folder
+from spokehouse.sources.parquet import write_measured
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 # In an upsert, whether a row takes the place of a stored one.
 IS_UPDATE = "_is_update"
 
-# Ids are broadcast as 8-byte hashes, so a bound on their number is a bound on the size.
-MAX_BROADCAST_IDS = 2_000_000
 # Filtering by ids pays off only for a table that is large, both as such and beside the batch.
 MIN_BYTES_TO_FILTER = 32 << 20
 MIN_BYTES_PER_ID = 200
@@ -110,6 +110,10 @@ class Table:
         positions = [commit.label.rpartition("-") for commit in self.commits()]
         return max((int(number) for name, _, number in positions if name == source.name), default=None)
 
+    def only_grew_since(self, number: int) -> bool:
+        """Whether every commit after this one was an append."""
+        return all(commit.kind == APPEND for commit in self.live_commits() if commit.number > number)
+
     def read(self, after: int | None = None) -> DataFrame:
         """The table's rows, or only those written after commit number ``after``."""
         commits = [commit for commit in self.live_commits() if commit.number > (after or 0)]
@@ -121,11 +125,11 @@ class Table:
     def read_for(self, ids: DataFrame, at_most: int) -> DataFrame:
         """At least the rows matching ``ids``, a frame of one of the table's columns and ``at_most`` rows.
 
-        A small batch filters a large table during its scan, so the join that follows shuffles only what the
-        batch touches. Beyond the broadcast bound the whole table is returned and that join does the work.
+        A batch filters a much larger table during its scan, so the join that follows shuffles little more than
+        the batch touches. Beyond the filter's capacity the whole table is returned and that join does the work.
         """
         worthwhile = max(MIN_BYTES_TO_FILTER, at_most * MIN_BYTES_PER_ID)
-        if self.existing or at_most > MAX_BROADCAST_IDS or self.folder.size_in_bytes() < worthwhile:
+        if self.existing or at_most > bloom.CAPACITY or self.folder.size_in_bytes() < worthwhile:
             return self.read()
         return self._merged(self.live_commits(), ids)
 
@@ -156,11 +160,11 @@ class Table:
         measures = {"updated": f"count_if({IS_UPDATE})", **measures}
         return self._commit(rows, [*self.schema.names, IS_UPDATE], UPSERT, label, measures)
 
-    def replace(self, rows: DataFrame) -> dict[str, int]:
+    def replace(self, rows: DataFrame, label: str | None = None) -> dict[str, int]:
         """Make ``rows`` the whole content of the table."""
         if self.existing:
             raise ValueError(f"{self.name} starts from existing data, which cannot be replaced")
-        return self._commit(rows, self.schema.names, REPLACE, None, {})
+        return self._commit(rows, self.schema.names, REPLACE, label, {})
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for a retention policy to expire."""
@@ -172,10 +176,7 @@ class Table:
 
         def scan(chosen: Sequence[Commit]) -> DataFrame:
             rows = self._scan([commit.folder_name for commit in chosen])
-            if ids is None:
-                return rows
-            hashed = f"xxhash64({ids.columns[0]})"
-            return rows.join(F.broadcast(ids.selectExpr(f"{hashed} AS _id")), F.expr(f"{hashed} = _id"), "left_semi")
+            return rows if ids is None else bloom.possible_matches(rows, ids)
 
         rows = scan(commits)
         if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
@@ -197,22 +198,12 @@ class Table:
         self, rows: DataFrame, columns: Sequence[str], kind: str, label: str | None, measures: Mapping[str, str]
     ) -> dict[str, int]:
         with self.folder.staging() as staged:
-            counts = self._write(rows, columns, staged, measures)
+            counts = write_measured(rows, f"{self.path}/{staged}", measures, columns, self.partition_by)
             if counts["rows"] or kind == REPLACE:
                 # An upsert that updated nothing is an append, which readers need not look into for updates.
                 self._publish(staged, APPEND if counts.get("updated") == 0 else kind, label)
         return counts
 
-    def _write(
-        self, rows: DataFrame, columns: Sequence[str], staged: str, measures: Mapping[str, str]
-    ) -> dict[str, int]:
-        # Counted in the writing stage itself: no second pass, and a retried task counts once.
-        written = Observation()
-        counts = [F.expr(f"{measure} AS `{name}`") for name, measure in {"rows": "count(*)", **measures}.items()]
-        rows = rows.observe(written, *counts).selectExpr(*columns)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{staged}")
-        return written.get
-
     def _publish(self, staged: str, kind: str, label: str | None) -> None:
         with self._publishing:
             self.folder.rename(staged, Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)
@@ -235,7 +226,7 @@ class SnapshotTable(Table):
     def replace_dates(self, rows: DataFrame, days: Sequence[date]) -> int:
         """Make ``rows`` the snapshots of ``days``, also of a day that has none. Returns their number."""
         with self.folder.staging() as staged:
-            counts = self._write(rows, self.schema.names, staged, {})
+            counts = write_measured(rows, f"{self.path}/{staged}", {}, self.schema.names, self.partition_by)
             for day in days:
                 self.folder.make(f"{staged}/snapshot_date={day.isoformat()}")
             self._publish(staged, UPSERT, None)

@@ -45,12 +45,18 @@ class Warehouse:
         }
 
         self.curated = {
-            domain: table(f"curated/{dimension.name}", schemas.versions(dimension), key=dimension.surrogate_key)
+            domain: table(
+                f"curated/{dimension.name}",
+                schemas.versions(dimension),
+                key=dimension.surrogate_key,
+                partition_by=["is_current"],
+            )
             for domain, dimension in DIMENSIONS.items()
         }
         self.facts = self.curated[RENTALS] = table(
             "curated/fact_rental", schemas.FACT_RENTAL, key=RENTALS.id, partition_by=["start_month"]
         )
+        self.rental_totals = table("curated/rental_totals", schemas.RENTAL_TOTALS)
         self.calendar = table("curated/dim_date", schemas.DIM_DATE)
 
         self.snapshots = {name: snapshot(f"analytics/{name}", schema) for name, schema in schemas.SNAPSHOTS.items()}

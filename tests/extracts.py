@@ -144,7 +144,10 @@ def _awkward_files(dice: random.Random) -> list[dict]:
         ]:
             path, arrived = f"day {day}/{name.format(domain.name)}", march(day, 9)
             texts = [_awkward_line(dice, domain, arrived) for _ in range(size)]
-            listed = [{"file_path": path, "line_no": n, "arrived_at": arrived, "line": t} for n, t in enumerate(texts, 1)]
+            listed = [
+                {"file_path": path, "line_no": number, "arrived_at": arrived, "line": text}
+                for number, text in enumerate(texts, start=1)
+            ]
             lines += listed * dice.choice([1, 2])
     dice.shuffle(lines)
     return lines

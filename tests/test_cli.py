@@ -12,6 +12,7 @@ from spokehouse.session import concurrently
 from spokehouse.sources.table import Table
 from spokehouse.warehouse import Warehouse
 from tests.builders import bike, march, outage, rental, station, user, values
+from tests.extracts import write_extract
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +61,10 @@ def test_a_failed_step_shows_in_the_output_and_the_exit_code(spark, tmp_path, ca
     monkeypatch.setattr(Table, "replace", outage)
     assert main([str(tmp_path), "calendar"], spark) == 1
     assert "FAILED  REBUILD      CURATED.DIM_DATE made-up outage" in capsys.readouterr().out
+
+
+def test_adopted_history_is_curated_load_by_load(spark, tmp_path):
+    history = write_extract(tmp_path, {"raw_bikes": [bike(), bike(loaded=march(2), status="retired")]})
+    root = str(tmp_path / "warehouse")
+    assert main([root, "--adopt", "raw/bikes", str(history / "raw_bikes.parquet"), "curate", "--by-load"], spark) == 0
+    assert values(Warehouse(spark, root).tables["curated/dim_bike"].read(), "effective_from") == [march(1), march(2)]

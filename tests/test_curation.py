@@ -65,7 +65,7 @@ def test_merging_in_instalments_with_the_plans_for_large_tables_gives_the_same_s
     assert set(values(star_integrity(stored), "violations")) == {0}
 
     again = curate(warehouse, *rows)
-    assert [(step.status, step.counts.rows_inserted, step.counts.rows_updated) for step in again] == [(SUCCESS, 0, 0)] * 2
+    assert {(step.status, step.counts.rows_inserted, step.counts.rows_updated) for step in again} == {(SUCCESS, 0, 0)}
 
 
 def test_a_fact_is_the_first_valid_delivery_tied_to_the_versions_at_its_load(warehouse):
@@ -84,7 +84,7 @@ def test_a_fact_is_the_first_valid_delivery_tied_to_the_versions_at_its_load(war
 
 def test_late_keys_are_repaired_once_and_survive_compaction(warehouse):
     curate(warehouse, station("S1"), rental("late", end_station_id="S2"), rental("never", end_station_id="S9"))
-    curate(warehouse, station("S2", march(5)), station("S2", march(6), capacity="9"), station("S1", march(6), capacity="9"))
+    curate(warehouse, station("S2", march(5)), *[station(name, march(6), capacity="9") for name in ("S1", "S2")])
     assert repair_late_keys(warehouse).counts.rows_updated == 1
     assert repair_late_keys(warehouse).status == SKIPPED
 

@@ -103,15 +103,18 @@ def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark)
     for number in range(30):
         for day in range(-40, 24):
             starts[f"S{number}", day] = dice.poisson(20 / (number + 1) * (2 if march(day).weekday() > 4 else 1))
-    rides = [rental(f"R{n}", start_station_id=s, start_time=str(march(d))) for n, (s, d) in enumerate(starts.elements())]
+    rides = [
+        rental(f"R{number}", start_station_id=name, start_time=str(march(day)))
+        for number, (name, day) in enumerate(starts.elements())
+    ]
 
     def forecast(rows):
         result = forecast_starts(star_of(spark, rows), march(17).date())
         return values(result, "start_station_id", "day(forecast_date)", "actual_starts", "predicted_starts")
 
     week = forecast(rides)
-    known = {name for name, day in +starts if day < 17}
-    assert [row[:3] for row in week] == sorted((name, day, starts[name, day]) for name in known for day in range(17, 24))
+    known = sorted({name for name, day in +starts if day < 17})
+    assert [row[:3] for row in week] == [(name, day, starts[name, day]) for name in known for day in range(17, 24)]
     assert min(predicted for *_, predicted in week) >= 0
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in week)
     assert error < 0.8 * sum((actual - starts[name, day - 7]) ** 2 for name, day, actual, _ in week)
@@ -148,8 +151,8 @@ def test_rules_and_scores_are_filled_into_the_stored_facts_once(spark, warehouse
         ({"distance_km": "8"}, ["IMPOSSIBLE_SPEED"]),
         ({"distance_km": "26", "price": "-1"}, ["IMPOSSIBLE_SPEED", "OUT_OF_RANGE", "NEGATIVE_PRICE"]),
         ({"duration_sec": str(2**63 - 1), "price": "-1"}, ["OVERLONG_RIDE", "CLOCK_MISMATCH", "NEGATIVE_PRICE"]),
-        ({"end_station_id": None, "end_gps": "13,78", "price": "-1"}, ["NOT_RETURNED", "POSITION_JUMP", "NEGATIVE_PRICE"]),
-        ({"start_time": "1970-01-01 00:00:00", "end_time": None}, ["CLOCK_RESET"]),
+        ({"end_station_id": None, "price": "-1"}, ["NOT_RETURNED", "NEGATIVE_PRICE"]),
+        ({"start_time": "1970-01-01 00:00:00", "end_time": None, "end_gps": "13,78"}, ["POSITION_JUMP", "CLOCK_RESET"]),
     ]
     curate_loads(warehouse, by_domain(spark, [rental(str(n), **changes) for n, (changes, _) in enumerate(cases)]))
     assert tag_anomalies(warehouse).counts.rows_updated == 5

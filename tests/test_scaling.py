@@ -11,6 +11,7 @@ from spokehouse.analytics import kpis, reports
 from spokehouse.analytics.star import ReplayedStar, StoredStar
 from spokehouse.domains import BIKES, DIM_BIKE, DOMAINS, RENTALS
 from spokehouse.operators import batch as batch_module
+from spokehouse.operators import bloom
 from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.joins import join_as_of, join_on_id
 from spokehouse.operators.validation import first_valid_offers, validate
@@ -63,13 +64,23 @@ def test_histories_need_neither_python_nor_a_join_of_all_pairs(even_star, plan_o
         assert not re.search("Python|Cartesian|NestedLoop", plan_of(kpi.history(even_star, [march(1).date()])))
 
 
-def test_daily_snapshots_prune_the_stored_facts(spark, warehouse, plan_of):
+def test_daily_snapshots_prune_the_stored_facts_and_versions(spark, warehouse, plan_of):
     curate_loads(warehouse, by_domain(spark, [station(), rental()]))
     plan = plan_of(kpis.station_availability(StoredStar(warehouse), march(2).date()))
     assert re.search(r"PartitionFilters: \[[^]]*start_month#\d+ = 202503", plan)
+    assert re.search(r"PartitionFilters: \[[^]]*is_current", plan)
     assert "EqualTo(date_sk,20250302)" in plan
 
 
+def test_a_full_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    capacity = 1024 * bloom.CAPACITY // bloom.WORDS
+    monkeypatch.setattr(bloom, "WORDS", 1024)
+    rows = spark.range(200_000).selectExpr("id", "string(nullif(id, 0)) AS name", f"id < {capacity} AS wanted")
+    kept = dict(bloom.possible_matches(rows, rows.where("wanted").select("name")).groupBy("wanted").count().collect())
+    assert kept[True] == capacity
+    assert kept[False] < (200_000 - kept[True]) / 5
+
+
 def test_the_profile_finds_hot_ids_and_admits_when_there_are_too_many(spark, skewed_rentals, monkeypatch):
     profile = measure(skewed_rentals, ["rental_id", "user_id"])
     assert (profile.rows, (profile.last_load - profile.first_load).seconds) == (30_000, 999)

@@ -3,11 +3,12 @@ from dataclasses import replace
 import pytest
 
 from spokehouse.analytics import kpis
-from spokehouse.analytics.star import EarlierStar, StoredStar
+from spokehouse.analytics.star import EarlierStar, LiveStar, StoredStar
 from spokehouse.domains import DOMAINS
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import FAILED, SUCCESS, require_success
 from spokehouse.plans.curate import curate_loads
+from spokehouse.plans.maintenance import tag_anomalies
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
 from spokehouse.warehouse import Warehouse
 from tests.builders import bag, bike, by_domain, march, outage, rental, star_of, station, user, values
@@ -81,3 +82,23 @@ def test_a_rerun_replaces_its_date_and_a_failing_snapshot_stops_no_other(curated
     assert [step.status for step in steps] == [FAILED, SUCCESS]
     stored = curated.snapshots[kpis.FLEET_HEALTH.name].read()
     assert values(stored, "snapshot_date", "_computed_at") == [(first, march(32)), (second, march(33))]
+
+
+def test_all_time_snapshots_read_only_new_facts_until_old_ones_change(spark, warehouse):
+    all_time = [kpis.ANOMALOUS_RENTAL, kpis.REVENUE_BY_CHANNEL]
+
+    def refreshed() -> list:
+        require_success(refresh_snapshots(warehouse, march(9).date(), march(9), all_time))
+        return [warehouse.snapshots[kpi.name].read().first() for kpi in all_time]
+
+    curate_loads(warehouse, by_domain(spark, [rental("old", price="-1.004", is_flagged="true")]))
+    refreshed()
+    old_files = set(warehouse.facts.read().inputFiles())
+    curate_loads(warehouse, by_domain(spark, [rental("new", march(3), price="-1.004")]))
+    assert old_files.isdisjoint(LiveStar(warehouse).totals("channel").inputFiles())
+
+    anomalies, revenue = refreshed()
+    assert (anomalies.anomaly_probability, anomalies.top_rules_hit, revenue.total_revenue) == (50, None, -2.01)
+    tag_anomalies(warehouse)
+    anomalies, revenue = refreshed()
+    assert (anomalies.total_rentals, anomalies.top_rules_hit, revenue.total_revenue) == (2, ["NEGATIVE_PRICE"], -2.01)

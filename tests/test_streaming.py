@@ -40,7 +40,9 @@ def test_a_running_stream_never_lets_an_older_row_replace_a_newer_one(warehouse)
     assert values(warehouse.validated[BIKES].read(), "bike_id", "battery_level") == [("B1", 9), ("B2", 2)]
 
 
-@pytest.mark.parametrize(("start", "domain"), [(start_validation, BIKES), (start_curation, BIKES), (start_curation, RENTALS)])
+@pytest.mark.parametrize(
+    ("start", "domain"), [(start_validation, BIKES), (start_curation, BIKES), (start_curation, RENTALS)]
+)
 def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(warehouse, monkeypatch, start, domain):
     rows = [bike(loaded=march(day), battery_level=level) for day, level in [(1, "10"), (2, "20"), (3, "10")]]
     deliver(warehouse, *(rows if domain == BIKES else [rental()]))

@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
+from spokehouse.operators import bloom
 from spokehouse.sources import table as table_module
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.sources.table import SnapshotTable, Table
@@ -66,7 +67,7 @@ def test_a_small_batch_filters_a_large_table_and_a_large_one_does_not(spark, tab
     ids = frame(spark, "id string", [("a",), ("a",), (None,)])
 
     assert values(table.read_for(ids, at_most=3), "id", "value") == [(None, 1), ("a", 2)]
-    assert table.read_for(ids, at_most=table_module.MAX_BROADCAST_IDS + 1).count() == 3
+    assert table.read_for(ids, at_most=bloom.CAPACITY + 1).count() == 3
 
 
 def test_a_snapshot_replaces_its_own_dates_only(spark, tmp_path):

@@ -23,6 +23,8 @@ ANALYST = "ANALYST"
 REGIONAL_ROLES = {"OPS_NORTH": "NORTH", "OPS_SOUTH": "SOUTH", "OPS_EAST": "EAST"}
 
 POSITION_COLUMNS = ("start_lat", "start_lon", "end_lat", "end_lon")
+# The source text of a validated rental holds its positions too.
+SENSITIVE_COLUMNS = ("email", "phone", *POSITION_COLUMNS, "_source_text")
 
 
 def serve(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
@@ -34,7 +36,7 @@ def serve(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     role = F.col("role")
     if "region" in rows.columns and any(name in REGIONAL_ROLES for name in roles):
         served = served.where(_sees_region(role))
-    return served.withColumns({column: mask for column, mask in _masks(role).items() if column in rows.columns})
+    return served.withColumns({column: _masked(column, role) for column in SENSITIVE_COLUMNS if column in rows.columns})
 
 
 def may_read(role: str, table_name: str) -> bool:
@@ -87,15 +89,12 @@ class GovernedStar(StoredStar):
         return read_as(self.warehouse, "curated/fact_rental", self.role)
 
 
-def _masks(role: Column) -> dict[str, Column]:
-    trusted, cleared = role.isin(*TRUSTED_ROLES), role.isin(*TRUSTED_ROLES, ANALYST)
-    email, phone = F.col("email"), F.col("phone")
-    return {
-        "email": F.when(trusted, email).when(cleared, shorten_email(email)).otherwise(hide_email(email)),
-        "phone": F.when(cleared, phone).otherwise(shorten_phone(phone)),
-        # The source text of a validated rental holds its positions too.
-        **{column: F.when(cleared, F.col(column)) for column in (*POSITION_COLUMNS, "_source_text")},
-    }
+def _masked(column: str, role: Column) -> Column:
+    value, is_cleared = F.col(column), role.isin(*TRUSTED_ROLES, ANALYST)
+    if column == "email":
+        masked = F.when(is_cleared, shorten_email(value)).otherwise(hide_email(value))
+        return F.when(role.isin(*TRUSTED_ROLES), value).otherwise(masked)
+    return F.when(is_cleared, value).otherwise(shorten_phone(value) if column == "phone" else None)
 
 
 def _sees_region(role: Column) -> Column:

@@ -23,6 +23,7 @@ from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions, version_changes
 from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.plans.audit import FAILED, Counts, Step, audited
+from spokehouse.plans.order import rentals_last
 from spokehouse.session import concurrently
 from spokehouse.sources.table import IS_UPDATE, UPSERT
 from spokehouse.warehouse import Warehouse
@@ -33,15 +34,11 @@ def curate_validated(
 ) -> list[Step]:
     """Merge the passing validated rows into the dimensions, then the facts. A failure stops no other table.
 
-    Only rows validated since a table's last merge are read. A table without any passing row is skipped. With
-    ``strict_references``, rentals that name an unknown rider, bike or start station stay out of the facts.
+    ``run_time`` dates the new versions and must be later than the stored ones. Only rows validated since a
+    table's last merge are read, and a table without any passing row is skipped. With ``strict_references``,
+    rentals that name an unknown rider, bike or start station stay out of the facts.
     """
-    jobs = [partial(_curate_validated, warehouse, domain, run_time) for domain in domains if domain in DIMENSIONS]
-    steps = concurrently(warehouse.spark, jobs)
-    if RENTALS in domains:
-        passing = "_dq_passed AND _ref_checks_passed" if strict_references else "_dq_passed"
-        steps.append(_curate_validated(warehouse, RENTALS, run_time, passing))
-    return steps
+    return rentals_last(warehouse.spark, domains, partial(_curate_validated, warehouse, run_time, strict_references))
 
 
 def curate_loads(warehouse: Warehouse, raw: Mapping[Domain, DataFrame]) -> list[Step]:
@@ -80,7 +77,8 @@ def _operation(domain: Domain) -> str:
     return "SCD2_MERGE" if domain in DIMENSIONS else "MERGE"
 
 
-def _curate_validated(warehouse: Warehouse, domain: Domain, run_time: datetime, passing: str = "_dq_passed") -> Step:
+def _curate_validated(warehouse: Warehouse, run_time: datetime, strict_references: bool, domain: Domain) -> Step:
+    passing = "_dq_passed AND _ref_checks_passed" if strict_references and domain == RENTALS else "_dq_passed"
     source, target = warehouse.validated[domain], warehouse.curated[domain]
     with audited(warehouse, target, domain, _operation(domain)) as step:
         position = source.position_label()

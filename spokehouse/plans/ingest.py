@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.domains import DOMAINS, Domain
 from spokehouse.operators.records import file_name_pattern, malformed_lines, raw_records
 from spokehouse.plans.audit import PARTIAL, SUCCESS, Counts, Step, audited
+from spokehouse.plans.order import rentals_last
 from spokehouse.session import concurrently
 from spokehouse.sources.landing import open_landing
 from spokehouse.warehouse import Warehouse
@@ -26,10 +27,12 @@ def ingest(warehouse: Warehouse, landing_path: str, domains: Sequence[Domain] =
 def ingest_lines(
     warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS, batch_label: str | None = None
 ) -> list[Step]:
-    """Load the lines of whole files, each domain as one batch. A step that left broken lines behind is PARTIAL."""
+    """Load the lines of whole files, each domain as one batch. A step that left broken lines behind is PARTIAL.
+
+    Rentals are stored last, so a stream that follows the raw tables never sees them before their riders.
+    """
     new_lines = lines.join(loaded_files(warehouse, domains), "file_path", "left_anti")
-    jobs = [partial(_load, warehouse, new_lines, domain, batch_label) for domain in domains]
-    return concurrently(warehouse.spark, jobs)
+    return rentals_last(warehouse.spark, domains, lambda domain: _load(warehouse, new_lines, domain, batch_label))
 
 
 def quarantine(warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS) -> dict[str, int]:

@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import CHECKED_LINKS, DIMENSIONS, DOMAINS, RENTALS, Domain, domain_named
+from spokehouse.domains import CHECKED_LINKS, DOMAINS, RENTALS, Domain, domain_named
 from spokehouse.functions.times import instant
 from spokehouse.operators.batch import Batch
 from spokehouse.operators.ledger import consumed_rows, pending_rows
 from spokehouse.operators.validation import check_references, newer_than_stored, validate
 from spokehouse.plans.audit import FAILED, SUCCESS, Counts, Step, audited
-from spokehouse.session import concurrently
+from spokehouse.plans.order import rentals_last
 from spokehouse.sources.table import IS_UPDATE
 from spokehouse.warehouse import Warehouse
 
 
 def validate_all(warehouse: Warehouse, run_time: datetime, domains: Sequence[Domain] = DOMAINS) -> list[Step]:
     """Validate stations, bikes and users, then the rentals that point at them. A failure stops no other domain."""
-    jobs = [partial(validate_domain, warehouse, domain.name, run_time) for domain in domains if domain in DIMENSIONS]
-    steps = [step for outcome in concurrently(warehouse.spark, jobs) for step in outcome]
-    if RENTALS in domains:
-        steps += validate_domain(warehouse, RENTALS.name, run_time)
-    return steps
+    outcomes = rentals_last(warehouse.spark, domains, lambda domain: validate_domain(warehouse, domain.name, run_time))
+    return [step for steps in outcomes for step in steps]
 
 
 def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime) -> list[Step]:

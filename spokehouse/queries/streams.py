@@ -13,6 +13,7 @@ from spokehouse.domains import BIKES, DIMENSIONS, DOMAINS, LINKS, RENTALS
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import require_success
+from spokehouse.plans.snapshots import refresh_snapshots
 from spokehouse.plans.validate import validate_batch
 from spokehouse.queries.common import CLOSING_DATE, curated_warehouse, stored_snapshots
 from spokehouse.queries.validation import BOOKKEEPING_COLUMNS
@@ -71,4 +72,7 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str, day: date = CLOSING_D
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     history = {domain: extract.raw(domain) for domain in DOMAINS}
     backfill_raw(warehouse, history, partial(start_chain, warehouse, snapshot_date=day))
+    if not warehouse.audit_log.head():
+        # Without a single raw row the stream never fires, yet the day still has its snapshots.
+        require_success(refresh_snapshots(warehouse, day, utc_now()))
     return headline(stored_snapshots(warehouse), day)

@@ -49,6 +49,12 @@ class Commit(NamedTuple):
         number, kind, label = folder_name.removeprefix("commit=").split("-", 2)
         return cls(int(number), kind, label)
 
+    @property
+    def position(self) -> tuple[str, int] | None:
+        """The table and commit number that this commit covers, if it was given a ``position_label``."""
+        source, separator, number = self.label.rpartition("@")
+        return (source, int(number)) if separator else None
+
     @property
     def folder_name(self) -> str:
         return f"commit={self.number:010d}-{self.kind}-{self.label}"
@@ -103,12 +109,11 @@ class Table:
 
     def position_label(self) -> str:
         """A label for a commit to another table, saying that it covers this table as it is now."""
-        return f"{self.name}-{self.head()}"
+        return f"{self.name}@{self.head()}"
 
     def covers(self, source: Table) -> int | None:
         """The last commit of ``source`` that a commit here is labelled with, so data and progress move together."""
-        positions = [commit.label.rpartition("-") for commit in self.commits()]
-        return max((int(number) for name, _, number in positions if name == source.name), default=None)
+        return dict(commit.position for commit in self.commits() if commit.position).get(source.name)
 
     def only_grew_since(self, number: int) -> bool:
         """Whether every commit after this one was an append."""
@@ -134,7 +139,7 @@ class Table:
         return self._merged(self.live_commits(), ids)
 
     def stream(self) -> DataFrame:
-        """The commits of an append-only table as a stream. A micro-batch holds whole commits."""
+        """The commits of an append-only table as a stream, in whole commits. ``existing`` data is left out."""
         self.folder.make()
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -167,9 +172,11 @@ class Table:
         return self._commit(rows, self.schema.names, REPLACE, label, {})
 
     def superseded_folders(self) -> list[str]:
-        """Folders that new readers no longer open, for a retention policy to expire."""
+        """Folders that no new reader opens and whose label is outdated, for a retention policy to expire."""
         stored = self.commits()
-        return [f"{self.path}/{commit.folder_name}" for commit in sorted(set(stored) - set(self.live_commits()))]
+        last_positions = {commit.position[0]: commit for commit in stored if commit.position}
+        needed = {*self.live_commits(), *last_positions.values()}
+        return [f"{self.path}/{commit.folder_name}" for commit in stored if commit not in needed]
 
     def _merged(self, commits: Sequence[Commit], ids: DataFrame | None = None) -> DataFrame:
         """The rows of these commits, without those that a later one updated."""
@@ -233,8 +240,8 @@ class SnapshotTable(Table):
         return counts["rows"]
 
     def superseded_folders(self) -> list[str]:
-        stored = self.folder.glob("commit=*/snapshot_date=*")
-        return [f"{self.path}/{folder}" for folder in sorted(set(stored) - set(self._live_folders()))]
+        needed = {path.split("/")[0] for path in self._live_folders()}
+        return [f"{self.path}/{commit.folder_name}" for commit in self.commits() if commit.folder_name not in needed]
 
     def _live_folders(self) -> list[str]:
         last_write = {path.split("/")[1]: path for path in self.folder.glob("commit=*/snapshot_date=*")}

@@ -40,6 +40,17 @@ def test_replacing_supersedes_earlier_commits_but_removes_none(spark, table):
     assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True]
 
 
+def test_the_commit_that_holds_a_position_is_never_offered_for_expiry(spark, table, tmp_path):
+    source = Table(spark, str(tmp_path / "raw" / "things"), table.schema)
+    for _ in range(2):
+        source.append_record({"id": "a"})
+        table.append_record({"id": "a"}, source.position_label())
+    table.replace(table.read())
+
+    assert table.covers(source) == 2
+    assert table.superseded_folders() == [f"{table.path}/{table.commits()[0].folder_name}"]
+
+
 def test_a_failed_or_empty_write_leaves_nothing_behind(spark, table):
     failing = spark.range(4, numPartitions=1).selectExpr("'a' AS id", "if(id < 3, 1, raise_error('made up')) AS value")
     with pytest.raises(PySparkException, match="made up"):
@@ -79,7 +90,9 @@ def test_a_snapshot_replaces_its_own_dates_only(spark, tmp_path):
 
     assert values(table.read(), "snapshot_date", "value") == [(first, 1), (third, 2)]
     assert values(table.latest(), "value") == [2]
-    assert len(table.superseded_folders()) == 2
+    assert table.superseded_folders() == []
+    table.replace_dates(rows.limit(0), [first])
+    assert len(table.superseded_folders()) == 1
 
 
 def test_scratch_data_goes_to_the_folder_the_session_names(spark):

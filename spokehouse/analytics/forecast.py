@@ -75,14 +75,16 @@ def forecast_starts(star: Star, first_day: date) -> DataFrame:
 
 
 def network_forecast(totals: np.ndarray) -> np.ndarray:
-    """The next seven daily totals, given the past ones newest first: a linear trend times a weekday factor."""
-    totals = np.trim_zeros(totals, "b")
-    if len(totals) < 2 * WEEK:
+    """The next seven daily totals, given whole past weeks newest first: a linear trend times a weekday factor."""
+    totals = np.trim_zeros(_since_last_shift(totals), "b")
+    if len(totals) < WEEK:
         return np.full(WEEK, totals.mean() if len(totals) else 0.0)
+    if len(totals) < 2 * WEEK:
+        return totals[:WEEK][::-1]
     ages = np.arange(len(totals))
     leads = _lead_of(ages)
     usual = np.array([np.median(totals[leads == lead]) for lead in range(WEEK)])
-    calm = np.minimum(totals, EVENT_FACTOR * usual[leads] + 3 * np.sqrt(usual[leads] + 1))
+    calm = np.minimum(totals, _ceiling(usual[leads]))
     weights = np.sqrt(0.5 ** (ages / HALF_LIFE_DAYS))
 
     trend, rhythm = np.polynomial.Polynomial([1.0]), np.ones(WEEK)
@@ -93,6 +95,19 @@ def network_forecast(totals: np.ndarray) -> np.ndarray:
     return np.maximum(trend(-1 - np.arange(WEEK)), 0) * rhythm
 
 
+def _since_last_shift(totals: np.ndarray) -> np.ndarray:
+    """The weeks since the typical day last jumped to another level, as when new towns open."""
+    typical = np.median(totals.reshape(-1, WEEK), axis=1)
+    newer, older = typical[:-1], typical[1:]
+    shifts = np.flatnonzero(np.maximum(newer, older) > _ceiling(np.minimum(newer, older)))
+    return totals[: (shifts[0] + 1) * WEEK] if len(shifts) else totals
+
+
+def _ceiling(usual: np.ndarray) -> np.ndarray:
+    """The most rides that still count as ordinary, with room for the chance variation of small numbers."""
+    return EVENT_FACTOR * usual + 3 * np.sqrt(usual + 1)
+
+
 def _lead_of(ages: np.ndarray) -> np.ndarray:
     """Which forecast day, counted from 0, falls on the same weekday as a day of this age."""
     return (-1 - ages) % WEEK

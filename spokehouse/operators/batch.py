@@ -46,7 +46,7 @@ class Profile:
 def measure(rows: DataFrame, id_columns: Sequence[str], load_time: str = "_loaded_at") -> Profile:
     """Profile rows in one job, which reads only the named columns. Null is an id like any other."""
     hashes = ", ".join(f"'{column}', xxhash64({column})" for column in id_columns)
-    sightings = rows.select(*id_columns).sample(SAMPLE_SHARE, seed=0)
+    sightings = rows.select(*id_columns).sample(fraction=SAMPLE_SHARE, seed=0)
     sightings = sightings.selectExpr(f"stack({len(id_columns)}, {hashes}) AS (id_column, id_hash)")
     # All rows together form one more group. It is the largest, so it comes first.
     groups = (

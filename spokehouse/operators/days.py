@@ -17,9 +17,8 @@ def load_days(raw_tables: Iterable[DataFrame]) -> list[date]:
     return sorted(row.day for row in days.distinct().collect())
 
 
-def _days_sql(days: Sequence[date]) -> str:
-    literals = ", ".join(f"DATE'{day}'" for day in sorted(set(days)))
-    return f"CAST(array({literals}) AS ARRAY<DATE>)"
+def _literals(days: Sequence[date]) -> str:
+    return ", ".join(f"DATE'{day}'" for day in days)
 
 
 def on_each_day(spans: DataFrame, days: Sequence[date], first: str, until: str) -> DataFrame:
@@ -27,9 +26,10 @@ def on_each_day(spans: DataFrame, days: Sequence[date], first: str, until: str)
 
     Both are SQL date expressions, and a null ``until`` is an open end.
     """
-    covered = f"filter({_days_sql(days)}, day -> day >= _first AND (_until IS NULL OR day < _until))"
-    bounded = spans.selectExpr("*", f"{first} AS _first", f"{until} AS _until")
-    return bounded.selectExpr("*", f"explode({covered}) AS snapshot_date").drop("_first", "_until")
+    start = f"greatest({first}, DATE'{min(days, default=date.max)}')"
+    end = f"least({until} - 1, DATE'{max(days, default=date.min)}')"
+    daily = spans.selectExpr("*", f"explode(if({start} <= {end}, sequence({start}, {end}), NULL)) AS snapshot_date")
+    return daily.where(f"snapshot_date IN ({_literals(days) or 'NULL'})")
 
 
 def span_changes(spans: DataFrame, first: str, until: str, **measures: str) -> DataFrame:
@@ -45,7 +45,8 @@ def running_totals(changes: DataFrame, days: Sequence[date]) -> DataFrame:
     Changes are summed per day first, so the ordered window only ever sees one row per calendar day.
     """
     measures = [column for column in changes.columns if column != "snapshot_date"]
-    listed = changes.sparkSession.sql(f"SELECT explode({_days_sql(days)}) AS snapshot_date, true AS _listed")
+    dates = f"CAST(array({_literals(days)}) AS ARRAY<DATE>)"
+    listed = changes.sparkSession.sql(f"SELECT explode({dates}) AS snapshot_date, true AS _listed")
     so_far = Window.orderBy("snapshot_date")
     return (
         changes.unionByName(listed, allowMissingColumns=True)

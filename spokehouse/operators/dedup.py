@@ -52,19 +52,20 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 
 def newest_per_id(batch: Batch) -> DataFrame:
-    """The newest raw row of each id."""
+    """The newest raw row of each id, partitioned and sorted by its ``ID_HASH``."""
     # This filter removes no row. Where the batch is the pending part of a table, it prunes the files before it.
     rows = batch.rows.where(f"_loaded_at >= {instant_sql(batch.profile.first_load)}")
-    return _with_next_load(rows, batch, recency(batch.domain.raw_columns[1:])).where("_next_load IS NULL")
+    ordered = _with_next_load(rows, batch, recency(batch.domain.raw_columns[1:]), shuffle_key=ID_HASH)
+    return ordered.where("_next_load IS NULL")
 
 
 def newest_per_load(batch: Batch, columns: Sequence[str]) -> DataFrame:
-    """These leading data columns of the newest raw row of each id within each load.
+    """These leading data columns of the newest raw row of each id within each load, partitioned by id.
 
     ``_next_load`` is the time of the id's next load, and null in its last.
     """
     rows = batch.rows.selectExpr("_loaded_at", f"{_IS_INCREMENT} AS _increment", *columns)
-    ordered = _with_next_load(rows, batch, ["_loaded_at", "_increment", *columns[1:]])
+    ordered = _with_next_load(rows, batch, ["_loaded_at", "_increment", *columns[1:]], shuffle_key=batch.domain.id)
     return ordered.where("_next_load IS DISTINCT FROM _loaded_at")
 
 
@@ -76,7 +77,7 @@ def newest_with_deliveries(raw: DataFrame, domain: Domain) -> DataFrame:
     return counted.selectExpr(domain.id, *kept, "deliveries")
 
 
-def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str]) -> DataFrame:
+def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str], shuffle_key: str) -> DataFrame:
     """Line up each id's rows from old to new, each with the load time of its successor.
 
     Hot ids are first cut down to one row per load on the map side, so no task gets more than that of them. If
@@ -86,7 +87,7 @@ def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str]) -> Data
     if is_hot := "true" if profile.has_unlisted_hot_ids else profile.is_hot_sql(id_column):
         thinned = keep_first(rows.where(is_hot), [id_column, "_loaded_at"], [f"{term} DESC" for term in order])
         rows = rows.where(f"NOT {is_hot}").unionByName(thinned)
-    tasks = profile.rows // ROWS_PER_TASK
+    rows, tasks = with_id_hash(rows, id_column), profile.rows // ROWS_PER_TASK
     is_large = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = with_id_hash(rows.repartition(tasks, id_column) if is_large else rows.repartition(id_column), id_column)
+    gathered = rows.repartition(tasks, shuffle_key) if is_large else rows.repartition(shuffle_key)
     return gathered.selectExpr("*", f"lead(_loaded_at) OVER ({timeline(id_column, *order)}) AS _next_load")

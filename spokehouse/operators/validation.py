@@ -41,8 +41,8 @@ def judged(rows: DataFrame, domain: Domain) -> DataFrame:
 def validate(batch: Batch) -> DataFrame:
     """One typed and judged row per id, from its newest delivery and with its lineage. Failing rows stay."""
     source_text = f"struct({', '.join(batch.domain.converted_columns)}) AS _source_text"
-    rows = typed(newest_per_id(batch), batch.domain, keep=["_source_file", "_loaded_at", "_load_id", source_text])
-    return judged(rows, batch.domain)
+    lineage = ["_source_file", "_loaded_at", "_load_id", source_text]
+    return judged(typed(newest_per_id(batch), batch.domain, keep=[*lineage, ID_HASH]), batch.domain)
 
 
 def judged_per_load(batch: Batch, wanted: Iterable[str] | None = None) -> DataFrame:
@@ -90,8 +90,10 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_
     identity = [f"{domain.id} AS _stored_id", "true AS _is_update"]
     older = stored.where(f"_loaded_at < {instant_sql(first_load)}").selectExpr(*identity)
     rivals = stored.where(f"_loaded_at >= {instant_sql(first_load)}").selectExpr(*identity, f"{rank} AS _stored_rank")
+    # Written without <=>, the hash is the only join key, and the new rows are already shuffled and sorted by it.
+    same_id = f"coalesce({domain.id} = _stored_id, {domain.id} IS NULL AND _stored_id IS NULL)"
     return (
-        rows.join(union_all([rivals, older]), F.expr(f"{domain.id} <=> _stored_id"), "left")
+        rows.join(union_all([rivals, older]), F.expr(f"{ID_HASH} = xxhash64(_stored_id) AND {same_id}"), "left")
         .where(f"_stored_rank IS NULL OR {rank} > _stored_rank")
         .drop("_stored_id", "_stored_rank")
     )

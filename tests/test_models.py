@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.analytics import estimates, kpis
-from spokehouse.analytics.forecast import forecast_starts
+from spokehouse.analytics.forecast import forecast_starts, network_forecast
 from spokehouse.analytics.network import time_availability
 from spokehouse.analytics.risk import RiskModel, score_held_out, train_risk_model
 from spokehouse.domains import RENTALS
@@ -122,6 +122,14 @@ def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark)
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in week])
 
 
+@pytest.mark.parametrize(("busy_days", "factor"), [(0, 1), (1, 1), (7, 5), (21, 5)])
+def test_the_network_forecast_passes_over_an_event_but_follows_a_lasting_jump(busy_days, factor):
+    week = np.array([700.0, 700, 700, 700, 700, 400, 400])
+    newest_first = np.tile(week, 8)[::-1].copy()
+    newest_first[:busy_days] *= 5
+    assert network_forecast(newest_first) == pytest.approx(factor * week, rel=0.2)
+
+
 def test_time_availability_matches_a_walk_through_every_minute(spark):
     dice, capacities = random.Random(0), {"S1": 4, "S2": 7, "single dock": 1, "idle": 10}
     rows, moves = [station(name, capacity=str(docks)) for name, docks in capacities.items()], defaultdict(int)

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse import schemas
 from spokehouse.analytics import kpis, reports
 from spokehouse.analytics.star import ReplayedStar, StoredStar
 from spokehouse.domains import BIKES, DIM_BIKE, DOMAINS, RENTALS
 from spokehouse.operators import batch as batch_module
 from spokehouse.operators import bloom
 from spokehouse.operators.batch import Batch, Profile, measure
+from spokehouse.operators.dedup import ROWS_PER_TASK
 from spokehouse.operators.joins import join_as_of, join_on_id
-from spokehouse.operators.validation import first_valid_offers, validate
+from spokehouse.operators.validation import first_valid_offers, newer_than_stored, validate
 from spokehouse.plans.curate import curate_loads
 from spokehouse.sources.extract import Extract
 from tests.builders import bag, batch_of, by_domain, march, rental, station, values
@@ -55,6 +57,19 @@ def test_facts_and_versions_take_one_shuffle_and_one_sort(even_star, plan_of):
         assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
 
 
+def test_an_upsert_shuffles_and_sorts_its_new_rows_only_once(spark, even_star, plan_of, set_conf, tmp_path):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = spark.read.schema(schemas.validated(BIKES)).parquet(str(tmp_path))
+    plan = plan_of(newer_than_stored(validate(even_star.batches[BIKES]), stored, BIKES, march(1)))
+    # The second of each is that of the stored ids.
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (2, 2)
+
+
+def test_a_large_batch_gets_more_tasks_than_the_session_asks_for(even_star, plan_of):
+    large = Batch(BIKES, even_star.batches[BIKES].rows, profile=Profile(rows=5000 * ROWS_PER_TASK))
+    assert re.search(r"Exchange hashpartitioning\(\S+, 5000\)", plan_of(validate(large)))
+
+
 def test_a_report_reads_no_column_that_cannot_affect_it(even_star, plan_of):
     assert not re.search("price|device_info|gps|_load_id", plan_of(reports.rentals_per_day(even_star)))
 
@@ -91,6 +106,11 @@ def test_the_profile_finds_hot_ids_and_admits_when_there_are_too_many(spark, ske
     assert measure(skewed_rentals, ["user_id"]).has_unlisted_hot_ids
 
 
+def test_the_same_rows_always_get_the_same_profile(spark):
+    on_the_edge_of_hot = spark.range(50_000).selectExpr("id % 100 AS user_id", "timestamp_seconds(0) AS _loaded_at")
+    assert measure(on_the_edge_of_hot, ["user_id"]) == measure(on_the_edge_of_hot, ["user_id"])
+
+
 def test_hot_ids_are_thinned_before_the_shuffle_without_changing_the_result(spark, plan_of):
     batch = batch_of(spark, awkward_tables()["raw_rentals"])
     unaware = replace(batch.profile, hot_ids={})

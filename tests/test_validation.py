@@ -5,6 +5,7 @@ import random
 import pytest
 
 from spokehouse.domains import BIKES, RENTALS, STATIONS
+from spokehouse.operators.dedup import ID_HASH
 from spokehouse.operators.validation import validate
 from spokehouse.plans.audit import FAILED, SKIPPED, SUCCESS, Counts
 from spokehouse.plans.validate import drain_raw, pending_raw, validate_all, validate_batch, validate_domain
@@ -68,7 +69,7 @@ def test_any_split_into_batches_stores_the_same_rows(spark, warehouse):
     random.Random(0).shuffle(rows)
     for part in (rows[:60], rows[60:120], rows[100:]):
         validate_batch(warehouse, batch_of(spark, part), march(32))
-    at_once = validate(batch_of(spark, rows))
+    at_once = validate(batch_of(spark, rows)).drop(ID_HASH)
     assert bag(warehouse.validated[BIKES].read().select(at_once.columns)) == bag(at_once)
 
 

@@ -119,11 +119,11 @@ def _availability(
         .groupBy(*keys, "tied_at")
         .agg(F.expr("count(*) AS starts"))
     )
-    counts = "true" if by_id else "tied_at >= effective_from"
+    is_counted = "true" if by_id else "tied_at >= effective_from"
     return (
         stations.join(per_load, keys, "left")
         .groupBy("snapshot_date", "station_sk", "station_id", "city_zone", "capacity")
-        .agg(F.expr(f"coalesce(sum(starts) FILTER (WHERE {counts}), 0) AS starts"))
+        .agg(F.expr(f"coalesce(sum(starts) FILTER (WHERE {is_counted}), 0) AS starts"))
         .select(
             "snapshot_date",
             "station_sk",

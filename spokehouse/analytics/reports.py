@@ -12,7 +12,7 @@ from spokehouse.analytics.star import Star
 from spokehouse.domains import BIKE, DIM_BIKE, DIM_STATION, DIM_USER, RIDER, START_STATION, Dimension, Rule
 from spokehouse.functions.numeric import exact_mean, money_parts, money_parts_total, money_total, percentage
 from spokehouse.operators.dedup import timeline, with_id_hash
-from spokehouse.operators.frames import side_by_side, sort_few
+from spokehouse.operators.frames import side_by_side
 from spokehouse.operators.validation import flags_sql
 
 # The sales channels that get a column of their own in the revenue trend.
@@ -43,28 +43,21 @@ def overview_counts(star: Star) -> DataFrame:
 def rentals_per_day(star: Star) -> DataFrame:
     """The number of rentals that started on each day."""
     days = star.facts("start_time").groupBy(F.expr(_RIDE_DATE))
-    return sort_few(days.agg(F.expr("count(*) AS rentals")), "ride_date")
+    return days.agg(F.expr("count(*) AS rentals")).orderBy("ride_date")
 
 
 def revenue_per_day(star: Star) -> DataFrame:
     """The revenue of the rentals that started on each day, refunds included."""
     days = star.facts("start_time", "price").groupBy(F.expr(_RIDE_DATE))
-    return sort_few(days.agg(money_total("price").alias("revenue")), "ride_date")
+    return days.agg(money_total("price").alias("revenue")).orderBy("ride_date")
 
 
 def revenue_trend_by_channel(star: Star) -> DataFrame:
     """Daily revenue with a column per known channel and one for all others; gaps are 0."""
     heading = F.when(F.col("channel").isin(*CHANNELS), F.col("channel")).otherwise("other")
-    return (
-        star.facts("start_time", "channel", "price")
-        .groupBy(F.expr(_RIDE_DATE), heading.alias("heading"))
-        .agg(money_total("price").alias("revenue"))
-        .groupBy("ride_date")
-        .pivot("heading", [*CHANNELS, "other"])
-        .max("revenue")
-        .fillna(0.0)
-        .transform(sort_few, "ride_date")
-    )
+    facts = star.facts("start_time", "channel", "price").withColumn("heading", heading)
+    revenues = [money_total(f"if(heading = '{name}', price, NULL)").alias(name) for name in (*CHANNELS, "other")]
+    return facts.groupBy(F.expr(_RIDE_DATE)).agg(*revenues).fillna(0.0).orderBy("ride_date")
 
 
 def flagged_rentals(star: Star, limit: int = 50) -> DataFrame:
@@ -215,7 +208,7 @@ def _by_calendar(star: Star, *groups: str, with_revenue: bool = True) -> DataFra
     days = facts.groupBy("date_sk").agg(*per_day)
     calendar = star.calendar().selectExpr("date_sk", *groups)
     names = calendar.columns[1:]
-    return sort_few(days.join(calendar, "date_sk").groupBy(*names).agg(*per_group), *names)
+    return days.join(calendar, "date_sk").groupBy(*names).agg(*per_group).orderBy(*names)
 
 
 def calendar_coverage(star: Star) -> DataFrame:

@@ -17,8 +17,3 @@ def side_by_side(frames: Iterable[DataFrame]) -> DataFrame:
     """One row with the columns of several frames of at most one row each."""
     stacked = union_all(frames)
     return stacked.selectExpr(*[f"max({column}) AS {column}" for column in stacked.columns])
-
-
-def sort_few(rows: DataFrame, *order: str) -> DataFrame:
-    """Sort a summary of at most one row per calendar day, without the sampling pass of a distributed sort."""
-    return rows.repartition(1).sortWithinPartitions(*order)

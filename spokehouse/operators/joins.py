@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import RENTALS
-from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Profile
 
 SALTS = 32
@@ -56,6 +55,6 @@ def _left_join(
 
 def _first_lane(time: str, profile: Profile) -> str:
     """SQL for the first lane of a time's slice. The outer slices are open-ended, and null falls in the last."""
-    start, end = (f"unix_seconds({instant_sql(load)})" for load in (profile.first_load, profile.last_load))
-    time_slice = f"width_bucket(unix_seconds({time}), {start}, {end} + 1, {TIME_SLICES})"
+    start, end = int(profile.first_load.timestamp()), int(profile.last_load.timestamp()) + 1
+    time_slice = f"width_bucket(unix_seconds({time}), {start}, {end}, {TIME_SLICES})"
     return f"coalesce({time_slice}, {TIME_SLICES + 1}) * {SALTS}"

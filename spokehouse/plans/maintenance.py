@@ -1,4 +1,4 @@
-"""Jobs that run now and then beside the chain: amending stored facts and compacting tables."""
+"""Jobs that run now and then between two runs of the chain: amending stored facts and compacting tables."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def score_rentals(warehouse: Warehouse, model: RiskModel) -> Step:
 def compact(warehouse: Warehouse, min_commits: int = 2) -> list[Step]:
     """Rewrite as one commit each table that readers would piece together from ``min_commits`` or more.
 
-    Run it while no other job writes. The raw tables are left alone, since streams follow their files.
+    The raw tables are left alone, since streams follow their files.
     """
     tables = [(layer[domain], domain) for layer in (warehouse.validated, warehouse.curated) for domain in DOMAINS]
     logs = (warehouse.loaded_files, warehouse.rejects, warehouse.ledger, warehouse.audit_log)

@@ -139,7 +139,7 @@ class Table:
         return self._merged(self.live_commits(), ids)
 
     def stream(self) -> DataFrame:
-        """The commits of an append-only table as a stream, in whole commits. ``existing`` data is left out."""
+        """An append-only table as a stream of whole commits. ``existing`` data is left out."""
         self.folder.make()
         return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
 
@@ -187,9 +187,8 @@ class Table:
 
         rows = scan(commits)
         if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            updated = scan(upserts).where(IS_UPDATE).groupBy(F.expr(f"{self.key} AS _key"))
-            last_updates = updated.agg(F.expr(f"max({_COMMIT_NUMBER}) AS _last"))
-            rows = rows.join(last_updates, F.expr(f"{self.key} <=> _key AND {_COMMIT_NUMBER} < _last"), "left_anti")
+            updates = scan(upserts).where(IS_UPDATE).selectExpr(f"{self.key} AS _key", f"{_COMMIT_NUMBER} AS _number")
+            rows = rows.join(updates, F.expr(f"{self.key} <=> _key AND {_COMMIT_NUMBER} < _number"), "left_anti")
         return rows.selectExpr(*self.schema.names)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from spokehouse.session import build_session
 from spokehouse.warehouse import Warehouse
+from tests.extracts import write_extract
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def extract_of(tmp_path_factory):
+    """Write the given tables as a new extract and return its folder."""
+    return lambda **tables: str(write_extract(tmp_path_factory.mktemp("extract"), tables))
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -3,9 +3,9 @@ import random
 import numpy as np
 import pytest
 
-from spokehouse.analytics.network import flow_shares
 from spokehouse.operators import graph
-from tests.builders import frame, rental, star_of, station, values
+from spokehouse.queries.models import station_flow_share
+from tests.builders import frame, rental, station, values
 
 
 def test_components_match_a_search_by_hand(spark):
@@ -47,10 +47,10 @@ def test_stationary_shares_match_the_solved_equations(spark, monkeypatch):
     assert sum(shares) == pytest.approx(1)
 
 
-def test_flow_shares_count_only_trips_between_known_stations(spark):
+def test_flow_shares_count_only_trips_between_known_stations(spark, extract_of):
     ends = [("S1", "S2"), ("S2", "S2"), ("S1", "s2"), ("S1", None), ("S9", "S1")]
     rentals = [rental(f"R{n}", start_station_id=start, end_station_id=end) for n, (start, end) in enumerate(ends)]
-    shares = flow_shares(star_of(spark, [station("S1"), station("S2"), *rentals]))
+    shares = station_flow_share(spark, extract_of(raw_stations=[station("S1"), station("S2")], raw_rentals=rentals))
     assert values(shares, "station_id", "trips_out", "trips_in", "round(share, 3)") == [
         ("S1", 1, 0, 0.075),
         ("S2", 1, 2, 0.925),

@@ -8,21 +8,28 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.analytics import estimates, kpis
-from spokehouse.analytics.forecast import forecast_starts, network_forecast
-from spokehouse.analytics.network import time_availability
-from spokehouse.analytics.risk import RiskModel, score_held_out, train_risk_model
+from spokehouse.analytics.forecast import network_forecast
+from spokehouse.analytics.risk import RiskModel, train_risk_model
 from spokehouse.domains import RENTALS
 from spokehouse.plans.audit import SKIPPED
 from spokehouse.plans.curate import curate_loads
 from spokehouse.plans.maintenance import score_rentals, tag_anomalies
-from spokehouse.plans.snapshots import refresh_snapshots
 from spokehouse.queries import models
 from spokehouse.queries.common import replayed_star
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import materialized
-from tests.builders import by_domain, march, rental, star_of, station, values
-from tests.extracts import write_extract
+from tests.builders import by_domain, march, rental, station, values
+
+# Changes to an ordinary ride, and the rules that they trigger.
+RULE_CASES = [
+    ({"start_gps": "1e308,x", "end_time": None}, None),
+    ({"distance_km": "8"}, ["IMPOSSIBLE_SPEED"]),
+    ({"distance_km": "26", "price": "-1"}, ["IMPOSSIBLE_SPEED", "OUT_OF_RANGE", "NEGATIVE_PRICE"]),
+    ({"duration_sec": str(2**63 - 1), "price": "-1"}, ["OVERLONG_RIDE", "CLOCK_MISMATCH", "NEGATIVE_PRICE"]),
+    ({"end_station_id": None, "price": "-1"}, ["NOT_RETURNED", "NEGATIVE_PRICE"]),
+    ({"start_time": "1970-01-01 00:00:00", "end_time": None, "end_gps": "13,78"}, ["POSITION_JUMP", "CLOCK_RESET"]),
+]
+RULE_RIDES = [rental(str(number), **changes) for number, (changes, _) in enumerate(RULE_CASES)]
 
 
 def area_under_curve(scores) -> float:
@@ -30,7 +37,7 @@ def area_under_curve(scores) -> float:
     return np.mean(np.sign(flagged[:, None] - clean) + 1) / 2
 
 
-def test_active_rider_estimates_are_close_to_the_true_counts(spark):
+def test_active_rider_estimates_are_close_to_the_true_counts(spark, extract_of):
     dice = random.Random(0)
     rides = [(dice.choice([1, 2, 31, 32, 33, 70]), f"U{dice.randrange(9000)}") for _ in range(20_000)]
     rides += [(-500, rider) for rider in ("", " ", "u1", "U1", "U1")]
@@ -40,17 +47,17 @@ def test_active_rider_estimates_are_close_to_the_true_counts(spark):
         return pytest.approx(len({rider for day, rider in rides if first <= day <= last}), rel=0.05)
 
     days = sorted({day for day, _ in rides})
-    result = estimates.rolling_riders(star_of(spark, rows)).collect()
+    result = models.approx_active_riders(spark, extract_of(raw_rentals=rows)).collect()
     assert result == [(march(day).date(), riders(day, day), riders(day - 30, day)) for day in days]
 
 
-def test_percentiles_are_values_of_the_group_at_about_the_right_rank(spark):
+def test_percentiles_are_values_of_the_group_at_about_the_right_rank(spark, extract_of):
     dice = random.Random(0)
     durations = {"app": [dice.randrange(10**6) for _ in range(20_000)], "App": [5], None: [0, 0, 2**62 + 1]}
     rides = [(channel, duration) for channel, listed in durations.items() for duration in listed]
     rows = [rental(f"R{n}", channel=c, duration_sec=str(d), distance_km=str(d)) for n, (c, d) in enumerate(rides)]
 
-    groups = estimates.trip_percentiles(star_of(spark, rows)).collect()
+    groups = models.approx_trip_percentiles(spark, extract_of(raw_rentals=rows)).collect()
     assert {group.channel: group.rentals for group in groups} == {c: len(listed) for c, listed in durations.items()}
     for group in groups:
         ranked = list(enumerate(sorted(durations[group.channel]), start=1))
@@ -75,7 +82,7 @@ def test_the_risk_score_is_the_chance_of_a_flag(spark, sample_data):
         assert predicted == pytest.approx(observed, rel=0.1)
 
 
-def test_the_risk_score_ignores_the_flags_it_is_judged_by_and_copes_with_odd_rows(spark):
+def test_the_risk_score_ignores_the_flags_it_is_judged_by_and_copes_with_odd_rows(spark, extract_of):
     past = [
         rental(f"P{n}", start_time=str(march(0)), duration_sec="30" if n % 5 else "900", is_flagged=str(n % 5 > 0))
         for n in range(200)
@@ -84,20 +91,21 @@ def test_the_risk_score_ignores_the_flags_it_is_judged_by_and_copes_with_odd_row
     def scores(flag: str) -> dict[str, float]:
         odd = {"duration_sec": "0", "distance_km": "1e308", "price": None, "end_station_id": None}
         new = [rental("short", duration_sec="30", is_flagged=flag), rental("usual", duration_sec="900"), rental(**odd)]
-        return dict(values(score_held_out(star_of(spark, past + new), march(1).date()), "rental_id", "anomaly_score"))
+        scored = models.anomaly_score_model(spark, extract_of(raw_rentals=past + new))
+        return dict(values(scored, "rental_id", "anomaly_score"))
 
     first = scores("true")
     assert first["short"] > 90 > 10 > first["usual"] and 0 <= first["R1"] <= 100
     assert scores("false") == pytest.approx(first)
 
 
-def test_without_a_flagged_rental_to_learn_from_all_scores_are_equal(spark):
+def test_without_a_flagged_rental_to_learn_from_all_scores_are_equal(spark, extract_of):
     rows = [rental("past", start_time=str(march(0))), rental("R1", is_flagged="true"), rental("R2", duration_sec="1")]
-    first, second = values(score_held_out(star_of(spark, rows), march(1).date()), "anomaly_score")
+    first, second = values(models.anomaly_score_model(spark, extract_of(raw_rentals=rows)), "anomaly_score")
     assert first == second
 
 
-def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark):
+def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark, extract_of):
     dice = np.random.default_rng(0)
     starts = Counter({("long gone", -300): 1, ("not yet open", 18): 3})
     for number in range(30):
@@ -109,7 +117,7 @@ def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark)
     ]
 
     def forecast(rows):
-        result = forecast_starts(star_of(spark, rows), march(17).date())
+        result = models.station_demand_forecast(spark, extract_of(raw_rentals=list(rows)))
         return values(result, "start_station_id", "day(forecast_date)", "actual_starts", "predicted_starts")
 
     week = forecast(rides)
@@ -130,9 +138,10 @@ def test_the_network_forecast_passes_over_an_event_but_follows_a_lasting_jump(bu
     assert network_forecast(newest_first) == pytest.approx(factor * week, rel=0.2)
 
 
-def test_time_availability_matches_a_walk_through_every_minute(spark):
+def test_time_availability_matches_a_walk_through_every_minute(spark, extract_of):
     dice, capacities = random.Random(0), {"S1": 4, "S2": 7, "single dock": 1, "idle": 10}
-    rows, moves = [station(name, capacity=str(docks)) for name, docks in capacities.items()], defaultdict(int)
+    stations = [station(name, march(2), capacity=str(docks)) for name, docks in capacities.items()]
+    rows, moves = [rental(None, march(1)), rental(None, march(3))], defaultdict(int)
     for number in range(120):
         start, end = dice.choice(["S1", "S2", "single dock"]), dice.choice(["S1", "S2", "unknown", None])
         left = march(2) + timedelta(minutes=dice.randrange(0, 1440, 20))
@@ -142,7 +151,7 @@ def test_time_availability_matches_a_walk_through_every_minute(spark):
         times = {"start_time": str(left), "end_time": str(came)}
         rows.append(rental(f"R{number}", start_station_id=start, end_station_id=end, **times))
 
-    result = time_availability(star_of(spark, rows), [march(day).date() for day in (0, 2, 3)]).collect()
+    result = models.station_time_availability(spark, extract_of(raw_stations=stations, raw_rentals=rows)).collect()
     assert len(result) == 2 * len(capacities)
     for row in result:
         docks, stocks = capacities[row.station_id], []
@@ -153,29 +162,26 @@ def test_time_availability_matches_a_walk_through_every_minute(spark):
         assert row.avg_bikes_available == pytest.approx(np.mean(stocks)) == docks - row.avg_docks_free
 
 
-def test_rules_and_scores_are_filled_into_the_stored_facts_once(spark, warehouse):
-    cases = [
-        ({"start_gps": "1e308,x", "end_time": None}, None),
-        ({"distance_km": "8"}, ["IMPOSSIBLE_SPEED"]),
-        ({"distance_km": "26", "price": "-1"}, ["IMPOSSIBLE_SPEED", "OUT_OF_RANGE", "NEGATIVE_PRICE"]),
-        ({"duration_sec": str(2**63 - 1), "price": "-1"}, ["OVERLONG_RIDE", "CLOCK_MISMATCH", "NEGATIVE_PRICE"]),
-        ({"end_station_id": None, "price": "-1"}, ["NOT_RETURNED", "NEGATIVE_PRICE"]),
-        ({"start_time": "1970-01-01 00:00:00", "end_time": None, "end_gps": "13,78"}, ["POSITION_JUMP", "CLOCK_RESET"]),
+def test_each_rental_lists_its_rules_beside_the_most_frequent_ones(spark, extract_of):
+    hits = models.anomaly_rule_hits(spark, extract_of(raw_rentals=RULE_RIDES * 2))
+    top_rules = ["NEGATIVE_PRICE", "IMPOSSIBLE_SPEED", "CLOCK_MISMATCH"]
+    assert values(hits, "int(rental_id)", "anomaly_rules_hit", "top_rules_hit") == [
+        (number, rules or [], top_rules) for number, (_, rules) in enumerate(RULE_CASES)
     ]
-    curate_loads(warehouse, by_domain(spark, [rental(str(n), **changes) for n, (changes, _) in enumerate(cases)]))
+
+
+def test_rules_and_scores_are_filled_into_the_stored_facts_once(spark, warehouse):
+    curate_loads(warehouse, by_domain(spark, RULE_RIDES))
     assert tag_anomalies(warehouse).counts.rows_updated == 5
     assert score_rentals(warehouse, RiskModel(0.0, {})).counts.rows_updated == 6
     assert tag_anomalies(warehouse).status == score_rentals(warehouse, RiskModel(1.0, {})).status == SKIPPED
 
     facts = values(warehouse.facts.read(), "int(rental_id)", "anomaly_score", "anomaly_rules_hit")
-    assert facts == [(n, 50.0, rules) for n, (_, rules) in enumerate(cases)]
-    refresh_snapshots(warehouse, march(2).date(), march(3), [kpis.ANOMALOUS_RENTAL])
-    top_rules = warehouse.snapshots[kpis.ANOMALOUS_RENTAL.name].read().first().top_rules_hit
-    assert top_rules == ["NEGATIVE_PRICE", "IMPOSSIBLE_SPEED", "CLOCK_MISMATCH"]
+    assert facts == [(number, 50.0, rules) for number, (_, rules) in enumerate(RULE_CASES)]
 
 
-def test_empty_tables_give_empty_results(spark, tmp_path):
-    folder = str(write_extract(tmp_path, {}))
+def test_empty_tables_give_empty_results(spark, extract_of):
+    folder = extract_of()
     queries = [
         models.anomaly_rule_hits,
         models.anomaly_score_model,

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -100,3 +101,10 @@ def test_scratch_data_goes_to_the_folder_the_session_names(spark):
     assert folder != scratch_folder(spark)
     if shared := spark.conf.get("spark.checkpoint.dir", None):
         assert folder.startswith(shared)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}))

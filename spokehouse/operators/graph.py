@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.sources.scratch import checkpointed, materialized
 
+PASSES_BY_NODE = 2
 STEPS_PER_PASS = 10
 # The edges that leave a hub are split into lanes of about this many.
 EDGES_PER_LANE = 100_000
@@ -21,14 +22,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``edges`` holds undirected pairs of nodes as ``source`` and ``target``. In each pass every node merges into
     its neighbour of least hash, under a hash drawn afresh for that pass. A constant share of the nodes is
     expected to disappear each time, so even a long chain takes a logarithmic number of passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). Both sides of every join on a node that may be
-    a hub are shuffled for that join alone, so adaptive execution can split it.
+    and Todor, "In-database connected component analysis", 2020). The first passes go by the nodes themselves,
+    which collapses stars around their least node at once. Both sides of every join on a node that may be a hub
+    are shuffled for that join alone, so adaptive execution can split it.
     """
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     edges, left = materialized(both_ways.where("source != target"))
     merges = []
     while left["rows"]:
-        own, other = (f"struct(xxhash64({len(merges)}, {end}), {end} AS node)" for end in ("source", "target"))
+        order = "0" if len(merges) < PASSES_BY_NODE else f"xxhash64({len(merges)}, {{0}})"
+        own, other = map(f"struct({order}, {{0}} AS node)".format, ("source", "target"))
         merge = checkpointed(edges.groupBy("source").agg(F.expr(f"least({own}, min({other})).node AS merged")))
         merges.append(merge)
         edges = edges.join(merge, "source").selectExpr("target AS source", "merged AS target")

@@ -136,18 +136,20 @@ def _frequencies(docs: DataFrame, measure: _Measure, counters: int) -> np.ndarra
 def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFrame:
     """Each ``group`` with every ``host`` at which it has to be compared, and whether it ``is_resident`` there."""
     postings = (
-        sets.select("group", "size", "prefix")
-        .distinct()
-        .selectExpr("group", "size", "posexplode(prefix) AS (position, shingle)")
+        sets.groupBy("group", "size", "prefix")
+        .agg(F.count("*").alias("members"))
+        .selectExpr("group", "size", "members", "posexplode(prefix) AS (position, shingle)")
     )
-    shared = postings.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = postings.groupBy("shingle").agg(F.sum("members").alias("holders")).where("holders > 1")
     postings = workspace.store(postings.join(shared, "shingle"))
     homes = postings.groupBy("group").agg(F.expr("max(struct(holders AS crowd, shingle AS home)) AS busiest"))
     homes = workspace.store(homes.select("group", "busiest.*"))
 
     postings = postings.join(homes, "group").withColumn("largest_partner", F.expr(measure.largest_partner_sql()))
     offers = postings.groupBy("shingle", F.col("crowd").alias("host_crowd"), F.col("home").alias("host")).agg(
-        F.count("*").alias("residents"), F.min("size").alias("least_size"), F.max("largest_partner").alias("most_size")
+        F.sum("members").alias("residents"),
+        F.min("size").alias("least_size"),
+        F.max("largest_partner").alias("most_size"),
     )
     visits = workspace.store(
         postings.join(offers, "shingle")

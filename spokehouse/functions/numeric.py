@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Amounts below this limit are added as decimals. A double beyond it has no cents left to keep exact.
 _EXACT_LIMIT = "1e15D"
 _EXACT_TYPE = "DECIMAL(27, 12)"
+_WIDEST_TYPE = "DECIMAL(38, 12)"
 
 MONEY_PARTS = ("_exact_sum", "_oversize_sum")
 
@@ -20,10 +21,10 @@ def _sums(amount: str) -> tuple[str, str]:
 
 
 def _rounded(exact: str, oversize: str, per: str, decimals: int) -> Column:
-    return F.expr(
-        f"coalesce(try_divide({oversize} + coalesce(double({exact}), 0D), {per}), "
-        f"double(round(try_divide({exact}, {per}), {decimals})))"
-    )
+    """Both parts are added in the widest decimal. Only a total beyond even that is rounded as a double."""
+    widened = f"try_add(try_cast({oversize} AS {_WIDEST_TYPE}), coalesce({exact}, 0))"
+    in_decimal = f"double(round(try_divide(if({oversize} IS NULL, {exact}, {widened}), {per}), {decimals}))"
+    return F.expr(f"coalesce({in_decimal}, round(try_divide({oversize}, {per}), {decimals}))")
 
 
 def money_total(amount: str) -> Column:
@@ -58,8 +59,8 @@ def from_money_parts(per: str = "1") -> Column:
 
 def money_difference(amount: str, minus: str) -> Column:
     """The exact difference of two amounts, rounded half away from zero to cents."""
-    exact = f"try_cast({amount} AS {_EXACT_TYPE}) - try_cast({minus} AS {_EXACT_TYPE})"
-    return F.expr(f"coalesce(double(round({exact}, 2)), {amount} - {minus})")
+    exact = f"try_subtract(try_cast({amount} AS {_WIDEST_TYPE}), try_cast({minus} AS {_WIDEST_TYPE}))"
+    return F.expr(f"coalesce(double(round({exact}, 2)), round({amount} - {minus}, 2))")
 
 
 def percentage(part: str, whole: str) -> Column:

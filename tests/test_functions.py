@@ -78,6 +78,7 @@ def test_money_is_added_exactly_and_rounded_half_away_from_zero(spark):
         "partly null": [0.01, None],
         "all null": [None],
         "huge": [1e300, 1.0],
+        "huge and cancelling": [1e15, -1e15, 1.0],
     }
     rows = frame(spark, "name string, price double", [(name, p) for name, listed in prices.items() for p in listed])
     totals = rows.groupBy("name").agg(money_total("price"), exact_mean("price")).collect()
@@ -88,6 +89,7 @@ def test_money_is_added_exactly_and_rounded_half_away_from_zero(spark):
         "partly null": (0.01, 0.01),
         "all null": (None, None),
         "huge": (1e300, 5e299),
+        "huge and cancelling": (1.0, 0.33),
     }
 
 

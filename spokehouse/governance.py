@@ -17,10 +17,11 @@ from spokehouse.functions.masks import hide_email, shorten_email, shorten_phone
 from spokehouse.warehouse import Warehouse
 
 # Roles that see everything, the role that sees all but full emails, and the roles confined to one region.
-# Any role not named here gets the strictest masks.
+# Any role not named here gets the strictest masks, and if it looks like a regional one, the rows of no region.
 TRUSTED_ROLES = ("SYSADMIN", "PIPELINE")
 ANALYST = "ANALYST"
 REGIONAL_ROLES = {"OPS_NORTH": "NORTH", "OPS_SOUTH": "SOUTH", "OPS_EAST": "EAST"}
+REGIONAL_PREFIX = "OPS_"
 
 POSITION_COLUMNS = ("start_lat", "start_lon", "end_lat", "end_lon")
 # The source text of a validated rental holds its positions too.
@@ -34,11 +35,16 @@ def serve(rows: DataFrame, roles: Sequence[str]) -> DataFrame:
     """
     served = rows.select((F.lit(roles[0]) if len(roles) == 1 else F.explode(F.lit(list(roles)))).alias("role"), "*")
     role = F.col("role")
-    if "region" in rows.columns and any(name in REGIONAL_ROLES for name in roles):
-        served = served.where(_sees_region(role))
+    if "region" in rows.columns and (confined := list(filter(is_regional, roles))):
+        served = served.where(~role.isin(confined) | (_own_region(role) == F.upper("region")))
     return served.withColumns({column: _masked(column, role) for column in SENSITIVE_COLUMNS if column in rows.columns})
 
 
+def is_regional(role: str) -> bool:
+    """Whether a role is confined to one region, be it one that is not known or is misspelt."""
+    return role.strip().upper().startswith(REGIONAL_PREFIX)
+
+
 def may_read(role: str, table_name: str) -> bool:
     """Raw text cannot be masked by column, so only trusted roles read the raw layer.
 
@@ -47,7 +53,7 @@ def may_read(role: str, table_name: str) -> bool:
     layer = table_name.split("/")[0]
     if layer == "raw":
         return role in TRUSTED_ROLES
-    return layer != "validated" or role not in REGIONAL_ROLES
+    return layer != "validated" or not is_regional(role)
 
 
 def read_as(warehouse: Warehouse, table_name: str, role: str) -> DataFrame:
@@ -59,7 +65,7 @@ def read_as(warehouse: Warehouse, table_name: str, role: str) -> DataFrame:
     if not may_read(role, table_name):
         raise PermissionError(f"role {role} may not read {table_name}")
     rows = table.read()
-    if table is warehouse.facts and role in REGIONAL_ROLES:
+    if table is warehouse.facts and is_regional(role):
         rows = rows.join(warehouse.curated[USERS].read().select("user_sk", "region"), "user_sk")
     return serve(rows, [role]).select(table.schema.names)
 
@@ -97,6 +103,5 @@ def _masked(column: str, role: Column) -> Column:
     return F.when(is_cleared, value).otherwise(shorten_phone(value) if column == "phone" else None)
 
 
-def _sees_region(role: Column) -> Column:
-    own_region = F.create_map(*[F.lit(text) for pair in REGIONAL_ROLES.items() for text in pair])[role]
-    return own_region.isNull() | (own_region == F.upper("region"))
+def _own_region(role: Column) -> Column:
+    return F.create_map(*[F.lit(text) for pair in REGIONAL_ROLES.items() for text in pair])[role]

@@ -42,6 +42,14 @@ def test_each_role_sees_its_rows_and_values(curated, role, seen, rentals):
     assert values(facts, "rental_id", "start_lat") == [(rental_id, latitude) for rental_id in rentals]
 
 
+@pytest.mark.parametrize("role", ["ops_north", "OPS_WEST"])
+def test_an_unknown_regional_role_sees_no_region(curated, role):
+    assert read_as(curated, "curated/dim_user", role).isEmpty()
+    assert read_as(curated, "curated/fact_rental", role).isEmpty()
+    with pytest.raises(PermissionError):
+        read_as(curated, "validated/users", role)
+
+
 def test_stored_rows_stay_unmasked(curated):
     assert set(values(curated.curated[USERS].read(), "email", "phone")) == {IN_FULL[:2]}
 

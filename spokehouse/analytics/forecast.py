@@ -1,16 +1,17 @@
 """Forecast of each station's daily rental starts.
 
 Most stations see too few rides a day to show a trend or a weekly rhythm of their own. So both are learned from
-the network's daily totals, and a station's forecast is its recent share of the network's. A station departs
-from the common rhythm only as far as its own rides give evidence for it.
+the network's daily totals, and a station's forecast is its share of the network's. A station departs from the
+common rhythm only as far as its own rides give evidence for it. Every past ride counts, by a weight that fades.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,17 +19,18 @@ from spokehouse.analytics.star import Star
 from spokehouse.sources.scratch import checkpointed
 
 WEEK = 7
-HISTORY_DAYS = 8 * WEEK
 HALF_LIFE_DAYS = 21
 # A new station's share is taken over at least this many days, so one early ride does not become a daily one.
 MIN_EXPOSURE_DAYS = 2 * WEEK
 # The number of rides on a weekday at which a station's own rhythm counts as much as the network's.
 RHYTHM_PRIOR_RIDES = 50
-# A day this many times busier than usual is an event, and counts only that much towards the trend.
-EVENT_FACTOR = 1.5
+# A day this much busier than usual, as a share, is an event and counts only that much towards the trend.
+EVENT_EXCESS = 0.5
+# Keeps the trend flat while there are only a few days to learn it from.
+SLOPE_PENALTY = 50.0
 
 
-def forecast_starts(star: Star, first_day: date) -> DataFrame:
+def forecast_starts(star: Star, first_day: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Per station with earlier rides and per day of the week from ``first_day``: predicted and actual starts.
 
     Only rides before ``first_day`` enter the prediction. Actual starts are 0 for days still to come.
@@ -36,82 +38,80 @@ def forecast_starts(star: Star, first_day: date) -> DataFrame:
     # Age 0 is the last known day; the forecast days have the ages -1 to -7.
     daily = checkpointed(
         star.facts("start_station_id", "start_time")
-        .selectExpr("start_station_id", f"least(datediff(DATE'{first_day}', start_time) - 1, {HISTORY_DAYS}) AS age")
+        .selectExpr("start_station_id", f"datediff(DATE'{first_day}', start_time) - 1 AS age")
         .where(f"age >= -{WEEK}")
         .groupBy("start_station_id", "age")
         .agg(F.expr("count(*) AS starts"))
     )
-    totals = np.zeros(HISTORY_DAYS)
-    for age, starts in daily.where(f"age BETWEEN 0 AND {HISTORY_DAYS - 1}").groupBy("age").sum("starts").collect():
-        totals[age] = starts
+    # One number per calendar day, however many rides there are.
+    known = dict(daily.where("age >= 0").groupBy("age").sum("starts").collect())
+    totals = np.zeros(max(known, default=0) + 1)
+    totals[list(known)] = list(known.values())
 
-    # exposure[age, lead]: the network's weighted rides up to that age on the weekday of forecast day `lead`.
-    ages = np.arange(HISTORY_DAYS)
-    weighted = totals * 0.5 ** (ages / HALF_LIFE_DAYS)
-    exposure = np.cumsum(weighted[:, None] * (_lead_of(ages)[:, None] == np.arange(WEEK)), axis=0)
-
-    rides = f"if(age BETWEEN 0 AND {HISTORY_DAYS - 1}, starts * pow(0.5, age / {HALF_LIFE_DAYS}), 0)"
+    rides = f"if(age >= 0, starts * pow(0.5, age / {half_life_days}), 0)"
     per_lead = ", ".join(
-        f"struct({lead} AS lead, sum(if(age = {-1 - lead}, starts, 0)) AS actual_starts,"
+        f"struct({lead} AS lead, {float(network)!r}D AS network, sum(if(age = {-1 - lead}, starts, 0)) AS actual,"
         f" sum(if(pmod(-1 - age, {WEEK}) = {lead}, {rides}, 0)) AS weekday_rides)"
-        for lead in range(WEEK)
+        for lead, network in enumerate(network_forecast(totals, half_life_days))
     )
+    rhythm = f"(weekday_rides + {RHYTHM_PRIOR_RIDES}) / (share * weekday_exposure[lead] + {RHYTHM_PRIOR_RIDES})"
     return (
         daily.groupBy("start_station_id")
         .agg(F.max("age").alias("oldest"), F.expr(f"sum({rides}) AS rides"), F.expr(f"array({per_lead}) AS days"))
-        .where("oldest >= 0")
-        .withColumn("oldest", F.expr(f"least(greatest(oldest, {MIN_EXPOSURE_DAYS - 1}), {HISTORY_DAYS - 1})"))
-        .withColumn("share", F.expr(f"coalesce(try_divide(rides, {_array(exposure.sum(axis=1))}[oldest]), 0)"))
-        .selectExpr("start_station_id", "oldest", "share", "inline(days)")
-        .withColumn("usual_rides", F.expr(f"share * {_array(exposure.flat)}[oldest * {WEEK} + lead]"))
+        .join(star.spark.createDataFrame(_exposures(totals, half_life_days)), "oldest")
+        .selectExpr("*", "coalesce(try_divide(rides, exposure), 0) AS share", "inline(days)")
         .selectExpr(
             "start_station_id",
             f"DATE'{first_day}' + lead AS forecast_date",
-            "actual_starts",
-            f"share * {_array(network_forecast(totals))}[lead]"
-            f" * (weekday_rides + {RHYTHM_PRIOR_RIDES}) / (usual_rides + {RHYTHM_PRIOR_RIDES}) AS predicted_starts",
+            "actual AS actual_starts",
+            f"share * network * {rhythm} AS predicted_starts",
         )
     )
 
 
-def network_forecast(totals: np.ndarray) -> np.ndarray:
-    """The next seven daily totals, given whole past weeks newest first: a linear trend times a weekday factor."""
-    totals = np.trim_zeros(_since_last_shift(totals), "b")
-    if len(totals) < WEEK:
-        return np.full(WEEK, totals.mean() if len(totals) else 0.0)
-    if len(totals) < 2 * WEEK:
-        return totals[:WEEK][::-1]
+def network_forecast(totals: np.ndarray, half_life_days: float = HALF_LIFE_DAYS) -> np.ndarray:
+    """The next seven daily totals, given all past ones newest first: a linear trend times a weekday factor.
+
+    A day counts less the older it is, and the further its week's level lies from the present one. So the trend
+    follows a lasting jump, as when new towns open, without taking it for growth.
+    """
     ages = np.arange(len(totals))
-    leads = _lead_of(ages)
-    usual = np.array([np.median(totals[leads == lead]) for lead in range(WEEK)])
-    calm = np.minimum(totals, _ceiling(usual[leads]))
-    weights = np.sqrt(0.5 ** (ages / HALF_LIFE_DAYS))
+    leads, weights, level = _lead_of(ages), 0.5 ** (ages / half_life_days), _weekly_median(totals)
+    ratio, usual = (totals + 1) / (level + 1), np.ones(WEEK)
+    for lead in np.unique(leads):
+        usual[lead] = np.quantile(ratio[leads == lead], 0.5, weights=weights[leads == lead], method="inverted_cdf")
+    calm = np.minimum(totals, level * usual[leads] + _tolerance(level * usual[leads]))
+    rhythm = (np.bincount(leads, weights * calm, WEEK) + 1) / (np.bincount(leads, weights * level, WEEK) + 1)
+
+    likeness = 1 / (1 + ((level - level[0]) / _tolerance(np.minimum(level, level[0]))) ** 4)
+    design = np.stack([rhythm[leads], rhythm[leads] * ages])
+    weighted = design * weights * likeness
+    base, slope = np.linalg.solve(weighted @ design.T + np.diag([0, SLOPE_PENALTY]), weighted @ calm)
+    return np.maximum(base + slope * (-1 - np.arange(WEEK)), 0) * rhythm
 
-    trend, rhythm = np.polynomial.Polynomial([1.0]), np.ones(WEEK)
-    for _ in range(3):
-        level = np.maximum(trend(ages), 1e-9)
-        rhythm = np.bincount(leads, calm) / np.bincount(leads, level) + 1e-9
-        trend = np.polynomial.Polynomial.fit(ages, calm / rhythm[leads], 1, w=weights * np.sqrt(rhythm[leads]))
-    return np.maximum(trend(-1 - np.arange(WEEK)), 0) * rhythm
 
+def _exposures(totals: np.ndarray, half_life_days: float) -> pa.Table:
+    """For each age that a station's ``oldest`` ride can have, the network's weighted rides since, also by weekday."""
+    ages, oldest = np.arange(len(totals)), np.flatnonzero(totals)
+    weighted = totals * 0.5 ** (ages / half_life_days)
+    so_far = np.cumsum(weighted[:, None] * (_lead_of(ages)[:, None] == np.arange(WEEK)), axis=0)
+    exposure = so_far[np.minimum(np.maximum(oldest, MIN_EXPOSURE_DAYS - 1), ages[-1])]
+    by_weekday = pa.array(exposure.tolist(), pa.list_(pa.float64()))
+    return pa.table({"oldest": oldest, "exposure": exposure.sum(axis=1), "weekday_exposure": by_weekday})
 
-def _since_last_shift(totals: np.ndarray) -> np.ndarray:
-    """The weeks since the typical day last jumped to another level, as when new towns open."""
-    typical = np.median(totals.reshape(-1, WEEK), axis=1)
-    newer, older = typical[:-1], typical[1:]
-    shifts = np.flatnonzero(np.maximum(newer, older) > _ceiling(np.minimum(newer, older)))
-    return totals[: (shifts[0] + 1) * WEEK] if len(shifts) else totals
 
+def _weekly_median(totals: np.ndarray) -> np.ndarray:
+    """For each day, the median of the seven days nearest to it."""
+    width = min(WEEK, len(totals))
+    medians = np.median(sliding_window_view(totals, width), axis=1)
+    return np.pad(medians, ((width - 1) // 2, width // 2), mode="edge")
 
-def _ceiling(usual: np.ndarray) -> np.ndarray:
-    """The most rides that still count as ordinary, with room for the chance variation of small numbers."""
-    return EVENT_FACTOR * usual + 3 * np.sqrt(usual + 1)
+
+def _tolerance(usual: np.ndarray) -> np.ndarray:
+    """How many rides more still count as ordinary, with room for the chance variation of small numbers."""
+    return EVENT_EXCESS * usual + 3 * np.sqrt(usual + 1)
 
 
 def _lead_of(ages: np.ndarray) -> np.ndarray:
     """Which forecast day, counted from 0, falls on the same weekday as a day of this age."""
     return (-1 - ages) % WEEK
-
-
-def _array(values: Iterable[float]) -> str:
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"

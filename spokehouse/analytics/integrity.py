@@ -45,9 +45,11 @@ def _unbroken_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def _foreign_keys(star: StoredStar) -> DataFrame:
-    """Each filled key of a fact belongs to a version of the very id that the fact names."""
-    links = ", ".join(f"'known_{link.surrogate_key}', {link.surrogate_key}, {link.id}" for link in LINKS)
-    named = star.facts().selectExpr(f"stack({len(LINKS)}, {links}) AS (link, key, id)").where("key IS NOT NULL")
+    """Each filled key of a fact belongs to a version of the very id that the fact names, or to a calendar day."""
+    links = [f"'known_{link.surrogate_key}', {link.surrogate_key}, {link.id}" for link in LINKS]
+    links.append("'known_date_sk', bigint(date_sk), string(NULL)")
+    named = star.facts().selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, key, id)").dropna(subset="key")
+    days = star.calendar().selectExpr("'known_date_sk' AS link", "bigint(date_sk) AS key", "true AS is_version")
     known = union_all(
         star.versions(link.dimension).selectExpr(
             f"'known_{link.surrogate_key}' AS link",
@@ -58,5 +60,5 @@ def _foreign_keys(star: StoredStar) -> DataFrame:
         for link in LINKS
     )
     counts = [F.expr("count_if(is_version IS NULL) AS facts"), F.expr("count(is_version) AS versions")]
-    keys = union_all([named, known]).groupBy("link", "key", "id").agg(*counts)
+    keys = union_all([named, known, days]).groupBy("link", "key", "id").agg(*counts)
     return _outcome(keys.where("facts > 0"), FACT_TABLE, "link", "facts", "versions = 0")

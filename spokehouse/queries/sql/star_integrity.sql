@@ -9,3 +9,6 @@ WITH checked(table_name, constraint_name, rows_checked) AS (
     UNION ALL SELECT 'fact_rental', 'known_end_station_sk', count(end_station_from) FROM tied_facts
 )
 SELECT *, 0::BIGINT AS violations FROM checked WHERE rows_checked > 0
+UNION ALL
+SELECT 'fact_rental', 'known_date_sk', count(*), count(*) FILTER (year(start_time) NOT BETWEEN 2020 AND 2030)
+FROM tied_facts HAVING count(*) > 0

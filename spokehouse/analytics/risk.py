@@ -62,6 +62,25 @@ class RiskModel:
         return F.expr(f"100 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
 
 
+@dataclass(frozen=True)
+class CrossFittedModel:
+    """A model for each fold of the rentals, learned from the other folds, so no rental's own flag shapes its score."""
+
+    models: Sequence[RiskModel]
+
+    @classmethod
+    def train(cls, facts: DataFrame, folds: int = 3) -> CrossFittedModel:
+        return cls([train_risk_model(facts.where(_fold(folds) != fold)) for fold in range(folds)])
+
+    def score(self) -> Column:
+        own_fold = _fold(len(self.models))
+        return F.coalesce(*[F.when(own_fold == fold, model.score()) for fold, model in enumerate(self.models)])
+
+
+def _fold(folds: int) -> Column:
+    return F.expr(f"pmod(xxhash64(rental_id), {folds})")
+
+
 def train_risk_model(facts: DataFrame) -> RiskModel:
     """Fit the model to all facts with a flag. If they lack either class, it gives every rental the same score.
 

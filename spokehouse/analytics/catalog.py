@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
-from spokehouse.analytics import estimates, integrity, kpi_reports, kpis, network, quality, reports
-from spokehouse.governance import GovernedStar
+from spokehouse.analytics import estimates, forecast, integrity, kpi_reports, kpis, network, quality, reports
+from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS
+from spokehouse.functions.times import utc_now
+from spokehouse.governance import GovernedStar, read_as
+from spokehouse.operators.batch import Batch
+from spokehouse.operators.frames import union_all
 from spokehouse.warehouse import Warehouse
 
 _ON_STAR = {
@@ -38,6 +44,32 @@ _ON_STAR = {
         network.flow_shares,
     )
 }
+_ON_STAR["dimension_change_causes"] = lambda star: union_all(
+    quality.change_causes(star.versions(dimension), dimension) for dimension in DIMENSIONS.values()
+)
+
+_ON_STAR_AND_DAY = {
+    "engagement_by_durable_id": reports.engagement_by_durable_id,
+    "station_net_flow": network.net_flow,
+    "station_time_availability": lambda star, day: network.time_availability(star, [day]),
+    "station_demand_forecast": lambda star, day: forecast.forecast_starts(star, day + timedelta(days=1)),
+}
+
+
+def _per_domain(report):
+    return lambda raw: union_all(report(Batch(domain, rows)) for domain, rows in raw.items())
+
+
+_ON_RAW = {
+    "upload_summary": _per_domain(lambda batch: quality.upload_summary(batch.rows, batch.domain)),
+    "cast_profile": _per_domain(quality.cast_profile),
+    "dq_flag_counts": _per_domain(quality.flag_counts),
+    "dq_pass_rate_by_day": _per_domain(quality.pass_rate_by_day),
+    "layer_reconciliation": _per_domain(quality.layer_reconciliation),
+    "orphan_references": lambda raw: quality.orphan_references(Batch(RENTALS, raw[RENTALS]), raw),
+    "ignored_corrections": lambda raw: quality.ignored_corrections(Batch(RENTALS, raw[RENTALS])),
+}
+
 _ON_ALL_SNAPSHOTS = {
     "anomaly_trend": (kpis.ANOMALOUS_RENTAL, kpi_reports.anomaly_trend),
     "engagement_trend": (kpis.RIDER_ENGAGEMENT, kpi_reports.engagement_trend),
@@ -55,11 +87,18 @@ _ON_AUDIT_LOG = {"audit_recent": kpi_reports.audit_recent, "audit_summary": kpi_
 
 
 def names() -> list[str]:
-    return [*_ON_STAR, *_ON_ALL_SNAPSHOTS, *_ON_LATEST_SNAPSHOT, *_ON_AUDIT_LOG]
+    return [*_ON_STAR, *_ON_STAR_AND_DAY, *_ON_RAW, *_ON_ALL_SNAPSHOTS, *_ON_LATEST_SNAPSHOT, *_ON_AUDIT_LOG]
+
 
+def report(warehouse: Warehouse, name: str, role: str, day: date | None = None) -> DataFrame:
+    """The named report, from the rows and values that ``role`` sees. Those on the raw layer need access to it.
 
-def report(warehouse: Warehouse, name: str, role: str) -> DataFrame:
-    """The named report. Reports on the star schema are computed from the rows and values that ``role`` sees."""
+    A report on one day takes ``day``, by default today. The forecast is for the week after it.
+    """
+    if name in _ON_RAW:
+        return _ON_RAW[name]({domain: read_as(warehouse, f"raw/{domain.name}", role) for domain in DOMAINS})
+    if name in _ON_STAR_AND_DAY:
+        return _ON_STAR_AND_DAY[name](GovernedStar(warehouse, role), day or utc_now().date())
     if name in _ON_STAR:
         return _ON_STAR[name](GovernedStar(warehouse, role))
     if name in _ON_ALL_SNAPSHOTS:

@@ -38,6 +38,17 @@ def _with_every_column(counts: DataFrame, names: list[str]) -> DataFrame:
     return union_all([counts, listed]).groupBy("column_name").agg(*sums)
 
 
+def upload_summary(raw: DataFrame, domain: Domain) -> DataFrame:
+    """Per file and upload time, the rows loaded and the ids that no earlier upload of that file had."""
+    per_id = raw.groupBy("_source_file", "_loaded_at", domain.id).count()
+    first_seen = f"min(_loaded_at) OVER (PARTITION BY _source_file, {domain.id})"
+    return (
+        per_id.withColumn("is_new", F.expr(f"{domain.id} IS NOT NULL AND _loaded_at = {first_seen}"))
+        .groupBy("_source_file", "_loaded_at", F.lit(domain.name).alias("domain"))
+        .agg(F.sum("count").alias("rows_loaded"), F.count_if("is_new").alias("new_ids"))
+    )
+
+
 def cast_profile(batch: Batch) -> DataFrame:
     """Per typed column, how many raw texts are missing, unreadable and readable, and the distinct values."""
     domain = batch.domain

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.domains import RENTALS, Dimension, Link
+from spokehouse.domains import RENTALS, Dimension, Domain, Link
 from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.calendar import build_calendar
@@ -20,6 +20,7 @@ from spokehouse.operators.joins import join_as_of
 from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
+from spokehouse.sources.table import APPEND, Table
 from spokehouse.warehouse import Warehouse
 
 # The fact columns by which a warehouse keeps all-time totals.
@@ -63,13 +64,14 @@ class Star(ABC):
     def facts_as_of(self, time: str, columns: Sequence[str], attributes: Mapping[Link, Sequence[str]]) -> DataFrame:
         """These fact columns, followed by ``attributes`` of the versions valid at the fact's own ``time``."""
         facts = self.facts(RENTALS.id, time, *columns, *[link.id for link in attributes])
-        own_columns, profile = facts.columns, self.profile(attributes)
-        for link, wanted in attributes.items():
-            versions = self.versions(link.dimension).selectExpr(
+        versions = {
+            link.id: self.versions(link.dimension).selectExpr(
                 f"{link.dimension.id} AS {link.id}", "effective_from", "effective_to", *wanted
             )
-            facts = join_as_of(facts, versions, link.id, time, profile)
-        return facts.selectExpr(*columns, *facts.columns[len(own_columns) :])
+            for link, wanted in attributes.items()
+        }
+        joined = join_as_of(facts, versions, time, self.profile(attributes))
+        return joined.selectExpr(*columns, *joined.columns[len(facts.columns) :])
 
 
 class StoredStar(Star):
@@ -101,8 +103,8 @@ class LiveStar(StoredStar):
     def totals(self, *groups: str) -> DataFrame:
         """Reads only the facts inserted since the totals were stored, unless older ones were changed."""
         facts, stored = self.warehouse.facts, self.warehouse.rental_totals
-        covered = stored.covers(facts)
-        if covered is None or not facts.only_grew_since(covered):
+        covered = stored.covers(facts.name)
+        if covered is None or any(commit.kind != APPEND for commit in facts.live_commits() if commit.number > covered):
             return super().totals(*groups)
         return regrouped(union_all([stored.read(), totals_of(facts.read(after=covered), groups)]), groups)
 
@@ -126,14 +128,18 @@ class EarlierStar(StoredStar):
 class ReplayedStar(Star):
     """What curating batches of raw rows load by load would store, derived only as far as it is asked for.
 
-    Nothing is stored, so its facts have no surrogate keys, and those of its versions hold within one result only.
+    Its facts have no surrogate keys. Those of its versions hold within one result only, unless the dimension is
+    given as ``stored``.
     """
 
-    def __init__(self, spark: SparkSession, batches: Iterable[Batch]):
+    def __init__(self, spark: SparkSession, batches: Iterable[Batch], stored: Mapping[Domain, Table] | None = None):
         self.spark = spark
+        self.stored = stored or {}
         self.batches = {batch.domain: batch for batch in batches}
 
     def versions(self, dimension: Dimension) -> DataFrame:
+        if dimension.domain in self.stored:
+            return self.stored[dimension.domain].read()
         versions = build_versions(valid_offers(self.batches[dimension.domain]), dimension)
         return versions.withColumn(dimension.surrogate_key, fresh_key(dimension.surrogate_key))
 

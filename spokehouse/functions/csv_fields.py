@@ -15,10 +15,9 @@ NULL_TOKENS = ("", "NULL", "null")
 _FIELD = r' *+(?:"(?:[^"]++|"")*+" *+|(?!")[^,]*+)'
 
 
-def is_well_formed(line: str, field_count: int | None = None) -> str:
-    """Whether the line is not broken and, if ``field_count`` is given, has just that many fields."""
-    repeats = "*+" if field_count is None else f"{{{field_count - 1}}}+"
-    return rf"{line} RLIKE r'^{_FIELD}(?:,{_FIELD}){repeats}\z'"
+def is_well_formed(line: str) -> str:
+    """Whether the line is not broken."""
+    return rf"{line} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z'"
 
 
 def split_fields(line: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -16,6 +17,8 @@ from spokehouse.operators.frames import union_all
 HOT_SHARE = 0.01
 HOT_ROWS = 1_000_000
 MAX_HOT_IDS = 1000
+# In a join, a hot id gets a lane for every ``HOT_ROWS`` of its rows, and at least this many.
+MIN_LANES = 32
 
 # Hot ids are looked for in a sample. They only steer how work is split and cannot change any result.
 SAMPLE_SHARE = 0.01
@@ -26,7 +29,7 @@ _EPOCH = datetime.fromtimestamp(0, UTC)
 
 @dataclass(frozen=True)
 class Profile:
-    """The size and span of load times of a batch, and per id column the hashes of its hot ids.
+    """The size and span of load times of a batch, and per id column the lanes of each hot id's hash.
 
     ``has_unlisted_hot_ids`` is true if there were more than ``MAX_HOT_IDS``.
     """
@@ -34,7 +37,7 @@ class Profile:
     rows: int = 0
     first_load: datetime = _EPOCH
     last_load: datetime = _EPOCH
-    hot_ids: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    hot_ids: Mapping[str, Mapping[int, int]] = field(default_factory=dict)
     has_unlisted_hot_ids: bool = False
 
     def is_hot_sql(self, column: str) -> str | None:
@@ -42,6 +45,16 @@ class Profile:
         hashes = ", ".join(f"{value}L" for value in self.hot_ids.get(column, ()))
         return f"xxhash64({column}) IN ({hashes})" if hashes else None
 
+    def lanes_sql(self, column: str) -> str:
+        """SQL for the number of lanes of the id in ``column``.
+
+        If there are too many hot ids to list, every unlisted id gets as many as the smallest listed one.
+        """
+        listed = [lanes for own in self.hot_ids.values() for lanes in own.values()]
+        usual = str(min(listed, default=MIN_LANES) if self.has_unlisted_hot_ids else 1)
+        pairs = ", ".join(f"{value}L, {lanes}" for value, lanes in self.hot_ids.get(column, {}).items())
+        return f"if({self.is_hot_sql(column)}, map({pairs})[xxhash64({column})], {usual})" if pairs else usual
+
 
 def measure(rows: DataFrame, id_columns: Sequence[str], load_time: str = "_loaded_at") -> Profile:
     """Profile rows in one job, which reads only the named columns. Null is an id like any other."""
@@ -61,13 +74,15 @@ def measure(rows: DataFrame, id_columns: Sequence[str], load_time: str = "_loade
         return Profile()
     whole, *frequent = groups
     hot = [group for group in frequent if group.size / SAMPLE_SHARE >= min(HOT_SHARE * whole.size, HOT_ROWS)]
-    listed = hot[:MAX_HOT_IDS]
+    listed: dict[str, dict[int, int]] = {column: {} for column in id_columns}
+    for group in hot[:MAX_HOT_IDS]:
+        listed[group.id_column][group.id_hash] = max(MIN_LANES, math.ceil(group.size / SAMPLE_SHARE / HOT_ROWS))
     return Profile(
         rows=whole.size,
         first_load=_EPOCH + timedelta(microseconds=whole.first),
         last_load=_EPOCH + timedelta(microseconds=whole.last),
-        hot_ids={column: [group.id_hash for group in listed if group.id_column == column] for column in id_columns},
-        has_unlisted_hot_ids=len(hot) > len(listed),
+        hot_ids=listed,
+        has_unlisted_hot_ids=len(hot) > MAX_HOT_IDS,
     )
 
 
@@ -78,6 +93,8 @@ class Batch:
         self.domain = domain
         self.rows = rows
         self.links = links
+        # The newest row of each id and load, typed and judged, while several jobs share it.
+        self.judged: DataFrame | None = None
         self._profile = profile
 
     @classmethod

@@ -69,6 +69,12 @@ def newest_per_load(batch: Batch, columns: Sequence[str]) -> DataFrame:
     return ordered.where("_next_load IS DISTINCT FROM _loaded_at")
 
 
+def newest_per_load_with_lineage(batch: Batch) -> DataFrame:
+    """What ``newest_per_load`` gives, in all raw columns."""
+    ordered = _with_next_load(batch.rows, batch, recency(batch.domain.raw_columns[1:]), shuffle_key=batch.domain.id)
+    return ordered.where("_next_load IS DISTINCT FROM _loaded_at")
+
+
 def newest_with_deliveries(raw: DataFrame, domain: Domain) -> DataFrame:
     """The newest raw row of each id, with the number of rows it stands for as ``deliveries``."""
     newest = F.expr(f"max(struct({', '.join(recency(domain.raw_columns[1:]))})) AS newest")

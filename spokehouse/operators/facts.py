@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import LINKS, Link
+from spokehouse.domains import LINKS, RENTALS, Link
 from spokehouse.functions.numeric import money_parts, summed_money_parts
 from spokehouse.functions.times import date_key, date_key_sql, instant_sql
 from spokehouse.operators.batch import Profile
@@ -33,27 +33,27 @@ def as_facts(offers: DataFrame) -> DataFrame:
 
 def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
     """Add, per link, the key and start of the version that was current at ``_curated_at``; null without one."""
-    for link, table in versions.items():
-        # Versions closed before the batch began cannot match, so a routine run joins current versions only.
-        candidates = table.where(f"effective_to IS NULL OR effective_to > {instant_sql(profile.first_load)}")
-        candidates = candidates.selectExpr(
+    # Versions closed before the batch began cannot match, and Parquet skips their files.
+    candidates = {
+        link.id: table.where(f"effective_to IS NULL OR effective_to > {instant_sql(profile.first_load)}").selectExpr(
             f"{link.dimension.id} AS {link.id}",
             f"{link.dimension.surrogate_key} AS {link.surrogate_key}",
             f"effective_from AS {link.version_start}",
             "effective_from",
             "effective_to",
         )
-        facts = join_as_of(facts, candidates, link.id, "_curated_at", profile)
-    return facts
+        for link, table in versions.items()
+    }
+    return join_as_of(facts, candidates, "_curated_at", profile)
 
 
-def with_open_keys(facts: DataFrame) -> DataFrame:
-    """The facts that name a rider, bike or station but are tied to no version of it."""
-    return facts.where(" OR ".join(f"({link.surrogate_key} IS NULL AND {link.id} IS NOT NULL)" for link in LINKS))
+def has_open_key() -> Column:
+    """Whether a fact names a rider, bike or station but is tied to no version of it."""
+    return F.expr(" OR ".join(f"({link.surrogate_key} IS NULL AND {link.id} IS NOT NULL)" for link in LINKS))
 
 
 def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
-    """The facts with a null key whose entity has arrived since, now tied to that entity's first version."""
+    """Tie each null key whose entity has arrived since to its first version, and mark such facts ``_is_amended``."""
     filled, repairs = {}, []
     for link, table in versions.items():
         dimension, key, start = link.dimension, f"_first_{link.surrogate_key}", f"_first_{link.version_start}"
@@ -64,7 +64,7 @@ def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile
         filled[link.surrogate_key] = F.coalesce(link.surrogate_key, key)
         filled[link.version_start] = F.coalesce(link.version_start, start)
         repairs.append(f"({link.surrogate_key} IS NULL AND {key} IS NOT NULL)")
-    return facts.where(" OR ".join(repairs)).withColumns(filled)
+    return facts.withColumns({**filled, "_is_amended": F.expr(" OR ".join(repairs))})
 
 
 def totals_of(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -78,10 +78,10 @@ def regrouped(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def clustered_by_date(facts: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Lay out no more than ``at_most`` facts for writing: evenly sized files per month, ordered by day."""
+    """Lay out no more than ``at_most`` facts for writing: evenly sized files per month, ordered by day and id."""
     if at_most is None or at_most >= MIN_ROWS_TO_REGROUP:
         facts = facts.hint("rebalance", "start_month")
-    return facts.sortWithinPartitions("start_month", "date_sk")
+    return facts.sortWithinPartitions("start_month", "date_sk", RENTALS.id)
 
 
 def started_on(day: date) -> Column:

@@ -1,60 +1,93 @@
-"""Left joins from rentals to the riders, bikes and stations they name, of which a few are named very often.
+"""Lookups from rentals into the riders, bikes and stations they name, of which a few are named very often.
 
-No side is forced into a broadcast: Spark chooses one where a table is small enough. Otherwise the rows of a hot
-id are salted over many lanes, and its entries in the table are listed under each lane they may match in.
-Adaptive execution splits a lane that is still too large.
+No side is forced into a broadcast: Spark chooses one where a table is small enough. Otherwise the rows of a hot id
+are salted over as many lanes as its size calls for, and its entries in the table are listed under each lane.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import RENTALS
 from spokehouse.operators.batch import Profile
+from spokehouse.operators.frames import union_all
 
-SALTS = 32
-TIME_SLICES = 32
-
-_SALT = f"pmod(xxhash64({RENTALS.id}), {SALTS})"
+# Ids that differ only in this many last characters lie close together in a table that is sorted by them.
+SERIAL_DIGITS = 4
+MAX_ID_RANGES = 64
 
 
 def join_on_id(rentals: DataFrame, table: DataFrame, key: str, profile: Profile) -> DataFrame:
     """Attach the other columns of ``table``, which holds each ``key`` at most once."""
-    return _left_join(rentals, table, key, profile, lane=_SALT, lanes=f"sequence(0L, {SALTS - 1}L)")
+    others = [column for column in table.columns if column != key]
+    entries = table.selectExpr(f"{key} AS _id", _every_lane(key, profile), *others)
+    is_match = F.expr(f"{key} = _id AND {_own_lane(key, profile)} = _lane")
+    return rentals.join(entries, is_match, "left").drop("_id", "_lane")
 
 
-def join_as_of(rentals: DataFrame, versions: DataFrame, key: str, time: str, profile: Profile) -> DataFrame:
-    """Attach the other columns of the version of ``key`` with ``effective_from <= time < effective_to``.
+def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str, profile: Profile) -> DataFrame:
+    """For each key of ``versions``, attach the other columns of that with ``effective_from <= time < effective_to``.
 
-    The lanes of a hot id are also cut by time, so its rentals meet only the versions of their own time slice.
+    Each rental has an id of its own. Only ids and times travel: they are sorted in among the versions, where each
+    takes the last one before it, so the work is linear however many versions an id has. The answers for all keys
+    then rejoin the rentals at once.
     """
-    first, last = (_first_lane(end, profile) for end in ("effective_from", "effective_to"))
-    joined = _left_join(
-        rentals,
-        versions,
-        key,
-        profile,
-        lane=f"{_first_lane(time, profile)} + {_SALT}",
-        lanes=f"sequence({first}, {last} + {SALTS - 1})",
-        condition=f"effective_from <= {time} AND (effective_to IS NULL OR {time} < effective_to)",
+    rentals = rentals.where(f"{RENTALS.id} IS NOT NULL")
+    questions, offers, attached = [], [], []
+    for number, (key, table) in enumerate(versions.items()):
+        own = [column for column in table.columns if column not in (key, "effective_from", "effective_to")]
+        version = f"struct(effective_to, {', '.join(own)}) AS _version"
+        place = [f"{number} AS _key", f"{key} AS _id", _every_lane(key, profile), "effective_from AS _time"]
+        questions.append(f"{number}, {key}, {_own_lane(key, profile)}")
+        offers.append(table.selectExpr(*place, version))
+        attached += own
+    stacked = f"stack({len(questions)}, {', '.join(questions)}) AS (_key, _id, _lane)"
+    asked = rentals.selectExpr(RENTALS.id, f"{time} AS _time", stacked).where("_id IS NOT NULL")
+
+    lane = "xxhash64(_key, _id, _lane), _key, _id, _lane"
+    so_far = f"PARTITION BY {lane} ORDER BY _time, _version IS NULL ROWS UNBOUNDED PRECEDING"
+    answers = (
+        union_all([*offers, asked])
+        .selectExpr(RENTALS.id, "_time", f"last(_version, true) OVER ({so_far}) AS _found")
+        .where(f"{RENTALS.id} IS NOT NULL AND (_time < _found.effective_to) IS NOT FALSE")
+        .groupBy(RENTALS.id)
+        .agg(*[F.expr(f"max(_found.{column}) AS {column}") for column in attached])
     )
-    return joined.drop("effective_from", "effective_to")
+    return rentals.join(answers, RENTALS.id, "left")
+
+
+def rows_named_by(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows whose id is among ``ids``, a frame of that one column. Null is an id like any other.
+
+    Spark broadcasts the ids of a small batch, so a join that follows shuffles no more than the batch touches.
+    """
+    (column,) = ids.columns
+    return stored.join(ids.toDF("_named").distinct(), F.expr(f"{column} <=> _named"), "left_semi")
+
+
+def rows_near(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """At least the stored rows whose id is null or among ``ids``, by a filter that Parquet can skip data on.
+
+    Serial ids of one batch fall into a few ranges, and most of a long history lies outside them. For a batch that
+    spans many, skipping would gain little, and all rows are returned.
+    """
+    (column,) = ids.columns
+    stem = f"if(length({column}) > {SERIAL_DIGITS}, left({column}, length({column}) - {SERIAL_DIGITS}), {column})"
+    stems = ids.dropna().selectExpr(stem).distinct().take(MAX_ID_RANGES + 1)
+    if len(stems) > MAX_ID_RANGES:
+        return stored
+    ranges = [F.col(column).startswith(stem) if stem else F.col(column) == "" for (stem,) in stems]
+    return stored.where(reduce(or_, ranges, F.col(column).isNull()))
 
 
-def _left_join(
-    rentals: DataFrame, table: DataFrame, key: str, profile: Profile, lane: str, lanes: str, condition: str = "true"
-) -> DataFrame:
-    entries = [f"{key} AS _entry_id", *[column for column in table.columns if column != key]]
-    if is_hot := profile.is_hot_sql(key):
-        entries.append(f"explode(if({is_hot}, {lanes}, array(0L))) AS _lane")
-        condition += f" AND if({is_hot}, {lane}, 0L) = _lane"
-    joined = rentals.join(table.selectExpr(*entries), F.expr(f"{key} = _entry_id AND {condition}"), "left")
-    return joined.drop("_entry_id", "_lane")
+def _own_lane(key: str, profile: Profile) -> str:
+    return f"pmod(hash({RENTALS.id}), {profile.lanes_sql(key)})"
 
 
-def _first_lane(time: str, profile: Profile) -> str:
-    """SQL for the first lane of a time's slice. The outer slices are open-ended, and null falls in the last."""
-    start, end = int(profile.first_load.timestamp()), int(profile.last_load.timestamp()) + 1
-    time_slice = f"width_bucket(unix_seconds({time}), {start}, {end}, {TIME_SLICES})"
-    return f"coalesce({time_slice}, {TIME_SLICES + 1}) * {SALTS}"
+def _every_lane(key: str, profile: Profile) -> str:
+    return f"explode(sequence(0, {profile.lanes_sql(key)} - 1)) AS _lane"

@@ -16,8 +16,13 @@ LOAD_KINDS = ("master", "inc")
 _IS_RECORD = "line_no != 1 AND trim(line) != ''"
 
 
+def file_endings(domains: Sequence[Domain] = DOMAINS) -> list[str]:
+    """What the names of these domains' files end in."""
+    return [f"{domain.name}_{kind}.csv" for domain in domains for kind in LOAD_KINDS]
+
+
 def _belongs_to(domain: Domain) -> str:
-    return " OR ".join(f"endswith(file_path, '{domain.name}_{kind}.csv')" for kind in LOAD_KINDS)
+    return " OR ".join(f"endswith(file_path, '{ending}')" for ending in file_endings([domain]))
 
 
 def _by_domain(domains: Sequence[Domain], value) -> str:
@@ -28,11 +33,6 @@ def _domain_name(domains: Sequence[Domain]) -> str:
     return _by_domain(domains, lambda domain: f"'{domain.name}'")
 
 
-def file_name_pattern(domains: Sequence[Domain] = DOMAINS) -> str:
-    """The glob that the names of these domains' files match."""
-    return f"*{{{','.join(domain.name for domain in domains)}}}_{{{','.join(LOAD_KINDS)}}}.csv"
-
-
 def file_routes(lines: DataFrame) -> DataFrame:
     """One row per file, with the domain and kind of load that pick it up; both null for a stray file."""
     files = lines.groupBy("file_path").agg(
@@ -47,45 +47,41 @@ def file_routes(lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_records(lines: DataFrame, domain: Domain, load_id: str) -> DataFrame:
-    """The domain's records as text with lineage, without headers and blank or broken lines.
+def parse_lines(lines: DataFrame, domains: Sequence[Domain] = DOMAINS) -> DataFrame:
+    """The lines of these domains but headers and blank ones, each with its ``domain`` and its ``fields``.
 
-    Fields fill the columns by position: missing ones are null and extra ones are dropped.
+    A broken line has no fields. It, and one with the wrong number of them, has a ``reason`` and keeps its text.
     """
-    lineage, columns = ["_loaded_at", "_source_file"], domain.raw_columns
+    wanted = _by_domain(domains, lambda domain: len(domain.raw_columns))
+    fields = f"if({csv_fields.is_well_formed('line')}, {csv_fields.split_fields('line')}, NULL)"
+    reason = (
+        f"CASE WHEN fields IS NULL THEN 'BROKEN_QUOTE' WHEN size(fields) < {wanted} THEN 'TOO_FEW_FIELDS' "
+        f"WHEN size(fields) > {wanted} THEN 'TOO_MANY_FIELDS' END"
+    )
     return (
-        lines.where(f"({_belongs_to(domain)}) AND {_IS_RECORD} AND {csv_fields.is_well_formed('line')}")
-        .selectExpr("arrived_at AS _loaded_at", "file_path AS _source_file", f"{csv_fields.split_fields('line')} AS f")
-        .selectExpr(*lineage, *[f"trim(get(f, {index})) AS {column}" for index, column in enumerate(columns)])
-        .selectExpr(*lineage, *[f"{csv_fields.unquote(column)} AS {column}" for column in columns])
-        .selectExpr(*lineage, *[f"{csv_fields.null_if_token(column)} AS {column}" for column in columns])
-        .select(F.lit(load_id).alias("_load_id"), "*")
+        lines.where(f"({' OR '.join(map(_belongs_to, domains))}) AND {_IS_RECORD}")
+        .selectExpr("*", f"{_domain_name(domains)} AS domain", f"{fields} AS fields")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr("* EXCEPT (line)", "if(reason IS NULL, NULL, line) AS line")
     )
 
 
-def malformed_lines(lines: DataFrame, domains: Sequence[Domain] = DOMAINS) -> DataFrame:
-    """The lines of these domains that are broken or have the wrong number of fields, with the reason.
+def raw_records(parsed: DataFrame, domain: Domain) -> DataFrame:
+    """The domain's records as text with lineage, without the broken lines.
 
-    ``loaded`` tells whether the line still reaches the raw layer; only broken ones do not.
+    Fields fill the columns by position: missing ones are null and extra ones are dropped.
     """
-    is_sound = _by_domain(domains, lambda domain: csv_fields.is_well_formed("line", len(domain.raw_columns)))
-    field_count = f"if({csv_fields.is_well_formed('line')}, size({csv_fields.split_fields('line')}), NULL)"
-    reason = (
-        "CASE WHEN field_count IS NULL THEN 'BROKEN_QUOTE' "
-        f"WHEN field_count < {_by_domain(domains, lambda domain: len(domain.raw_columns))} THEN 'TOO_FEW_FIELDS' "
-        "ELSE 'TOO_MANY_FIELDS' END"
-    )
+    lineage, columns = ["_load_id", "_loaded_at", "_source_file"], domain.raw_columns
     return (
-        lines.where(" OR ".join(map(_belongs_to, domains)))
-        .where(f"{_IS_RECORD} AND NOT {is_sound}")
-        .withColumn("field_count", F.expr(field_count))
-        .selectExpr(
-            "file_path",
-            "line_no",
-            f"{_domain_name(domains)} AS domain",
-            f"{reason} AS reason",
-            "field_count",
-            "field_count IS NOT NULL AS loaded",
-            "line",
-        )
+        parsed.where(f"domain = '{domain.name}' AND fields IS NOT NULL")
+        .selectExpr("upload_id AS _load_id", "arrived_at AS _loaded_at", "file_path AS _source_file", "fields")
+        .selectExpr(*lineage, *[f"trim(get(fields, {index})) AS {column}" for index, column in enumerate(columns)])
+        .selectExpr(*lineage, *[f"{csv_fields.unquote(column)} AS {column}" for column in columns])
+        .selectExpr(*lineage, *[f"{csv_fields.null_if_token(column)} AS {column}" for column in columns])
     )
+
+
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that are broken or have the wrong number of fields. ``loaded`` is false for the broken ones."""
+    counted = ["array_size(fields) AS field_count", "fields IS NOT NULL AS loaded"]
+    return parsed.where("reason IS NOT NULL").selectExpr("* EXCEPT (fields, arrived_at)", *counted)

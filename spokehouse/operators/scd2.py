@@ -36,21 +36,24 @@ def build_versions(offers: DataFrame, dimension: Dimension) -> DataFrame:
     return _chain(_candidates(offers, dimension), dimension)
 
 
-def version_changes(current: DataFrame, offers: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows a merge must write: the current versions it closes, and new versions with a null surrogate key.
+def merge_versions(current: DataFrame, offers: DataFrame, ids: DataFrame, dimension: Dimension) -> DataFrame:
+    """The ``current`` versions, closed where an offer changes them, and new versions with a null surrogate key.
 
     Offers up to the start of an id's current version are ignored. Later ones that were merged before equal that
-    version, so merging the same offers twice changes nothing.
+    version, so merging the same offers twice changes nothing. ``ids`` holds at least the ids of the offers.
     """
     is_stored = f"{dimension.surrogate_key} IS NOT NULL"
     whole_id = f"{timeline(dimension.id, 'effective_from')} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    stored = with_id_hash(current.drop("effective_to", "is_current"), dimension.id)
+    # Only versions whose id may have an offer are shuffled.
+    ids = ids.distinct()
+    concerned, untouched = (current.join(ids, dimension.id, kind) for kind in ("left_semi", "left_anti"))
+    stored = with_id_hash(concerned.drop("effective_to", "is_current"), dimension.id)
     candidates = (
         union_all([stored, _candidates(offers, dimension)])
         .selectExpr("*", f"max(if({is_stored}, effective_from, NULL)) OVER ({whole_id}) AS _current_since")
         .where(f"{is_stored} OR _current_since IS NULL OR effective_from > _current_since")
     )
-    return _chain(candidates, dimension).where(f"NOT ({is_stored} AND is_current)")
+    return union_all([untouched, _chain(candidates, dimension)])
 
 
 def _candidates(offers: DataFrame, dimension: Dimension) -> DataFrame:

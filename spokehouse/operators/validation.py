@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import Domain, Link, Rule
+from spokehouse.domains import RENTALS, Domain, Link, Rule
 from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch, Profile
-from spokehouse.operators.dedup import ID_HASH, newest_per_id, newest_per_load, recency, timeline
+from spokehouse.operators.dedup import (
+    ID_HASH,
+    newest_per_id,
+    newest_per_load,
+    newest_per_load_with_lineage,
+    recency,
+    timeline,
+)
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import join_on_id
 
@@ -40,9 +48,26 @@ def judged(rows: DataFrame, domain: Domain) -> DataFrame:
 
 def validate(batch: Batch) -> DataFrame:
     """One typed and judged row per id, from its newest delivery and with its lineage. Failing rows stay."""
-    source_text = f"struct({', '.join(batch.domain.converted_columns)}) AS _source_text"
-    lineage = ["_source_file", "_loaded_at", "_load_id", source_text]
-    return judged(typed(newest_per_id(batch), batch.domain, keep=[*lineage, ID_HASH]), batch.domain)
+    if batch.judged is not None:
+        return batch.judged.where("_is_newest")
+    return judged(typed(newest_per_id(batch), batch.domain, keep=_lineage(batch.domain)), batch.domain)
+
+
+@contextmanager
+def judged_once(batch: Batch) -> Iterator[Batch]:
+    """Within the block, validation and curation share one deduplication and typing of the batch."""
+    kept = [*_lineage(batch.domain), "_next_load IS NULL AS _is_newest"]
+    batch.judged = judged(typed(newest_per_load_with_lineage(batch), batch.domain, kept), batch.domain).persist()
+    try:
+        yield batch
+    finally:
+        batch.judged.unpersist()
+        batch.judged = None
+
+
+def _lineage(domain: Domain) -> list[str]:
+    source_text = f"struct({', '.join(domain.converted_columns)}) AS _source_text"
+    return ["_source_file", "_loaded_at", "_load_id", source_text, ID_HASH]
 
 
 def judged_per_load(batch: Batch, wanted: Iterable[str] | None = None) -> DataFrame:
@@ -50,6 +75,8 @@ def judged_per_load(batch: Batch, wanted: Iterable[str] | None = None) -> DataFr
 
     If only some columns are ``wanted``, those that cannot affect them are neither read nor returned.
     """
+    if batch.judged is not None:
+        return batch.judged
     domain = batch.domain if wanted is None else batch.domain.up_to(wanted)
     rows = newest_per_load(batch, domain.raw_columns)
     return judged(typed(rows, domain, keep=["_loaded_at", ID_HASH, "_next_load IS NULL AS _is_newest"]), domain)
@@ -69,13 +96,18 @@ def first_valid_offers(batch: Batch, wanted: Iterable[str] | None = None) -> Dat
 
 
 def check_references(rentals: DataFrame, known: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
-    """Add ``_ref_checks_passed``: whether each link's id is in its validated table, passing or not."""
-    found = {link: f"_known_{link.role}" for link in known}
+    """Add ``_ref_checks_passed``: whether each link's id is in its validated table, passing or not.
+
+    The lookups run on the id columns alone, and only the few rentals that fail them rejoin the wide rows.
+    """
+    looked_up = rentals.select(RENTALS.id, *[link.id for link in known])
     for link, table in known.items():
-        ids = table.selectExpr(f"{link.dimension.id} AS {link.id}", f"true AS {found[link]}")
-        rentals = join_on_id(rentals, ids, link.id, profile)
-    all_found = F.expr(f"({' AND '.join(found.values())}) IS TRUE")
-    return rentals.withColumn("_ref_checks_passed", all_found).drop(*found.values())
+        ids = table.selectExpr(f"{link.dimension.id} AS {link.id}", f"true AS _known_{link.role}")
+        looked_up = join_on_id(looked_up, ids, link.id, profile)
+    orphans = looked_up.where(" OR ".join(f"_known_{link.role} IS NULL" for link in known))
+    orphans = orphans.selectExpr(f"{RENTALS.id} AS _orphan_id", "true AS _is_orphan")
+    marked = rentals.join(orphans, _same_id(RENTALS.id, "_orphan_id"), "left")
+    return marked.selectExpr("* EXCEPT (_orphan_id, _is_orphan)", "_is_orphan IS NULL AS _ref_checks_passed")
 
 
 def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_load: datetime) -> DataFrame:
@@ -90,10 +122,13 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame, domain: Domain, first_
     identity = [f"{domain.id} AS _stored_id", "true AS _is_update"]
     older = stored.where(f"_loaded_at < {instant_sql(first_load)}").selectExpr(*identity)
     rivals = stored.where(f"_loaded_at >= {instant_sql(first_load)}").selectExpr(*identity, f"{rank} AS _stored_rank")
-    # Written without <=>, the hash is the only join key, and the new rows are already shuffled and sorted by it.
-    same_id = f"coalesce({domain.id} = _stored_id, {domain.id} IS NULL AND _stored_id IS NULL)"
     return (
-        rows.join(union_all([rivals, older]), F.expr(f"{ID_HASH} = xxhash64(_stored_id) AND {same_id}"), "left")
+        rows.join(union_all([rivals, older]), _same_id(domain.id, "_stored_id"), "left")
         .where(f"_stored_rank IS NULL OR {rank} > _stored_rank")
         .drop("_stored_id", "_stored_rank")
     )
+
+
+def _same_id(own: str, other: str) -> Column:
+    """Null-safe equality without ``<=>``. So the only join key is the hash, by which the rows are already sorted."""
+    return F.expr(f"{ID_HASH} = xxhash64({other}) AND coalesce({own} = {other}, {own} IS NULL AND {other} IS NULL)")

@@ -7,7 +7,7 @@ import secrets
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -34,6 +34,16 @@ class Counts:
     dq_failures: int = 0
 
 
+@dataclass(frozen=True)
+class BatchLabel:
+    """A micro-batch of a stream, or one ``part`` of a large one. It is the same when the batch is replayed."""
+
+    stream: str
+    number: int
+    first_tried: date
+    part: int = 0
+
+
 @dataclass
 class Step:
     """One step of a job and its outcome. It stays SKIPPED unless it reports counts or fails."""
@@ -69,7 +79,7 @@ class StepFailed(RuntimeError):
 
 @contextmanager
 def audited(
-    warehouse: Warehouse, table: Table, domain: Domain | None, operation: str, batch_label: str | None = None
+    warehouse: Warehouse, table: Table, domain: Domain | None, operation: str, batch_label: BatchLabel | None = None
 ) -> Iterator[Step]:
     """Run the block as a step on ``table``. An exception ends the block and is recorded instead of raised.
 
@@ -86,9 +96,11 @@ def audited(
     log.info("%s", step)
     if step.status == SKIPPED:
         return
-    label = f"{batch_label}-{table.name}" if batch_label and step.status != FAILED else None
-    if label is None or all(commit.label != label for commit in warehouse.audit_log.commits()):
-        warehouse.audit_log.append_record(_log_entry(step), label)
+    if batch_label is None or step.status == FAILED:
+        warehouse.audit_log.add(_log_entry(step), str(step.log_id))
+    else:
+        name = f"{batch_label.stream}-{batch_label.number}-{batch_label.part}-{table.name}"
+        warehouse.audit_log.add(_log_entry(step), name, batch_label.first_tried)
 
 
 def _log_entry(step: Step) -> dict:
@@ -110,13 +122,18 @@ def _log_entry(step: Step) -> dict:
     }
 
 
+def any_failed(steps: Iterable[Step]) -> bool:
+    return any(step.status == FAILED for step in steps)
+
+
 def require_success(steps: Iterable[Step]) -> list[Step]:
-    """Return the steps, or raise ``StepFailed`` for the first one that failed."""
-    steps = list(steps)
+    """Return the steps, or raise ``StepFailed`` for the first one that failed, without asking for another."""
+    done = []
     for step in steps:
         if step.status == FAILED:
             raise StepFailed(str(step)) from step.error
-    return steps
+        done.append(step)
+    return done
 
 
 def audit_trail(warehouse: Warehouse, steps: Iterable[Step]) -> DataFrame:

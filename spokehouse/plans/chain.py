@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS
 from spokehouse.functions.times import in_utc
-from spokehouse.plans.audit import Step
+from spokehouse.plans.audit import Step, any_failed
 from spokehouse.plans.curate import curate_validated
 from spokehouse.plans.ingest import ingest
 from spokehouse.plans.snapshots import refresh_snapshots
@@ -16,17 +17,21 @@ from spokehouse.warehouse import Warehouse
 def run_chain(warehouse: Warehouse, run_time: datetime, snapshot_date: date | None = None) -> list[Step]:
     """Take all pending raw rows as one load through to the snapshots, by default those of the run's date.
 
-    A failed step is recorded and the chain goes on. The next run catches up from the stored state alone.
+    A failed step is recorded and the chain goes on, except that facts wait while a dimension is behind: they keep
+    the keys they are inserted with. The next run catches up from the stored state alone.
     """
-    return [
-        *validate_all(warehouse, run_time),
-        *curate_validated(warehouse, run_time),
-        *refresh_snapshots(warehouse, snapshot_date or in_utc(run_time).date(), run_time),
-    ]
+    return _continue(warehouse, [], run_time, snapshot_date)
 
 
 def run_from_landing(
     warehouse: Warehouse, landing_path: str, run_time: datetime, snapshot_date: date | None = None
 ) -> list[Step]:
-    """Ingest the new files of the landing area, then run the chain."""
-    return [*ingest(warehouse, landing_path), *run_chain(warehouse, run_time, snapshot_date)]
+    """Ingest the new uploads of the landing area, then run the chain."""
+    return _continue(warehouse, ingest(warehouse, landing_path), run_time, snapshot_date)
+
+
+def _continue(warehouse: Warehouse, steps: list[Step], run_time: datetime, snapshot_date: date | None) -> list[Step]:
+    steps = steps + validate_all(warehouse, run_time)
+    is_behind = any_failed(step for step in steps if step.domain != RENTALS.name)
+    steps += curate_validated(warehouse, run_time, list(DIMENSIONS) if is_behind else DOMAINS)
+    return steps + refresh_snapshots(warehouse, snapshot_date or in_utc(run_time).date(), run_time)

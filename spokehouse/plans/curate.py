@@ -7,7 +7,7 @@ the same tables whether loads come singly or in batches; backfills and streams u
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -19,26 +19,27 @@ from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
+from spokehouse.operators.joins import rows_named_by, rows_near
 from spokehouse.operators.keys import fresh_key
-from spokehouse.operators.scd2 import build_versions, version_changes
+from spokehouse.operators.scd2 import build_versions, merge_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
-from spokehouse.plans.audit import FAILED, Counts, Step, audited
-from spokehouse.plans.order import rentals_last
+from spokehouse.plans.audit import BatchLabel, Counts, Step, any_failed, audited
 from spokehouse.session import concurrently
-from spokehouse.sources.table import IS_UPDATE, UPSERT
+from spokehouse.sources.table import APPEND, Table
 from spokehouse.warehouse import Warehouse
 
 
 def curate_validated(
     warehouse: Warehouse, run_time: datetime, domains: Sequence[Domain] = DOMAINS, strict_references: bool = False
 ) -> list[Step]:
-    """Merge the passing validated rows into the dimensions, then the facts. A failure stops no other table.
+    """Merge the passing validated rows into the dimensions, then the facts, which wait if a dimension fails.
 
-    ``run_time`` dates the new versions and must be later than the stored ones. Only rows validated since a
-    table's last merge are read, and a table without any passing row is skipped. With ``strict_references``,
-    rentals that name an unknown rider, bike or start station stay out of the facts.
+    ``run_time`` dates the new versions, and a dimension fails unless it is later than the stored ones. Only rows
+    validated since a table's last merge are read, and a table without any passing row is skipped. With
+    ``strict_references``, rentals that name an unknown rider, bike or start station stay out of the facts.
     """
-    return rentals_last(warehouse.spark, domains, partial(_curate_validated, warehouse, run_time, strict_references))
+    jobs = {domain: partial(_curate_validated, warehouse, run_time, strict_references, domain) for domain in domains}
+    return _dimensions_then_facts(warehouse, jobs)
 
 
 def curate_loads(warehouse: Warehouse, raw: Mapping[Domain, DataFrame]) -> list[Step]:
@@ -47,13 +48,10 @@ def curate_loads(warehouse: Warehouse, raw: Mapping[Domain, DataFrame]) -> list[
     A fact keeps the keys it is inserted with, so facts are held back if a dimension could not be updated.
     """
     jobs = {domain: partial(curate_batch, warehouse, Batch.with_links(domain, rows)) for domain, rows in raw.items()}
-    steps = concurrently(warehouse.spark, [jobs[domain] for domain in DIMENSIONS if domain in jobs])
-    if RENTALS in jobs and all(step.status != FAILED for step in steps):
-        steps.append(jobs[RENTALS]())
-    return steps
+    return _dimensions_then_facts(warehouse, jobs)
 
 
-def curate_batch(warehouse: Warehouse, batch: Batch, batch_label: str | None = None) -> Step:
+def curate_batch(warehouse: Warehouse, batch: Batch, batch_label: BatchLabel | None = None) -> Step:
     """Merge whole loads of one domain's raw rows into its curated table. Without any valid row it is skipped."""
     domain = batch.domain
     with audited(warehouse, warehouse.curated[domain], domain, _operation(domain), batch_label) as step:
@@ -73,6 +71,11 @@ def rebuild_calendar(warehouse: Warehouse, holidays: DataFrame | None = None) ->
     return step
 
 
+def _dimensions_then_facts(warehouse: Warehouse, jobs: Mapping[Domain, Callable[[], Step]]) -> list[Step]:
+    steps = concurrently(warehouse.spark, [jobs[domain] for domain in DIMENSIONS if domain in jobs])
+    return [*steps, jobs[RENTALS]()] if RENTALS in jobs and not any_failed(steps) else steps
+
+
 def _operation(domain: Domain) -> str:
     return "SCD2_MERGE" if domain in DIMENSIONS else "MERGE"
 
@@ -82,42 +85,51 @@ def _curate_validated(warehouse: Warehouse, run_time: datetime, strict_reference
     source, target = warehouse.validated[domain], warehouse.curated[domain]
     with audited(warehouse, target, domain, _operation(domain)) as step:
         position = source.position_label()
-        unmerged = source.read(after=target.covers(source)).where(passing)
+        unmerged = source.read(after=target.covers(source.name)).where(passing)
         batch = Batch.with_links(domain, unmerged.selectExpr(*domain.columns, f"{instant_sql(run_time)} AS _loaded_at"))
         if batch.profile.rows:
+            if domain in DIMENSIONS:
+                _require_later(target, run_time)
             step.report(_merge(warehouse, batch, batch.rows, position))
         elif not source.read().where(passing).isEmpty():
             step.report(Counts())
     return step
 
 
+def _require_later(table: Table, run_time: datetime) -> None:
+    """A change that is dated no later than its id's current version could not be stored, and would be lost."""
+    if table.head() and not table.read().where(f"is_current AND effective_from >= {instant_sql(run_time)}").isEmpty():
+        raise ValueError(f"the run time {run_time} is not later than every version in {table.name}")
+
+
 def _merge(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None = None) -> Counts:
     """Merge the valid offers of a batch."""
     merge = _merge_versions if batch.domain in DIMENSIONS else _insert_facts
-    written = merge(warehouse, batch, offers, label)
-    closed = written.get("updated", 0)
-    inserted = written["rows"] - closed
+    inserted, closed = merge(warehouse, batch, offers, label)
     return Counts(batch.profile.rows, inserted, rows_updated=closed, rows_skipped=batch.profile.rows - inserted)
 
 
-def _merge_versions(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> dict[str, int]:
+def _merge_versions(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> tuple[int, int]:
     """Close and insert in one commit, so no failure can leave an id with two current versions, or with none."""
-    table, dimension = warehouse.curated[batch.domain], DIMENSIONS[batch.domain]
+    table, dimension = warehouse.dimensions[batch.domain], DIMENSIONS[batch.domain]
     key, head = dimension.surrogate_key, table.head()
-    if not head:
-        versions = build_versions(offers, dimension)
-        return table.upsert(versions.withColumns({IS_UPDATE: F.lit(False), key: fresh_key(key)}), label)
-    current = table.read_for(batch.ids(), batch.profile.rows).where("is_current")
-    # Every merge inserts, so the last commit holds the greatest key.
-    keys = {IS_UPDATE: F.isnotnull(key), key: F.coalesce(key, fresh_key(key, table.read(after=head - 1)))}
-    return table.upsert(version_changes(current, offers, dimension).withColumns(keys), label)
-
-
-def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> dict[str, int]:
-    table, size, last_inserted = warehouse.facts, batch.profile.rows, None
-    if inserts := [commit for commit in table.live_commits() if commit.kind != UPSERT]:
-        offers = offers.join(table.read_for(batch.ids(), size), RENTALS.id, "left_anti")
-        last_inserted = table.read(after=inserts[-1].number - 1)
-    versions = {link: warehouse.curated[link.domain].read_for(batch.ids(link), size) for link in batch.links}
-    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile), at_most=size)
-    return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)
+    if merges := [commit for commit in table.live_commits() if commit.kind != APPEND]:
+        versions = merge_versions(table.read().where("is_current"), offers, batch.ids(), dimension)
+        # Every merge inserts, so the last one holds the greatest key.
+        new_key = F.coalesce(key, fresh_key(key, table.read(after=merges[-1].number - 1)))
+        versions = versions.withColumns({"_is_new": F.isnull(key), key: new_key})
+    else:
+        versions = build_versions(offers, dimension).withColumns({"_is_new": F.lit(True), key: fresh_key(key)})
+    written = table.advance(versions, head, label, "_is_new", closed="count_if(NOT _is_new AND NOT is_current)")
+    return written["changes"], written["closed"]
+
+
+def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None) -> tuple[int, int]:
+    table, last_inserted = warehouse.facts, None
+    versions = {link: warehouse.curated[link.domain].read() for link in batch.links}
+    if last_insert := table.last_insert():
+        offers = offers.join(rows_named_by(rows_near(table.read(), batch.ids()), batch.ids()), RENTALS.id, "left_anti")
+        versions = {link: rows_named_by(stored, batch.ids(link)) for link, stored in versions.items()}
+        last_inserted = table.read(after=last_insert - 1)
+    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile), at_most=batch.profile.rows)
+    return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)["rows"], 0

@@ -1,16 +1,15 @@
-"""Ingestion: landed files to the raw layer."""
+"""Ingestion: landed files to the raw layer. Each upload is one batch there, with its ``upload_id`` as load id."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import DOMAINS, Domain
-from spokehouse.operators.records import file_name_pattern, malformed_lines, raw_records
+from spokehouse.operators.records import file_endings, malformed_lines, parse_lines, raw_records
 from spokehouse.plans.audit import PARTIAL, SUCCESS, Counts, Step, audited
 from spokehouse.plans.order import rentals_last
 from spokehouse.session import concurrently
@@ -18,35 +17,40 @@ from spokehouse.sources.landing import open_landing
 from spokehouse.warehouse import Warehouse
 
 
-def ingest(warehouse: Warehouse, landing_path: str, domains: Sequence[Domain] = DOMAINS) -> list[Step]:
-    """Load the files of the landing area that the raw layer does not have yet."""
-    landing = open_landing(warehouse.spark, landing_path, file_name_pattern(domains))
-    return ingest_lines(warehouse, landing.lines(loaded_files(warehouse, domains)), domains)
-
-
-def ingest_lines(
-    warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS, batch_label: str | None = None
+def ingest(
+    warehouse: Warehouse, landing_path: str, domains: Sequence[Domain] = DOMAINS, batch: DataFrame | None = None
 ) -> list[Step]:
-    """Load the lines of whole files, each domain as one batch. A step that left broken lines behind is PARTIAL.
+    """Load the uploads that the raw layer does not have yet. A step that left broken lines behind is PARTIAL.
 
-    Rentals are stored last, so a stream that follows the raw tables never sees them before their riders.
+    Rentals are stored last, so a stream that follows the raw tables never sees them before their riders. A stream
+    on the landing area passes its micro-batch. Files that Spark does not open are named in a FAILED step.
     """
-    new_lines = lines.join(loaded_files(warehouse, domains), "file_path", "left_anti")
-    return rentals_last(warehouse.spark, domains, lambda domain: _load(warehouse, new_lines, domain, batch_label))
-
-
-def quarantine(warehouse: Warehouse, lines: DataFrame, domains: Sequence[Domain] = DOMAINS) -> dict[str, int]:
-    """Copy the malformed lines to the reject table, unless they are there already."""
-    stored = warehouse.rejects.read()
-    unseen = malformed_lines(lines, domains).join(stored, ["file_path", "line_no"], "left_anti")
+    landing, steps = open_landing(warehouse.spark, landing_path, file_endings(domains)), []
+    for lines in landing.new_lines(loaded_files(warehouse, domains), batch):
+        parsed = parse_lines(lines, domains).persist()
+        try:
+            faults = dict(parsed.groupBy("domain").agg(F.count("reason")).collect())
+            steps += rentals_last(warehouse.spark, domains, partial(_load, warehouse, parsed, faults))
+        finally:
+            parsed.unpersist()
+    if unreadable := landing.unreadable_files():
+        with audited(warehouse, warehouse.loaded_files, None, "COPY_INTO") as step:
+            raise OSError(f"names that begin with '_' or '.' cannot be read; rename {', '.join(unreadable)}")
+        steps.append(step)
+    return steps or [Step(warehouse.raw[domain].name, domain.name, "COPY_INTO") for domain in domains]
+
+
+def quarantine(warehouse: Warehouse, parsed: DataFrame) -> dict[str, int]:
+    """Copy the malformed ones of these parsed lines to the reject table, unless they are there already."""
+    unseen = malformed_lines(parsed).join(warehouse.rejects.read(), ["upload_id", "line_no"], "left_anti")
     return warehouse.rejects.append(unseen, broken="count_if(NOT loaded)")
 
 
 def loaded_files(warehouse: Warehouse, domains: Sequence[Domain] = DOMAINS) -> DataFrame:
-    """The register of loaded files, brought up to date for these domains.
+    """The register of loaded uploads, brought up to date for these domains.
 
     It is derived from the raw rows stored since it was last asked for. So no failure can make it disagree with
-    the raw layer and load a file twice, and older raw rows are not read again.
+    the raw layer and load an upload twice, and older raw rows are not read again.
     """
     concurrently(warehouse.spark, [partial(_register_files, warehouse, domain) for domain in domains])
     return warehouse.loaded_files.read()
@@ -54,25 +58,22 @@ def loaded_files(warehouse: Warehouse, domains: Sequence[Domain] = DOMAINS) -> D
 
 def _register_files(warehouse: Warehouse, domain: Domain) -> None:
     raw, register = warehouse.raw[domain], warehouse.loaded_files
-    covered, head = register.covers(raw), raw.head()
-    if covered != head and (head or raw.existing):
-        position = raw.position_label()
-        files = raw.read(after=covered).groupBy(F.col("_source_file").alias("file_path"))
-        entries = files.agg(F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("rows_loaded"))
-        register.append(entries.withColumn("domain", F.lit(domain.name)), position)
-
-
-def _load(warehouse: Warehouse, lines: DataFrame, domain: Domain, batch_label: str | None) -> Step:
-    with audited(warehouse, warehouse.raw[domain], domain, "COPY_INTO", batch_label) as step:
-        # Rejects go first: once a file's records are stored, the file is never looked at again.
-        rejected = quarantine(warehouse, lines, [domain])
-        loaded = warehouse.raw[domain].append(raw_records(lines, domain, load_id=str(uuid.uuid4())))["rows"]
-        if loaded or rejected["rows"]:
-            counts = Counts(
-                rows_processed=loaded + rejected["broken"],
-                rows_inserted=loaded,
-                rows_skipped=rejected["broken"],
-                dq_failures=rejected["rows"],
-            )
-            step.report(counts, PARTIAL if rejected["broken"] else SUCCESS)
+    covered, head = register.covers(raw.name) or 0, raw.head()
+    if covered < head:
+        uploads = raw.read(covered, head).groupBy(F.expr("_load_id AS upload_id"), F.expr("_source_file AS file_path"))
+        entries = uploads.agg(F.min("_loaded_at").alias("loaded_at"), F.count("*").alias("rows_loaded"))
+        register.append(entries.withColumn("domain", F.lit(domain.name)), f"{raw.name}@{head}")
+
+
+def _load(warehouse: Warehouse, parsed: DataFrame, faults: Mapping[str, int], domain: Domain) -> Step:
+    """Store one domain's share of the lines. ``faults`` counts the malformed ones of each domain that has lines."""
+    with audited(warehouse, warehouse.raw[domain], domain, "COPY_INTO") as step:
+        if domain.name in faults:
+            # Rejects go first: once an upload's records are stored, it is never looked at again.
+            own = parsed.where(F.col("domain") == domain.name)
+            rejected = quarantine(warehouse, own) if faults[domain.name] else {"rows": 0, "broken": 0}
+            loaded, broken = warehouse.raw[domain].append(raw_records(parsed, domain))["rows"], rejected["broken"]
+            if loaded or rejected["rows"]:
+                counts = Counts(loaded + broken, loaded, rows_skipped=broken, dq_failures=rejected["rows"])
+                step.report(counts, PARTIAL if broken else SUCCESS)
     return step

@@ -3,71 +3,81 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
+from operator import methodcaller
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.anomaly_rules import rules_hit
-from spokehouse.analytics.risk import RiskModel
-from spokehouse.domains import DOMAINS, LINKS, RENTALS
+from spokehouse.analytics.risk import CrossFittedModel, RiskModel
+from spokehouse.domains import LINKS, RENTALS
+from spokehouse.functions.times import utc_now
 from spokehouse.operators.batch import measure
-from spokehouse.operators.facts import clustered_by_date, fill_late_keys, with_open_keys
+from spokehouse.operators.facts import clustered_by_date, fill_late_keys, has_open_key
+from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import Counts, Step, audited
-from spokehouse.sources.table import IS_UPDATE
 from spokehouse.warehouse import Warehouse
 
 
 def repair_late_keys(warehouse: Warehouse) -> Step:
     """Fill the fact keys that stayed null because the rider, bike or station arrived after the rental."""
+    versions = {link: warehouse.curated[link.domain].read() for link in LINKS}
 
     def repaired(facts: DataFrame) -> DataFrame:
-        untied = with_open_keys(facts)
+        untied = facts.where(has_open_key())
         profile = measure(untied, [link.id for link in LINKS], load_time="_curated_at")
-        filled = fill_late_keys(untied, {link: warehouse.curated[link.domain].read() for link in LINKS}, profile)
-        return clustered_by_date(filled, at_most=profile.rows)
+        return union_all([facts.where(~has_open_key()), fill_late_keys(untied, versions, profile)])
 
     return _amend_facts(warehouse, "REPAIR_KEYS", repaired)
 
 
 def tag_anomalies(warehouse: Warehouse) -> Step:
-    """Fill ``anomaly_rules_hit``. Only facts whose list changes are written; those without a hit keep null."""
+    """Fill ``anomaly_rules_hit``. Facts without a hit keep null."""
+    rules = F.when(F.size(rules_hit()) > 0, rules_hit())
+    return _amend_facts(warehouse, "TAG_RULES", partial(_with_value, column="anomaly_rules_hit", value=rules))
 
-    def tagged(facts: DataFrame) -> DataFrame:
-        changed = F.coalesce("anomaly_rules_hit", F.array()) != rules_hit()
-        return clustered_by_date(facts.where(changed).withColumn("anomaly_rules_hit", rules_hit()))
 
-    return _amend_facts(warehouse, "TAG_RULES", tagged)
-
-
-def score_rentals(warehouse: Warehouse, model: RiskModel) -> Step:
-    """Fill ``anomaly_score`` in the facts that have none yet."""
-
-    def scored(facts: DataFrame) -> DataFrame:
-        return facts.where("anomaly_score = 0").withColumn("anomaly_score", model.score())
-
-    return _amend_facts(warehouse, "SCORE", scored)
+def score_rentals(warehouse: Warehouse, model: RiskModel | CrossFittedModel) -> Step:
+    """Give every fact this model's ``anomaly_score``, in place of that of any earlier model."""
+    return _amend_facts(warehouse, "SCORE", partial(_with_value, column="anomaly_score", value=model.score()))
 
 
 def compact(warehouse: Warehouse, min_commits: int = 2) -> list[Step]:
     """Rewrite as one commit each table that readers would piece together from ``min_commits`` or more.
 
-    The raw tables are left alone, since streams follow their files.
+    It is safe beside a running job or stream. The raw tables are left alone, since streams follow their files.
     """
-    tables = [(layer[domain], domain) for layer in (warehouse.validated, warehouse.curated) for domain in DOMAINS]
-    logs = (warehouse.loaded_files, warehouse.rejects, warehouse.ledger, warehouse.audit_log)
-    tables += [(table, None) for table in logs]
+    # Each table is sorted by what routine runs filter it on.
+    plans = [(table, domain, methodcaller("sort", domain.id)) for domain, table in warehouse.validated.items()]
+    plans += [(table, domain, methodcaller("sort", "effective_to")) for domain, table in warehouse.dimensions.items()]
+    plans += [(warehouse.facts, RENTALS, clustered_by_date)]
+    logs = (warehouse.loaded_files, warehouse.rejects, warehouse.ledger, warehouse.outages)
+    plans += [(table, None, methodcaller("hint", "rebalance")) for table in logs]
     steps = []
-    for table, domain in tables:
+    for table, domain, arrange in plans:
         with audited(warehouse, table, domain, "COMPACT") as step:
-            if len(table.live_commits()) >= min_commits and not table.existing:
-                rows = clustered_by_date(table.read()) if table is warehouse.facts else table.read()
-                step.report(Counts(rows_processed=table.replace(rows)["rows"]))
+            if len(table.live_commits()) >= max(min_commits, 1):
+                step.report(Counts(rows_processed=table.compact(arrange)))
         steps.append(step)
-    return steps
+    with audited(warehouse, warehouse.audit_log, None, "COMPACT") as step:
+        # Yesterday's folder may still get an entry from a machine whose clock lags.
+        if gathered := warehouse.audit_log.gather(before=utc_now().date() - timedelta(days=1)):
+            step.report(Counts(rows_processed=gathered))
+    return [*steps, step]
+
+
+def _with_value(facts: DataFrame, column: str, value: Column) -> DataFrame:
+    return facts.withColumns({column: value, "_is_amended": ~value.eqNullSafe(F.col(column))})
 
 
 def _amend_facts(warehouse: Warehouse, operation: str, amended: Callable[[DataFrame], DataFrame]) -> Step:
-    with audited(warehouse, warehouse.facts, RENTALS, operation) as step:
-        updated = warehouse.facts.upsert(amended(warehouse.facts.read()).withColumn(IS_UPDATE, F.lit(True)))["rows"]
-        step.report(Counts(rows_processed=updated, rows_updated=updated) if updated else None)
+    """Rewrite the months in which ``amended`` marks a fact ``_is_amended``. It fails if facts arrive meanwhile."""
+    table = warehouse.facts
+    with audited(warehouse, table, RENTALS, operation) as step:
+        head, facts = table.head(), table.read()
+        if changes := dict(amended(facts).where("_is_amended").groupBy("start_month").count().collect()):
+            rows = clustered_by_date(amended(facts.where(F.col("start_month").isin(*changes))))
+            step.report(Counts(table.overwrite(rows, changes, based_on=head), rows_updated=sum(changes.values())))
     return step

@@ -10,7 +10,7 @@ from spokehouse.analytics.kpis import KPIS, Kpi
 from spokehouse.analytics.star import TOTALS_BY, LiveStar, Star, StoredStar
 from spokehouse.domains import RENTALS
 from spokehouse.functions.times import instant
-from spokehouse.plans.audit import Counts, Step, audited
+from spokehouse.plans.audit import BatchLabel, Counts, Step, audited
 from spokehouse.session import concurrently
 from spokehouse.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ def refresh_snapshots(
     run_time: datetime,
     kpis: Sequence[Kpi] = KPIS,
     star: Star | None = None,
-    batch_label: str | None = None,
+    batch_label: BatchLabel | None = None,
 ) -> list[Step]:
     """Take the snapshots for ``day`` from ``star``, by default the warehouse's own. A failure stops no other."""
     if star is None:
@@ -32,7 +32,7 @@ def refresh_snapshots(
         table = warehouse.snapshots[kpi.name]
         with audited(warehouse, table, kpi.domain, "KPI", batch_label) as step:
             rows = kpi.snapshot(star, day).withColumn("_computed_at", instant(run_time))
-            step.report(Counts(rows_inserted=table.replace_dates(rows, [day])))
+            step.report(Counts(rows_inserted=table.overwrite(rows, [day])))
         return step
 
     return concurrently(warehouse.spark, [partial(refresh, kpi) for kpi in kpis])
@@ -48,7 +48,7 @@ def backfill_snapshots(
         table = warehouse.snapshots[kpi.name]
         with audited(warehouse, table, kpi.domain, "KPI") as step:
             rows = kpi.history(star, days).withColumn("_computed_at", instant(run_time))
-            step.report(Counts(rows_inserted=table.replace_dates(rows.hint("rebalance", "snapshot_date"), days)))
+            step.report(Counts(rows_inserted=table.overwrite(rows.hint("rebalance", "snapshot_date"), days)))
         return step
 
     return concurrently(warehouse.spark, [partial(backfill, kpi) for kpi in kpis])
@@ -58,5 +58,5 @@ def _store_totals(star: LiveStar) -> None:
     """Bring the all-time totals up to date. They only save work, so nothing but a failure is logged."""
     facts, totals = star.warehouse.facts, star.warehouse.rental_totals
     with audited(star.warehouse, totals, RENTALS, "ROLL_UP"):
-        if facts.head() > (totals.covers(facts) or 0):
+        if facts.head() > (totals.covers(facts.name) or 0):
             totals.replace(star.totals(*TOTALS_BY).to(totals.schema), facts.position_label())

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from spokehouse.domains import CHECKED_LINKS, DOMAINS, RENTALS, Domain, domain_named
 from spokehouse.functions.times import instant
 from spokehouse.operators.batch import Batch
+from spokehouse.operators.joins import rows_named_by, rows_near
 from spokehouse.operators.ledger import consumed_rows, pending_rows
 from spokehouse.operators.validation import check_references, newer_than_stored, validate
-from spokehouse.plans.audit import FAILED, SUCCESS, Counts, Step, audited
+from spokehouse.plans.audit import FAILED, SUCCESS, BatchLabel, Counts, Step, audited
 from spokehouse.plans.order import rentals_last
-from spokehouse.sources.table import IS_UPDATE
+from spokehouse.sources.layouts import IS_UPDATE
 from spokehouse.warehouse import Warehouse
 
 
@@ -41,20 +42,31 @@ def validate_domain(warehouse: Warehouse, domain_name: str, run_time: datetime)
     return [step, _drain(warehouse, domain, pending, run_time, position)]
 
 
-def validate_batch(warehouse: Warehouse, batch: Batch, run_time: datetime, batch_label: str | None = None) -> Step:
+def validate_batch(
+    warehouse: Warehouse, batch: Batch, run_time: datetime, batch_label: BatchLabel | None = None
+) -> Step:
     """Upsert the given raw rows, for callers that track their progress themselves, such as streams."""
     with audited(warehouse, warehouse.validated[batch.domain], batch.domain, "VALIDATE", batch_label) as step:
         step.report(_upsert(warehouse, batch, run_time))
     return step
 
 
+def drain_batch(warehouse: Warehouse, batch: Batch, run_time: datetime, batch_label: BatchLabel | None = None) -> Step:
+    """Drain raw rows that ``validate_batch`` has stored. If they are drained already, the step is skipped."""
+    with audited(warehouse, warehouse.raw[batch.domain], batch.domain, "TRUNCATE_RAW", batch_label) as step:
+        pending = pending_rows(batch.rows, warehouse.ledger.read(), batch.domain)
+        if drained := _record_attempt(warehouse, batch.domain, pending, SUCCESS, run_time):
+            step.report(Counts(rows_processed=drained))
+    return step
+
+
 def pending_raw(warehouse: Warehouse, domain: Domain) -> DataFrame:
     """The raw rows not drained yet. Rows that arrive after this call are not part of the frame.
 
     Files that a run has drained as a whole are not opened again, so the cost follows the backlog and not history.
     """
     raw = warehouse.raw[domain]
-    return pending_rows(raw.read(after=warehouse.ledger.covers(raw)), warehouse.ledger.read(), domain)
+    return pending_rows(raw.read(after=warehouse.ledger.covers(raw.name)), warehouse.ledger.read(), domain)
 
 
 def drain_raw(warehouse: Warehouse, domain_name: str, attempts: DataFrame, run_time: datetime) -> Step:
@@ -72,13 +84,17 @@ def _upsert(warehouse: Warehouse, batch: Batch, run_time: datetime) -> Counts |
     if not size:
         return None
     rows = validate(batch).withColumn("_validated_at", instant(run_time))
-    if table.head():
-        rows = newer_than_stored(rows, table.read_for(batch.ids(), size), batch.domain, batch.profile.first_load)
-    else:
-        rows = rows.withColumn(IS_UPDATE, F.lit(False))
+    is_increment = table.head() > 0
     if batch.domain == RENTALS:
-        known = {link: warehouse.validated[link.domain].read_for(batch.ids(link), size) for link in CHECKED_LINKS}
+        known = {link: warehouse.validated[link.domain].read() for link in CHECKED_LINKS}
+        if is_increment:
+            known = {link: rows_named_by(stored, batch.ids(link)) for link, stored in known.items()}
         rows = check_references(rows, known, batch.profile)
+    if is_increment:
+        stored = rows_near(table.read(), batch.ids()) if batch.domain == RENTALS else table.read()
+        rows = newer_than_stored(rows, rows_named_by(stored, batch.ids()), batch.domain, batch.profile.first_load)
+    else:
+        rows = rows.withColumn(IS_UPDATE, F.lit(False))
     written = table.upsert(rows, failing="count_if(NOT _dq_passed)")
     return Counts(
         rows_processed=size,

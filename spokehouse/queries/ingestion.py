@@ -10,7 +10,7 @@ from spokehouse.domains import BIKES, DOMAINS, RENTALS, STATIONS, USERS, Domain
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.ledger import backlog
-from spokehouse.operators.records import file_routes
+from spokehouse.operators.records import file_routes, parse_lines
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.ingest import ingest, quarantine
 from spokehouse.plans.validate import drain_raw, pending_raw
@@ -58,8 +58,8 @@ def ingest_file_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed lines of all routed files and return the reject table."""
     warehouse = Warehouse.scratch(spark)
-    quarantine(warehouse, _landed_lines(spark, data_dir))
-    return warehouse.rejects.read()
+    quarantine(warehouse, parse_lines(_landed_lines(spark, data_dir)))
+    return warehouse.rejects.read().drop("upload_id")
 
 
 def raw_drain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.analytics import kpi_reports, kpis
-from spokehouse.analytics.star import EarlierStar, StoredStar
+from spokehouse.analytics.star import EarlierStar, ReplayedStar, StoredStar
+from spokehouse.domains import RENTALS, STATIONS
 from spokehouse.functions.times import utc_now
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
 from spokehouse.queries.common import CLOSING_DATE, curated_warehouse, replayed_star, stored_snapshots
+from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
 from spokehouse.warehouse import Warehouse
 
 
 def _stored(spark: SparkSession, data_dir: str, kpi: kpis.Kpi, day: date) -> DataFrame:
-    warehouse, star = Warehouse.scratch(spark), replayed_star(spark, data_dir, *kpi.sources)
+    return _refreshed(Warehouse.scratch(spark), replayed_star(spark, data_dir, *kpi.sources), kpi, day)
+
+
+def _refreshed(warehouse: Warehouse, star: ReplayedStar, kpi: kpis.Kpi, day: date) -> DataFrame:
     require_success(refresh_snapshots(warehouse, day, utc_now(), [kpi], star))
     return warehouse.snapshots[kpi.name].read().drop("_computed_at")
 
@@ -47,7 +53,11 @@ def kpi_anomalous_rental(spark: SparkSession, data_dir: str, day: date = CLOSING
 
 def kpi_station_availability(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
     """Store and return each station's capacity less the day's rental starts."""
-    return _stored(spark, data_dir, kpis.STATION_AVAILABILITY, day)
+    extract, kpi = Extract(spark, data_dir), kpis.STATION_AVAILABILITY
+    # The snapshot carries surrogate keys, so its stations have to come from a stored dimension.
+    preparations = [partial(curated_warehouse, extract, [STATIONS]), extract.batch(RENTALS).measured]
+    warehouse, rentals = concurrently(spark, preparations)
+    return _refreshed(warehouse, ReplayedStar(spark, [rentals], {STATIONS: warehouse.curated[STATIONS]}), kpi, day)
 
 
 def kpi_rider_engagement(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from spokehouse.domains import LINKS, RENTALS, Dimension, Domain
+from spokehouse.domains import DIMENSIONS, LINKS, RENTALS, Dimension, Domain
 
 STRING, BOOLEAN, DOUBLE = T.StringType(), T.BooleanType(), T.DoubleType()
 INT, BIGINT = T.IntegerType(), T.LongType()
@@ -20,6 +20,11 @@ def _typed(domain: Domain, columns: list[str]) -> dict[str, T.DataType]:
     return {column: domain.field(column).cast.data_type for column in columns}
 
 
+def curated_name(domain: Domain) -> str:
+    """The name of a domain's table in a star schema."""
+    return DIMENSIONS[domain].name if domain in DIMENSIONS else "fact_rental"
+
+
 def raw(domain: Domain) -> T.StructType:
     texts = dict.fromkeys(domain.raw_columns, STRING)
     return _schema(_load_id=STRING, _loaded_at=TIMESTAMP, _source_file=STRING, **texts)
@@ -57,16 +62,48 @@ def _snapshot(**columns: T.DataType) -> T.StructType:
 
 LANDED_LINES = _schema(file_path=STRING, line_no=BIGINT, arrived_at=TIMESTAMP, line=STRING)
 
+ARCHIVED_LINES = T.StructType([*LANDED_LINES, T.StructField("version", STRING)])
+
 REJECTS = _schema(
-    file_path=STRING, line_no=BIGINT, domain=STRING, reason=STRING, field_count=INT, loaded=BOOLEAN, line=STRING
+    file_path=STRING,
+    line_no=BIGINT,
+    domain=STRING,
+    reason=STRING,
+    field_count=INT,
+    loaded=BOOLEAN,
+    line=STRING,
+    upload_id=STRING,
 )
 
-LOADED_FILES = _schema(file_path=STRING, domain=STRING, loaded_at=TIMESTAMP, rows_loaded=BIGINT)
+LOADED_FILES = _schema(upload_id=STRING, file_path=STRING, domain=STRING, loaded_at=TIMESTAMP, rows_loaded=BIGINT)
 
 LOAD_LEDGER = _schema(load_id=STRING, domain=STRING, attempted_at=TIMESTAMP, status=STRING)
 
 HOLIDAYS = _schema(holiday_date=DATE, holiday_name=STRING)
 
+DOCK_READINGS = _schema(station_id=STRING, reported_at=TIMESTAMP, bikes_available=INT, docks_free=INT)
+
+OUTAGES = _schema(
+    station_id=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, state=STRING, readings=BIGINT, is_open=BOOLEAN
+)
+
+_VALIDITY = {"effective_from": TIMESTAMP, "effective_to": TIMESTAMP, "is_current": BOOLEAN}
+
+# The star schema of an earlier installation.
+LEGACY = {
+    "dim_station": _schema(station_sk=BIGINT, station_id=STRING, city_zone=STRING, capacity=BIGINT, **_VALIDITY),
+    "dim_bike": _schema(bike_sk=BIGINT, bike_id=STRING, status=STRING, battery_level=BIGINT, **_VALIDITY),
+    "dim_user": _schema(user_sk=BIGINT, user_id=STRING, region=STRING, kyc_status=STRING, **_VALIDITY),
+    "fact_rental": _schema(
+        rental_sk=BIGINT,
+        rental_id=STRING,
+        **{link.surrogate_key: BIGINT for link in LINKS},
+        date_sk=INT,
+        start_time=TIMESTAMP,
+        price=DOUBLE,
+    ),
+}
+
 DIM_DATE = _schema(
     date_sk=INT,
     full_date=DATE,

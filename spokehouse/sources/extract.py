@@ -13,7 +13,7 @@ from spokehouse.warehouse import Warehouse
 
 
 class Extract:
-    """Read-only access to ``raw_<domain>``, ``landing_lines``, ``load_ledger``, ``audit_log`` and ``holidays``."""
+    """Read-only access to the raw tables, the landed lines and the other tables of an extract."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = prepare(spark)
@@ -45,6 +45,14 @@ class Extract:
     def holidays(self) -> DataFrame:
         return self._read("holidays", schemas.HOLIDAYS)
 
+    def dock_readings(self) -> DataFrame:
+        return self._read("dock_readings", schemas.DOCK_READINGS)
+
+    def legacy_star(self) -> dict[Domain, DataFrame]:
+        """The dimensions and facts of an earlier installation."""
+        names = {domain: schemas.curated_name(domain) for domain in DOMAINS}
+        return {domain: self._read(f"legacy_{name}", schemas.LEGACY[name]) for domain, name in names.items()}
+
     def warehouse(self, with_ledger: bool = False) -> Warehouse:
         """A scratch warehouse whose raw layer is this extract's. Without the ledger, every raw row is pending."""
         existing = {f"raw/{domain.name}": self.path(f"raw_{domain.name}") for domain in DOMAINS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 from functools import cache
 
 from pyspark.sql import SparkSession
@@ -34,10 +35,18 @@ class Folder:
         listing = _java_class(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return sorted(entry[:-1] for entry in listing.split(f"{self.qualified_path}/")[1:])
 
-    def size_in_bytes(self) -> int:
-        if not self._files.exists(self._location):
-            return 0
-        return self._files.getContentSummary(self._location).getLength()
+    def walk(self) -> Iterator[str]:
+        """The names of all files and folders below this one, level by level."""
+        pattern = "*"
+        while names := self.glob(pattern):
+            yield from names
+            pattern += "/*"
+
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def modified_at(self, name: str) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._child(name)).getModificationTime() / 1000, UTC)
 
     def make(self, name: str = "") -> None:
         self._files.mkdirs(self._child(name))

@@ -1,13 +1,18 @@
 """Readers for the landing area, where source systems drop their files.
 
-The area is either a folder of text files or, if its path ends in ``.parquet``, an archive of such a folder
-with one row per line. Both are read as numbered lines: ``file_path``, ``line_no``, ``arrived_at``, ``line``.
+The area is either a folder of text files or, if its path ends in ``.parquet``, an archive of such a folder with one
+row per line. Both are read as numbered lines: ``file_path``, ``upload_id``, ``line_no``, ``arrived_at``, ``line``.
+
+Sources may keep overwriting the same names. So an upload is known by its path, its time and its version: the size
+of a file, or in an archive the optional column ``version``.
 """
 
 from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,67 +20,97 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.session import prepare
 from spokehouse.sources.folder import Folder
-from spokehouse.sources.scratch import checkpointed
+
+FILES_PER_LOAD = 10_000
+
+_UPLOAD_ID = "md5(concat_ws('|', file_path, unix_micros(arrived_at), version)) AS upload_id"
 
 
 class Landing(ABC):
-    """A landing area. Files whose name does not match the glob ``names`` may be left unread."""
+    """A landing area. Files whose name has none of the ``endings`` may be left unread."""
 
-    def __init__(self, spark: SparkSession, path: str, names: str):
+    def __init__(self, spark: SparkSession, path: str, endings: Sequence[str]):
         self.spark = prepare(spark)
         self.path = path.rstrip("/")
-        self.names = names
+        self.endings = tuple(endings)
 
     @abstractmethod
-    def lines(self, loaded_files: DataFrame | None = None) -> DataFrame:
-        """Each line once. Files whose ``file_path`` is in ``loaded_files`` may be left unread."""
+    def lines(self) -> DataFrame:
+        """Each line once."""
 
     @abstractmethod
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The files already present, then new arrivals. A micro-batch holds whole files."""
+    def stream(self) -> DataFrame:
+        """A stream that has a micro-batch whenever there may be new uploads, starting with those already present."""
 
     @abstractmethod
-    def lines_of(self, batch: DataFrame) -> DataFrame:
-        """Each line of one micro-batch of ``stream`` once."""
+    def new_lines(self, loaded: DataFrame, batch: DataFrame | None = None) -> Iterator[DataFrame]:
+        """The lines whose ``upload_id`` is not in ``loaded``, in loads of whole uploads.
+
+        A stream passes its micro-batch, which may narrow the search.
+        """
+
+    def unreadable_files(self) -> list[str]:
+        """Files that should be loaded but that Spark does not open."""
+        return []
 
 
 class LandingArchive(Landing):
     """Lines kept as Parquet. A file may be listed more than once, line for line."""
 
-    def lines(self, loaded_files: DataFrame | None = None) -> DataFrame:
-        return self.lines_of(self.spark.read.schema(schemas.LANDED_LINES).parquet(self.path, recursiveFileLookup=True))
+    def lines(self) -> DataFrame:
+        return self._once(self.spark.read.schema(schemas.ARCHIVED_LINES).parquet(self.path, recursiveFileLookup=True))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        if max_files_per_batch:
-            raise ValueError("an archive cannot be split by file count: one landed file may span several parts")
-        return self.spark.readStream.schema(schemas.LANDED_LINES).parquet(self.path, recursiveFileLookup=True)
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(schemas.ARCHIVED_LINES).parquet(self.path, recursiveFileLookup=True)
 
-    def lines_of(self, batch: DataFrame) -> DataFrame:
-        return batch.distinct()
+    def new_lines(self, loaded: DataFrame, batch: DataFrame | None = None) -> Iterator[DataFrame]:
+        yield (self.lines() if batch is None else self._once(batch)).join(loaded, "upload_id", "left_anti")
+
+    @staticmethod
+    def _once(lines: DataFrame) -> DataFrame:
+        return lines.distinct().selectExpr("* EXCEPT (version)", _UPLOAD_ID)
 
 
 class LandingFolder(Landing):
     """UTF-8 text files in a folder and its subfolders. A file arrived when it was last modified."""
 
-    def lines(self, loaded_files: DataFrame | None = None) -> DataFrame:
-        paths = [self.path] if loaded_files is None else self._paths_except(loaded_files)
-        text = self.spark.read.text(paths, pathGlobFilter=self.names, recursiveFileLookup=True)
-        return self.lines_of(self._with_origin(text))
+    def lines(self) -> DataFrame:
+        return self._numbered(self._load("text", self._roots()))
+
+    def stream(self) -> DataFrame:
+        """One tick per trigger. Spark's file source remembers paths alone and would miss an overwritten file."""
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def new_lines(self, loaded: DataFrame, batch: DataFrame | None = None) -> Iterator[DataFrame]:
+        """New uploads are found from the listing alone, and loaded oldest first in bounded numbers."""
+        listing = self._with_origin(self._load("binaryFile", self._roots()), F.col("path"))
+        new_files = listing.join(loaded, "upload_id", "left_anti").orderBy("arrived_at", "path").select("path")
+        for files in batched(new_files.toLocalIterator(), FILES_PER_LOAD):
+            yield self._numbered(self._load("text", [file.path for file in files]))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        # No age limit: a file that is copied in with an old modification time is still new to the warehouse.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._with_origin(reader.text(self.path, pathGlobFilter=self.names, recursiveFileLookup=True))
+    def unreadable_files(self) -> list[str]:
+        hidden = filter(_is_hidden, Folder(self.spark, self.path).walk())
+        return [name for name in hidden if name.endswith(self.endings)]
 
-    def lines_of(self, batch: DataFrame) -> DataFrame:
+    def _roots(self) -> list[str]:
+        """The folder, and the subfolders that Spark enters only if it is given them by name."""
+        subfolders = {name.rpartition("/")[0] for name in Folder(self.spark, self.path).walk()}
+        return [self.path, *(f"{self.path}/{name}" for name in sorted(subfolders) if _is_hidden(name))]
+
+    def _load(self, kind: str, paths: Sequence[str]) -> DataFrame:
+        literal = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths]
+        names = f"*{{{','.join(self.endings)}}}"
+        return self.spark.read.load(literal, kind, pathGlobFilter=names, recursiveFileLookup=True)
+
+    def _numbered(self, text: DataFrame) -> DataFrame:
         """Number the lines without bringing a file into one task.
 
         A large file is read in many blocks, and the lines of one block get consecutive serial numbers. So only
-        the line counts of the blocks have to be added up. The checkpoint pins the serial numbers.
+        the line counts of the blocks have to be added up. Every scan of one listing is split alike, so the serial
+        numbers are the same each time.
         """
-        lines = checkpointed(batch.withColumn("serial", F.monotonically_increasing_id()))
+        lines = self._with_origin(text, F.col("_metadata.file_block_start").alias("block"), F.col("value"))
+        lines = lines.withColumn("serial", F.monotonically_increasing_id())
         earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         lines_before = F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0))
         blocks = (
@@ -84,30 +119,27 @@ class LandingFolder(Landing):
             .select("file_path", "block", (lines_before + 1 - F.col("first_serial")).alias("shift"))
         )
         return lines.join(blocks, ["file_path", "block"]).selectExpr(
-            "file_path", "serial + shift AS line_no", "arrived_at", "line"
+            "file_path", "upload_id", "serial + shift AS line_no", "arrived_at", "value AS line"
         )
 
-    def _with_origin(self, text: DataFrame) -> DataFrame:
+    def _with_origin(self, rows: DataFrame, *columns: Column) -> DataFrame:
         # The metadata column holds a URI, in which a plus sign is itself and not a space.
         path = F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-        return text.select(
-            self._relative(path).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block"),
+        return rows.select(
+            F.substr(path, F.lit(len(Folder(self.spark, self.path).qualified_path) + 2)).alias("file_path"),
             F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("line"),
-        )
+            F.col("_metadata.file_size").alias("version"),
+            *columns,
+        ).selectExpr("*", _UPLOAD_ID)
 
-    def _relative(self, path: Column) -> Column:
-        return F.substr(path, F.lit(len(Folder(self.spark, self.path).qualified_path) + 2))
 
-    def _paths_except(self, loaded_files: DataFrame) -> list[str]:
-        """Paths of the files not loaded yet, from the folder listing alone; no file is opened."""
-        listing = self.spark.read.load(self.path, "binaryFile", pathGlobFilter=self.names, recursiveFileLookup=True)
-        listing = listing.select("path", self._relative(F.col("path")).alias("file_path"))
-        new_files = listing.join(loaded_files, "file_path", "left_anti").select("path").collect()
-        return [re.sub(r"([*?\[\]{}\\])", r"\\\1", file.path) for file in new_files]
+def _is_hidden(path: str) -> bool:
+    """Whether Spark's listing passes over the last name in this path."""
+    name = path.rpartition("/")[2]
+    is_summary = name.startswith(("_metadata", "_common_metadata"))
+    return name.startswith(".") or name.startswith("_") and "=" not in name and not is_summary
 
 
-def open_landing(spark: SparkSession, path: str, names: str = "*") -> Landing:
+def open_landing(spark: SparkSession, path: str, endings: Sequence[str] = ("",)) -> Landing:
     reader = LandingArchive if path.rstrip("/").endswith(".parquet") else LandingFolder
-    return reader(spark, path, names)
+    return reader(spark, path, endings)

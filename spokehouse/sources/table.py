@@ -1,42 +1,26 @@
-"""Parquet tables that take appends and upserts without ever rewriting a file.
+"""Parquet tables whose writes are atomic.
 
-Plain Parquet has no MERGE, and overwriting a folder in place loses data when a job dies halfway. So each
-write goes to a hidden folder and is published by one rename as ``commit=<number>-<kind>-<label>``. A write
-is seen whole or not at all, it costs only as much as the rows it changes, and a DataFrame keeps reading the
-state it was made from, also when lost partitions are recomputed after later writes.
+Overwriting a folder in place loses data when a job dies halfway. So each write goes to a hidden folder and is
+published by one rename as ``commit=<number>-<kind>-<label>``. It is seen whole or not at all, and a DataFrame keeps
+reading the state it was made from, also when lost partitions are recomputed after later writes.
 """
 
 from __future__ import annotations
 
-import io
+import math
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from spokehouse.operators import bloom
 from spokehouse.sources.folder import Folder
 from spokehouse.sources.parquet import write_measured
 
-APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
-
-# In an upsert, whether a row takes the place of a stored one.
-IS_UPDATE = "_is_update"
-
-# Filtering by ids pays off only for a table that is large, both as such and beside the batch.
-MIN_BYTES_TO_FILTER = 32 << 20
-MIN_BYTES_PER_ID = 200
-
-_COMMIT_NUMBER = "bigint(substring_index(commit, '-', 1))"
+APPEND, UPSERT, OVERWRITE, REPLACE = "append", "upsert", "overwrite", "replace"
 
 
 class Commit(NamedTuple):
@@ -45,13 +29,14 @@ class Commit(NamedTuple):
     label: str
 
     @classmethod
-    def parse(cls, folder_name: str) -> Commit:
-        number, kind, label = folder_name.removeprefix("commit=").split("-", 2)
+    def of(cls, folder: str) -> Commit:
+        """The commit that a folder of a table is, or lies in."""
+        number, kind, label = folder.partition("/")[0].removeprefix("commit=").split("-", 2)
         return cls(int(number), kind, label)
 
     @property
     def position(self) -> tuple[str, int] | None:
-        """The table and commit number that this commit covers, if it was given a ``position_label``."""
+        """How far this commit covers which source, if its label is ``<source>@<number>``."""
         source, separator, number = self.label.rpartition("@")
         return (source, int(number)) if separator else None
 
@@ -60,28 +45,19 @@ class Commit(NamedTuple):
         return f"commit={self.number:010d}-{self.kind}-{self.label}"
 
 
+class ConcurrentWrite(RuntimeError):
+    """A table changed while a write that depends on its earlier state was under way."""
+
+
 class Table:
-    """A Parquet table with a declared schema, written by one application at a time.
+    """A Parquet table with a declared schema. It starts from ``existing`` data, if named, which is read in place."""
 
-    ``key`` is the column that upserts match on. ``existing`` names Parquet data that an append-only table
-    starts from; it is read in place and never changed.
-    """
+    partition_by: Sequence[str] = ()
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        *,
-        key: str | None = None,
-        partition_by: Sequence[str] = (),
-        existing: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, existing: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.key = key
-        self.partition_by = tuple(partition_by)
         self.existing = existing
         self._publishing = threading.Lock()
 
@@ -95,13 +71,13 @@ class Table:
         return Folder(self.spark, self.path)
 
     def commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in self.folder.glob("commit=*")]
+        return [Commit.of(name) for name in self.folder.glob("commit=*")]
 
     def live_commits(self) -> list[Commit]:
-        """The commits since the table was last replaced as a whole."""
+        """The last commit that holds the whole table, if any, and those after it."""
         commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == REPLACE), default=0)
-        return commits[start:]
+        base = [commit for commit in commits if commit.kind == REPLACE][-1:]
+        return base + [commit for commit in commits if not base or commit.number > base[0].number]
 
     def head(self) -> int:
         """Number of the last commit, 0 for a table never written."""
@@ -111,88 +87,65 @@ class Table:
         """A label for a commit to another table, saying that it covers this table as it is now."""
         return f"{self.name}@{self.head()}"
 
-    def covers(self, source: Table) -> int | None:
-        """The last commit of ``source`` that a commit here is labelled with, so data and progress move together."""
-        return dict(commit.position for commit in self.commits() if commit.position).get(source.name)
+    def covers(self, source: str) -> int | None:
+        """The last position in ``source`` that a commit here is labelled with, so data and progress move together."""
+        return dict(commit.position for commit in self.commits() if commit.position).get(source)
 
-    def only_grew_since(self, number: int) -> bool:
-        """Whether every commit after this one was an append."""
-        return all(commit.kind == APPEND for commit in self.live_commits() if commit.number > number)
-
-    def read(self, after: int | None = None) -> DataFrame:
-        """The table's rows, or only those written after commit number ``after``."""
-        commits = [commit for commit in self.live_commits() if commit.number > (after or 0)]
+    def read(self, after: int | None = None, until: float = math.inf) -> DataFrame:
+        """The table's rows, or only those in the commits ``after`` one number and ``until`` another."""
+        folders = [folder for folder in self._live_folders() if (after or 0) < Commit.of(folder).number <= until]
         if self.existing is None or after is not None:
-            return self._merged(commits)
+            return self._rows(folders)
         adopted = self.spark.read.schema(self.schema).parquet(self.existing)
-        return adopted.unionByName(self._merged(commits)) if commits else adopted
-
-    def read_for(self, ids: DataFrame, at_most: int) -> DataFrame:
-        """At least the rows matching ``ids``, a frame of one of the table's columns and ``at_most`` rows.
-
-        A batch filters a much larger table during its scan, so the join that follows shuffles little more than
-        the batch touches. Beyond the filter's capacity the whole table is returned and that join does the work.
-        """
-        worthwhile = max(MIN_BYTES_TO_FILTER, at_most * MIN_BYTES_PER_ID)
-        if self.existing or at_most > bloom.CAPACITY or self.folder.size_in_bytes() < worthwhile:
-            return self.read()
-        return self._merged(self.live_commits(), ids)
+        return adopted.unionByName(self._rows(folders)) if folders else adopted
 
     def stream(self) -> DataFrame:
-        """An append-only table as a stream of whole commits. ``existing`` data is left out."""
+        """An append-only table as a stream of whole commits, with each row's ``_commit`` number."""
+        if self.existing:
+            raise ValueError(f"{self.name} starts from existing data, which a stream of its commits would leave out")
         self.folder.make()
-        return self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        rows = self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return rows.selectExpr("*", r"bigint(regexp_extract(_metadata.file_path, r'.*/commit=(\d+)')) AS _commit")
 
     def append(self, rows: DataFrame, label: str | None = None, **measures: str) -> dict[str, int]:
         """Add rows. Returns their number as ``rows``, and the value of each named SQL aggregate over them."""
-        return self._commit(rows, self.schema.names, APPEND, label, measures)
-
-    def append_record(self, record: Mapping[str, object], label: str | None = None) -> None:
-        """Add a single row, such as a log entry. It needs no executor, so it is stored even when none is left."""
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([record], to_arrow_schema(self.schema)), content)
-        with self.folder.staging() as staged:
-            self.folder.write(f"{staged}/record.parquet", content.getvalue())
-            self._publish(staged, APPEND, label)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, **measures: str) -> dict[str, int]:
-        """Add rows, of which those with ``IS_UPDATE`` true take the place of the stored row with their key.
-
-        Null is a key like any other. Besides what ``append`` returns, ``updated`` counts the replacements.
-        """
-        if self.key is None:
-            raise ValueError(f"{self.name} has no key to upsert on")
-        measures = {"updated": f"count_if({IS_UPDATE})", **measures}
-        return self._commit(rows, [*self.schema.names, IS_UPDATE], UPSERT, label, measures)
+        return self._write(rows, measures, label, kind_of=lambda counts: APPEND if counts["rows"] else None)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> dict[str, int]:
         """Make ``rows`` the whole content of the table."""
         if self.existing:
             raise ValueError(f"{self.name} starts from existing data, which cannot be replaced")
-        return self._commit(rows, self.schema.names, REPLACE, label, {})
+        return self._write(rows, {}, label, kind_of=lambda _: REPLACE)
+
+    def compact(self, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Rewrite the commits so far as one, and return its number of rows.
+
+        It takes the number of the last commit that it read. So whatever is written meanwhile stays on top of it,
+        and to a job that has read that far, nothing looks new.
+        """
+        head = self.head()
+        with self.folder.staging() as staged:
+            counts = self._stage(arrange(self.read(after=0, until=head)), staged, {}, self.schema.names)
+            self.folder.rename(staged, Commit(head, REPLACE, uuid.uuid4().hex[:12]).folder_name)
+        return counts["rows"]
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens and whose label is outdated, for a retention policy to expire."""
-        stored = self.commits()
-        last_positions = {commit.position[0]: commit for commit in stored if commit.position}
-        needed = {*self.live_commits(), *last_positions.values()}
-        return [f"{self.path}/{commit.folder_name}" for commit in stored if commit not in needed]
-
-    def _merged(self, commits: Sequence[Commit], ids: DataFrame | None = None) -> DataFrame:
-        """The rows of these commits, without those that a later one updated."""
-
-        def scan(chosen: Sequence[Commit]) -> DataFrame:
-            rows = self._scan([commit.folder_name for commit in chosen])
-            return rows if ids is None else bloom.possible_matches(rows, ids)
-
-        rows = scan(commits)
-        if upserts := [commit for commit in commits[1:] if commit.kind == UPSERT]:
-            updates = scan(upserts).where(IS_UPDATE).selectExpr(f"{self.key} AS _key", f"{_COMMIT_NUMBER} AS _number")
-            rows = rows.join(updates, F.expr(f"{self.key} <=> _key AND {_COMMIT_NUMBER} < _number"), "left_anti")
-        return rows.selectExpr(*self.schema.names)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(IS_UPDATE, BooleanType()), StructField("commit", StringType())])
+        commits, live = self.commits(), self.live_commits()
+        last_positions = {commit.position[0]: commit for commit in commits if commit.position}
+        # Even without rows, the commit that holds the whole table hides those before it, and the last is the head.
+        markers = [commit for commit in live if commit.kind == REPLACE] + live[-1:]
+        needed = {*map(Commit.of, self._live_folders()), *last_positions.values(), *markers}
+        return [f"{self.path}/{commit.folder_name}" for commit in commits if commit not in needed]
+
+    def _live_folders(self) -> list[str]:
+        return [commit.folder_name for commit in self.live_commits()]
+
+    def _rows(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).selectExpr(*self.schema.names)
+
+    def _scan(self, folders: Sequence[str], *hidden: StructField) -> DataFrame:
+        schema = StructType([*self.schema, *hidden, StructField("commit", StringType())])
         if not folders:
             # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins with it.
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
@@ -200,48 +153,31 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _commit(
-        self, rows: DataFrame, columns: Sequence[str], kind: str, label: str | None, measures: Mapping[str, str]
+    def _write(
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, str],
+        label: str | None,
+        kind_of: Callable[[dict[str, int]], str | None],
+        hidden: Sequence[str] = (),
+        based_on: int | None = None,
     ) -> dict[str, int]:
+        """Publish rows as the kind of commit that their counts call for. For none, only the label is saved."""
         with self.folder.staging() as staged:
-            counts = write_measured(rows, f"{self.path}/{staged}", measures, columns, self.partition_by)
-            if counts["rows"] or kind == REPLACE:
-                # An upsert that updated nothing is an append, which readers need not look into for updates.
-                self._publish(staged, APPEND if counts.get("updated") == 0 else kind, label)
+            counts = self._stage(rows, staged, measures, [*self.schema.names, *hidden])
+            if kind := kind_of(counts):
+                self._publish(staged, kind, label, based_on)
+            elif label:
+                self.folder.make(f"{staged}/nothing")
+                self._publish(f"{staged}/nothing", APPEND, label, based_on)
         return counts
 
-    def _publish(self, staged: str, kind: str, label: str | None) -> None:
-        with self._publishing:
-            self.folder.rename(staged, Commit(self.head() + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)
-
-
-class SnapshotTable(Table):
-    """A table partitioned by ``snapshot_date``, in which the last write of a date is the one that counts."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        super().__init__(spark, path, schema, key="snapshot_date", partition_by=["snapshot_date"])
+    def _stage(self, rows: DataFrame, staged: str, measures: Mapping[str, str], columns: Sequence[str]) -> dict:
+        return write_measured(rows, f"{self.path}/{staged}", measures, columns, self.partition_by)
 
-    def read(self, after: int | None = None) -> DataFrame:
-        folders = [path for path in self._live_folders() if Commit.parse(path.split("/")[0]).number > (after or 0)]
-        return self._scan(folders).selectExpr(*self.schema.names)
-
-    def latest(self) -> DataFrame:
-        """The rows of the greatest stored date. No other date's files are opened."""
-        return self._scan(self._live_folders()[-1:]).selectExpr(*self.schema.names)
-
-    def replace_dates(self, rows: DataFrame, days: Sequence[date]) -> int:
-        """Make ``rows`` the snapshots of ``days``, also of a day that has none. Returns their number."""
-        with self.folder.staging() as staged:
-            counts = write_measured(rows, f"{self.path}/{staged}", {}, self.schema.names, self.partition_by)
-            for day in days:
-                self.folder.make(f"{staged}/snapshot_date={day.isoformat()}")
-            self._publish(staged, UPSERT, None)
-        return counts["rows"]
-
-    def superseded_folders(self) -> list[str]:
-        needed = {path.split("/")[0] for path in self._live_folders()}
-        return [f"{self.path}/{commit.folder_name}" for commit in self.commits() if commit.folder_name not in needed]
-
-    def _live_folders(self) -> list[str]:
-        last_write = {path.split("/")[1]: path for path in self.folder.glob("commit=*/snapshot_date=*")}
-        return [last_write[day] for day in sorted(last_write)]
+    def _publish(self, staged: str, kind: str, label: str | None, based_on: int | None) -> None:
+        with self._publishing:
+            head = self.head()
+            if based_on not in (None, head):
+                raise ConcurrentWrite(f"{self.name} went from commit {based_on} to {head} during this write")
+            self.folder.rename(staged, Commit(head + 1, kind, label or uuid.uuid4().hex[:12]).folder_name)

@@ -8,6 +8,7 @@ and stops after each piece.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from spokehouse.domains import Domain
 from spokehouse.operators.frames import union_all
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import scratch_folder
-from spokehouse.streaming.jobs import UNTIL_CAUGHT_UP, start_ingestion
+from spokehouse.streaming.jobs import UNTIL_CAUGHT_UP, start_ingestion, start_outage_tracking, start_pipeline
 from spokehouse.warehouse import Warehouse
 
 INSTALMENTS = 3
@@ -40,12 +41,41 @@ def backfill_raw(
 def backfill_landing(warehouse: Warehouse, lines: DataFrame, instalments: int = INSTALMENTS) -> None:
     """Ingest archived lines as a stream of whole files, in their order of arrival."""
     archive = f"{scratch_folder(warehouse.spark)}/landing.parquet"
-    files = lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
     for number, period in enumerate(_periods([lines], "arrived_at", instalments)):
-        lines.join(files.where(period), "file_path", "left_semi").write.parquet(f"{archive}/instalment-{number}")
+        _files_of(lines, period).write.parquet(f"{archive}/instalment-{number}")
         start_ingestion(warehouse, archive, UNTIL_CAUGHT_UP).awaitTermination()
 
 
+def backfill_uploads(warehouse: Warehouse, lines: DataFrame, later_than: datetime) -> dict[date, datetime]:
+    """Take archived uploads through the whole pipeline, a day at a time. Returns the time of each day's run.
+
+    A run is dated at the end of its day or, if that is not ``later_than`` what is stored, just after that.
+    """
+    archive, run_times = f"{scratch_folder(warehouse.spark)}/landing.parquet", {}
+    for (day,) in sorted(_files(lines).selectExpr("to_date(arrived_at)").distinct().collect()):
+        _files_of(lines, f"to_date(arrived_at) = DATE'{day}'").write.parquet(f"{archive}/{day}")
+        later_than = run_times[day] = max(datetime.combine(day, time.max, UTC), later_than + timedelta(seconds=1))
+        start_pipeline(warehouse, archive, UNTIL_CAUGHT_UP, day, partial(run_times.get, day)).awaitTermination()
+    return run_times
+
+
+def backfill_readings(warehouse: Warehouse, readings: DataFrame, instalments: int = INSTALMENTS) -> None:
+    """Track outages over past dock readings, in the order of their times. A reading without a time has no place."""
+    inbox = f"{scratch_folder(warehouse.spark)}/readings"
+    for number, period in enumerate(_periods([readings], "reported_at", instalments)):
+        readings.where(period).write.parquet(f"{inbox}/instalment-{number}")
+        start_outage_tracking(warehouse, inbox, UNTIL_CAUGHT_UP).awaitTermination()
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"))
+
+
+def _files_of(lines: DataFrame, period: str) -> DataFrame:
+    """All lines of the files whose first line arrived in a period."""
+    return lines.join(_files(lines).where(period), "file_path", "left_semi")
+
+
 def _periods(frames: Iterable[DataFrame], time: str, count: int) -> list[str]:
     """SQL filters that cut the frames' common span of ``time`` into equal periods."""
     times = union_all(rows.selectExpr(f"unix_micros({time}) AS micros") for rows in frames)

@@ -7,8 +7,9 @@ the stream before its batch is marked as done; the restart replays that batch, w
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,15 +19,18 @@ from spokehouse import schemas
 from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS, Domain
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.batch import Batch
-from spokehouse.operators.frames import union_all
-from spokehouse.operators.records import file_name_pattern
-from spokehouse.plans.audit import Step, require_success
+from spokehouse.operators.validation import judged_once
+from spokehouse.plans.audit import BatchLabel, Step, require_success
+from spokehouse.plans.chain import run_chain
 from spokehouse.plans.curate import curate_batch
-from spokehouse.plans.ingest import ingest_lines
+from spokehouse.plans.ingest import ingest, loaded_files
+from spokehouse.plans.outages import track_outages
 from spokehouse.plans.snapshots import refresh_snapshots
-from spokehouse.plans.validate import validate_batch
+from spokehouse.plans.validate import drain_batch, validate_batch
 from spokehouse.session import concurrently
+from spokehouse.sources.folder import Folder
 from spokehouse.sources.landing import open_landing
+from spokehouse.streaming.loads import BATCH_ROWS, arrivals, bounded_batches
 from spokehouse.warehouse import Warehouse
 
 CADENCE = "5 minutes"
@@ -34,83 +38,118 @@ CADENCE = "5 minutes"
 UNTIL_CAUGHT_UP = None
 
 
-def start_ingestion(
-    warehouse: Warehouse, landing_path: str, cadence: str | None = CADENCE, max_files_per_batch: int | None = None
+def start_pipeline(
+    warehouse: Warehouse,
+    landing_path: str,
+    cadence: str | None = CADENCE,
+    snapshot_date: date | None = None,
+    clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load the files already in the landing area, then each new arrival, into the four raw tables."""
-    landing = open_landing(warehouse.spark, landing_path, file_name_pattern())
+    """Watch the landing area, and take each trigger's uploads as one load through to the snapshots.
+
+    It runs the very chain of a batch run, so facts get the same keys whichever file came first, and adopted raw
+    rows are taken in too. A trigger does nothing if the chain has been completed since the raw tables last grew.
+    """
+    completed = Folder(warehouse.spark, warehouse.progress_folder("completed"))
 
-    def load(batch: DataFrame, label: str) -> list[Step]:
-        return ingest_lines(warehouse, landing.lines_of(batch), batch_label=label)
+    def run(batch: DataFrame, _: BatchLabel) -> list[Step]:
+        steps = require_success(ingest(warehouse, landing_path, batch=batch))
+        heads = [table.head() + bool(table.existing) for table in warehouse.raw.values()]
+        if any(heads) and not completed.exists(state := "-".join(map(str, heads))):
+            steps += require_success(run_chain(warehouse, clock(), snapshot_date))
+            # Registered now, the new uploads leave an idle trigger nothing to write.
+            loaded_files(warehouse)
+            completed.make(state)
+        return steps
 
-    return _start(warehouse, "ingest", landing.stream(max_files_per_batch), load, cadence)
+    return _start(warehouse, "pipeline", open_landing(warehouse.spark, landing_path).stream(), run, cadence)
 
 
-def start_validation(warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE) -> StreamingQuery:
+def start_ingestion(warehouse: Warehouse, landing_path: str, cadence: str | None = CADENCE) -> StreamingQuery:
+    """Load the files already in the landing area, then each new upload, into the four raw tables."""
+    stream = open_landing(warehouse.spark, landing_path).stream()
+    return _start(warehouse, "ingest", stream, lambda batch, _: ingest(warehouse, landing_path, batch=batch), cadence)
+
+
+def start_validation(
+    warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE, batch_rows: int = BATCH_ROWS
+) -> StreamingQuery:
     """Keep a domain's validated table up to date with its raw table. Rows may arrive in any order."""
 
-    def upsert(rows: DataFrame, label: str) -> list[Step]:
-        return [validate_batch(warehouse, Batch.with_links(domain, rows), utc_now(), label)]
+    def upsert(arrived: DataFrame, label: BatchLabel) -> Iterator[Step]:
+        for batches, part in bounded_batches(warehouse, arrived, label, batch_rows):
+            yield validate_batch(warehouse, batches[domain], utc_now(), part)
 
-    return _start(warehouse, f"validate_{domain.name}", warehouse.raw[domain].stream(), upsert, cadence)
+    return _start(warehouse, f"validate_{domain.name}", arrivals(warehouse, [domain]), upsert, cadence)
 
 
-def start_curation(warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE) -> StreamingQuery:
+def start_curation(
+    warehouse: Warehouse, domain: Domain, cadence: str | None = CADENCE, batch_rows: int = BATCH_ROWS
+) -> StreamingQuery:
     """Keep a dimension or the fact table up to date with its raw table, which gets whole loads in time order."""
 
-    def merge(rows: DataFrame, label: str) -> list[Step]:
-        return [curate_batch(warehouse, Batch.with_links(domain, rows), label)]
+    def merge(arrived: DataFrame, label: BatchLabel) -> Iterator[Step]:
+        for batches, part in bounded_batches(warehouse, arrived, label, batch_rows):
+            yield curate_batch(warehouse, batches[domain], part)
 
-    return _start(warehouse, f"curate_{domain.name}", warehouse.raw[domain].stream(), merge, cadence)
+    return _start(warehouse, f"curate_{domain.name}", arrivals(warehouse, [domain]), merge, cadence)
 
 
 def start_chain(
-    warehouse: Warehouse, cadence: str | None = CADENCE, snapshot_date: date | None = None
+    warehouse: Warehouse, cadence: str | None = CADENCE, snapshot_date: date | None = None, batch_rows: int = BATCH_ROWS
 ) -> StreamingQuery:
-    """Whenever any raw table has new rows: validate, curate and refresh the snapshots, by default today's.
+    """Whenever any raw table has new rows: validate, drain, curate and refresh the snapshots, by default today's.
 
-    The four tables form one stream with one saved position, so dimensions never lag behind the facts. Rentals
-    are listed first: whatever was loaded before them is then in the same batch or an earlier one.
+    Every load counts at its own time, so this is for raw tables that get whole loads in one common time order.
     """
-    stream = union_all(
-        warehouse.raw[domain].stream().selectExpr(f"'{domain.name}' AS _domain", "*") for domain in reversed(DOMAINS)
-    )
-    return _start(warehouse, "chain", stream, partial(_run_chain, warehouse, snapshot_date), cadence)
+
+    def run(arrived: DataFrame, label: BatchLabel) -> Iterator[Step]:
+        for batches, part in bounded_batches(warehouse, arrived, label, batch_rows):
+            yield from _store_loads(warehouse, batches, part)
+        now = utc_now()
+        yield from refresh_snapshots(warehouse, snapshot_date or now.date(), now, batch_label=label)
+
+    return _start(warehouse, "chain", arrivals(warehouse, DOMAINS), run, cadence)
 
 
-def _run_chain(warehouse: Warehouse, snapshot_date: date | None, rows: DataFrame, label: str) -> list[Step]:
+def start_outage_tracking(warehouse: Warehouse, readings_path: str, cadence: str | None = CADENCE) -> StreamingQuery:
+    """Keep the stations' outages up to date from a folder of Parquet dock readings, which arrive in time order."""
+    readings = warehouse.spark.readStream.schema(schemas.DOCK_READINGS).parquet(readings_path, recursiveFileLookup=True)
+    return _start(warehouse, "outages", readings, lambda rows, label: [track_outages(warehouse, rows, label)], cadence)
+
+
+def _store_loads(warehouse: Warehouse, batches: Mapping[Domain, Batch], label: BatchLabel) -> list[Step]:
+    """Validate, drain and curate whole loads. Each phase waits for the tables that the next one looks things up in."""
     run_time = utc_now()
-    batches = {
-        domain: Batch.with_links(domain, rows.where(f"_domain = '{domain.name}'").select(schemas.raw(domain).names))
-        for domain in DOMAINS
-    }
-    validate = {domain: partial(validate_batch, warehouse, batch, run_time, label) for domain, batch in batches.items()}
-    curate = {domain: partial(curate_batch, warehouse, batch, label) for domain, batch in batches.items()}
-    phases = [
-        [validate[domain] for domain in DIMENSIONS],
-        [validate[RENTALS], *[curate[domain] for domain in DIMENSIONS]],
-        [curate[RENTALS]],
+    validate, drain = (partial(job, run_time=run_time) for job in (validate_batch, drain_batch))
+    phases: Sequence[Sequence[tuple[Callable[..., Step], Domain]]] = [
+        [(validate, domain) for domain in DIMENSIONS],
+        [(validate, RENTALS), *[(job, domain) for domain in DIMENSIONS for job in (drain, curate_batch)]],
+        [(drain, RENTALS), (curate_batch, RENTALS)],
     ]
-    # A micro-batch cannot be pruned by domain or column, so every step would read all of its files again.
-    rows.persist()
-    try:
-        steps = [step for jobs in phases for step in require_success(concurrently(warehouse.spark, jobs))]
-    finally:
-        rows.unpersist()
-    return steps + refresh_snapshots(warehouse, snapshot_date or run_time.date(), run_time, batch_label=label)
+    steps = []
+    with ExitStack() as held:
+        judged = {domain: held.enter_context(judged_once(batch)) for domain, batch in batches.items()}
+        for phase in phases:
+            jobs = [partial(job, warehouse, judged[name], batch_label=label) for job, name in phase if name in judged]
+            steps += require_success(concurrently(warehouse.spark, jobs))
+    return steps
 
 
 def _start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    process: Callable[[DataFrame, str], list[Step]],
+    process: Callable[[DataFrame, BatchLabel], Iterable[Step]],
     cadence: str | None,
 ) -> StreamingQuery:
+    progress = Folder(warehouse.spark, warehouse.progress_folder(name))
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query id is saved with the progress, so a replayed batch has the label it had before.
+        # The query id and the batch's offsets are saved before it runs, so a replay has the label it had before.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        require_success(process(batch, f"{query_id}-{batch_id}"))
+        first_tried = progress.modified_at(f"offsets/{batch_id}").date()
+        require_success(process(batch, BatchLabel(query_id, batch_id, first_tried)))
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", warehouse.progress_folder(name))
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", progress.path)
     return (writer.trigger(processingTime=cadence) if cadence else writer.trigger(availableNow=True)).start()

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from spokehouse import schemas
 from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS
 from spokehouse.session import prepare
+from spokehouse.sources.layouts import DailyLog, HistoryTable, KeyedTable, PartitionedTable
 from spokehouse.sources.scratch import scratch_folder
-from spokehouse.sources.table import SnapshotTable, Table
+from spokehouse.sources.table import Table
 
 
 class Warehouse:
@@ -25,46 +26,41 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
         self.tables: dict[str, Table] = {}
-        existing = existing or {}
+        existing = dict(existing or {})
 
-        def table(name: str, schema: StructType, **options) -> Table:
-            self.tables[name] = Table(spark, f"{self.root}/{name}", schema, existing=existing.get(name), **options)
-            return self.tables[name]
-
-        def snapshot(name: str, schema: StructType) -> SnapshotTable:
-            self.tables[name] = stored = SnapshotTable(spark, f"{self.root}/{name}", schema)
+        def table[T: Table](layout: type[T], name: str, schema: StructType, *column: str) -> T:
+            options = column or [existing.pop(name, None)]
+            self.tables[name] = stored = layout(spark, f"{self.root}/{name}", schema, *options)
             return stored
 
-        self.raw = {domain: table(f"raw/{domain.name}", schemas.raw(domain)) for domain in DOMAINS}
-        self.loaded_files = table("raw/loaded_files", schemas.LOADED_FILES)
-        self.rejects = table("raw/rejects", schemas.REJECTS)
-        self.ledger = table("raw/load_ledger", schemas.LOAD_LEDGER)
+        self.raw = {domain: table(Table, f"raw/{domain.name}", schemas.raw(domain)) for domain in DOMAINS}
+        self.loaded_files = table(Table, "raw/loaded_files", schemas.LOADED_FILES)
+        self.rejects = table(Table, "raw/rejects", schemas.REJECTS)
+        self.ledger = table(Table, "raw/load_ledger", schemas.LOAD_LEDGER)
 
         self.validated = {
-            domain: table(f"validated/{domain.name}", schemas.validated(domain), key=domain.id) for domain in DOMAINS
+            domain: table(KeyedTable, f"validated/{domain.name}", schemas.validated(domain), domain.id)
+            for domain in DOMAINS
         }
 
-        self.curated = {
-            domain: table(
-                f"curated/{dimension.name}",
-                schemas.versions(dimension),
-                key=dimension.surrogate_key,
-                partition_by=["is_current"],
-            )
+        self.dimensions = {
+            domain: table(HistoryTable, f"curated/{dimension.name}", schemas.versions(dimension), "is_current")
             for domain, dimension in DIMENSIONS.items()
         }
-        self.facts = self.curated[RENTALS] = table(
-            "curated/fact_rental", schemas.FACT_RENTAL, key=RENTALS.id, partition_by=["start_month"]
-        )
-        self.rental_totals = table("curated/rental_totals", schemas.RENTAL_TOTALS)
-        self.calendar = table("curated/dim_date", schemas.DIM_DATE)
-
-        self.snapshots = {name: snapshot(f"analytics/{name}", schema) for name, schema in schemas.SNAPSHOTS.items()}
-        self.audit_log = table("analytics/audit_log", schemas.AUDIT_LOG)
-
-        for name in existing:
-            if name not in self.tables or self.tables[name].key:
-                raise ValueError(f"{name!r} is not an append-only table of the warehouse")
+        self.facts = table(PartitionedTable, "curated/fact_rental", schemas.FACT_RENTAL, "start_month")
+        self.curated = {**self.dimensions, RENTALS: self.facts}
+        self.rental_totals = table(Table, "curated/rental_totals", schemas.RENTAL_TOTALS)
+        self.calendar = table(Table, "curated/dim_date", schemas.DIM_DATE)
+
+        self.snapshots = {
+            name: table(PartitionedTable, f"analytics/{name}", schema, "snapshot_date")
+            for name, schema in schemas.SNAPSHOTS.items()
+        }
+        self.outages = table(HistoryTable, "analytics/station_outages", schemas.OUTAGES, "is_open")
+        self.audit_log = table(DailyLog, "analytics/audit_log", schemas.AUDIT_LOG)
+
+        if existing:
+            raise ValueError(f"not append-only tables of the warehouse: {', '.join(existing)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, existing: Mapping[str, str] | None = None) -> Warehouse:

@@ -1,8 +1,11 @@
 """Valid raw rows that a test changes in just the columns it is about. All people and places are made up."""
 
+import csv
+import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +129,17 @@ def deliver(warehouse: Warehouse, *rows: dict) -> None:
         warehouse.raw[domain].append(raw.coalesce(1))
 
 
+def upload(landing: Path, *rows: dict) -> None:
+    """Write each row as its domain's increment file, last modified at the row's load time."""
+    landing.mkdir(exist_ok=True)
+    for row in rows:
+        (domain,) = (domain for domain in DOMAINS if set(domain.raw_columns) <= set(row))
+        path = landing / f"{domain.name}_inc.csv"
+        with open(path, "w", newline="") as file:
+            csv.writer(file).writerows([domain.raw_columns, [row[column] for column in domain.raw_columns]])
+        os.utime(path, (row["_loaded_at"].timestamp(),) * 2)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The values of one column, or the tuples of several, in ascending order with null first."""
     tuples = [tuple(row) for row in rows.selectExpr(*columns).collect()]

@@ -1,13 +1,15 @@
 """Landed files to the raw layer. The broken lines are made up for the tests."""
 
 import itertools
+import os
 from pathlib import Path
 
 from spokehouse import schemas
 from spokehouse.domains import BIKES, STATIONS
-from spokehouse.operators.records import malformed_lines, raw_records
+from spokehouse.operators.records import malformed_lines, parse_lines, raw_records
 from spokehouse.plans.audit import FAILED, PARTIAL, SKIPPED, SUCCESS
 from spokehouse.plans.ingest import ingest, loaded_files
+from spokehouse.sources import landing as landing_module
 from spokehouse.sources.landing import open_landing
 from tests.builders import frame, march, outage, values
 
@@ -49,7 +51,8 @@ def test_every_short_line_is_split_as_by_hand(spark):
     lines = frame(spark, schemas.LANDED_LINES, [(f"{n}/bikes_inc.csv", 2, march(1), t) for n, t in enumerate(texts)])
     expected = {f"{n}/bikes_inc.csv": split_by_hand(text) for n, text in enumerate(texts) if text.strip(" ")}
 
-    records = {row["_source_file"]: list(row[3:]) for row in raw_records(lines, BIKES, "load").collect()}
+    lines = parse_lines(lines.selectExpr("*", "'load' AS upload_id"))
+    records = {row["_source_file"]: list(row[3:]) for row in raw_records(lines, BIKES).collect()}
     assert records == {path: (fields + [None] * 8)[:8] for path, fields in expected.items() if fields}
     rejects = dict(values(malformed_lines(lines), "file_path", "field_count"))
     assert rejects == {path: fields and len(fields) for path, fields in expected.items() if len(fields or []) != 8}
@@ -82,6 +85,26 @@ def test_files_are_routed_loaded_once_and_their_bad_lines_kept(warehouse, tmp_pa
     assert values(loaded_files(warehouse), "file_path", "rows_loaded") == [(odd_name, 2), ("later/bikes_inc.csv", 1)]
 
 
+def test_an_overwritten_file_is_loaded_again_even_with_the_same_content(warehouse, tmp_path):
+    for day in (1, 2, 2):
+        land(tmp_path / "landing", "bikes_inc.csv", "header", f"B1,{BIKE_FIELDS}", '"open')
+        os.utime(tmp_path / "landing" / "bikes_inc.csv", (march(day).timestamp(),) * 2)
+        ingest(warehouse, str(tmp_path / "landing"), [BIKES])
+    assert values(warehouse.raw[BIKES].read(), "_loaded_at") == [march(1), march(2)]
+    assert values(warehouse.rejects.read(), "line_no") == [3, 3]
+
+
+def test_hidden_folders_are_loaded_in_bounded_steps_and_hidden_files_fail_loudly(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing_module, "FILES_PER_LOAD", 2)
+    readable = ["_late/.more/bikes_inc.csv", "_late/bikes_inc.csv", "_part=1/bikes_inc.csv"]
+    for name in [*readable, "_bikes_inc.csv", "_notes.txt"]:
+        land(tmp_path / "landing", name, "header", f"B1,{BIKE_FIELDS}")
+    *loads, failure = ingest(warehouse, str(tmp_path / "landing"), [BIKES])
+    assert [step.counts.rows_inserted for step in loads] == [2, 1]
+    assert values(warehouse.raw[BIKES].read(), "_source_file") == readable
+    assert failure.status == FAILED and str(failure).endswith("rename _bikes_inc.csv")
+
+
 def test_a_load_that_failed_halfway_is_repeated_without_doubles(warehouse, tmp_path, monkeypatch):
     land(tmp_path / "landing", "bikes_inc.csv", "header", f"B1,{BIKE_FIELDS}", '"open')
     with monkeypatch.context() as patch:

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.analytics.forecast import network_forecast
-from spokehouse.analytics.risk import RiskModel, train_risk_model
+from spokehouse.analytics.forecast import forecast_starts, network_forecast
+from spokehouse.analytics.risk import CrossFittedModel, RiskModel, train_risk_model
 from spokehouse.domains import RENTALS
 from spokehouse.plans.audit import SKIPPED
 from spokehouse.plans.curate import curate_loads
@@ -18,7 +18,7 @@ from spokehouse.queries import models
 from spokehouse.queries.common import replayed_star
 from spokehouse.session import concurrently
 from spokehouse.sources.scratch import materialized
-from tests.builders import by_domain, march, rental, station, values
+from tests.builders import by_domain, march, rental, star_of, station, values
 
 # Changes to an ordinary ride, and the rules that they trigger.
 RULE_CASES = [
@@ -130,6 +130,18 @@ def test_the_forecast_beats_last_week_and_never_sees_the_week_it_predicts(spark,
     assert [row[3] for row in blind] == pytest.approx([row[3] for row in week])
 
 
+def test_a_ride_200_days_old_still_counts_in_the_forecast(spark):
+    rides = [rental(f"R{day}", start_time=str(march(day))) for day in range(1, 17)]
+    rides.append(rental("old", start_station_id="quiet", start_time=str(march(17 - 200))))
+    week = forecast_starts(star_of(spark, rides), march(17).date())
+    assert min(values(week.where("start_station_id = 'quiet'"), "predicted_starts")) > 0
+
+
+@pytest.mark.parametrize("days", [1, 3, 9, 400])
+def test_one_method_forecasts_a_steady_network_from_a_history_of_any_length(days):
+    assert network_forecast(np.full(days, 50.0)) == pytest.approx([50] * 7)
+
+
 @pytest.mark.parametrize(("busy_days", "factor"), [(0, 1), (1, 1), (7, 5), (21, 5)])
 def test_the_network_forecast_passes_over_an_event_but_follows_a_lasting_jump(busy_days, factor):
     week = np.array([700.0, 700, 700, 700, 700, 400, 400])
@@ -170,16 +182,27 @@ def test_each_rental_lists_its_rules_beside_the_most_frequent_ones(spark, extrac
     ]
 
 
-def test_rules_and_scores_are_filled_into_the_stored_facts_once(spark, warehouse):
+def test_rules_and_scores_are_filled_into_the_stored_facts_whenever_they_change(spark, warehouse):
     curate_loads(warehouse, by_domain(spark, RULE_RIDES))
     assert tag_anomalies(warehouse).counts.rows_updated == 5
-    assert score_rentals(warehouse, RiskModel(0.0, {})).counts.rows_updated == 6
-    assert tag_anomalies(warehouse).status == score_rentals(warehouse, RiskModel(1.0, {})).status == SKIPPED
+    for newer_model in (RiskModel(1.0, {}), RiskModel(0.0, {})):
+        assert score_rentals(warehouse, newer_model).counts.rows_updated == 6
+    assert tag_anomalies(warehouse).status == score_rentals(warehouse, RiskModel(0.0, {})).status == SKIPPED
 
     facts = values(warehouse.facts.read(), "int(rental_id)", "anomaly_score", "anomaly_rules_hit")
     assert facts == [(number, 50.0, rules) for number, (_, rules) in enumerate(RULE_CASES)]
 
 
+def test_a_cross_fitted_score_does_not_depend_on_the_rentals_own_flag(spark):
+    def scores(flag: str) -> list[float]:
+        rows = [rental("R0", is_flagged=flag), *[rental(f"R{number}") for number in range(1, 9)]]
+        facts, _ = materialized(star_of(spark, rows).facts(*RENTALS.columns))
+        return [row[1] for row in sorted(facts.select("rental_id", CrossFittedModel.train(facts, 2).score()).collect())]
+
+    unknown, unflagged = scores(None), scores("false")
+    assert unknown[0] == unflagged[0] and unknown != unflagged
+
+
 def test_empty_tables_give_empty_results(spark, extract_of):
     folder = extract_of()
     queries = [

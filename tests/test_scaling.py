@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from spokehouse import schemas
 from spokehouse.analytics import kpis, reports
 from spokehouse.analytics.star import ReplayedStar, StoredStar
-from spokehouse.domains import BIKES, DIM_BIKE, DOMAINS, RENTALS
+from spokehouse.domains import BIKES, CHECKED_LINKS, DIM_BIKE, DOMAINS, LINKS, RENTALS
 from spokehouse.operators import batch as batch_module
-from spokehouse.operators import bloom
 from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.dedup import ROWS_PER_TASK
-from spokehouse.operators.joins import join_as_of, join_on_id
-from spokehouse.operators.validation import first_valid_offers, newer_than_stored, validate
+from spokehouse.operators.facts import started_on, tie_to_versions
+from spokehouse.operators.joins import join_as_of, join_on_id, rows_near
+from spokehouse.operators.validation import check_references, first_valid_offers, newer_than_stored, validate
 from spokehouse.plans.curate import curate_loads
+from spokehouse.plans.maintenance import repair_late_keys
 from spokehouse.sources.extract import Extract
-from tests.builders import bag, batch_of, by_domain, march, rental, station, values
+from tests.builders import bag, batch_of, bike, by_domain, frame, march, rental, station, values
 from tests.extracts import awkward_tables
 
 
@@ -87,13 +88,50 @@ def test_daily_snapshots_prune_the_stored_facts_and_versions(spark, warehouse, p
     assert "EqualTo(date_sk,20250302)" in plan
 
 
-def test_a_full_bloom_filter_keeps_every_match_and_few_other_rows(spark, monkeypatch):
-    capacity = 1024 * bloom.CAPACITY // bloom.WORDS
-    monkeypatch.setattr(bloom, "WORDS", 1024)
-    rows = spark.range(200_000).selectExpr("id", "string(nullif(id, 0)) AS name", f"id < {capacity} AS wanted")
-    kept = dict(bloom.possible_matches(rows, rows.where("wanted").select("name")).groupBy("wanted").count().collect())
-    assert kept[True] == capacity
-    assert kept[False] < (200_000 - kept[True]) / 5
+def wide_exchanges(rows: DataFrame, capsys) -> int:
+    rows.explain("formatted")
+    return len(re.findall(r"\) Exchange\nInput.*device_info", capsys.readouterr().out))
+
+
+def test_wide_rental_rows_are_not_shuffled_for_their_lookups(spark, even_star, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    rentals, versions = even_star.batches[RENTALS], {link: even_star.versions(link.dimension) for link in LINKS}
+    known = {link: validate(even_star.batches[link.domain]) for link in CHECKED_LINKS}
+    # Both are the one shuffle by rental id, which the lookups read a second time.
+    assert wide_exchanges(check_references(validate(rentals), known, rentals.profile), capsys) == 2
+    assert wide_exchanges(tie_to_versions(even_star.facts(*RENTALS.columns), versions, rentals.profile), capsys) == 2
+
+
+def test_an_id_with_very_many_versions_costs_linear_work(spark):
+    validity = "timestamp_seconds(id) AS effective_from", "timestamp_seconds(id + 1) AS effective_to"
+    versions = spark.range(200_000).selectExpr("'B' AS bike_id", "id AS version", *validity)
+    rides = spark.range(200_000).selectExpr("id AS rental_id", "'B' AS bike_id", "timestamp_seconds(id + 0.5) AS time")
+    # Comparing each ride with each version would take forty billion steps.
+    assert join_as_of(rides, {"bike_id": versions}, "time", Profile()).where("version = rental_id").count() == 200_000
+
+
+def test_a_batch_of_serial_ids_is_looked_up_by_ranges_that_parquet_can_skip_on(spark, tmp_path, plan_of):
+    spark.range(900_000).selectExpr("concat('R', nullif(id, 5) + 1000000) AS id").write.parquet(f"{tmp_path}/ids")
+    stored = spark.read.parquet(f"{tmp_path}/ids")
+    near = rows_near(stored, frame(spark, "id string", [("R1899999",), ("R1010001",), ("",), (None,)]))
+    assert near.count() == 20_001 and "StringStartsWith(id,R189)" in plan_of(near)
+    assert rows_near(stored, stored).count() == 900_000
+
+
+def test_current_versions_are_stored_apart_from_all_that_were_ever_closed(spark, warehouse):
+    for day in (1, 2, 3):
+        curate_loads(warehouse, by_domain(spark, [bike(loaded=march(day), battery_level=str(day))]))
+    files = [file for file in warehouse.curated[BIKES].read().inputFiles() if "is_current=true" in file]
+    assert values(spark.read.parquet(*files), "battery_level") == [3]
+
+
+def test_a_repair_rewrites_only_its_months_and_leaves_reads_without_a_join(spark, warehouse, plan_of):
+    rentals = [rental("R0", start_time="2025-01-05 08:00:00"), rental(end_station_id="S2")]
+    curate_loads(warehouse, by_domain(spark, [station(), *rentals, station("S2", march(5))]))
+    assert repair_late_keys(warehouse).counts.rows_processed == 1
+    plan = plan_of(warehouse.facts.read().where(started_on(march(2).date())))
+    assert "Join" not in plan and re.search(r"PartitionFilters: \[[^]]*start_month#\d+ = 202503", plan)
+    assert values(warehouse.facts.read(), "rental_id", "end_station_from") == [("R0", march(1)), ("R1", march(5))]
 
 
 def test_the_profile_finds_hot_ids_and_admits_when_there_are_too_many(spark, skewed_rentals, monkeypatch):
@@ -121,7 +159,9 @@ def test_hot_ids_are_thinned_before_the_shuffle_without_changing_the_result(spar
         assert bag(offers) == expected
 
 
-def test_joins_spread_hot_ids_over_all_tasks_and_match_each_row_once(spark, skewed_rentals, set_conf):
+@pytest.mark.parametrize("listed", [1000, 0])
+def test_joins_spread_hot_ids_listed_or_not_and_match_rows_once(spark, skewed_rentals, set_conf, monkeypatch, listed):
+    monkeypatch.setattr(batch_module, "MAX_HOT_IDS", listed)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     set_conf("spark.sql.adaptive.enabled", False)
     set_conf("spark.sql.shuffle.partitions", 16)
@@ -134,8 +174,9 @@ def test_joins_spread_hot_ids_over_all_tasks_and_match_each_row_once(spark, skew
         "if(version < 4, effective_from + INTERVAL 150 SECONDS, NULL) AS effective_to",
     )
     rides = skewed_rentals.selectExpr("*", "3 * unix_seconds(_loaded_at) - 998 AS at", "timestamp_seconds(at) AS time")
+    as_of = join_as_of(rides, {"user_id": versions}, "time", profile)
     joins = {
-        "if(at >= 100, least((at - 100) DIV 150, 4), NULL)": join_as_of(rides, versions, "user_id", "time", profile),
+        "if(at >= 100, least((at - 100) DIV 150, 4), NULL)": as_of,
         "0": join_on_id(rides, versions.where("version = 0"), "user_id", profile),
     }
     for expected, joined in joins.items():

@@ -3,15 +3,15 @@ from dataclasses import replace
 import pytest
 
 from spokehouse.analytics import kpis
-from spokehouse.analytics.star import EarlierStar, LiveStar, StoredStar
-from spokehouse.domains import DOMAINS
+from spokehouse.analytics.star import EarlierStar, LiveStar, ReplayedStar, StoredStar
+from spokehouse.domains import DIM_STATION, DOMAINS, STATIONS
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import FAILED, SUCCESS, require_success
 from spokehouse.plans.curate import curate_loads
 from spokehouse.plans.maintenance import tag_anomalies
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
 from spokehouse.warehouse import Warehouse
-from tests.builders import bag, bike, by_domain, march, outage, rental, star_of, station, user, values
+from tests.builders import bag, batch_of, bike, by_domain, march, outage, rental, star_of, station, user, values
 from tests.extracts import awkward_tables
 
 
@@ -43,6 +43,12 @@ def test_availability_counts_the_starts_of_the_current_version_and_may_be_negati
     assert availability(by_id=True)[0] == ("S1", -100.0, -2.0, 4.0)
 
 
+def test_a_replayed_star_takes_the_keys_of_a_stored_dimension(spark, curated):
+    star = ReplayedStar(spark, [batch_of(spark, [rental()])], {STATIONS: curated.curated[STATIONS]})
+    keys = values(kpis.station_availability(star, march(2).date()), "station_id", "station_sk")
+    assert keys == values(StoredStar(curated).current(DIM_STATION), "station_id", "station_sk")
+
+
 def test_engagement_reaches_back_30_whole_days_and_forgets_earlier_versions(spark):
     riders = [user("in time"), user("too early"), user("moved"), user("moved", march(9), city="Elsewhere")]
     rentals = [

@@ -3,14 +3,32 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spokehouse.domains import BIKES, RENTALS
+from spokehouse import schemas
+from spokehouse.domains import BIKES, DOMAINS, LINKS, RENTALS
+from spokehouse.plans.chain import run_from_landing
+from spokehouse.plans.validate import pending_raw
 from spokehouse.streaming import jobs
-from spokehouse.streaming.jobs import UNTIL_CAUGHT_UP, start_chain, start_curation, start_ingestion, start_validation
-from tests.builders import bike, deliver, march, outage, rental, station, values
+from spokehouse.streaming.jobs import (
+    UNTIL_CAUGHT_UP,
+    start_chain,
+    start_curation,
+    start_ingestion,
+    start_outage_tracking,
+    start_pipeline,
+    start_validation,
+)
+from spokehouse.warehouse import Warehouse
+from tests.builders import bag, bike, deliver, frame, march, outage, rental, station, upload, user, values
 
 
 def heads(warehouse) -> dict[str, int]:
-    return {name: table.head() for name, table in warehouse.tables.items()}
+    commits = {name: table.head() for name, table in warehouse.tables.items()}
+    return commits | {"log": warehouse.audit_log.read().count()}
+
+
+def crash_after(steps):
+    """Fails after a batch is stored and before the stream has saved its progress."""
+    outage(list(steps))
 
 
 def test_ingestion_takes_each_file_once_across_restarts(warehouse, tmp_path):
@@ -47,11 +65,10 @@ def test_a_batch_that_is_replayed_after_a_crash_changes_nothing(warehouse, monke
     rows = [bike(loaded=march(day), battery_level=level) for day, level in [(1, "10"), (2, "20"), (3, "10")]]
     deliver(warehouse, *(rows if domain == BIKES else [rental()]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        # Fails after the batch is stored and before the stream has saved its progress.
-        patch.setattr(jobs, "require_success", outage)
+        patch.setattr(jobs, "require_success", crash_after)
         start(warehouse, domain, UNTIL_CAUGHT_UP).awaitTermination()
     before = heads(warehouse)
-    assert warehouse.audit_log.head() == 1
+    assert before["log"] == 1
 
     restarted = start(warehouse, domain, UNTIL_CAUGHT_UP)
     restarted.awaitTermination()
@@ -65,12 +82,65 @@ def test_the_chain_stops_at_a_failure_catches_up_and_then_rests(warehouse, monke
 
     deliver(warehouse, station(), rental())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up outage"):
-        patch.setattr(warehouse.tables["curated/dim_station"], "upsert", outage)
+        patch.setattr(warehouse.tables["curated/dim_station"], "advance", outage)
         catch_up()
     assert warehouse.facts.head() == 0
 
     catch_up()
     assert values(warehouse.snapshots["kpi_station_availability"].read(), "avg_docks_free") == [1.0]
+    assert values(warehouse.audit_log.read().where("operation = 'TRUNCATE_RAW'"), "domain") == ["rentals", "stations"]
+    assert all(pending_raw(warehouse, domain).isEmpty() for domain in DOMAINS)
+    before = heads(warehouse)
+    catch_up()
+    assert heads(warehouse) == before
+
+
+def test_uploads_give_the_same_star_as_a_batch_run_although_rentals_came_first(spark, warehouse, tmp_path):
+    def catch_up():
+        start_pipeline(warehouse, f"{tmp_path}/landing", UNTIL_CAUGHT_UP, clock=lambda: march(2, 23)).awaitTermination()
+
+    later = {"loaded": march(2, 13)}
+    upload(tmp_path / "landing", rental(), station(**later), bike(**later), user(**later))
+    in_batch = Warehouse(spark, str(tmp_path / "batch"))
+    run_from_landing(in_batch, str(tmp_path / "landing"), march(2, 23))
+    catch_up()
+
+    assert values(warehouse.facts.read(), *[link.version_start for link in LINKS]) == [(march(2, 23),) * 4]
+    for name in ["curated/fact_rental", *(f"analytics/{snapshot}" for snapshot in warehouse.snapshots)]:
+        assert bag(warehouse.tables[name].read()) == bag(in_batch.tables[name].read())
+    assert all(pending_raw(warehouse, domain).isEmpty() for domain in DOMAINS)
     before = heads(warehouse)
     catch_up()
     assert heads(warehouse) == before
+
+
+def test_adopted_rows_are_taken_in_by_the_pipeline_and_refused_by_a_stream_of_commits(spark, tmp_path, extract_of):
+    adopted = {"raw/bikes": f"{extract_of(raw_bikes=[bike()])}/raw_bikes.parquet"}
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), adopted)
+    with pytest.raises(ValueError, match="existing data"):
+        start_chain(warehouse)
+    upload(tmp_path / "landing")
+    start_pipeline(warehouse, str(tmp_path / "landing"), UNTIL_CAUGHT_UP).awaitTermination()
+    assert values(warehouse.curated[BIKES].read(), "bike_id") == ["B1"]
+
+
+def test_a_backlog_is_drained_in_bounded_batches_of_whole_loads(warehouse):
+    loads = {1: "12", 2: "3", 3: "4567", 4: "8"}
+    deliver(warehouse, *[bike(loaded=march(day), battery_level=level) for day, own in loads.items() for level in own])
+    start_curation(warehouse, BIKES, UNTIL_CAUGHT_UP, batch_rows=3).awaitTermination()
+    assert [rows for _, rows in values(warehouse.audit_log.read(), "started_at", "rows_processed")] == [3, 4, 1]
+    assert values(warehouse.curated[BIKES].read(), "battery_level") == [2, 3, 7, 8]
+
+
+def test_an_outage_stays_open_across_batches_and_a_replay_counts_no_reading_twice(warehouse, tmp_path, monkeypatch):
+    def report(*stocks: tuple[int, int, int]):
+        rows = [("S1", march(day), bikes, docks) for day, bikes, docks in stocks]
+        frame(warehouse.spark, schemas.DOCK_READINGS, rows).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+        start_outage_tracking(warehouse, f"{tmp_path}/in", UNTIL_CAUGHT_UP).awaitTermination()
+        return values(warehouse.outages.read(), "started_at", "ended_at", "state", "readings")
+
+    assert report((1, 0, 9), (1, 1, 0), (2, 0, 9)) == [(march(1), march(2), "full", 1), (march(2), None, "empty", 1)]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(jobs, "require_success", crash_after)
+        report((3, 0, 8), (4, -1, 8))
+    assert report((5, 0, 9), (6, 2, 7))[1:] == [(march(2), march(6), "empty", 3)]

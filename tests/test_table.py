@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,11 +7,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from spokehouse.operators import bloom
-from spokehouse.sources import table as table_module
+from spokehouse.sources import layouts
+from spokehouse.sources.folder import Folder
+from spokehouse.sources.layouts import DailyLog, HistoryTable, KeyedTable, PartitionedTable
 from spokehouse.sources.scratch import scratch_folder
-from spokehouse.sources.table import SnapshotTable, Table
-from tests.builders import frame, values
+from spokehouse.sources.table import Table
+from tests.builders import frame, march, outage, values
 
 
 def changes(spark, *rows):
@@ -18,8 +20,8 @@ def changes(spark, *rows):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a layer, too" / "things"), changes(spark).drop("_is_update").schema, key="id")
+def table(spark, tmp_path) -> KeyedTable:
+    return KeyedTable(spark, str(tmp_path / "a layer, too" / "things"), changes(spark).drop("_is_update").schema, "id")
 
 
 def test_upserts_replace_by_key_and_readers_keep_their_state(spark, table):
@@ -44,11 +46,11 @@ def test_replacing_supersedes_earlier_commits_but_removes_none(spark, table):
 def test_the_commit_that_holds_a_position_is_never_offered_for_expiry(spark, table, tmp_path):
     source = Table(spark, str(tmp_path / "raw" / "things"), table.schema)
     for _ in range(2):
-        source.append_record({"id": "a"})
-        table.append_record({"id": "a"}, source.position_label())
+        source.append(changes(spark, ("a", 1, False)))
+        table.append(changes(spark), source.position_label())
     table.replace(table.read())
 
-    assert table.covers(source) == 2
+    assert table.covers(source.name) == 2
     assert table.superseded_folders() == [f"{table.path}/{table.commits()[0].folder_name}"]
 
 
@@ -71,28 +73,49 @@ def test_a_retried_task_is_stored_and_counted_once(spark, table):
     assert table.read().count() == 100
 
 
-def test_a_small_batch_filters_a_large_table_and_a_large_one_does_not(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MIN_BYTES_TO_FILTER", 0)
-    monkeypatch.setattr(table_module, "MIN_BYTES_PER_ID", 0)
-    table.upsert(changes(spark, ("a", 1, False), ("b", 1, False), (None, 1, False)))
-    table.upsert(changes(spark, ("a", 2, True)))
-    ids = frame(spark, "id string", [("a",), ("a",), (None,)])
+def test_a_write_that_overlaps_a_compaction_stays(spark, table):
+    def write_meanwhile(rows):
+        table.upsert(changes(spark, ("a", 3, True), ("c", 3, False)))
+        return rows
 
-    assert values(table.read_for(ids, at_most=3), "id", "value") == [(None, 1), ("a", 2)]
-    assert table.read_for(ids, at_most=bloom.CAPACITY + 1).count() == 3
+    table.upsert(changes(spark, ("a", 1, False), ("b", 1, False)))
+    table.upsert(changes(spark, ("b", 2, True)))
+    assert table.compact(write_meanwhile) == 2
+    assert values(table.read(), "id", "value") == [("a", 3), ("b", 2), ("c", 3)]
+    assert values(table.read(after=2), "id") == ["a", "c"]
+
+
+def test_the_open_rows_of_a_history_are_replaced_even_by_none(spark, tmp_path):
+    rows = frame(spark, "id string, is_open boolean", [("a", True), ("b", False)])
+    table = HistoryTable(spark, str(tmp_path / "history"), rows.schema, "is_open")
+    table.advance(rows, based_on=0)
+    table.advance(frame(spark, rows.schema, [("a", False)]), based_on=1)
+    assert values(table.read(), "id", "is_open") == [("a", False), ("b", False)]
+
+
+def test_the_log_lists_nothing_to_add_an_entry_and_keeps_each_once(spark, table, tmp_path, monkeypatch):
+    log = DailyLog(spark, str(tmp_path / "log"), table.schema)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "glob", outage)
+        for day, name in [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "c")]:
+            patch.setattr(layouts, "utc_now", partial(march, day))
+            log.add({"id": name, "value": day}, name, first_tried=march(1).date())
+    assert log.gather(before=march(3).date()) == 2
+    assert values(log.read(), "id", "value") == [("a", 1), ("b", 2), ("c", 3)]
+    assert [Path(folder).name for folder in log.superseded_folders()] == ["day=20250301", "day=20250302"]
 
 
 def test_a_snapshot_replaces_its_own_dates_only(spark, tmp_path):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     rows = frame(spark, "snapshot_date date, value int", [(first, 1), (second, 1), (second, 1), (third, 1)])
-    table = SnapshotTable(spark, str(tmp_path / "analytics" / "daily"), rows.schema)
-    table.replace_dates(rows, [first, second, third])
-    table.replace_dates(frame(spark, rows.schema, [(third, 2)]), [second, third])
+    table = PartitionedTable(spark, str(tmp_path / "analytics" / "daily"), rows.schema, "snapshot_date")
+    table.overwrite(rows, [first, second, third])
+    table.overwrite(frame(spark, rows.schema, [(third, 2)]), [second, third])
 
     assert values(table.read(), "snapshot_date", "value") == [(first, 1), (third, 2)]
     assert values(table.latest(), "value") == [2]
-    assert table.superseded_folders() == []
-    table.replace_dates(rows.limit(0), [first])
+    assert [Path(folder).name[-10:] for folder in table.superseded_folders()] == [str(second), str(third)]
+    table.overwrite(rows.limit(0), [first])
     assert len(table.superseded_folders()) == 1
 
 

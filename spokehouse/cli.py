@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse import schemas
 from spokehouse.analytics import catalog
-from spokehouse.analytics.risk import train_risk_model
+from spokehouse.analytics.risk import CrossFittedModel
 from spokehouse.functions.times import in_utc, utc_now
 from spokehouse.governance import read_as, register_views
 from spokehouse.operators.days import load_days
 from spokehouse.plans import maintenance
-from spokehouse.plans.audit import FAILED, Step
+from spokehouse.plans.audit import Step, any_failed
 from spokehouse.plans.chain import run_chain, run_from_landing
 from spokehouse.plans.curate import curate_loads, curate_validated, rebuild_calendar
 from spokehouse.plans.ingest import ingest
+from spokehouse.plans.repair import StarRepair
 from spokehouse.plans.snapshots import backfill_snapshots, refresh_snapshots
 from spokehouse.plans.validate import validate_all
 from spokehouse.session import build_session
-from spokehouse.streaming.jobs import CADENCE, UNTIL_CAUGHT_UP, start_chain, start_ingestion
+from spokehouse.sources.extract import Extract
+from spokehouse.streaming.jobs import CADENCE, UNTIL_CAUGHT_UP, start_outage_tracking, start_pipeline
 from spokehouse.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], Sequence[Step]]
@@ -36,14 +38,14 @@ def _run(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
 
 
 def _stream(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
-    """Run ingestion and the chain as streams."""
-    if args.until_caught_up:
-        start_ingestion(warehouse, args.landing, UNTIL_CAUGHT_UP).awaitTermination()
-        start_chain(warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    else:
-        start_ingestion(warehouse, args.landing, args.cadence)
-        start_chain(warehouse, args.cadence)
-        warehouse.spark.streams.awaitAnyTermination()
+    """Watch the landing area and run the whole chain on what arrives."""
+    start_pipeline(warehouse, args.landing, args.cadence, args.date).awaitTermination()
+    return []
+
+
+def _outages(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
+    """Follow a folder of dock readings and keep the stations' outages up to date."""
+    start_outage_tracking(warehouse, args.readings, args.cadence).awaitTermination()
     return []
 
 
@@ -83,9 +85,14 @@ def _repair_keys(warehouse: Warehouse, _: argparse.Namespace) -> list[Step]:
     return [maintenance.repair_late_keys(warehouse)]
 
 
+def _repair_star(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
+    """Mend the star schema of an earlier installation, and quarantine what cannot be mended."""
+    return StarRepair(warehouse, Extract(warehouse.spark, args.legacy).legacy_star()).run()
+
+
 def _score(warehouse: Warehouse, _: argparse.Namespace) -> list[Step]:
-    """Fill the facts' anomaly rules and learned risk scores."""
-    model = train_risk_model(warehouse.facts.read())
+    """Fill the facts' anomaly rules, and renew each one's risk score by a model that never saw its flag."""
+    model = CrossFittedModel.train(warehouse.facts.read())
     return [maintenance.tag_anomalies(warehouse), maintenance.score_rentals(warehouse, model)]
 
 
@@ -105,7 +112,7 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
     """Print or export a dashboard report as a role sees it."""
-    return _present(catalog.report(warehouse, args.name, args.role), args)
+    return _present(catalog.report(warehouse, args.name, args.role, args.date), args)
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> list[Step]:
@@ -142,15 +149,17 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     run, snapshots = command("run", _run), command("snapshots", _snapshots)
+    stream, outages = command("stream", _stream), command("outages", _outages)
     run.add_argument("--landing", help="folder of CSV files, or a .parquet archive of their lines")
     snapshots.add_argument("--backfill", action="store_true")
-    for options in (run, snapshots):
+    for options in (run, stream, snapshots):
         options.add_argument("--date", type=date.fromisoformat, help="snapshot date; default: that of the run")
 
-    stream = command("stream", _stream)
     stream.add_argument("landing")
-    stream.add_argument("--cadence", default=CADENCE)
-    stream.add_argument("--until-caught-up", action="store_true")
+    outages.add_argument("readings")
+    for options in (stream, outages):
+        options.add_argument("--cadence", default=CADENCE)
+        options.add_argument("--until-caught-up", dest="cadence", action="store_const", const=UNTIL_CAUGHT_UP)
 
     command("ingest", _ingest).add_argument("landing")
     command("validate", _validate)
@@ -159,12 +168,14 @@ def build_parser() -> argparse.ArgumentParser:
     curate.add_argument("--strict-references", action="store_true", help="leave out rentals with unknown ids")
     command("calendar", _calendar).add_argument("--holidays", help="Parquet table with a holiday_date column")
     command("repair-keys", _repair_keys)
+    command("repair-star", _repair_star).add_argument("legacy", help="folder with the four legacy_*.parquet tables")
     command("score", _score)
     command("compact", _compact).add_argument("--min-commits", type=int, default=2)
 
     show, report, sql = command("show", _show), command("report", _report), command("sql", _sql)
     show.add_argument("table", help="for example curated/dim_user")
     report.add_argument("name", choices=catalog.names(), metavar="NAME", help="one of %(choices)s")
+    report.add_argument("--date", type=date.fromisoformat, help="for a report on one day; default: today")
     sql.add_argument("query", help="for example: SELECT count(*) FROM curated_fact_rental")
     for options in (show, report, sql):
         options.add_argument("--role", required=True)
@@ -178,4 +189,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     steps = args.action(Warehouse(spark or build_session(), args.warehouse, dict(args.adopt)), args)
     for step in steps:
         print(step)
-    return int(any(step.status == FAILED for step in steps))
+    return int(any_failed(steps))

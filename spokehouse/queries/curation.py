@@ -8,13 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse import schemas
 from spokehouse.analytics.quality import load_outcomes
 from spokehouse.domains import BIKES, DIMENSIONS, DOMAINS, LINKS, RENTALS, STATIONS, USERS, Domain
+from spokehouse.functions.times import instant_sql
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.curate import curate_validated, rebuild_calendar
 from spokehouse.plans.ingest import ingest
 from spokehouse.plans.maintenance import repair_late_keys
+from spokehouse.plans.repair import StarRepair
 from spokehouse.plans.validate import validate_all
 from spokehouse.queries.common import LANDED_RUN_TIME, curated_warehouse
 from spokehouse.session import concurrently
@@ -70,7 +73,7 @@ def merge_landed_dimensions(spark: SparkSession, data_dir: str, run_time: dateti
     """Merge the landed station, bike and rider files into the stored dimensions; the versions closed and inserted."""
     written = _merge_landed(Extract(spark, data_dir), list(DIMENSIONS), list(DIMENSIONS), run_time)
     return union_all(
-        versions.selectExpr(
+        versions.where(f"NOT is_current OR effective_from = {instant_sql(run_time)}").selectExpr(
             f"'{domain.name}' AS domain",
             f"{domain.id} AS entity_id",
             "if(is_current, 'inserted', 'closed') AS action",
@@ -101,6 +104,20 @@ def late_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the star schema of an earlier installation; the keys and validity of every row that remains."""
+    repair = StarRepair(Warehouse.scratch(spark), Extract(spark, data_dir).legacy_star())
+    require_success(repair.run())
+
+    def listed(domain: Domain, key: str, *columns: str) -> DataFrame:
+        name = f"'legacy_{schemas.curated_name(domain)}' AS table_name"
+        return repair.repaired[domain].read().selectExpr(name, f"{key} AS sk", f"{domain.id} AS entity_id", *columns)
+
+    validity = ["effective_from", "effective_to", "is_current"]
+    versions = [listed(domain, dimension.surrogate_key, *validity) for domain, dimension in DIMENSIONS.items()]
+    return union_all([*versions, listed(RENTALS, "rental_sk", *[link.surrogate_key for link in LINKS], "date_sk")])
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored calendar for 2020 to 2030, with the extract's holidays."""
     warehouse = Warehouse.scratch(spark)

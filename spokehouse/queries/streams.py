@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.analytics.kpi_reports import headline
+from spokehouse.analytics.run_report import run_report
 from spokehouse.domains import BIKES, DIMENSIONS, DOMAINS, LINKS, RENTALS
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.frames import union_all
@@ -19,7 +20,7 @@ from spokehouse.queries.common import CLOSING_DATE, curated_warehouse, stored_sn
 from spokehouse.queries.validation import BOOKKEEPING_COLUMNS
 from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
-from spokehouse.streaming.backfill import backfill_landing, backfill_raw
+from spokehouse.streaming.backfill import backfill_landing, backfill_raw, backfill_readings, backfill_uploads
 from spokehouse.streaming.jobs import start_chain, start_curation, start_validation
 from spokehouse.warehouse import Warehouse
 
@@ -72,7 +73,23 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str, day: date = CLOSING_D
     extract, warehouse = Extract(spark, data_dir), Warehouse.scratch(spark)
     history = {domain: extract.raw(domain) for domain in DOMAINS}
     backfill_raw(warehouse, history, partial(start_chain, warehouse, snapshot_date=day))
-    if not warehouse.audit_log.head():
+    if not any(table.head() for table in warehouse.raw.values()):
         # Without a single raw row the stream never fires, yet the day still has its snapshots.
         require_success(refresh_snapshots(warehouse, day, utc_now()))
     return headline(stored_snapshots(warehouse), day)
+
+
+def stream_uploads_to_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a stored warehouse running from the landed files, day by day; what each day's run did and measured."""
+    extract = Extract(spark, data_dir)
+    warehouse = curated_warehouse(extract)
+    stored = concurrently(spark, [extract.batch(domain).measured for domain in DOMAINS])
+    run_times = backfill_uploads(warehouse, extract.landed_lines(), max(batch.profile.last_load for batch in stored))
+    return run_report(warehouse, run_times)
+
+
+def stream_station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the dock readings as a stream; each time a station ran empty, full or closed, and when that ended."""
+    warehouse = Warehouse.scratch(spark)
+    backfill_readings(warehouse, Extract(spark, data_dir).dock_readings())
+    return warehouse.outages.read().drop("is_open")

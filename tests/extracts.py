@@ -18,6 +18,8 @@ SCHEMAS = {
     "load_ledger": schemas.LOAD_LEDGER,
     "audit_log": schemas.AUDIT_LOG,
     "holidays": schemas.HOLIDAYS,
+    "dock_readings": schemas.DOCK_READINGS,
+    **{f"legacy_{name}": schema for name, schema in schemas.LEGACY.items()},
 }
 
 # All domains share these load times, so that versions and rentals often arrive at the same instant.
@@ -92,7 +94,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     days = [date(2025, 3, 15), date(2025, 3, 31), date(2025, 3, 31), date(2019, 1, 1), None]
     tables["holidays"] = [{"holiday_date": day, "holiday_name": dice.choice(["Fair", None])} for day in days]
-    return tables
+    return tables | {"dock_readings": _awkward_readings(dice)} | _awkward_legacy_star(dice)
 
 
 def _awkward_id(dice: random.Random, prefix: str, count: int) -> str | None:
@@ -151,3 +153,30 @@ def _awkward_files(dice: random.Random) -> list[dict]:
             lines += listed * dice.choice([1, 2])
     dice.shuffle(lines)
     return lines
+
+
+def _awkward_readings(dice: random.Random) -> list[dict]:
+    times, counts = [None, *(march(18) + timedelta(hours=5 * step) for step in range(40))], [0, 0, 0, 1, 9, -1, None]
+    stations = ["S1", "S1", "s1", "", None]
+    rows = [(dice.choice(stations), dice.choice(times), *dice.choices(counts, k=2)) for _ in range(400)]
+    return [dict(zip(schemas.DOCK_READINGS.names, row, strict=True)) for row in rows]
+
+
+def _awkward_legacy_star(dice: random.Random) -> dict[str, list[dict]]:
+    def value(column: str, data_type: str):
+        choices = {
+            "bigint": range(-5, 150),
+            "string": ["", "A", "a", *map(str, range(40 if column == "rental_id" else 5))],
+            "timestamp": LOADS[:4],
+            "boolean": [True, False],
+            "int": [20230301, 20230230, 19700101, 20301231, 0],
+            "double": [1.5, 2.0],
+        }
+        return dice.choice([*choices[data_type], None])
+
+    tables = {}
+    for name, schema in schemas.LEGACY.items():
+        rows = [{field.name: value(field.name, field.dataType.simpleString()) for field in schema} for _ in range(70)]
+        rows = [row | {schema.names[0]: dice.randrange(150)} for row in rows]
+        tables[f"legacy_{name}"] = rows + rows[:10]
+    return tables

@@ -1,17 +1,15 @@
 """A day in the life of an installation, from the command line."""
 
-import csv
 from functools import partial
 
 import pytest
 
 from spokehouse.analytics import catalog
 from spokehouse.cli import main
-from spokehouse.domains import DOMAINS
 from spokehouse.session import concurrently
 from spokehouse.sources.table import Table
 from spokehouse.warehouse import Warehouse
-from tests.builders import bike, march, outage, rental, station, user, values
+from tests.builders import bike, march, outage, rental, station, upload, user, values
 from tests.extracts import write_extract
 
 
@@ -19,9 +17,7 @@ from tests.extracts import write_extract
 def installation(spark, tmp_path_factory):
     """A warehouse that has taken in one file of each domain, and its landing folder."""
     landing, root = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("warehouse"))
-    for domain, row in zip(DOMAINS, [station(), bike(), user(), rental()], strict=True):
-        with open(landing / f"{domain.name}_master.csv", "w", newline="") as file:
-            csv.writer(file).writerows([domain.raw_columns, [row[column] for column in domain.raw_columns]])
+    upload(landing, station(), bike(), user(), rental())
     assert main([root, "--run-time", "2025-03-02T23:00", "run", "--landing", str(landing)], spark) == 0
     return Warehouse(spark, root), str(landing)
 
@@ -50,11 +46,14 @@ def test_tables_reports_and_sql_are_served_by_role(spark, installation, capsys,
 
 def test_every_report_runs_on_a_stored_warehouse(spark, installation):
     def is_empty(name: str) -> bool:
-        return not catalog.report(installation[0], name, "OPS_NORTH").collect()
+        return not catalog.report(installation[0], name, "PIPELINE", march(2).date()).collect()
 
     outcomes = concurrently(spark, [partial(is_empty, name) for name in catalog.names()])
     empty = {name for name, outcome in zip(catalog.names(), outcomes, strict=True) if outcome}
-    assert empty == {"flagged_rentals", "bike_version_history", "bikes_needing_attention", "low_availability_stations"}
+    nothing_wrong = {"flagged_rentals", "bikes_needing_attention", "orphan_references", "ignored_corrections"}
+    assert empty == nothing_wrong | {"dq_flag_counts", "bike_version_history", "low_availability_stations"}
+    with pytest.raises(PermissionError):
+        catalog.report(installation[0], "cast_profile", "OPS_NORTH")
 
 
 def test_a_failed_step_shows_in_the_output_and_the_exit_code(spark, tmp_path, capsys, monkeypatch):

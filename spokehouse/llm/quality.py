@@ -25,6 +25,7 @@ EXAMPLE_CHARACTERS = 8192
 
 _DICTIONARY_BYTES = 32 << 10
 _LEVEL = 3
+_TRAINING_SAMPLES = 16
 # A long text would soon be its own dictionary, so every text is compressed in chunks of at most this size.
 _CHUNK_BYTES = 1024
 # Each text counts as if it began with this much typical text, so that a few bytes cannot decide a score.
@@ -65,27 +66,27 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``docs`` whose ``doc_id`` has a ``quality`` of 1 (good) or 0 (bad) in ``labels``.
 
-    The sample is bounded: at most ``examples_per_class`` documents of each label, and of each at most
-    ``example_characters``. Half builds the dictionaries. The other half fits the curve, weighted to the shares of
-    the labels. Other labels and null texts are ignored. Without examples of both kinds, every text gets the same score.
+    The sample is bounded: at most ``examples_per_class`` documents of each label, and of a long one a stretch of
+    ``example_characters`` from anywhere in it. Half builds the dictionaries. The other half fits the curve, weighted
+    to the shares of the labels. Other labels and null texts are ignored. Without examples of both kinds, every text
+    gets the same score.
     """
     labels = labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)").distinct()
     labelled = dict(labels.groupBy("quality").count().collect())
     bad, good = (bounded_sample(labels.where(f"quality = {label}"), "doc_id", examples_per_class) for label in (0, 1))
+    start = f"int(pmod(xxhash64(text), greatest(length(text) - {example_characters}, 0) + 1)) + 1"
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(good.union(bad)), "doc_id")
         .where("text IS NOT NULL")
         .groupBy("doc_id", "quality")
-        .agg(F.expr(f"binary(max(left(text, {example_characters}))) AS text"))
+        .agg(F.expr(f"binary(max(substr(text, {start}, {example_characters}))) AS text"))
         .selectExpr("xxhash64(text) AS draw", "quality", "text")
     )
     # Sorted by the hash of the text, so that copies fall into the same half.
     sample = sorted(sample.collect())
     bad, good = ([bytes(text) for _, quality, text in sample if quality == label] for label in (0, 1))
-    model = QualityModel(*(_dictionary(texts[: len(texts) // 2]) for texts in (good, bad)))
-    good_share = (labelled.get(1, 0) + 1) / (sum(labelled.values()) + 2)
-    return _calibrated(model, good[len(good) // 2 :], bad[len(bad) // 2 :], good_share)
+    return _fitted(good, bad, good_share=(labelled.get(1, 0) + 1) / (sum(labelled.values()) + 2))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -109,19 +110,31 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return F.arrow_udf(score, "double")(docs["text"])
 
 
-def _chunks(text: bytes) -> Iterator[bytes]:
+def _fitted(good: Sequence[bytes], bad: Sequence[bytes], good_share: float) -> QualityModel:
+    first_good, first_bad = good[: len(good) // 2], bad[: len(bad) // 2]
+    model = QualityModel(_dictionary(first_good, first_bad), _dictionary(first_bad, first_good))
+    return _calibrated(model, good[len(first_good) :], bad[len(first_bad) :], good_share)
+
+
+def _chunks(text: bytes, at_least: int = 0) -> Iterator[bytes]:
     """The whole text in the fewest chunks of about equal size."""
-    count = math.ceil(len(text) / _CHUNK_BYTES)
+    count = max(math.ceil(len(text) / _CHUNK_BYTES), at_least)
     return (text[len(text) * index // count : len(text) * (index + 1) // count] for index in range(count))
 
 
-def _dictionary(texts: Sequence[bytes]) -> bytes:
-    """The most useful stretches of the texts, with their statistics. Too little text to train on is kept whole."""
-    chunks = [chunk for text in texts for chunk in _chunks(text)]
+def _dictionary(texts: Sequence[bytes], other_texts: Sequence[bytes]) -> bytes:
+    """The most useful stretches of one label's texts, with their statistics. Too little to train on is kept whole.
+
+    Training favours what repeats, which would be boilerplate that says nothing about quality. So each line counts
+    once, and not at all if the other label has it too.
+    """
+    shared = {line for text in other_texts for line in text.splitlines()}
+    own = b"\n".join(dict.fromkeys(line for text in texts for line in text.splitlines() if line not in shared))
     try:
-        return zstandard.train_dictionary(_DICTIONARY_BYTES, chunks, k=256, d=8, level=_LEVEL).as_bytes()
+        samples = list(_chunks(own, at_least=_TRAINING_SAMPLES))
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=256, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(chunks)[:_DICTIONARY_BYTES]
+        return own[:_DICTIONARY_BYTES]
 
 
 def _calibrated(model: QualityModel, good: Sequence[bytes], bad: Sequence[bytes], good_share: float) -> QualityModel:
@@ -135,10 +148,15 @@ def _calibrated(model: QualityModel, good: Sequence[bytes], bad: Sequence[bytes]
     model = replace(model, typical_margin=float(typical))
 
     features, curve = np.column_stack([model.margins(texts), np.ones(len(texts))]), np.zeros(2)
-    for _ in range(50):
+
+    def loss(candidate: np.ndarray) -> float:
+        return weight @ (np.logaddexp(0, features @ candidate) - target * (features @ candidate))
+
+    for _ in range(30):
         score = _logistic(features @ curve)
         curvature = (features.T * weight * score * (1 - score)) @ features
-        curve += np.linalg.lstsq(curvature, features.T @ (weight * (target - score)))[0]
+        step = np.linalg.lstsq(curvature, features.T @ (weight * (target - score)))[0]
+        curve = min((curve + step / 2**halvings for halvings in range(8)), key=loss)
     return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
 
 

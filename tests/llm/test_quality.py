@@ -37,6 +37,14 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_beginning(model):
     assert model.scores([good])[0] > THRESHOLD > model.scores([good + bad])[0]
 
 
+def test_a_footer_that_most_bad_texts_and_some_good_ones_carry_condemns_no_text(spark):
+    dice = random.Random(3)
+    footer, labels = prose(dice, 60), [(number, number % 2) for number in range(300)]
+    texts = {n: (prose if good else junk)(dice, 150) + f"\n{footer}" * (not good or n % 5 == 0) for n, good in labels}
+    model = fit_quality_model(documents(spark, texts), labels_of(spark, labels))
+    assert model.scores([f"{prose(dice, 10)}\n{footer}".encode()])[0] > THRESHOLD
+
+
 def test_the_model_does_not_depend_on_partitioning(training_set, model):
     docs, labels = training_set
     assert fit_quality_model(docs.repartition(5), labels.repartition(2), examples_per_class=80) == model

@@ -8,12 +8,15 @@ names. Null and empty texts pass through, and an empty table stays empty. From t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.llm import jaccard_join, packing, quality, secret_scan, substring_dedup
 from spokehouse.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table, training_labels
 from spokehouse.llm.runtime import stored
+from spokehouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="spokehouse-")
+        shared = Folder(spark, tempfile.gettempdir()).make_temporary("spokehouse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared)
     return shared

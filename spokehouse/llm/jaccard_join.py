@@ -80,9 +80,9 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: in
     spark, docs = docs.sparkSession, docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     prepare_workers(spark)
     measure = _Measure(shingle_words, *Fraction(threshold).limit_denominator(1_000_000).as_integer_ratio())
-    frequencies = spark.sparkContext.broadcast(_frequencies(docs, measure, counters))
 
     with temporary_workspace(spark) as workspace:
+        frequencies = spark.sparkContext.broadcast(_frequencies(docs, measure, counters, workspace))
         describe = partial(map, partial(measure.profiles, frequencies=frequencies))
         profiles = workspace.store(docs.mapInArrow(describe, _PROFILES))
         sets = workspace.store(
@@ -91,8 +91,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: in
             .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
             .withColumn("group", F.xxhash64("size", "prefix"))
         )
-        guests = workspace.store(_guests(sets, measure, workspace))
-        tiles = _tiles(sets, guests, docs, lane_shingles).groupBy("host", "low_lane", "high_lane")
+        members = workspace.store(sets.drop("digest").join(_guests(sets, measure, workspace), "group"))
+        tiles = _tiles(members, docs, lane_shingles).groupBy("host", "low_lane", "high_lane")
         found = workspace.store(tiles.applyInArrow(lambda tile: measure.links(tile), _LINKS))
 
         linked = workspace.store(found.groupBy("node").agg(F.sum("links").alias("links")))
@@ -110,7 +110,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: in
         )
 
 
-def _frequencies(docs: DataFrame, measure: _Measure, counters: int) -> np.ndarray:
+def _frequencies(docs: DataFrame, measure: _Measure, counters: int, workspace: Workspace) -> np.ndarray:
     """How often the shingles of each cell occur in the corpus. Each task counts its share; the sums are sliced."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,8 @@ def _frequencies(docs: DataFrame, measure: _Measure, counters: int) -> np.ndarra
         yield pa.record_batch({"first": batch["first"][:1], "counts": [total.astype(np.float32).tobytes()]})
 
     schema, table = "first long, counts binary", np.zeros(counters, np.float32)
-    for first, counts in docs.mapInArrow(count, schema).groupBy("first").applyInArrow(add, schema).collect():
+    slices = workspace.store(docs.mapInArrow(count, schema).groupBy("first").applyInArrow(add, schema))
+    for first, counts in slices.collect():
         table[first : first + _COUNTERS_PER_ROW] = np.frombuffer(counts, np.float32)
     return table
 
@@ -164,13 +165,12 @@ def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFra
     return residents.unionByName(visits.where("host != home").selectExpr("group", "host", "false AS is_resident"))
 
 
-def _tiles(sets: DataFrame, guests: DataFrame, docs: DataFrame, lane_shingles: int) -> DataFrame:
-    """Expand groups to their members with texts, and copy each member to the tiles of its lane.
+def _tiles(members: DataFrame, docs: DataFrame, lane_shingles: int) -> DataFrame:
+    """Give the members of the groups that passed their texts, and copy each to the tiles of its lane.
 
     A host's residents fill its first lanes and its visitors the others. Every pair of lanes, and every single lane,
     is a tile unless it holds visitors only.
     """
-    members = sets.drop("digest").join(guests, "group")
     load = f"greatest(size / {lane_shingles}, 1 / {_LANE_MEMBERS})"
     lanes = members.groupBy("host").agg(
         F.expr(f"ceil(sum(if(is_resident, least({load}, 1), 0))) AS resident_lanes"),

@@ -1,4 +1,9 @@
-"""Outages: the stretches in which a station's docks report it as empty, full or closed."""
+"""The states that a station's docks report: available, or an outage in which it is empty, full or closed.
+
+Readings with a null or a negative count are ignored, and of a station's readings at one time the fullest counts. A
+state lasts until the next reading in another, whatever silence lies between. Runs of one state are first formed within
+each day, so that no task gets all readings of a station that reports very often.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.numeric import percentage
+
+OUTAGE_STATES = ("empty", "full", "closed")
+
 _STATE = (
     "CASE WHEN stock = 0 THEN 'closed' WHEN stock >> 32 = 0 THEN 'empty' "
     "WHEN stock << 32 = 0 THEN 'full' ELSE 'available' END AS state"
 )
+_RUN = ("station_id", "started_at", "state", "readings")
+_NEXT_START = "lead(started_at) OVER (PARTITION BY station_id ORDER BY started_at)"
 
 
 def continued_outages(still_open: DataFrame, readings: DataFrame) -> DataFrame:
-    """The outages that were open, as later ``readings`` prolong or end them, and those that begin in the readings.
+    """The outages that were open, as later ``readings`` prolong or end them, and those that begin in the readings."""
+    runs = _runs(_daily_runs(readings).unionByName(still_open.select(*_RUN)), ["station_id"])
+    ended = runs.selectExpr("*", f"{_NEXT_START} AS ended_at")
+    return ended.where("state != 'available'").selectExpr("*", "ended_at IS NULL AS is_open")
+
+
+def measured_availability(readings: DataFrame) -> DataFrame:
+    """Per station and day, the seconds in each kind of outage and the share of time with a bike and a free dock.
 
-    An outage is a longest run of a station's readings in one state other than available, and ends with the next
-    reading. Readings with a null or a negative count are ignored, and of those at one time the fullest counts.
-    Runs are first formed within each day, so that no task gets all readings of a station that reports very often.
+    A station is observed from its first reading to the end of the day of its last.
     """
-    days = (
+    start, end = "greatest(started_at, timestamp(day))", "least(ended_at, timestamp(day + 1))"
+    in_state = {state: f"sum(if(state = '{state}', seconds, 0))" for state in ("available", *OUTAGE_STATES)}
+    return (
+        _daily_runs(readings)
+        .selectExpr("*", f"coalesce({_NEXT_START}, timestamp(to_date(started_at) + 1)) AS ended_at")
+        .selectExpr("*", "explode(sequence(to_date(started_at), to_date(ended_at - INTERVAL 1 MICROSECOND))) AS day")
+        .selectExpr("*", f"unix_seconds({end}) - unix_seconds({start}) AS seconds")
+        .groupBy("station_id", "day")
+        .agg(
+            F.sum("seconds").alias("observed_seconds"),
+            *[F.expr(f"{in_state[state]} AS {state}_seconds") for state in OUTAGE_STATES],
+            percentage(in_state["available"], "sum(seconds)").alias("pct_time_available"),
+        )
+    )
+
+
+def _daily_runs(readings: DataFrame) -> DataFrame:
+    states = (
         readings.dropna(subset=["station_id", "reported_at"])
         .where("bikes_available >= 0 AND docks_free >= 0")
         .groupBy("station_id", "reported_at")
@@ -28,11 +61,7 @@ def continued_outages(still_open: DataFrame, readings: DataFrame) -> DataFrame:
         .agg(F.expr("max((bigint(bikes_available) << 32) + docks_free) AS stock"))
         .selectExpr("station_id", "to_date(reported_at) AS day", "reported_at AS started_at", _STATE, "1L AS readings")
     )
-    columns = ["station_id", "started_at", "state", "readings"]
-    runs = _runs(days, ["station_id", "day"]).select(columns).unionByName(still_open.select(columns))
-    next_start = "lead(started_at) OVER (PARTITION BY station_id ORDER BY started_at) AS ended_at"
-    ended = _runs(runs, ["station_id"]).selectExpr(*columns, next_start)
-    return ended.where("state != 'available'").selectExpr("*", "ended_at IS NULL AS is_open")
+    return _runs(states, ["station_id", "day"])
 
 
 def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,4 +72,5 @@ def _runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr("*", f"count_if(is_first) {in_order} AS run")
         .groupBy(*keys, "run", "state")
         .agg(F.min("started_at").alias("started_at"), F.sum("readings").alias("readings"))
+        .select(*_RUN)
     )

@@ -10,6 +10,7 @@ from spokehouse.analytics import estimates, forecast, network, risk
 from spokehouse.analytics.kpis import ANOMALOUS_RENTAL
 from spokehouse.domains import RENTALS, STATIONS
 from spokehouse.functions.times import utc_now
+from spokehouse.operators.outages import measured_availability
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.maintenance import tag_anomalies
 from spokehouse.plans.snapshots import refresh_snapshots
@@ -52,6 +53,11 @@ def station_time_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.time_availability(star, star.load_days())
 
 
+def station_measured_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, the share of time with at least one bike and one free dock, as its docks reported it."""
+    return measured_availability(Extract(spark, data_dir).dock_readings())
+
+
 def station_net_flow(spark: SparkSession, data_dir: str, day: date = CLOSING_DATE) -> DataFrame:
     """Per station, the day's arrivals less its departures: the bikes to take away or bring overnight."""
     return network.net_flow(replayed_star(spark, data_dir, STATIONS, RENTALS), day)

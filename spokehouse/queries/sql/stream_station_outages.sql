@@ -1,15 +1,7 @@
-WITH readings AS (
-    SELECT station_id, reported_at,
-           CASE WHEN bikes_available = 0 AND docks_free = 0 THEN 'closed' WHEN bikes_available = 0 THEN 'empty'
-                WHEN docks_free = 0 THEN 'full' ELSE 'available' END AS state
-    FROM dock_readings
-    WHERE station_id IS NOT NULL AND reported_at IS NOT NULL AND bikes_available >= 0 AND docks_free >= 0
-    QUALIFY row_number() OVER (PARTITION BY station_id, reported_at ORDER BY bikes_available DESC, docks_free DESC) = 1
-),
-with_end AS (
-    SELECT *, (SELECT min(reported_at) FROM readings n
+WITH with_end AS (
+    SELECT *, (SELECT min(reported_at) FROM dock_states n
                WHERE n.station_id = r.station_id AND n.reported_at > r.reported_at AND n.state <> r.state) AS ended_at
-    FROM readings r
+    FROM dock_states r
     WHERE state <> 'available'
 )
 SELECT station_id, min(reported_at) AS started_at, ended_at, state, count(*) AS readings FROM with_end GROUP BY ALL

@@ -28,7 +28,7 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).resolve().parents[1]
     is_shipped = any(Path(file).name == package.name for file in context.listFiles)
-    if context.master.partition("[")[0] == "local" and not is_shipped:
+    if context.master.partition("[")[0] == "local" and package.is_dir() and not is_shipped:
         context.addFile(str(package), recursive=True)
 
 

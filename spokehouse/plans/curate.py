@@ -19,13 +19,14 @@ from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import rows_named_by, rows_near
 from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions, merge_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
 from spokehouse.plans.audit import BatchLabel, Counts, Step, any_failed, audited
 from spokehouse.session import concurrently
-from spokehouse.sources.table import APPEND, Table
+from spokehouse.sources.table import APPEND
 from spokehouse.warehouse import Warehouse
 
 
@@ -34,8 +35,8 @@ def curate_validated(
 ) -> list[Step]:
     """Merge the passing validated rows into the dimensions, then the facts, which wait if a dimension fails.
 
-    ``run_time`` dates the new versions, and a dimension fails unless it is later than the stored ones. Only rows
-    validated since a table's last merge are read, and a table without any passing row is skipped. With
+    ``run_time`` dates the new versions and facts, and a merge fails unless it is later than the stored versions. Only
+    rows validated since a table's last merge are read, and a table without any passing row is skipped. With
     ``strict_references``, rentals that name an unknown rider, bike or start station stay out of the facts.
     """
     jobs = {domain: partial(_curate_validated, warehouse, run_time, strict_references, domain) for domain in domains}
@@ -88,18 +89,19 @@ def _curate_validated(warehouse: Warehouse, run_time: datetime, strict_reference
         unmerged = source.read(after=target.covers(source.name)).where(passing)
         batch = Batch.with_links(domain, unmerged.selectExpr(*domain.columns, f"{instant_sql(run_time)} AS _loaded_at"))
         if batch.profile.rows:
-            if domain in DIMENSIONS:
-                _require_later(target, run_time)
+            _require_later(warehouse, domain, run_time)
             step.report(_merge(warehouse, batch, batch.rows, position))
         elif not source.read().where(passing).isEmpty():
             step.report(Counts())
     return step
 
 
-def _require_later(table: Table, run_time: datetime) -> None:
-    """A change that is dated no later than its id's current version could not be stored, and would be lost."""
-    if table.head() and not table.read().where(f"is_current AND effective_from >= {instant_sql(run_time)}").isEmpty():
-        raise ValueError(f"the run time {run_time} is not later than every version in {table.name}")
+def _require_later(warehouse: Warehouse, domain: Domain, run_time: datetime) -> None:
+    """A change dated no later than its id's version would be lost, and a fact dated before it would miss it."""
+    tables = [table for own, table in warehouse.dimensions.items() if domain in (own, RENTALS) and table.head()]
+    is_ahead = f"is_current AND effective_from {'>' if domain == RENTALS else '>='} {instant_sql(run_time)}"
+    if tables and not union_all(table.read().where(is_ahead).select("effective_from") for table in tables).isEmpty():
+        raise ValueError(f"the run time {run_time} is not later than every stored version")
 
 
 def _merge(warehouse: Warehouse, batch: Batch, offers: DataFrame, label: str | None = None) -> Counts:

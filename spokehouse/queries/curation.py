@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse import schemas
 from spokehouse.analytics.quality import load_outcomes
 from spokehouse.domains import BIKES, DIMENSIONS, DOMAINS, LINKS, RENTALS, STATIONS, USERS, Domain
-from spokehouse.functions.times import instant_sql
+from spokehouse.functions.times import instant_sql, utc_now
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.curate import curate_validated, rebuild_calendar
@@ -84,9 +84,9 @@ def merge_landed_dimensions(spark: SparkSession, data_dir: str, run_time: dateti
     )
 
 
-def merge_landed_rentals(spark: SparkSession, data_dir: str, run_time: datetime = LANDED_RUN_TIME) -> DataFrame:
+def merge_landed_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed rental files into the stored fact table; the rentals it did not have before."""
-    inserted = _merge_landed(Extract(spark, data_dir), DOMAINS, [RENTALS], run_time)[RENTALS]
+    inserted = _merge_landed(Extract(spark, data_dir), DOMAINS, [RENTALS], utc_now())[RENTALS]
     return inserted.select("rental_id", "start_time", "price", "date_sk", *[link.version_start for link in LINKS])
 
 

@@ -44,6 +44,13 @@ def test_a_run_time_that_is_not_later_fails_and_the_change_waits_for_the_next_ru
     assert values(versions, "battery_level", "effective_to") == [(10, march(4)), (90, None)]
 
 
+def test_facts_are_not_dated_before_the_versions_they_should_be_tied_to(warehouse):
+    merge(warehouse, march(5), bike(), rental())
+    validate_all(warehouse, march(5), [RENTALS])
+    assert [curate_validated(warehouse, march(day), [RENTALS])[0].status for day in (4, 5)] == [FAILED, SUCCESS]
+    assert values(warehouse.facts.read(), "bike_from") == [march(5)]
+
+
 def test_an_idle_run_processes_nothing_after_compaction_or_after_a_merge_without_changes(warehouse):
     merge(warehouse, march(1), bike("B1"), bike("B2"))
     assert merge(warehouse, march(2), bike("B1", march(2))).counts.rows_skipped == 1

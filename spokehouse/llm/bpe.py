@@ -55,8 +55,9 @@ class Tokenizer:
         """The text of ids, special tokens included. Unknown ids are skipped and broken UTF-8 becomes U+FFFD."""
         vocabulary = self._vocabulary
 
-        def decode(encoded: pa.Array) -> pa.Array:
-            return vocabulary.value.decode(encoded)
+        # Were it the same kind of function as ``encode``, Spark would fuse the two and encode each text again for it.
+        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(vocabulary.value.decode, batches)
 
         return F.arrow_udf(decode, "string")(ids)
 

@@ -15,9 +15,6 @@ from spokehouse.operators.batch import Profile
 from spokehouse.operators.dedup import keep_first
 from spokehouse.operators.joins import join_as_of, join_on_id
 
-# Fewer rows than this make few files however they are spread, and are written without another shuffle.
-MIN_ROWS_TO_REGROUP = 20_000_000
-
 
 def as_facts(offers: DataFrame) -> DataFrame:
     """Valid rentals with their date keys and blank anomaly columns, not yet tied to any dimension."""
@@ -77,11 +74,9 @@ def regrouped(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
     return totals.groupBy(*groups).agg(F.expr("sum(rentals) AS rentals"), *summed_money_parts())
 
 
-def clustered_by_date(facts: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Lay out no more than ``at_most`` facts for writing: evenly sized files per month, ordered by day and id."""
-    if at_most is None or at_most >= MIN_ROWS_TO_REGROUP:
-        facts = facts.hint("rebalance", "start_month")
-    return facts.sortWithinPartitions("start_month", "date_sk", RENTALS.id)
+def clustered_by_date(facts: DataFrame) -> DataFrame:
+    """Lay out facts for writing: few, evenly sized files per month, ordered by day and id."""
+    return facts.hint("rebalance", "start_month").sortWithinPartitions("start_month", "date_sk", RENTALS.id)
 
 
 def started_on(day: date) -> Column:

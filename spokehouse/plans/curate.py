@@ -133,5 +133,5 @@ def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label:
         offers = offers.join(rows_named_by(rows_near(table.read(), batch.ids()), batch.ids()), RENTALS.id, "left_anti")
         versions = {link: rows_named_by(stored, batch.ids(link)) for link, stored in versions.items()}
         last_inserted = table.read(after=last_insert - 1)
-    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile), at_most=batch.profile.rows)
+    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile))
     return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)["rows"], 0

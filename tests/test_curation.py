@@ -5,7 +5,6 @@ import pytest
 from spokehouse.analytics.integrity import star_integrity
 from spokehouse.analytics.star import StoredStar
 from spokehouse.domains import DIM_BIKE, DIM_STATION, RENTALS, STATIONS, USERS
-from spokehouse.operators import facts as facts_module
 from spokehouse.plans.audit import FAILED, SKIPPED, SUCCESS, require_success
 from spokehouse.plans.curate import curate_loads, curate_validated, rebuild_calendar
 from spokehouse.plans.maintenance import compact, repair_late_keys
@@ -45,8 +44,7 @@ def test_bike_values_that_only_join_to_the_same_text_are_a_change(spark):
     assert star_of(spark, rows).versions(DIM_BIKE).count() == 2
 
 
-def test_merging_in_instalments_with_the_plans_for_large_tables_gives_the_same_star(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(facts_module, "MIN_ROWS_TO_REGROUP", 0)
+def test_merging_in_instalments_gives_the_same_star(spark, warehouse):
     tables = awkward_tables()
     rows = tables["raw_stations"] + tables["raw_rentals"]
     curate(warehouse, *[row for row in rows if row["_loaded_at"] < march(15, 12)])

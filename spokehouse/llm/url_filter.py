@@ -72,9 +72,10 @@ def mine_rules(
     """Learn from all rows with a ``url`` and a boolean ``blocked``. Returns the rules, most confident first.
 
     A rule has at most ``max_tokens`` and covers at least ``min_count`` blocked URLs and the share ``min_support`` of
-    them. One that contains a shorter rule is dropped. FP-growth lists every subset of a frequent basket, so each URL
-    proposes only its ``basket_tokens`` most telling tokens; support and confidence are then counted on all tokens.
-    That bounds the candidates by the subsets of one basket over ``min_support``, whatever the number of URLs.
+    them. All such rules are found, and only redundant ones are pruned: those that contain a shorter rule, and
+    combinations with a token that stands in just the same URLs as a lesser one. ``basket_tokens`` changes the cost,
+    never the result. The candidates are bounded by twice the combinations in an average URL over ``min_support``,
+    whatever the number of URLs.
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
@@ -82,19 +83,17 @@ def mine_rules(
     with temporary_workspace(spark) as workspace:
         examples = examples.withColumn("example", F.monotonically_increasing_id())
         examples, totals = workspace.measure(examples, blocked="count_if(blocked)")
-        needed = max(min_count, math.ceil(min_support * totals["blocked"]))
-        baskets, filled = workspace.measure(_baskets(examples, needed, basket_tokens))
-        if filled["rows"] < needed:
-            return []
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        growth = FPGrowth(minSupport=(needed - 0.5) / filled["rows"], numPartitions=partitions).fit(baskets)
-        frequent = growth.freqItemsets.where(F.size("items") <= max_tokens)
-        candidates = [frozenset(row["items"]) for row in frequent.collect()]
+        needed = max(1, min_count, math.ceil(min_support * totals["blocked"]))
+        baskets = _baskets(examples, needed, min_confidence)
+        proposals = _frequent_combinations(baskets, needed, max_tokens, basket_tokens, workspace)
+        candidates = list({frozenset(row["items"]) for proposal in proposals for row in proposal.collect()})
         counted = (
-            examples.select("blocked", F.explode(_matches(F.col("tokens"), candidates)).alias("candidate"))
+            examples.groupBy("tokens")
+            .agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls"))
+            .select("blocked", "urls", F.explode(_matches(F.col("tokens"), candidates)).alias("candidate"))
             .groupBy("candidate")
-            .agg(F.expr("count_if(blocked) AS support"), F.expr("count_if(blocked) / count(*) AS confidence"))
-            .where(F.col("confidence") >= min_confidence)
+            .agg(F.expr("sum(blocked) AS support"), F.expr("sum(blocked) / sum(urls) AS confidence"))
+            .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
         )
         rules = [MinedRule(candidates[index], support, confidence) for index, support, confidence in counted.collect()]
     confident = {rule.tokens for rule in rules}
@@ -127,13 +126,51 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule] = (), mined: Seque
     return pages.withColumn("mined_rule", best).withColumns({"rule": fitting[0], "verdict": verdict})
 
 
-def _baskets(examples: DataFrame, needed: int, basket_tokens: int) -> DataFrame:
-    """For each blocked URL the ``items``: of its frequent tokens, those whose URLs are most often blocked."""
+def _baskets(examples: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """The frequent tokens of each blocked URL, as sorted ``items``.
+
+    A token that is a rule by itself needs no partner and gets a basket of its own. Of other tokens that stand in
+    just the same URLs, the least stands for all.
+    """
     tokens = examples.selectExpr("example", "blocked", "explode(tokens) AS token")
-    shares = tokens.groupBy("token").agg(F.expr("count_if(blocked) AS support"), F.expr("avg(int(blocked)) AS share"))
-    items = F.expr(f"slice(sort_array(collect_list(struct(share, token)), false), 1, {basket_tokens}).token AS items")
-    frequent = tokens.where("blocked").join(shares.where(F.col("support") >= needed), "token")
-    return frequent.groupBy("example").agg(items).select("items")
+    frequent = (
+        tokens.groupBy("token")
+        .agg(
+            F.expr("count_if(blocked) AS support"),
+            F.expr("count_if(blocked) / count(*) AS confidence"),
+            F.expr("bit_xor(xxhash64(example)) AS holders"),
+        )
+        .where(F.col("support") >= needed)
+        .groupBy("holders", "support", F.when(F.col("confidence") >= min_confidence, F.col("token")).alias("alone"))
+        .agg(F.min("token").alias("token"))
+    )
+    held = tokens.where("blocked").join(frequent, "token")
+    return held.groupBy("example", "alone").agg(F.expr("sort_array(collect_list(token)) AS items")).select("items")
+
+
+def _frequent_combinations(
+    baskets: DataFrame, needed: int, max_tokens: int, basket_tokens: int, workspace: Workspace
+) -> Iterator[DataFrame]:
+    """Tables of ``items`` that hold at least every combination of up to ``max_tokens`` found in ``needed`` baskets.
+
+    FP-growth lists every subset of a frequent basket, so baskets wider than ``basket_tokens`` are counted apart, only
+    up to the wanted size. The two kinds share the count needed: what falls short in both cannot reach it.
+    """
+    is_wide = f"size(items) > {basket_tokens}"
+    baskets, counts = workspace.measure(baskets, wide=f"count_if({is_wide})", narrow=f"count_if(NOT {is_wide})")
+    in_wide = min(counts["wide"] + 1, math.ceil(needed / 2))
+    in_narrow = needed + 1 - in_wide
+    if counts["narrow"] >= in_narrow:
+        partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        growth = FPGrowth(minSupport=(in_narrow - 0.5) / counts["narrow"], numPartitions=partitions)
+        yield growth.fit(baskets.where(f"NOT {is_wide}")).freqItemsets.where(F.size("items") <= max_tokens)
+    if counts["wide"] >= in_wide:
+        grown = baskets.where(is_wide).groupBy(F.col("items").alias("rest")).count().withColumn("items", F.array())
+        for _ in range(max_tokens):
+            grown = grown.selectExpr("*", "posexplode(rest) AS (place, token)").selectExpr(
+                "array_append(items, token) AS items", "slice(rest, place + 2, size(rest)) AS rest", "count"
+            )
+            yield grown.groupBy("items").agg(F.sum("count").alias("freq")).where(F.col("freq") >= in_wide)
 
 
 def _matches(tokens: Column, rules: Sequence[frozenset[str]]) -> Column:

@@ -11,6 +11,16 @@ def labelled(spark, rows):
     return frame(spark, "url string, blocked boolean", rows)
 
 
+def rules_by_brute_force(examples: list[tuple[str, frozenset, bool]], min_count: int) -> dict[frozenset, int]:
+    rules = {}
+    for size in (1, 2, 3):
+        for tokens in map(frozenset, combinations(frozenset().union(*(own for _, own, _ in examples)), size)):
+            outcomes = [blocked for _, own, blocked in examples if tokens <= own]
+            if sum(outcomes) >= max(min_count, 0.95 * len(outcomes)) and not any(rule < tokens for rule in rules):
+                rules[tokens] = sum(outcomes)
+    return rules
+
+
 def test_the_longest_listed_rule_decides_before_any_mined_one(spark):
     expected = {
         "https://WWW.Docs.test/en/Bets?x=/y#z": ("www.docs.test", "/en/Bets", "docs.test/en/", "allow"),
@@ -39,25 +49,33 @@ def test_mined_rules_equal_those_of_brute_force_and_hold_on_unseen_urls(spark):
         blocked = "host:casino" in tokens or tokens >= {"host:free", "path:prize"} or dice.random() < 0.03
         examples.append((f"http://{first}-{second}.example/{path}/{dice.randrange(99)}", tokens, blocked))
 
-    expected = {}
-    for size in (1, 2, 3):
-        for tokens in map(frozenset, combinations(frozenset().union(*(own for _, own, _ in examples)), size)):
-            outcomes = [blocked for _, own, blocked in examples if tokens <= own]
-            if sum(outcomes) >= max(10, 0.95 * len(outcomes)) and not any(rule < tokens for rule in expected):
-                expected[tokens] = sum(outcomes)
     rows = [(url, blocked) for url, _, blocked in examples] + [(None, True), ("http://casino.example/", None)]
     rules = mine_rules(labelled(spark, rows), min_count=10)
-    assert {rule.tokens: rule.support for rule in rules} == expected
+    assert {rule.tokens: rule.support for rule in rules} == rules_by_brute_force(examples, 10)
 
     unseen = ["http://a.casino.invalid", "http://b.free.invalid/x/prize", "http://c.free.invalid/casino"]
     judged = judge_urls(frame(spark, "url string", zip(unseen)), mined=rules)
     assert [row.mined_rule for row in judged.collect()] == ["host:casino", "host:free & path:prize", None]
 
 
+def test_rules_are_found_however_many_tokens_their_urls_have(spark):
+    dice, examples = random.Random(1), []
+    for _ in range(300):
+        words = dice.sample("abcdefghijklmnopqrstuvwx", dice.randint(2, 14))
+        blocked = {"a", "b", "c"} <= set(words) or dice.random() < 0.7
+        examples.append((f"http:///{'/'.join(words)}", frozenset(f"path:{word}" for word in words), blocked))
+    rules = mine_rules(labelled(spark, [(url, blocked) for url, _, blocked in examples]), min_count=9)
+    expected = rules_by_brute_force(examples, 9)
+    assert {rule.tokens: rule.support for rule in rules} == expected and len(expected) > 5
+
+
 def test_a_frequent_url_of_many_tokens_does_not_explode_into_all_their_subsets(spark):
-    url = "http://hot.example/" + "/".join(f"t{number}" for number in range(60))
-    rules = mine_rules(labelled(spark, [(url, True)] * 50 + [("http://calm.example/", False)] * 50))
-    assert [len(rule.tokens) for rule in rules] == [1] * 8
+    path = "/".join(f"t{number}" for number in range(2000))
+    blocked, calm = [(f"http://hot.example/{path}", True)] * 50, [("http://calm.example/", False)] * 50
+    assert [len(rule.tokens) for rule in mine_rules(labelled(spark, blocked + calm))] == [1] * 2001
+
+    similar = [(f"http://calm.example/{path}", False), ("http://hot.example/", False)] * 25
+    assert [rule.tokens for rule in mine_rules(labelled(spark, blocked + similar))] == [{"host:hot", "path:t0"}]
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):

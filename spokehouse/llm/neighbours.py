@@ -64,8 +64,7 @@ def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE) -> Index:
         return pa.array(router.partition(_matrix(embeddings, dimensions)))
 
     vectors = stored(vectors.withColumn("partition", F.arrow_udf(partition, "int")("embedding")))
-    sizes = dict(vectors.groupBy("partition").count().collect())
-    return Index(vectors, router, np.array([sizes.get(number, 0) for number in range(len(router.bias))]))
+    return Index(vectors, router, _partition_sizes(vectors, len(router.bias)))
 
 
 def recall_by_probes(index: Index, queries: DataFrame, k: int, recall_queries: int = RECALL_QUERIES) -> np.ndarray:
@@ -84,27 +83,43 @@ def search(
     """Each query's ``k`` nearest found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     A query never finds its own id. Scores are inner products in double precision, and ties go to the smaller id.
-    A partition's vectors and queries are cut into lanes of about ``cell_values`` numbers, so a crowded partition
-    spreads over many tasks.
+    ``cell_values`` bounds the size of a task and never changes the result.
     """
     queries = stored(_usable_queries(index, queries))
     probes = int(np.searchsorted(_recall_by_probes(index, queries, k, recall_queries), recall)) + 1
-    lanes = F.lit((index.sizes * index.dimensions // cell_values + 1).astype(np.int32))[F.col("partition")]
-    query_lanes = F.lit(queries.count() * index.dimensions // cell_values + 1)
-
-    def in_cells(rows: DataFrame, own: tuple[str, Column], every: tuple[str, Column]):
-        rows = rows.withColumn(own[0], F.pmod(F.hash("vec_id"), own[1]))
-        rows = rows.withColumn(every[0], F.explode(F.sequence(F.lit(0), every[1] - 1)))
-        return rows.groupBy("partition", "lane", "query_lane")
-
-    probing = queries.withColumn("partition", F.explode(_probed(index, probes, k + 1)))
-    lane, query_lane = ("lane", lanes), ("query_lane", query_lanes)
-    cells = in_cells(probing, query_lane, lane).cogroup(in_cells(index.vectors, lane, query_lane))
-    nearest = partial(_nearest, k=k, dimensions=index.dimensions)
+    routed = stored(queries.withColumn("probed", _probed(index, probes, k + 1)))
+    probing = routed.select("vec_id", "embedding", F.explode("probed").alias("partition"))
+    asked, filed = (rows.groupBy("partition", "lane", "query_lane") for rows in in_cells(index, probing, cell_values))
+    cells, nearest = asked.cogroup(filed), partial(_nearest, k=k, dimensions=index.dimensions)
     found = cells.applyInArrow(lambda asking, held: pa.Table.from_batches(nearest(asking, held), _FOUND), _FOUND_SQL)
     return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
 
 
+def in_cells(index: Index, probing: DataFrame, cell_values: int) -> tuple[DataFrame, DataFrame]:
+    """The queries that are ``probing`` a partition and its vectors, copied so that each two meet in one cell.
+
+    Both are cut into lanes of about ``cell_values`` numbers, and a cell is a ``lane`` with a ``query_lane``. So a
+    crowded partition spreads over many tasks, and a vector is copied only as often as the queries of its own
+    partition call for: not at all if there are none.
+    """
+
+    def lanes(sizes: np.ndarray) -> Column:
+        return F.lit(np.ceil(sizes * index.dimensions / cell_values).astype(np.int32))[F.col("partition")]
+
+    counts = {"lane": lanes(index.sizes), "query_lane": lanes(_partition_sizes(probing, len(index.sizes)))}
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        rows = rows.where(counts[every] > 0).withColumn(own, F.pmod(F.hash("vec_id"), counts[own]))
+        return rows.withColumn(every, F.explode(F.sequence(F.lit(0), counts[every] - 1)))
+
+    return dealt(probing, "query_lane", "lane"), dealt(index.vectors, "lane", "query_lane")
+
+
+def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
+    sizes = dict(rows.groupBy("partition").count().collect())
+    return np.array([sizes.get(number, 0) for number in range(partitions)])
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, value -> value IS NOT NULL AND abs(value) < double('inf'))"
     vectors = one_row_per_id(vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding"), "vec_id", "embedding")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from spokehouse.llm.neighbours import build_index, recall_by_probes, search
+from spokehouse.llm.neighbours import build_index, in_cells, recall_by_probes, search
 from spokehouse.llm.router import balanced_parts, neighbour_graph
 from tests.builders import frame, values
 
@@ -49,6 +49,13 @@ def test_recall_holds_with_uneven_norms_and_a_third_of_all_rows_on_one_vector(sp
     assert len(truth & {(row[0], row[2]) for row in rows}) >= 0.9 * len(truth)
 
 
+def test_a_vector_is_copied_only_for_the_queries_of_its_own_partition(spark):
+    vectors = embeddings(spark, enumerate(clustered(1000).tolist()))
+    index = build_index(vectors)
+    _, filed = in_cells(index, vectors.selectExpr("*", "int(vec_id < 50) AS partition"), cell_values=100 * 16)
+    assert dict(filed.groupBy("partition").count().collect()) == {0: 10 * index.sizes[0], 1: index.sizes[1]}
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (None, [9.0, 9.0])]

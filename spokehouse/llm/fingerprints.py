@@ -7,6 +7,8 @@ much of a paragraph lies in a book, where sketches of a fixed size would share n
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,19 +22,27 @@ def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, fraction: flo
     Words are split at ASCII white space and compared in lower case. A text shorter than a shingle is one shingle.
     The sketch of a null or blank text is empty, and that of a text with few shingles may be.
     """
-    if shingle_words < 1 or not 0 < fraction <= 1:
-        raise ValueError("shingle_words must be positive, and fraction above 0 and at most 1")
+    return F.sort_array(F.array_distinct(thinned(_shingle_hashes(text, shingle_words), fraction)))
 
-    def hashes(words: Column) -> Column:
-        def shingle(start: Column) -> Column:
-            return F.shiftrightunsigned(F.xxhash64(*(F.get(words, start + step) for step in range(shingle_words))), 1)
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        return F.when(F.size(words) > 0, F.transform(starts, shingle)).otherwise(F.array())
+def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
+    """The ``sketch`` of a text or, if that is empty, its least hash, so that short texts do not all look alike.
 
-    # The lambda binds the words once; named in the shingle's own expression, they would be split for each shingle.
-    every = F.transform(F.array(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)), hashes)[0]
-    return F.sort_array(F.array_distinct(F.filter(every, lambda value: value <= int(fraction * 2**63) - 1)))
+    Only a null or blank text has an empty fingerprint. Compare fingerprints by ``resemblance``; for containment and
+    merging, ``thinned`` gives back the sketch.
+    """
+
+    def kept(hashes: Column) -> Column:
+        return F.array_union(thinned(hashes, fraction), F.array_compact(F.array(F.array_min(hashes))))
+
+    return F.sort_array(_applied_once(_shingle_hashes(text, shingle_words), kept))
+
+
+def thinned(hashes: Column | str, fraction: float = FRACTION) -> Column:
+    """The hashes in the lowest ``fraction`` of their range. It also makes a finer sketch comparable with a coarser."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    return F.filter(hashes, lambda value: value <= int(fraction * 2**63) - 1)
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, fraction: float = FRACTION) -> DataFrame:
@@ -75,3 +85,22 @@ def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
     looked_up = hashes.join(merge_by(corpus).withColumn("found", F.lit(True)), "hash", "left")
     share = F.expr("try_divide(count(found), count(hash)) AS containment")
     return looked_up.groupBy("doc_id").agg(F.count("hash").alias("n_hashes"), share)
+
+
+def _shingle_hashes(text: Column | str, shingle_words: int) -> Column:
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
+
+    def hashes(words: Column) -> Column:
+        def shingle(start: Column) -> Column:
+            return F.shiftrightunsigned(F.xxhash64(*(F.get(words, start + step) for step in range(shingle_words))), 1)
+
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
+        return F.when(F.size(words) > 0, F.transform(starts, shingle)).otherwise(F.array())
+
+    return _applied_once(F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0), hashes)
+
+
+def _applied_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with the value computed once however often the function names it."""
+    return F.transform(F.array(value), function)[0]

@@ -49,6 +49,17 @@ def test_empty_sketches_are_alike_and_give_no_containment(spark):
     assert row == (1.0, 0.0, None, "", "0" * 15 + "1" + "0" * 14 + "FF")
 
 
+def test_fingerprints_tell_short_texts_apart_and_thin_out_to_their_sketches(spark):
+    dice = random.Random(3)
+    texts = [*ODD_TEXTS, *(prose(dice, 6) for _ in range(20)), prose(dice, 3000)]
+    printed = frame(spark, "text string", zip(texts)).select(fingerprints.fingerprint("text").alias("hashes"))
+    rows = printed.select("hashes", fingerprints.thinned("hashes"), fingerprints.thinned("hashes", 1 / 64)).collect()
+    for text, (hashes, sketch, coarser) in zip(texts, rows, strict=True):
+        assert (sketch, coarser) == (sketch_by_hand(text, 1 / 8), sketch_by_hand(text, 1 / 64))
+        assert hashes == (sketch or sketch_by_hand(text, 1)[:1])
+    assert len({tuple(row.hashes) for row in rows if row.hashes}) == sum(bool(words_of(text)) for text in texts)
+
+
 def test_merged_sketches_measure_how_much_of_a_text_a_whole_corpus_holds(spark):
     dice = random.Random(2)
     first, second, unseen = (prose(dice, 1500) for _ in range(3))

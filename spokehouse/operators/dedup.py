@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import Domain
 from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch
 
@@ -75,25 +74,46 @@ def newest_per_load_with_lineage(batch: Batch) -> DataFrame:
     return ordered.where("_next_load IS DISTINCT FROM _loaded_at")
 
 
-def newest_with_deliveries(raw: DataFrame, domain: Domain) -> DataFrame:
-    """The newest raw row of each id, with the number of rows it stands for as ``deliveries``."""
-    newest = F.expr(f"max(struct({', '.join(recency(domain.raw_columns[1:]))})) AS newest")
-    kept = [f"newest.{column}" for column in ["_load_id", "_loaded_at", "_source_file", *domain.raw_columns[1:]]]
-    counted = with_id_hash(raw, domain.id).groupBy(ID_HASH, domain.id).agg(newest, F.expr("count(*) AS deliveries"))
-    return counted.selectExpr(domain.id, *kept, "deliveries")
+def newest_with_deliveries(batch: Batch) -> DataFrame:
+    """The newest raw row of each id, with the number of rows it stands for as ``deliveries``.
+
+    Reducing whole rows before the shuffle costs a second sort, so only hot ids take that way.
+    """
+    id_column, *texts = batch.domain.raw_columns
+    order, kept, is_hot = recency(texts), ["_load_id", "_loaded_at", "_source_file", *texts], _is_hot_sql(batch)
+    window = f"OVER ({timeline(id_column, *order)})"
+    usual = (
+        _gathered(batch.rows.where(f"NOT {is_hot or 'false'}"), batch, ID_HASH)
+        .selectExpr("*", f"lead(true) {window} AS _has_next", f"bigint(row_number() {window}) AS deliveries")
+        .where("_has_next IS NULL")
+        .select(id_column, *kept, "deliveries")
+    )
+    if not is_hot:
+        return usual
+    newest = F.expr(f"max(struct({', '.join(order)})) AS newest")
+    hot = batch.rows.where(is_hot).groupBy(id_column).agg(newest, F.expr("count(*) AS deliveries"))
+    return usual.unionByName(hot.selectExpr(id_column, *[f"newest.{column}" for column in kept], "deliveries"))
 
 
 def _with_next_load(rows: DataFrame, batch: Batch, order: Sequence[str], shuffle_key: str) -> DataFrame:
     """Line up each id's rows from old to new, each with the load time of its successor.
 
-    Hot ids are first cut down to one row per load on the map side, so no task gets more than that of them. If
-    there are too many to list, all ids take that way.
+    Hot ids are first cut down to one row per load on the map side, so no task gets more than that of them.
     """
-    id_column, profile = batch.domain.id, batch.profile
-    if is_hot := "true" if profile.has_unlisted_hot_ids else profile.is_hot_sql(id_column):
+    id_column = batch.domain.id
+    if is_hot := _is_hot_sql(batch):
         thinned = keep_first(rows.where(is_hot), [id_column, "_loaded_at"], [f"{term} DESC" for term in order])
         rows = rows.where(f"NOT {is_hot}").unionByName(thinned)
-    rows, tasks = with_id_hash(rows, id_column), profile.rows // ROWS_PER_TASK
+    next_load = f"lead(_loaded_at) OVER ({timeline(id_column, *order)}) AS _next_load"
+    return _gathered(rows, batch, shuffle_key).selectExpr("*", next_load)
+
+
+def _is_hot_sql(batch: Batch) -> str | None:
+    """SQL for whether a row's id is hot; ``None`` if none is. If there are too many to list, all count as hot."""
+    return "true" if batch.profile.has_unlisted_hot_ids else batch.profile.is_hot_sql(batch.domain.id)
+
+
+def _gathered(rows: DataFrame, batch: Batch, shuffle_key: str) -> DataFrame:
+    rows, tasks = with_id_hash(rows, batch.domain.id), batch.profile.rows // ROWS_PER_TASK
     is_large = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gathered = rows.repartition(tasks, shuffle_key) if is_large else rows.repartition(shuffle_key)
-    return gathered.selectExpr("*", f"lead(_loaded_at) OVER ({timeline(id_column, *order)}) AS _next_load")
+    return rows.repartition(tasks, shuffle_key) if is_large else rows.repartition(shuffle_key)

@@ -13,6 +13,7 @@ from spokehouse.operators.frames import union_all
 from spokehouse.operators.ledger import consumed_rows
 from spokehouse.plans.audit import require_success
 from spokehouse.plans.validate import pending_raw, validate_all, validate_batch, validate_domain
+from spokehouse.session import concurrently
 from spokehouse.sources.extract import Extract
 
 BOOKKEEPING_COLUMNS = ("_load_id", "_source_text", "_validated_at")
@@ -91,8 +92,9 @@ def validate_resume_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest raw row of every id in every domain, as text, with the number of deliveries it stands for."""
     extract = Extract(spark, data_dir)
+    batches = {batch.domain: batch for batch in concurrently(spark, [extract.batch(own).measured for own in DOMAINS])}
     return union_all(
-        newest_with_deliveries(extract.raw(domain), domain).selectExpr(
+        newest_with_deliveries(batches[domain]).selectExpr(
             f"'{domain.name}' AS domain",
             f"{domain.id} AS entity_id",
             "_load_id",

@@ -13,7 +13,7 @@ from spokehouse.analytics.star import ReplayedStar, StoredStar
 from spokehouse.domains import BIKES, CHECKED_LINKS, DIM_BIKE, DOMAINS, LINKS, RENTALS
 from spokehouse.operators import batch as batch_module
 from spokehouse.operators.batch import Batch, Profile, measure
-from spokehouse.operators.dedup import ROWS_PER_TASK
+from spokehouse.operators.dedup import ROWS_PER_TASK, newest_with_deliveries
 from spokehouse.operators.facts import started_on, tie_to_versions
 from spokehouse.operators.joins import join_as_of, join_on_id, rows_near
 from spokehouse.operators.validation import check_references, first_valid_offers, newer_than_stored, validate
@@ -58,6 +58,17 @@ def test_facts_and_versions_take_one_shuffle_and_one_sort(even_star, plan_of):
         assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
 
 
+def test_counting_deliveries_sorts_once_and_counts_hot_ids_alike(spark, even_star, plan_of):
+    plan = plan_of(newest_with_deliveries(even_star.batches[RENTALS]))
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+    batch = batch_of(spark, awkward_tables()["raw_rentals"])
+    unaware = newest_with_deliveries(Batch(RENTALS, batch.rows, profile=Profile()))
+    assert sum(values(unaware, "deliveries")) == batch.profile.rows and batch.profile.is_hot_sql(RENTALS.id)
+    for profile in (batch.profile, Profile(has_unlisted_hot_ids=True)):
+        assert bag(newest_with_deliveries(Batch(RENTALS, batch.rows, profile=profile))) == bag(unaware)
+
+
 def test_an_upsert_shuffles_and_sorts_its_new_rows_only_once(spark, even_star, plan_of, set_conf, tmp_path):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     stored = spark.read.schema(schemas.validated(BIKES)).parquet(str(tmp_path))

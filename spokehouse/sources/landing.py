@@ -23,6 +23,7 @@ from spokehouse.sources.folder import Folder
 
 FILES_PER_LOAD = 10_000
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 _UPLOAD_ID = "md5(concat_ws('|', file_path, unix_micros(arrived_at), version)) AS upload_id"
 
 
@@ -109,6 +110,7 @@ class LandingFolder(Landing):
         the line counts of the blocks have to be added up. Every scan of one listing is split alike, so the serial
         numbers are the same each time.
         """
+        _fix_file_splits(self.spark)
         lines = self._with_origin(text, F.col("_metadata.file_block_start").alias("block"), F.col("value"))
         lines = lines.withColumn("serial", F.monotonically_increasing_id())
         earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -133,6 +135,13 @@ class LandingFolder(Landing):
         ).selectExpr("*", _UPLOAD_ID)
 
 
+def _fix_file_splits(spark: SparkSession) -> None:
+    """By default a scan is split by the cores alive at that moment, so a lost executor would make two scans differ."""
+    if spark.conf.get(_MIN_SPLITS) is None:
+        usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(_MIN_SPLITS, max(spark.sparkContext.defaultParallelism, usual_tasks))
+
+
 def _is_hidden(path: str) -> bool:
     """Whether Spark's listing passes over the last name in this path."""
     name = path.rpartition("/")[2]

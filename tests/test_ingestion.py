@@ -123,3 +123,16 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, tmp_path,
         land(tmp_path, name, *map(str, range(1, 1101)))
     lines = values(open_landing(spark, str(tmp_path)).lines(), "file_path", "line_no", "int(line)")
     assert lines == [(name, number, number) for name in ("a.csv", "b.csv") for number in range(1, 1101)]
+
+
+def test_lines_keep_their_numbers_when_the_cluster_shrinks_between_two_scans(spark, tmp_path, set_conf):
+    names = [f"{number}_bikes_inc.csv" for number in range(8)]
+    for name in names:
+        (tmp_path / name).write_text("1\n2\n3\n")
+    set_conf("spark.sql.adaptive.enabled", False)
+    set_conf("spark.sql.leafNodeDefaultParallelism", 8)
+    lines = open_landing(spark, str(tmp_path)).lines().selectExpr("file_path", "line_no", "int(line)")
+    # One scan cuts its splits while there are eight cores, and the other when only one is left.
+    lines._jdf.queryExecution().executedPlan().collectLeaves().head().inputRDD()
+    set_conf("spark.sql.leafNodeDefaultParallelism", 1)
+    assert sorted(lines.collect()) == [(name, number, number) for name in names for number in (1, 2, 3)]

@@ -106,20 +106,11 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule] = (), mined: Seque
 
     ``rule`` is the longest listed rule that fits the ``url``, and decides. Without one, the verdict is ``block`` if
     a mined rule matches and else ``allow``. A null URL, or one without ``://``, has an empty host and path and is
-    allowed. Each row is judged on its own, without a shuffle.
+    allowed. Each row is judged on its own, without a shuffle, and meets only the listed rules of its own host.
     """
     prepare_workers(pages.sparkSession)
     pages = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    fitting = F.coalesce(
-        *(
-            F.when(
-                F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-                F.lit([rule.host + rule.path, rule.verdict]),
-            )
-            for rule in sorted(listed, key=lambda rule: -len(rule.host + rule.path))
-        ),
-        F.lit(None).cast("array<string>"),
-    )
+    fitting = _longest_listed(F.col("host"), F.col("path"), listed)
     names = F.split(F.lit("\n".join(" & ".join(sorted(rule.tokens)) for rule in mined)), "\n")
     best = F.get(names, F.array_min(_matches(tokens_of(F.col("url")), [rule.tokens for rule in mined])))
     verdict = F.coalesce(fitting[1], F.expr("if(mined_rule IS NULL, 'allow', 'block')"))
@@ -173,6 +164,25 @@ def _frequent_combinations(
             yield grown.groupBy("items").agg(F.sum("count").alias("freq")).where(F.col("freq") >= in_wide)
 
 
+def _longest_listed(host: Column, path: Column, listed: Sequence[ListedRule]) -> Column:
+    """The name and the verdict of the longest rule that fits, and of equally long ones the first; null without any."""
+    by_host = defaultdict(list)
+    for precedence, rule in enumerate(sorted(listed, key=lambda rule: -len(rule.host + rule.path))):
+        by_host[rule.host].append((precedence, rule.path, [rule.host + rule.path, rule.verdict]))
+    most_labels = max((name.count(".") for name in by_host), default=0) + 1
+
+    def longest(own_host: str, own_path: str) -> list[str] | None:
+        labels = own_host.split(".")[-most_labels:]
+        entries = (entry for first in range(len(labels)) for entry in by_host.get(".".join(labels[first:]), ()))
+        fitting = [(precedence, outcome) for precedence, prefix, outcome in entries if own_path.startswith(prefix)]
+        return min(fitting)[1] if fitting else None
+
+    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        return pa.array(map(longest, hosts.to_pylist(), paths.to_pylist()), pa.list_(pa.string()))
+
+    return F.arrow_udf(look_up, "array<string>")(host, path)
+
+
 def _matches(tokens: Column, rules: Sequence[frozenset[str]]) -> Column:
     """The indices of the rules whose tokens are all among ``tokens``."""
     uses, index = Counter(token for rule in rules for token in rule), defaultdict(list)

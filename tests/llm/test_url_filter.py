@@ -40,6 +40,12 @@ def test_the_longest_listed_rule_decides_before_any_mined_one(spark):
     assert len(rows) == 2 * len(expected) and {row[0]: row[1:] for row in rows} == expected
 
 
+def test_a_list_may_have_a_hundred_thousand_hosts(spark):
+    listed = [ListedRule("block", f"site{number}.test") for number in range(0, 200_000, 2)]
+    pages = spark.range(5000, numPartitions=2).selectExpr("id", "concat('http://www.site', id, '.test/a') AS url")
+    assert values(judge_urls(pages, listed).where("verdict = 'block'"), "id") == list(range(0, 5000, 2))
+
+
 def test_mined_rules_equal_those_of_brute_force_and_hold_on_unseen_urls(spark):
     dice, examples = random.Random(0), []
     for _ in range(1500):

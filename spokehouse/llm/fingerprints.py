@@ -12,6 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.llm.runtime import stored
+from spokehouse.llm.skew import HotKeys
+
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 
@@ -81,8 +84,9 @@ def containment_in_corpus(sketched: DataFrame, corpus: DataFrame) -> DataFrame:
 
     Both tables have a ``sketch``. Rows that share an id are merged. The containment of an empty sketch is null.
     """
-    hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
-    looked_up = hashes.join(merge_by(corpus).withColumn("found", F.lit(True)), "hash", "left")
+    hashes = stored(sketched.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct())
+    asked = stored(hashes.groupBy("hash").count().join(merge_by(corpus).withColumn("found", F.lit(1)), "hash", "left"))
+    looked_up = HotKeys(asked, "hash", "count").join(hashes, asked.where("found = 1"), "hash", "left")
     share = F.expr("try_divide(count(found), count(hash)) AS containment")
     return looked_up.groupBy("doc_id").agg(F.count("hash").alias("n_hashes"), share)
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.documents import one_row_per_id
 from spokehouse.llm.runtime import Workspace, prepare_workers, stored, temporary_workspace
+from spokehouse.llm.skew import HotKeys
 from spokehouse.llm.words import Words, runs
 from spokehouse.operators.graph import connected_components
 
@@ -92,7 +93,7 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: in
             .withColumn("group", F.xxhash64("size", "prefix"))
         )
         members = workspace.store(sets.drop("digest").join(_guests(sets, measure, workspace), "group"))
-        tiles = _tiles(members, docs, lane_shingles).groupBy("host", "low_lane", "high_lane")
+        tiles = _tiles(members, docs, lane_shingles, workspace).groupBy("host", "low_lane", "high_lane")
         found = workspace.store(tiles.applyInArrow(lambda tile: measure.links(tile), _LINKS))
 
         linked = workspace.store(found.groupBy("node").agg(F.sum("links").alias("links")))
@@ -141,8 +142,9 @@ def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFra
         .agg(F.count("*").alias("members"))
         .selectExpr("group", "size", "members", "posexplode(prefix) AS (position, shingle)")
     )
-    shared = postings.groupBy("shingle").agg(F.sum("members").alias("holders")).where("holders > 1")
-    postings = workspace.store(postings.join(shared, "shingle"))
+    shared = workspace.store(postings.groupBy("shingle").agg(F.sum("members").alias("holders")).where("holders > 1"))
+    common = HotKeys(shared, "shingle", "holders")
+    postings = workspace.store(common.join(postings, shared, "shingle"))
     homes = postings.groupBy("group").agg(F.expr("max(struct(holders AS crowd, shingle AS home)) AS busiest"))
     homes = workspace.store(homes.select("group", "busiest.*"))
 
@@ -153,19 +155,19 @@ def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFra
         F.max("largest_partner").alias("most_size"),
     )
     visits = workspace.store(
-        postings.join(offers, "shingle")
+        common.join(postings, offers, "shingle")
         .where("if(host = home, residents > 1, host_crowd > crowd OR host_crowd = crowd AND host > home)")
         .where("least_size <= largest_partner AND size <= most_size")
         .groupBy("group", "size", "home", "host")
         .agg(F.count("*").alias("shared"))
         .where(f"shared >= {_SHARED} OR shared * {measure.denominator} >= size * {measure.numerator}")
     )
-    residents = homes.join(visits.select(F.col("host").alias("home")).distinct(), "home")
+    residents = common.join(homes, visits.select(F.col("host").alias("home")).distinct(), "home")
     residents = residents.selectExpr("group", "home AS host", "true AS is_resident")
     return residents.unionByName(visits.where("host != home").selectExpr("group", "host", "false AS is_resident"))
 
 
-def _tiles(members: DataFrame, docs: DataFrame, lane_shingles: int) -> DataFrame:
+def _tiles(members: DataFrame, docs: DataFrame, lane_shingles: int, workspace: Workspace) -> DataFrame:
     """Give the members of the groups that passed their texts, and copy each to the tiles of its lane.
 
     A host's residents fill its first lanes and its visitors the others. Every pair of lanes, and every single lane,
@@ -173,13 +175,16 @@ def _tiles(members: DataFrame, docs: DataFrame, lane_shingles: int) -> DataFrame
     """
     load = f"greatest(size / {lane_shingles}, 1 / {_LANE_MEMBERS})"
     lanes = members.groupBy("host").agg(
+        F.expr("count(*) AS guests"),
         F.expr(f"ceil(sum(if(is_resident, least({load}, 1), 0))) AS resident_lanes"),
         F.expr(f"ceil(sum(if(is_resident, 0, least({load}, 1)))) AS visitor_lanes"),
     )
+    lanes = workspace.store(lanes)
     lane = "if(is_resident, pmod(xxhash64(node), resident_lanes), resident_lanes + pmod(xxhash64(node), visitor_lanes))"
     others = "sequence(0, resident_lanes - 1 + if(is_resident, visitor_lanes, 0))"
     return (
-        members.join(lanes, "host")
+        HotKeys(lanes, "host", "guests")
+        .join(members, lanes.drop("guests"), "host")
         .join(docs.withColumnRenamed("doc_id", "node"), "node")
         .selectExpr("*", f"{lane} AS lane", f"explode({others}) AS other")
         .selectExpr("*", "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane")

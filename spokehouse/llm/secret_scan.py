@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.documents import edited, one_row_per_id
 from spokehouse.llm.runtime import stored
+from spokehouse.llm.skew import HotKeys
 
 
 @dataclass(frozen=True)
@@ -120,14 +121,18 @@ def _byte_ranges(text: Column, spans: Column) -> Column:
 
 def _findings(docs: DataFrame, ownership: Ownership) -> DataFrame:
     candidates = stored(_candidates(docs, ownership))
-    spread = candidates.groupBy("secret_sha256").agg(
-        F.expr("count(DISTINCT if(repository IS NULL, NULL, struct(owner, repository))) AS repositories"),
-        F.expr("count(DISTINCT owner) AS owners"),
+    spread = stored(
+        candidates.groupBy("secret_sha256").agg(
+            F.expr("count(*) AS occurrences"),
+            F.expr("count(DISTINCT if(repository IS NULL, NULL, struct(owner, repository))) AS repositories"),
+            F.expr("count(DISTINCT owner) AS owners"),
+        )
     )
+    widespread = HotKeys(spread, "secret_sha256", "occurrences")
     is_example = f"owners >= {ownership.example_owners} AND repositories >= {ownership.example_repositories}"
     verdict = f"CASE WHEN {is_example} THEN 'example' WHEN looks_random AND owners <= 1 THEN 'live' ELSE 'unclear' END"
     return (
-        candidates.join(spread, "secret_sha256")
+        widespread.join(candidates, spread.drop("occurrences"), "secret_sha256")
         .withColumn("verdict", F.expr(verdict))
         .where(f"kind != '{BARE_TOKEN.name}' OR verdict = 'live'")
         .drop("owner", "repository", "looks_random")

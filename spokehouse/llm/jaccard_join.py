@@ -8,6 +8,9 @@ Pairs never become rows, since a family of near copies has quadratically many. E
 common shingle of its prefix, and *visits* the busier homes whose residents it may match. So a family gathers in a few
 homes, and two groups meet in at most one. A crowded home is cut into tiles of bounded size, and each tile reports only
 a spanning forest of its links and their number per member.
+
+Where only the classes are wanted, links inside a class tell nothing new. So a few tiles of each crowded home are
+compared first, and the *family* that they connect is then compared only with the others there, not with itself.
 """
 
 from __future__ import annotations
@@ -16,13 +19,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.documents import one_row_per_id
@@ -40,6 +44,16 @@ LANE_SHINGLES = 400_000
 _SHARED = 4
 # A lane holds about this many members at most, however small they are, which bounds the pairs in a tile.
 _LANE_MEMBERS = 1000
+# With up to this many lanes, comparing all their pairs costs about as little as looking for a family first.
+_FEW_LANES = 8
+# The roles of members at a host, in the order of their lanes, and the first and last role that each has to meet.
+_ROLES = _VISITOR, _RESIDENT, _FAMILY_RESIDENT, _FAMILY_VISITOR = range(4)
+_MEETS = {
+    _VISITOR: (_RESIDENT, _FAMILY_RESIDENT),
+    _RESIDENT: (_VISITOR, _FAMILY_VISITOR),
+    _FAMILY_RESIDENT: (_VISITOR, _RESIDENT),
+    _FAMILY_VISITOR: (_RESIDENT, _RESIDENT),
+}
 _COUNTERS_PER_ROW = 1 << 14
 _MATRIX_COLUMNS = 4096
 _PROFILES = "doc_id long, size long, digest binary, prefix array<long>"
@@ -52,6 +66,7 @@ def similarity_classes(
     threshold: float = THRESHOLD,
     counters: int = COUNTERS,
     lane_shingles: int = LANE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, its ``component_id`` and its ``n_links`` to other documents.
 
@@ -60,10 +75,11 @@ def similarity_classes(
     similarity is at least ``threshold``, and a component is named by the smallest id that links reach. Rows without
     an id are left out, and rows that share one count once, with the greatest text.
 
-    Rarity is counted over all documents in a hashed table of ``counters`` cells, the only broadcast. It and the
-    ``lane_shingles`` on each side of a tile change the cost, never the result.
+    Rarity is counted over all documents in a hashed table of ``counters`` cells, which is broadcast. It and the
+    ``lane_shingles`` on each side of a tile change the cost, never the result. Without ``count_links`` there is no
+    ``n_links``, and a close family of near copies costs linear instead of quadratic work.
     """
-    return _classes(one_row_per_id(docs), shingle_words, threshold, counters, lane_shingles)
+    return _classes(one_row_per_id(docs), shingle_words, threshold, counters, lane_shingles, count_links)
 
 
 def drop_near_duplicates(
@@ -71,11 +87,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component of ``similarity_classes``, in the columns of ``docs``."""
     docs = one_row_per_id(docs)
-    kept = _classes(docs, shingle_words, threshold, COUNTERS, LANE_SHINGLES).where("doc_id = component_id")
+    classes = _classes(docs, shingle_words, threshold, COUNTERS, LANE_SHINGLES, count_links=False)
+    kept = classes.where("doc_id = component_id")
     return docs.join(kept, docs["doc_id"] == kept["component_id"], "left_semi")
 
 
-def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: int, lane_shingles: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, shingle_words: int, threshold: float, counters: int, lane_shingles: int, count_links: bool
+) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     spark, docs = docs.sparkSession, docs.selectExpr("bigint(doc_id) AS doc_id", "text")
@@ -93,22 +112,24 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, counters: in
             .withColumn("group", F.xxhash64("size", "prefix"))
         )
         members = workspace.store(sets.drop("digest").join(_guests(sets, measure, workspace), "group"))
-        tiles = _tiles(members, docs, lane_shingles, workspace).groupBy("host", "low_lane", "high_lane")
-        found = workspace.store(tiles.applyInArrow(lambda tile: measure.links(tile), _LINKS))
+        tiles = _Tiles(docs, measure, lane_shingles, workspace)
+        found = tiles.all_links(members) if count_links else tiles.connecting_links(members)
 
-        linked = workspace.store(found.groupBy("node").agg(F.sum("links").alias("links")))
-        components = connected_components(linked.select("node"), found.selectExpr("node AS source", "root AS target"))
-        classes = sets.join(linked.join(components.drop("size"), "node"), "node", "left").selectExpr(
-            "digest", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links"
-        )
-        return stored(
-            profiles.join(classes, "digest", "left").selectExpr(
-                "doc_id",
-                "size AS n_shingles",
-                "coalesce(component, doc_id) AS component_id",
-                "coalesce(links, 0) AS n_links",
-            )
+        classes = sets.join(_components(found, workspace), "node", "left").selectExpr(
+            "digest", "coalesce(component, node) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
         )
+        sized = profiles.selectExpr("digest", "doc_id", "size AS n_shingles")
+        classed = HotKeys(sets, "digest", "copies").join(sized.where("n_shingles > 0"), classes, "digest")
+        blank = sized.where("n_shingles = 0").selectExpr("*", "doc_id AS component_id", "0L AS n_links")
+        result = classed.unionByName(blank).drop("digest")
+        return stored(result if count_links else result.drop("n_links"))
+
+
+def _components(found: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each ``node`` that tiles report, with the sum of its ``links`` and the least node of its ``component``."""
+    linked = workspace.store(found.groupBy("node").agg(F.sum("links").alias("links")))
+    components = connected_components(linked.select("node"), found.selectExpr("node AS source", "root AS target"))
+    return linked.join(components.drop("size"), "node")
 
 
 def _frequencies(docs: DataFrame, measure: _Measure, counters: int, workspace: Workspace) -> np.ndarray:
@@ -136,7 +157,7 @@ def _frequencies(docs: DataFrame, measure: _Measure, counters: int, workspace: W
 
 
 def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFrame:
-    """Each ``group`` with every ``host`` at which it has to be compared, and whether it ``is_resident`` there."""
+    """Each ``group`` with every ``host`` at which it has to be compared, and its ``role`` there."""
     postings = (
         sets.groupBy("group", "size", "prefix")
         .agg(F.count("*").alias("members"))
@@ -163,33 +184,71 @@ def _guests(sets: DataFrame, measure: _Measure, workspace: Workspace) -> DataFra
         .where(f"shared >= {_SHARED} OR shared * {measure.denominator} >= size * {measure.numerator}")
     )
     residents = common.join(homes, visits.select(F.col("host").alias("home")).distinct(), "home")
-    residents = residents.selectExpr("group", "home AS host", "true AS is_resident")
-    return residents.unionByName(visits.where("host != home").selectExpr("group", "host", "false AS is_resident"))
-
+    residents = residents.selectExpr("group", "home AS host", f"{_RESIDENT} AS role")
+    return residents.unionByName(visits.where("host != home").selectExpr("group", "host", f"{_VISITOR} AS role"))
 
-def _tiles(members: DataFrame, docs: DataFrame, lane_shingles: int, workspace: Workspace) -> DataFrame:
-    """Give the members of the groups that passed their texts, and copy each to the tiles of its lane.
 
-    A host's residents fill its first lanes and its visitors the others. Every pair of lanes, and every single lane,
-    is a tile unless it holds visitors only.
-    """
-    load = f"greatest(size / {lane_shingles}, 1 / {_LANE_MEMBERS})"
-    lanes = members.groupBy("host").agg(
-        F.expr("count(*) AS guests"),
-        F.expr(f"ceil(sum(if(is_resident, least({load}, 1), 0))) AS resident_lanes"),
-        F.expr(f"ceil(sum(if(is_resident, 0, least({load}, 1)))) AS visitor_lanes"),
-    )
-    lanes = workspace.store(lanes)
-    lane = "if(is_resident, pmod(xxhash64(node), resident_lanes), resident_lanes + pmod(xxhash64(node), visitor_lanes))"
-    others = "sequence(0, resident_lanes - 1 + if(is_resident, visitor_lanes, 0))"
-    return (
-        HotKeys(lanes, "host", "guests")
-        .join(members, lanes.drop("guests"), "host")
-        .join(docs.withColumnRenamed("doc_id", "node"), "node")
-        .selectExpr("*", f"{lane} AS lane", f"explode({others}) AS other")
-        .selectExpr("*", "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane")
-        .drop("is_resident", "resident_lanes", "visitor_lanes", "other")
-    )
+@dataclass(frozen=True)
+class _Tiles:
+    """Verifies the members of the groups that passed. At each host they are dealt into lanes, each of one role, and
+    a *tile* compares one lane with another or with itself."""
+
+    docs: DataFrame
+    measure: _Measure
+    lane_shingles: int
+    workspace: Workspace
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """What ``_Measure.links`` reports for every two lanes whose roles have to meet."""
+        first, last = (F.lit(list(roles))[F.col("role")] for roles in zip(*_MEETS.values(), strict=True))
+        start, end = F.col("starts")[first], F.col("starts")[last + 1]
+        laned = self._in_lanes(members, self._hosts(members)).where(start < end)
+        return self._compared(laned, F.sequence(start, end - 1))
+
+    def connecting_links(self, members: DataFrame) -> DataFrame:
+        """Enough of ``all_links`` to give the same components.
+
+        The lanes of each crowded host first meet in a ring. The largest component found there is that host's family.
+        """
+        alike = members.withColumn("role", F.lit(_RESIDENT))
+        hosts = self._hosts(alike)
+        is_crowded = F.col("lanes") > _FEW_LANES
+        if hosts.where(is_crowded).isEmpty():
+            return self.all_links(members)
+        crowd = self.workspace.store(self._in_lanes(alike, hosts).where(is_crowded))
+        ring = self._compared(crowd, F.expr("array(pmod(lane - 1, lanes), pmod(lane + 1, lanes))"))
+
+        placed = self.workspace.store(crowd.select("host", "node").join(_components(ring, self.workspace), "node"))
+        sizes = placed.groupBy("host", "component").count()
+        largest = F.expr("max(struct(count, component)).component AS family")
+        families = self.workspace.store(sizes.groupBy("host").agg(largest, F.sum("count").alias("guests")))
+        related = HotKeys(families, "host", "guests").join(placed, families, "host").where("component = family")
+        role = F.expr(f"if(family IS NULL, role, if(role = {_RESIDENT}, {_FAMILY_RESIDENT}, {_FAMILY_VISITOR}))")
+        members = members.join(related.select("host", "node", "family"), ["host", "node"], "left")
+        return ring.union(self.all_links(self.workspace.store(members.withColumn("role", role).drop("family"))))
+
+    def _hosts(self, members: DataFrame) -> DataFrame:
+        """Each ``host`` with its numbers of ``guests`` and ``lanes``, and the ``starts`` of each role's lanes."""
+        load = f"least(greatest(size / {self.lane_shingles}, 1 / {_LANE_MEMBERS}), 1)"
+        lanes = [F.expr(f"ceil(sum(if(role = {role}, {load}, 0)))") for role in _ROLES]
+        starts = list(accumulate(lanes, initial=F.lit(0)))
+        measures = F.count("*").alias("guests"), starts[-1].alias("lanes"), F.array(starts).alias("starts")
+        return self.workspace.store(members.groupBy("host").agg(*measures))
+
+    def _in_lanes(self, members: DataFrame, hosts: DataFrame) -> DataFrame:
+        lane = F.expr("starts[role] + pmod(xxhash64(node), starts[role + 1] - starts[role])")
+        return HotKeys(hosts, "host", "guests").join(members, hosts, "host").withColumn("lane", lane)
+
+    def _compared(self, laned: DataFrame, other_lanes: Column) -> DataFrame:
+        """Give members their texts, and verify each in the tiles of its ``lane`` with the ``other_lanes``."""
+        with_texts = laned.join(self.docs.withColumnRenamed("doc_id", "node"), "node")
+        tiles = with_texts.withColumn("other", F.explode(other_lanes)).selectExpr(
+            *("host", "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane"),
+            *("lane", "node", "group", "size", "copies", "prefix", "text"),
+        )
+        links = self.measure.links
+        found = tiles.groupBy("host", "low_lane", "high_lane").applyInArrow(lambda tile: links(tile), _LINKS)
+        return self.workspace.store(found)
 
 
 @dataclass(frozen=True)

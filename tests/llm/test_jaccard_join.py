@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from spokehouse.llm import jaccard_join
 from spokehouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.builders import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, words_of
@@ -49,6 +50,27 @@ def test_classes_and_links_equal_brute_force_whatever_the_tiles_and_counters(spa
     assert sorted(classes.collect()) == classes_by_brute_force(texts, length, threshold)
 
 
+def test_classes_alone_equal_brute_force_when_crowded_homes_skip_the_pairs_within_their_family(spark):
+    texts = families()
+    classes = similarity_classes(documents(spark, texts), 3, 0.9, counters=64, lane_shingles=300, count_links=False)
+    assert sorted(classes.collect()) == [row[:3] for row in classes_by_brute_force(texts, 3, "0.9")]
+
+
+def test_a_close_family_is_connected_by_two_tiles_for_each_member(spark, monkeypatch):
+    dice, reported, components = random.Random(2), [], jaccard_join.connected_components
+    base = prose(dice, 100)
+    docs = documents(spark, {doc_id: f"{base} ending{doc_id}" for doc_id in range(600)})
+
+    def counted(nodes, edges):
+        reported.append(edges.count())
+        return components(nodes, edges)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    classes = similarity_classes(docs, lane_shingles=2000, count_links=False)
+    assert values(classes, "component_id") == [0] * 600
+    assert max(reported) == 2 * 600
+
+
 def test_members_of_one_group_are_verified_one_by_one_and_the_threshold_itself_links(spark):
     rare, common = "r1 r2 r3 r4 r5 r6 r7", "a b c d e"
     texts = {1: f"{rare} a b", 2: f"{rare} a c", 3: f"{rare} d e"} | dict.fromkeys(range(4, 10), common)

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A router is fitted on a bounded sample and files every vector in one partition. A query probes its most probable
-partitions, whose vectors are then scored exactly. How many it probes is not guessed: some of the queries are first
-answered by brute force over all vectors, and the number is the least that finds the wanted share of those answers.
+A router is fitted on a bounded sample and files every vector in one partition. Partitions that turn out large are
+divided by routers of their own, so their number grows with the table. A query probes its most probable partitions,
+whose vectors are then scored exactly. How many it probes is not guessed: some of the queries are first answered by
+brute force over all vectors, and the number is the least that finds the wanted share of those answers.
 
 Tables have an integer ``vec_id`` and an ``embedding``. A vector that is null or zero, holds a null or non-finite
 number, or differs in length from most takes no part. Nor does a row without an id, and rows that share one count
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.documents import one_row_per_id
 from spokehouse.llm.router import Router, fit_router
-from spokehouse.llm.runtime import bounded_sample, prepare_workers, stored
+from spokehouse.llm.runtime import bounded_sample, prepare_workers, stored, uniform_draw
 
 SAMPLE_SIZE = 16_384
 SAMPLE_PER_PARTITION = 128
+PARTITION_SIZE = 50_000
 RECALL = 0.96
 RECALL_QUERIES = 256
 CELL_VALUES = 4_000_000
@@ -47,24 +49,23 @@ class Index:
 
     @property
     def dimensions(self) -> int:
-        return len(self.router.weights)
+        return self.router.dimensions
 
 
-def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE) -> Index:
-    """Index all vectors with a router fitted on at most ``sample_size``. A larger sample gives more partitions."""
+def build_index(vectors: DataFrame, sample_size: int = SAMPLE_SIZE, partition_size: int = PARTITION_SIZE) -> Index:
+    """Index all vectors with routers that are each fitted on at most ``sample_size`` of them.
+
+    A router has one part for every ``SAMPLE_PER_PARTITION`` distinct vectors of its sample. Each part of the first
+    that receives more than ``partition_size`` vectors is divided once more, towards that size.
+    """
     prepare_workers(vectors.sparkSession)
     vectors = _usable(vectors)
     dimensions = vectors.selectExpr("mode(size(embedding), true)").first()[0] or 1
     vectors = vectors.where(F.size("embedding") == dimensions)
-    sample = bounded_sample(vectors, "vec_id", sample_size).toArrow()
-    sample = np.unique(_matrix(sample["embedding"], dimensions), axis=0)
-    router = fit_router(sample, levels=round(math.log2(max(1, len(sample) / SAMPLE_PER_PARTITION))))
-
-    def partition(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.partition(_matrix(embeddings, dimensions)))
-
-    vectors = stored(vectors.withColumn("partition", F.arrow_udf(partition, "int")("embedding")))
-    return Index(vectors, router, _partition_sizes(vectors, len(router.bias)))
+    index = _filed(vectors, _fitted(bounded_sample(vectors, "vec_id", sample_size).toArrow(), dimensions))
+    if index.sizes.max() <= partition_size:
+        return index
+    return _filed(index.vectors, replace(index.router, children=_children(index, sample_size, partition_size)))
 
 
 def recall_by_probes(index: Index, queries: DataFrame, k: int, recall_queries: int = RECALL_QUERIES) -> np.ndarray:
@@ -115,6 +116,37 @@ def in_cells(index: Index, probing: DataFrame, cell_values: int) -> tuple[DataFr
     return dealt(probing, "query_lane", "lane"), dealt(index.vectors, "lane", "query_lane")
 
 
+def _fitted(sample: pa.Table, dimensions: int, most_levels: float = math.inf) -> Router:
+    distinct = np.unique(_matrix(sample["embedding"], dimensions), axis=0)
+    return fit_router(distinct, min(most_levels, round(math.log2(max(1, len(distinct) / SAMPLE_PER_PARTITION)))))
+
+
+def _filed(vectors: DataFrame, router: Router) -> Index:
+    def partition(embeddings: pa.Array) -> pa.Array:
+        return pa.array(router.partition(_matrix(embeddings, router.dimensions)))
+
+    vectors = stored(vectors.withColumn("partition", F.arrow_udf(partition, "int")("embedding")))
+    return Index(vectors, router, _partition_sizes(vectors, router.partitions))
+
+
+def _children(index: Index, sample_size: int, partition_size: int) -> dict[int, Router]:
+    """A router for each large partition. They are fitted side by side, each in a task on a sample of its own."""
+    sizes, dimensions = index.sizes, index.dimensions
+
+    def fit(sample: pa.Table) -> pa.Table:
+        part = sample["partition"][0].as_py()
+        levels = math.ceil(math.log2(sizes[part] / partition_size))
+        child = _fitted(sample.sort_by("draw").slice(0, sample_size), dimensions, levels)
+        return pa.table({"part": [part], "weights": [child.weights.tobytes()], "bias": [child.bias.tobytes()]})
+
+    size, drawn = F.lit(sizes)[F.col("partition")], index.vectors.withColumn("draw", uniform_draw("vec_id"))
+    samples = drawn.where((size > partition_size) & (F.col("draw") * size <= sample_size)).groupBy("partition")
+    return {
+        part: Router(np.frombuffer(weights).reshape(dimensions, -1), np.frombuffer(bias))
+        for part, weights, bias in samples.applyInArrow(fit, "part long, weights binary, bias binary").collect()
+    }
+
+
 def _partition_sizes(rows: DataFrame, partitions: int) -> np.ndarray:
     sizes = dict(rows.groupBy("partition").count().collect())
     return np.array([sizes.get(number, 0) for number in range(partitions)])
@@ -147,9 +179,12 @@ def _probed(index: Index, probes: int, least_vectors: int) -> Column:
     router, sizes, dimensions = index.router, index.sizes, index.dimensions
 
     def route(embeddings: pa.Array) -> pa.Array:
-        ranking = router.ranking(_matrix(embeddings, dimensions))
-        counts = np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) < least_vectors).sum(axis=1) + 1)
-        return pa.array([own[:count] for own, count in zip(ranking, counts, strict=True)], pa.list_(pa.int32()))
+        asking, step, probed = _matrix(embeddings, dimensions), max(1, _BLOCK_SCORES // len(sizes)), []
+        for first in range(0, len(asking), step):
+            ranking = router.ranking(asking[first : first + step])
+            counts = np.maximum(probes, (np.cumsum(sizes[ranking], axis=1) < least_vectors).sum(axis=1) + 1)
+            probed += [own[:count].copy() for own, count in zip(ranking, counts, strict=True)]
+        return pa.array(probed, pa.list_(pa.int32()))
 
     return F.arrow_udf(route, "array<int>")("embedding")
 

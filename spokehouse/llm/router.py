@@ -7,7 +7,9 @@ from a vector in which parts its neighbours lie, which extends the cut to vector
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
@@ -19,18 +21,44 @@ _TRAINING_STEPS, _LEARNING_RATE, _MOMENTUM = 600, 1.0, 0.9
 
 @dataclass(frozen=True)
 class Router:
-    """A softmax classifier from a vector's direction to partitions."""
+    """A softmax classifier from a vector's direction to parts. A part is one partition, unless it has a router of
+    its own among the ``children``. Partitions are numbered through, part by part."""
 
     weights: np.ndarray
     bias: np.ndarray
+    children: Mapping[int, Router] = field(default_factory=dict)
+
+    @property
+    def dimensions(self) -> int:
+        return len(self.weights)
+
+    @property
+    def partitions(self) -> int:
+        return int(self._starts[-1])
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, most probable first."""
-        return np.argsort(-self._logits(vectors), axis=1, kind="stable").astype(np.int32)
+        return np.argsort(-self._log_probabilities(vectors), axis=1, kind="stable").astype(np.int32)
 
     def partition(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector its most probable partition."""
-        return self._logits(vectors).argmax(axis=1).astype(np.int32)
+        """For each vector the most probable partition of its most probable part."""
+        parts = self._logits(vectors).argmax(axis=1)
+        partitions = self._starts[parts]
+        for part, child in self.children.items():
+            partitions[parts == part] += child.partition(vectors[parts == part])
+        return partitions.astype(np.int32)
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        widths = [self.children[part].partitions if part in self.children else 1 for part in range(len(self.bias))]
+        return np.cumsum([0, *widths])
+
+    def _log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        logits = self._logits(vectors)
+        result = np.repeat(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True), np.diff(self._starts), axis=1)
+        for part, child in self.children.items():
+            result[:, self._starts[part] : self._starts[part + 1]] += child._log_probabilities(vectors)
+        return result
 
     def _logits(self, vectors: np.ndarray) -> np.ndarray:
         return _directions(vectors) @ self.weights + self.bias

@@ -71,7 +71,12 @@ def stored(rows: DataFrame) -> DataFrame:
     return Workspace(rows.sparkSession, scratch_folder(rows.sparkSession)).store(rows)
 
 
+def uniform_draw(key: str) -> Column:
+    """A number from 0 to 1 that looks random but depends on ``key`` alone."""
+    return F.xxhash64(key) / 2.0**64 + 0.5
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by the hash of ``key``, so the same ones however the input is partitioned."""
-    draw = F.xxhash64(key) / 2.0**64 + 0.5
+    draw = uniform_draw(key)
     return rows.where(draw * rows.count() <= 2 * size).orderBy(draw).limit(size)

@@ -30,6 +30,26 @@ def test_a_few_probes_suffice_on_clustered_vectors(spark):
     assert recall_by_probes(index, vectors, k=10)[3] > 0.9
 
 
+def test_large_partitions_are_divided_and_the_search_keeps_its_recall(spark):
+    matrix = clustered(6000)
+    vectors = embeddings(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors, sample_size=1024, partition_size=200)
+    assert len(index.router.children) == 8 and len(index.sizes) >= 32
+    assert index.sizes.sum() == 6000 and index.sizes.max() < 400
+
+    queries = vectors.where("vec_id % 20 = 0")
+    assert recall_by_probes(index, queries, k=10)[len(index.sizes) // 5] > 0.9
+    scores = matrix[::20] @ matrix.T
+    scores[np.arange(300), np.arange(0, 6000, 20)] = -np.inf
+    truth = {(20 * row, other) for row, nearest in enumerate(np.argsort(-scores)[:, :10]) for other in nearest}
+    assert len(truth & set(values(search(index, queries, k=10), "query_id", "vec_id"))) >= 0.9 * len(truth)
+
+
+def test_a_large_partition_of_equal_vectors_stays_whole(spark):
+    index = build_index(embeddings(spark, enumerate([[1.0, 2.0]] * 500)), partition_size=100)
+    assert index.sizes.tolist() == [500]
+
+
 def test_recall_holds_with_uneven_norms_and_a_third_of_all_rows_on_one_vector(spark):
     dice = np.random.default_rng(1)
     matrix = dice.normal(size=(3000, 24)) * dice.lognormal(0, 0.3, (3000, 1))

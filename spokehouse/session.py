@@ -17,10 +17,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Beyond 2,000 shuffle partitions Spark reports only mean block sizes, which hide skew, unless asked for the outliers.
 # One run of the chain compiles several hundred classes, which the next run should find in the cache.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -196,3 +196,14 @@ def test_joins_spread_hot_ids_listed_or_not_and_match_rows_once(spark, skewed_re
         assert all(task.is_right for task in tasks)
         assert sum(task.size for task in tasks) == 30_000
         assert max(task.size for task in tasks) < 30_000 / 7
+
+
+def test_a_hot_join_key_is_still_split_with_thousands_of_shuffle_partitions(spark, set_conf):
+    set_conf("spark.sql.shuffle.partitions", 2100)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    rides = spark.range(150_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS station", "xxhash64(id) AS ride")
+    joined = rides.join(spark.range(1000).toDF("station"), "station").selectExpr("max(ride)")
+    joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

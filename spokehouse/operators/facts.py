@@ -13,6 +13,7 @@ from spokehouse.functions.numeric import money_parts, summed_money_parts
 from spokehouse.functions.times import date_key, date_key_sql, instant_sql
 from spokehouse.operators.batch import Profile
 from spokehouse.operators.dedup import keep_first
+from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import join_as_of, join_on_id
 
 
@@ -49,19 +50,28 @@ def has_open_key() -> Column:
     return F.expr(" OR ".join(f"({link.surrogate_key} IS NULL AND {link.id} IS NOT NULL)" for link in LINKS))
 
 
-def fill_late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
-    """Tie each null key whose entity has arrived since to its first version, and mark such facts ``_is_amended``."""
-    filled, repairs = {}, []
+def late_keys(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
+    """Per fact with a null key whose entity has arrived since: its id, its month and those entities' first versions.
+
+    Only the open references travel, and only as ids.
+    """
+    found, columns = [], []
     for link, table in versions.items():
         dimension, key, start = link.dimension, f"_first_{link.surrogate_key}", f"_first_{link.version_start}"
         first = keep_first(table, [dimension.id], ["effective_from"]).selectExpr(
             f"{dimension.id} AS {link.id}", f"{dimension.surrogate_key} AS {key}", f"effective_from AS {start}"
         )
-        facts = join_on_id(facts, first, link.id, profile)
-        filled[link.surrogate_key] = F.coalesce(link.surrogate_key, key)
-        filled[link.version_start] = F.coalesce(link.version_start, start)
-        repairs.append(f"({link.surrogate_key} IS NULL AND {key} IS NOT NULL)")
-    return facts.withColumns({**filled, "_is_amended": F.expr(" OR ".join(repairs))})
+        untied = facts.where(f"{link.surrogate_key} IS NULL").select(RENTALS.id, "start_month", link.id)
+        found.append(join_on_id(untied, first, link.id, profile).where(f"{key} IS NOT NULL").drop(link.id))
+        columns += [key, start]
+    return union_all(found).groupBy(RENTALS.id, "start_month").agg(*[F.max(name).alias(name) for name in columns])
+
+
+def fill_late_keys(facts: DataFrame, late: DataFrame) -> DataFrame:
+    """Tie each null key to the version that ``late_keys`` found for it, if any."""
+    columns = [column for link in LINKS for column in (link.surrogate_key, link.version_start)]
+    filled = {column: F.coalesce(column, first) for column in columns if (first := f"_first_{column}") in late.columns}
+    return facts.join(late, [RENTALS.id, "start_month"], "left").withColumns(filled).select(*facts.columns)
 
 
 def totals_of(facts: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -76,7 +86,12 @@ def regrouped(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def clustered_by_date(facts: DataFrame) -> DataFrame:
     """Lay out facts for writing: few, evenly sized files per month, ordered by day and id."""
-    return facts.hint("rebalance", "start_month").sortWithinPartitions("start_month", "date_sk", RENTALS.id)
+    return ordered_by_date(facts.hint("rebalance", "start_month"))
+
+
+def ordered_by_date(facts: DataFrame) -> DataFrame:
+    """Lay out facts that are read from stored months, and so need no regrouping."""
+    return facts.sortWithinPartitions("start_month", "date_sk", RENTALS.id)
 
 
 def started_on(day: date) -> Column:

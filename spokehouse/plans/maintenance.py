@@ -15,22 +15,28 @@ from spokehouse.analytics.risk import CrossFittedModel, RiskModel
 from spokehouse.domains import LINKS, RENTALS
 from spokehouse.functions.times import utc_now
 from spokehouse.operators.batch import measure
-from spokehouse.operators.facts import clustered_by_date, fill_late_keys, has_open_key
+from spokehouse.operators.facts import clustered_by_date, fill_late_keys, has_open_key, late_keys, ordered_by_date
 from spokehouse.operators.frames import union_all
 from spokehouse.plans.audit import Counts, Step, audited
 from spokehouse.warehouse import Warehouse
 
 
 def repair_late_keys(warehouse: Warehouse) -> Step:
-    """Fill the fact keys that stayed null because the rider, bike or station arrived after the rental."""
-    versions = {link: warehouse.curated[link.domain].read() for link in LINKS}
+    """Fill the fact keys that stayed null because the rider, bike or station arrived after the rental.
 
-    def repaired(facts: DataFrame) -> DataFrame:
-        untied = facts.where(has_open_key())
-        profile = measure(untied, [link.id for link in LINKS], load_time="_curated_at")
-        return union_all([facts.where(~has_open_key()), fill_late_keys(untied, versions, profile)])
-
-    return _amend_facts(warehouse, "REPAIR_KEYS", repaired)
+    Their months are rewritten, and only facts with an open key are shuffled. It fails if facts arrive meanwhile.
+    """
+    table, versions = warehouse.facts, {link: warehouse.curated[link.domain].read() for link in LINKS}
+    with audited(warehouse, table, RENTALS, "REPAIR_KEYS") as step:
+        head, facts = table.head(), table.read()
+        profile = measure(facts.where(has_open_key()), [link.id for link in LINKS], load_time="_curated_at")
+        with table.set_aside(late_keys(facts, versions, profile)) as (late, _):
+            if changes := dict(late.groupBy("start_month").count().collect()):
+                facts = facts.where(F.col("start_month").isin(*changes))
+                filled = fill_late_keys(facts.where(has_open_key()), late).hint("rebalance", "start_month")
+                rows = ordered_by_date(union_all([facts.where(~has_open_key()), filled]))
+                step.report(Counts(table.overwrite(rows, changes, based_on=head), rows_updated=sum(changes.values())))
+    return step
 
 
 def tag_anomalies(warehouse: Warehouse) -> Step:

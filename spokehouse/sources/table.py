@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
@@ -129,6 +130,16 @@ class Table:
             self.folder.rename(staged, Commit(head, REPLACE, uuid.uuid4().hex[:12]).folder_name)
         return counts["rows"]
 
+    @contextmanager
+    def set_aside(self, rows: DataFrame, **measures: str) -> Iterator[tuple[DataFrame, dict[str, int]]]:
+        """Compute ``rows`` once for a write to this table. They are no part of it and last until the block ends.
+
+        Also yields what ``append`` returns.
+        """
+        with self.folder.staging() as staged:
+            counts = write_measured(rows, f"{self.path}/{staged}/rows", measures)
+            yield self.spark.read.schema(rows.schema).parquet(f"{self.path}/{staged}/rows"), counts
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader opens and whose label is outdated, for a retention policy to expire."""
         commits, live = self.commits(), self.live_commits()

@@ -207,3 +207,26 @@ def test_a_hot_join_key_is_still_split_with_thousands_of_shuffle_partitions(spar
     joined = rides.join(spark.range(1000).toDF("station"), "station").selectExpr("max(ride)")
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def written_frames(table, method: str, monkeypatch) -> list[DataFrame]:
+    """The frames that are passed to a table's writing method from now on."""
+    frames, write = [], getattr(table, method)
+
+    def recorded(rows, *args, **options):
+        frames.append(rows)
+        return write(rows, *args, **options)
+
+    monkeypatch.setattr(table, method, recorded)
+    return frames
+
+
+def test_a_repair_joins_wide_facts_once_for_all_their_keys(spark, warehouse, set_conf, monkeypatch, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    curate_loads(warehouse, by_domain(spark, [rental(), station(loaded=march(5)), bike(loaded=march(6))]))
+    written = written_frames(warehouse.facts, "overwrite", monkeypatch)
+    assert repair_late_keys(warehouse).counts.rows_updated == 1
+    # One is for the join, the other regroups the joined facts by month.
+    assert wide_exchanges(written[0], capsys) == 2
+    starts = [link.version_start for link in LINKS]
+    assert values(warehouse.facts.read(), *starts) == [(None, march(6), march(5), march(5))]

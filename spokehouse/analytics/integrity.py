@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from spokehouse.analytics.star import StoredStar
 from spokehouse.domains import DIMENSIONS, LINKS, RENTALS, Dimension
 from spokehouse.operators.frames import union_all
+from spokehouse.operators.joins import every_lane, own_lane
 
 FACT_TABLE = "fact_rental"
 
+# Keys compress so well that tasks sized by shuffled bytes would each hold many millions, so they are sized by rows.
+KEYS_PER_TASK = 1_000_000
+
 
 def star_integrity(star: StoredStar) -> DataFrame:
     """Per table and constraint, the rows checked and how many of them violate it. Empty tables have no rows."""
     facts = star.facts()
-    checks = [_unique(facts, FACT_TABLE, "rental_sk"), _unique(facts, FACT_TABLE, RENTALS.id), _foreign_keys(star)]
-    for dimension in DIMENSIONS.values():
+    size, sizes = facts.count(), {dimension: star.versions(dimension).count() for dimension in DIMENSIONS.values()}
+    checks = [_unique(facts, size, FACT_TABLE, column) for column in ("rental_sk", RENTALS.id)]
+    checks += [_foreign_keys(star, sum(size + sizes[link.dimension] for link in LINKS)), _known_days(star)]
+    for dimension, size in sizes.items():
         versions = star.versions(dimension)
-        checks += [_unique(versions, dimension.name, dimension.surrogate_key), _unbroken_history(versions, dimension)]
+        checks.append(_unique(versions, size, dimension.name, dimension.surrogate_key))
+        checks.append(_unbroken_history(_dealt(versions, size, dimension.id), dimension))
     groups = union_all(checks).groupBy("table_name", "constraint_name")
     return groups.agg(F.sum("checked").alias("rows_checked"), F.sum("violating").alias("violations"))
 
@@ -32,8 +39,13 @@ def _outcome(rows: DataFrame, table: str, constraint: str, checked: str, is_viol
     )
 
 
-def _unique(rows: DataFrame, table: str, column: str) -> DataFrame:
-    counted = rows.groupBy(column).count()
+def _dealt(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    return rows.repartition(size // KEYS_PER_TASK + 2, *keys)
+
+
+def _unique(rows: DataFrame, size: int, table: str, column: str) -> DataFrame:
+    counted = _dealt(rows.where(F.isnotnull(column)), size, column).groupBy(column).count()
+    counted = counted.unionByName(rows.where(F.isnull(column)).selectExpr(column, "1L AS count"))
     return _outcome(counted, table, f"'unique_{column}'", "count", f"count > 1 OR {column} IS NULL")
 
 
@@ -44,21 +56,24 @@ def _unbroken_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
     return _outcome(versions.withColumn("successor", successor), dimension.name, "'unbroken_history'", "1L", is_broken)
 
 
-def _foreign_keys(star: StoredStar) -> DataFrame:
-    """Each filled key of a fact belongs to a version of the very id that the fact names, or to a calendar day."""
-    links = [f"'known_{link.surrogate_key}', {link.surrogate_key}, {link.id}" for link in LINKS]
-    links.append("'known_date_sk', bigint(date_sk), string(NULL)")
-    named = star.facts().selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, key, id)").dropna(subset="key")
-    days = star.calendar().selectExpr("'known_date_sk' AS link", "bigint(date_sk) AS key", "true AS is_version")
-    known = union_all(
-        star.versions(link.dimension).selectExpr(
-            f"'known_{link.surrogate_key}' AS link",
-            f"{link.dimension.surrogate_key} AS key",
-            f"{link.dimension.id} AS id",
-            "true AS is_version",
-        )
-        for link in LINKS
-    )
+def _foreign_keys(star: StoredStar, size: int) -> DataFrame:
+    """Each filled key of a fact belongs to a version of the very id that the fact names. Hot ids are salted."""
+    profile, links, known = star.profile(LINKS), [], []
+    for number, link in enumerate(LINKS):
+        links.append(f"{number}, {link.surrogate_key}, {link.id}, {own_lane(link.id, profile)}")
+        versions = star.versions(link.dimension).withColumnRenamed(link.dimension.id, link.id)
+        identity = [f"{number} AS link", f"{link.dimension.surrogate_key} AS key", f"{link.id} AS id"]
+        known.append(versions.selectExpr(*identity, every_lane(link.id, profile), "true AS is_version"))
+    named = star.facts().selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, key, id, _lane)")
+    place = ["link", "key", "id", "_lane"]
     counts = [F.expr("count_if(is_version IS NULL) AS facts"), F.expr("count(is_version) AS versions")]
-    keys = union_all([named, known, days]).groupBy("link", "key", "id").agg(*counts)
-    return _outcome(keys.where("facts > 0"), FACT_TABLE, "link", "facts", "versions = 0")
+    keys = _dealt(union_all([named.dropna(subset="key"), *known]), size, *place).groupBy(*place).agg(*counts)
+    names = ", ".join(f"'known_{link.surrogate_key}'" for link in LINKS)
+    return _outcome(keys.where("facts > 0"), FACT_TABLE, f"array({names})[link]", "facts", "versions = 0")
+
+
+def _known_days(star: StoredStar) -> DataFrame:
+    """Each filled date key of a fact is a calendar day."""
+    named = star.facts().where("date_sk IS NOT NULL").groupBy("date_sk").count()
+    days = star.calendar().selectExpr("date_sk", "true AS is_day").distinct()
+    return _outcome(named.join(days, "date_sk", "left"), FACT_TABLE, "'known_date_sk'", "count", "is_day IS NULL")

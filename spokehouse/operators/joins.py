@@ -25,8 +25,8 @@ MAX_ID_RANGES = 64
 def join_on_id(rentals: DataFrame, table: DataFrame, key: str, profile: Profile) -> DataFrame:
     """Attach the other columns of ``table``, which holds each ``key`` at most once."""
     others = [column for column in table.columns if column != key]
-    entries = table.selectExpr(f"{key} AS _id", _every_lane(key, profile), *others)
-    is_match = F.expr(f"{key} = _id AND {_own_lane(key, profile)} = _lane")
+    entries = table.selectExpr(f"{key} AS _id", every_lane(key, profile), *others)
+    is_match = F.expr(f"{key} = _id AND {own_lane(key, profile)} = _lane")
     return rentals.join(entries, is_match, "left").drop("_id", "_lane")
 
 
@@ -42,8 +42,8 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
     for number, (key, table) in enumerate(versions.items()):
         own = [column for column in table.columns if column not in (key, "effective_from", "effective_to")]
         version = f"struct(effective_to, {', '.join(own)}) AS _version"
-        place = [f"{number} AS _key", f"{key} AS _id", _every_lane(key, profile), "effective_from AS _time"]
-        questions.append(f"{number}, {key}, {_own_lane(key, profile)}")
+        place = [f"{number} AS _key", f"{key} AS _id", every_lane(key, profile), "effective_from AS _time"]
+        questions.append(f"{number}, {key}, {own_lane(key, profile)}")
         offers.append(table.selectExpr(*place, version))
         attached += own
     stacked = f"stack({len(questions)}, {', '.join(questions)}) AS (_key, _id, _lane)"
@@ -85,9 +85,11 @@ def rows_near(stored: DataFrame, ids: DataFrame) -> DataFrame:
     return stored.where(reduce(or_, ranges, F.col(column).isNull()))
 
 
-def _own_lane(key: str, profile: Profile) -> str:
+def own_lane(key: str, profile: Profile) -> str:
+    """SQL for the lane that a rental takes among those of its id in ``key``."""
     return f"pmod(hash({RENTALS.id}), {profile.lanes_sql(key)})"
 
 
-def _every_lane(key: str, profile: Profile) -> str:
+def every_lane(key: str, profile: Profile) -> str:
+    """SQL that repeats a row for each ``_lane`` of its id in ``key``."""
     return f"explode(sequence(0, {profile.lanes_sql(key)} - 1)) AS _lane"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import schemas
-from spokehouse.analytics import kpis, reports
+from spokehouse.analytics import integrity, kpis, reports
 from spokehouse.analytics.star import ReplayedStar, StoredStar
 from spokehouse.domains import BIKES, CHECKED_LINKS, DIM_BIKE, DOMAINS, LINKS, RENTALS
 from spokehouse.operators import batch as batch_module
@@ -230,3 +230,12 @@ def test_a_repair_joins_wide_facts_once_for_all_their_keys(spark, warehouse, set
     assert wide_exchanges(written[0], capsys) == 2
     starts = [link.version_start for link in LINKS]
     assert values(warehouse.facts.read(), *starts) == [(None, march(6), march(5), march(5))]
+
+
+def test_integrity_checks_get_more_tasks_as_their_keys_grow(spark, warehouse, monkeypatch, plan_of):
+    curate_loads(warehouse, by_domain(spark, [station(), *[rental(f"R{number}") for number in range(50)]]))
+    monkeypatch.setattr(integrity, "KEYS_PER_TASK", 10)
+    checks = integrity.star_integrity(StoredStar(warehouse))
+    tasks = dict(re.findall(r"Exchange hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(checks)))
+    assert [tasks[key] for key in ("rental_sk", "rental_id", "link")] == ["7", "7", "22"]
+    assert values(checks.where("table_name = 'fact_rental'"), "rows_checked", "violations") == [(50, 0)] * 5

@@ -13,14 +13,17 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.domains import RENTALS
-from spokehouse.operators.batch import Profile
+from spokehouse.domains import RENTALS, Link
+from spokehouse.operators.batch import Batch, Profile
 from spokehouse.operators.frames import union_all
 
 # Ids that differ only in this many last characters lie close together in a table that is sorted by them.
 SERIAL_DIGITS = 4
 MAX_ID_RANGES = 64
 
+# About this many ids fill the 10 MB up to which Spark broadcasts by default.
+SMALL_BATCH_ROWS = 250_000
+
 
 def join_on_id(rentals: DataFrame, table: DataFrame, key: str, profile: Profile) -> DataFrame:
     """Attach the other columns of ``table``, which holds each ``key`` at most once."""
@@ -70,6 +73,18 @@ def rows_named_by(stored: DataFrame, ids: DataFrame) -> DataFrame:
     return stored.join(ids.toDF("_named").distinct(), F.expr(f"{column} <=> _named"), "left_semi")
 
 
+def rows_to_look_in(stored: DataFrame, batch: Batch, link: Link | None = None) -> DataFrame:
+    """At least the stored rows with the batch's own ids, or with those that it names in ``link``.
+
+    Picking them out pays for a small batch, or from a dimension much larger than the batch. Otherwise it would only
+    shuffle both sides once more than the join that follows does.
+    """
+    size = batch.profile.rows
+    if size <= SMALL_BATCH_ROWS or (link and stored.count() > 2 * size):
+        return rows_named_by(stored, batch.ids(link))
+    return stored
+
+
 def rows_near(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """At least the stored rows whose id is null or among ``ids``, by a filter that Parquet can skip data on.
 

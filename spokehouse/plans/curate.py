@@ -20,7 +20,7 @@ from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.joins import rows_named_by, rows_near
+from spokehouse.operators.joins import rows_near, rows_to_look_in
 from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions, merge_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
@@ -130,8 +130,8 @@ def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label:
     table, last_inserted = warehouse.facts, None
     versions = {link: warehouse.curated[link.domain].read() for link in batch.links}
     if last_insert := table.last_insert():
-        offers = offers.join(rows_named_by(rows_near(table.read(), batch.ids()), batch.ids()), RENTALS.id, "left_anti")
-        versions = {link: rows_named_by(stored, batch.ids(link)) for link, stored in versions.items()}
+        offers = offers.join(rows_to_look_in(rows_near(table.read(), batch.ids()), batch), RENTALS.id, "left_anti")
+        versions = {link: rows_to_look_in(stored, batch, link) for link, stored in versions.items()}
         last_inserted = table.read(after=last_insert - 1)
     facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile))
     return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)["rows"], 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.domains import CHECKED_LINKS, DOMAINS, RENTALS, Domain, domain_named
 from spokehouse.functions.times import instant
 from spokehouse.operators.batch import Batch
-from spokehouse.operators.joins import rows_named_by, rows_near
+from spokehouse.operators.joins import rows_near, rows_to_look_in
 from spokehouse.operators.ledger import consumed_rows, pending_rows
 from spokehouse.operators.validation import check_references, newer_than_stored, validate
 from spokehouse.plans.audit import FAILED, SUCCESS, BatchLabel, Counts, Step, audited
@@ -88,11 +88,11 @@ def _upsert(warehouse: Warehouse, batch: Batch, run_time: datetime) -> Counts |
     if batch.domain == RENTALS:
         known = {link: warehouse.validated[link.domain].read() for link in CHECKED_LINKS}
         if is_increment:
-            known = {link: rows_named_by(stored, batch.ids(link)) for link, stored in known.items()}
+            known = {link: rows_to_look_in(stored, batch, link) for link, stored in known.items()}
         rows = check_references(rows, known, batch.profile)
     if is_increment:
         stored = rows_near(table.read(), batch.ids()) if batch.domain == RENTALS else table.read()
-        rows = newer_than_stored(rows, rows_named_by(stored, batch.ids()), batch.domain, batch.profile.first_load)
+        rows = newer_than_stored(rows, rows_to_look_in(stored, batch), batch.domain, batch.profile.first_load)
     else:
         rows = rows.withColumn(IS_UPDATE, F.lit(False))
     written = table.upsert(rows, failing="count_if(NOT _dq_passed)")

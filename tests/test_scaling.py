@@ -17,7 +17,7 @@ from spokehouse.operators.dedup import ROWS_PER_TASK, newest_with_deliveries
 from spokehouse.operators.facts import started_on, tie_to_versions
 from spokehouse.operators.joins import join_as_of, join_on_id, rows_near
 from spokehouse.operators.validation import check_references, first_valid_offers, newer_than_stored, validate
-from spokehouse.plans.curate import curate_loads
+from spokehouse.plans.curate import curate_batch, curate_loads
 from spokehouse.plans.maintenance import repair_late_keys
 from spokehouse.sources.extract import Extract
 from tests.builders import bag, batch_of, bike, by_domain, frame, march, rental, station, values
@@ -239,3 +239,14 @@ def test_integrity_checks_get_more_tasks_as_their_keys_grow(spark, warehouse, mo
     tasks = dict(re.findall(r"Exchange hashpartitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(checks)))
     assert [tasks[key] for key in ("rental_sk", "rental_id", "link")] == ["7", "7", "22"]
     assert values(checks.where("table_name = 'fact_rental'"), "rows_checked", "violations") == [(50, 0)] * 5
+
+
+@pytest.mark.parametrize(("size", "is_picked_out"), [(2, True), (500_000, False)])
+def test_only_a_small_batch_picks_out_stored_rows_first(spark, warehouse, monkeypatch, plan_of, size, is_picked_out):
+    curate_loads(warehouse, by_domain(spark, [station(), rental()]))
+    batch = batch_of(spark, [rental("R1", march(3)), rental("R2", march(3))])
+    written = written_frames(warehouse.facts, "append", monkeypatch)
+    curate_batch(warehouse, Batch(RENTALS, batch.rows, LINKS, replace(batch.profile, rows=size)))
+    assert ("LeftSemi" in plan_of(written[0])) == is_picked_out
+    facts = values(warehouse.facts.read(), "rental_id", "_curated_at", "start_station_from")
+    assert facts == [("R1", march(2, 12), march(1)), ("R2", march(3), march(1))]

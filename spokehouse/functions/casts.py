@@ -36,6 +36,12 @@ def _has_shape(text: str, shape: str) -> str:
     return rf"{text} RLIKE r'^ *+(?:{shape}) *+\z'"
 
 
+def piece_sql(text: str, number: int) -> str:
+    """A comma-separated piece, counted from 1 and empty if absent. ``split_part`` compiles a pattern for each row."""
+    padded = f"concat({text}, '{',' * (number - 1)}')"
+    return f"substring_index(substring_index({padded}, ',', {number}), ',', -1)"
+
+
 def number_sql(text: str) -> str:
     """A finite double. Modulo infinity, a finite value is itself and an infinite one is NaN."""
     finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"

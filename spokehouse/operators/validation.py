@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.domains import RENTALS, Domain, Link, Rule
+from spokehouse.functions.casts import piece_sql
 from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch, Profile
 from spokehouse.operators.dedup import (
@@ -27,7 +28,7 @@ from spokehouse.operators.joins import join_on_id
 def typed(raw: DataFrame, domain: Domain, keep: Sequence[str] = ()) -> DataFrame:
     """The domain's fields as typed values, followed by the SQL expressions in ``keep``."""
     if pieces := [field for field in domain.fields if field.piece_of]:
-        raw = raw.selectExpr("*", *[f"split_part({f.piece_of}, ',', {f.piece}) AS {f.name}" for f in pieces])
+        raw = raw.selectExpr("*", *[f"{piece_sql(f.piece_of, f.piece)} AS {f.name}" for f in pieces])
     return raw.selectExpr(*[f"{field.cast.sql(field.name)} AS {field.name}" for field in domain.fields], *keep)
 
 

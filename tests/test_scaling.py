@@ -11,6 +11,7 @@ from spokehouse import schemas
 from spokehouse.analytics import integrity, kpis, reports
 from spokehouse.analytics.star import ReplayedStar, StoredStar
 from spokehouse.domains import BIKES, CHECKED_LINKS, DIM_BIKE, DOMAINS, LINKS, RENTALS
+from spokehouse.functions.casts import piece_sql
 from spokehouse.operators import batch as batch_module
 from spokehouse.operators.batch import Batch, Profile, measure
 from spokehouse.operators.dedup import ROWS_PER_TASK, newest_with_deliveries
@@ -250,3 +251,10 @@ def test_only_a_small_batch_picks_out_stored_rows_first(spark, warehouse, monkey
     assert ("LeftSemi" in plan_of(written[0])) == is_picked_out
     facts = values(warehouse.facts.read(), "rental_id", "_curated_at", "start_station_from")
     assert facts == [("R1", march(2, 12), march(1)), ("R2", march(3), march(1))]
+
+
+def test_positions_are_split_without_a_pattern_into_the_same_pieces(spark, even_star, plan_of):
+    assert "stringsplitsql" not in plan_of(validate(even_star.batches[RENTALS])).lower()
+    texts = frame(spark, "text string", [(text,) for text in (None, "", ",", "1", "1,", ",2", "é, 2", "1,2,3", ",,")])
+    for number in (1, 2, 3):
+        assert all(values(texts, f"{piece_sql('text', number)} <=> split_part(text, ',', {number})"))

@@ -24,6 +24,10 @@ from spokehouse.operators.dedup import (
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import join_on_id
 
+# Unknown ids are broadcast as long as their hash tables take no more than this together.
+MAX_UNKNOWN_BYTES = 128 << 20
+UNKNOWN_BYTES_SQL = "coalesce(sum(octet_length(id) + 64), 0)"
+
 
 def typed(raw: DataFrame, domain: Domain, keep: Sequence[str] = ()) -> DataFrame:
     """The domain's fields as typed values, followed by the SQL expressions in ``keep``."""
@@ -96,11 +100,32 @@ def first_valid_offers(batch: Batch, wanted: Iterable[str] | None = None) -> Dat
     return counted.where("_dq_passed AND _valid_so_far = 1")
 
 
-def check_references(rentals: DataFrame, known: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
+def unknown_ids(batch: Batch, known: Mapping[Link, DataFrame]) -> DataFrame:
+    """Each ``id`` that any row of the batch names in a ``role``, but that is not in that link's validated table."""
+    return union_all(
+        batch.ids(link)
+        .distinct()
+        .join(table, link.dimension.id, "left_anti")
+        .selectExpr(f"'{link.role}' AS role", f"{link.dimension.id} AS id")
+        for link, table in known.items()
+    )
+
+
+def check_references(
+    rentals: DataFrame, known: Mapping[Link, DataFrame], profile: Profile, unknown: DataFrame | None = None
+) -> DataFrame:
     """Add ``_ref_checks_passed``: whether each link's id is in its validated table, passing or not.
 
-    The lookups run on the id columns alone, and only the few rentals that fail them rejoin the wide rows.
+    Given the batch's ``unknown_ids``, few enough to broadcast, the rentals are read once and stay where they are.
+    Otherwise the lookups run on the id columns alone, and only the rentals that fail them rejoin the wide rows.
     """
+    if unknown is not None:
+        marked = rentals
+        for link in known:
+            ids = unknown.where(f"role = '{link.role}'").selectExpr(f"id AS _unknown_{link.role}")
+            marked = marked.join(F.broadcast(ids), F.expr(f"{link.id} = _unknown_{link.role}"), "left")
+        passed = " AND ".join(f"{link.id} IS NOT NULL AND _unknown_{link.role} IS NULL" for link in known)
+        return marked.selectExpr(*rentals.columns, f"{passed} AS _ref_checks_passed")
     looked_up = rentals.select(RENTALS.id, *[link.id for link in known])
     for link, table in known.items():
         ids = table.selectExpr(f"{link.dimension.id} AS {link.id}", f"true AS _known_{link.role}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,14 @@ from spokehouse.functions.times import instant
 from spokehouse.operators.batch import Batch
 from spokehouse.operators.joins import rows_near, rows_to_look_in
 from spokehouse.operators.ledger import consumed_rows, pending_rows
-from spokehouse.operators.validation import check_references, newer_than_stored, validate
+from spokehouse.operators.validation import (
+    MAX_UNKNOWN_BYTES,
+    UNKNOWN_BYTES_SQL,
+    check_references,
+    newer_than_stored,
+    unknown_ids,
+    validate,
+)
 from spokehouse.plans.audit import FAILED, SUCCESS, BatchLabel, Counts, Step, audited
 from spokehouse.plans.order import rentals_last
 from spokehouse.sources.layouts import IS_UPDATE
@@ -85,17 +93,19 @@ def _upsert(warehouse: Warehouse, batch: Batch, run_time: datetime) -> Counts |
         return None
     rows = validate(batch).withColumn("_validated_at", instant(run_time))
     is_increment = table.head() > 0
-    if batch.domain == RENTALS:
-        known = {link: warehouse.validated[link.domain].read() for link in CHECKED_LINKS}
+    with ExitStack() as held:
+        if batch.domain == RENTALS:
+            known = {link: warehouse.validated[link.domain].read() for link in CHECKED_LINKS}
+            if is_increment:
+                known = {link: rows_to_look_in(stored, batch, link) for link, stored in known.items()}
+            unknown, found = held.enter_context(table.set_aside(unknown_ids(batch, known), size=UNKNOWN_BYTES_SQL))
+            rows = check_references(rows, known, batch.profile, unknown if found["size"] <= MAX_UNKNOWN_BYTES else None)
         if is_increment:
-            known = {link: rows_to_look_in(stored, batch, link) for link, stored in known.items()}
-        rows = check_references(rows, known, batch.profile)
-    if is_increment:
-        stored = rows_near(table.read(), batch.ids()) if batch.domain == RENTALS else table.read()
-        rows = newer_than_stored(rows, rows_to_look_in(stored, batch), batch.domain, batch.profile.first_load)
-    else:
-        rows = rows.withColumn(IS_UPDATE, F.lit(False))
-    written = table.upsert(rows, failing="count_if(NOT _dq_passed)")
+            stored = rows_near(table.read(), batch.ids()) if batch.domain == RENTALS else table.read()
+            rows = newer_than_stored(rows, rows_to_look_in(stored, batch), batch.domain, batch.profile.first_load)
+        else:
+            rows = rows.withColumn(IS_UPDATE, F.lit(False))
+        written = table.upsert(rows, failing="count_if(NOT _dq_passed)")
     return Counts(
         rows_processed=size,
         rows_inserted=written["rows"] - written["updated"],

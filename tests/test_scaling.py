@@ -20,8 +20,9 @@ from spokehouse.operators.joins import join_as_of, join_on_id, rows_near
 from spokehouse.operators.validation import check_references, first_valid_offers, newer_than_stored, validate
 from spokehouse.plans.curate import curate_batch, curate_loads
 from spokehouse.plans.maintenance import repair_late_keys
+from spokehouse.plans.validate import validate_all
 from spokehouse.sources.extract import Extract
-from tests.builders import bag, batch_of, bike, by_domain, frame, march, rental, station, values
+from tests.builders import bag, batch_of, bike, by_domain, deliver, frame, march, rental, station, user, values
 from tests.extracts import awkward_tables
 
 
@@ -258,3 +259,18 @@ def test_positions_are_split_without_a_pattern_into_the_same_pieces(spark, even_
     texts = frame(spark, "text string", [(text,) for text in (None, "", ",", "1", "1,", ",2", "é, 2", "1,2,3", ",,")])
     for number in (1, 2, 3):
         assert all(values(texts, f"{piece_sql('text', number)} <=> split_part(text, ',', {number})"))
+
+
+@pytest.mark.parametrize(("room", "exchanges"), [(1000, 1), (0, 2)])
+def test_rentals_are_read_once_if_their_unknown_ids_fit_a_broadcast(warehouse, monkeypatch, capsys, room, exchanges):
+    monkeypatch.setattr("spokehouse.plans.validate.MAX_UNKNOWN_BYTES", room)
+    corrected = [rental("R1", march(1), bike_id="B9"), rental("R1", end_station_id="S9")]
+    orphans = [rental("R2", bike_id="B9"), rental("R3", user_id=None), rental(None, start_station_id="U1")]
+    deliver(warehouse, station(), bike(), user(), user(None), *corrected, *orphans)
+    table = warehouse.validated[RENTALS]
+    written = written_frames(table, "upsert", monkeypatch)
+    validate_all(warehouse, march(3))
+    assert wide_exchanges(written[0], capsys) == exchanges
+    checked = values(table.read(), "rental_id", "_ref_checks_passed")
+    assert checked == [(None, False), ("R1", True), ("R2", False), ("R3", False)]
+    assert table.folder.glob("_staging-*") == []

@@ -52,10 +52,12 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
     stacked = f"stack({len(questions)}, {', '.join(questions)}) AS (_key, _id, _lane)"
     asked = rentals.selectExpr(RENTALS.id, f"{time} AS _time", stacked).where("_id IS NOT NULL")
 
+    # The hash only speeds up the sort. It does not compress, so it is computed after the shuffle.
     lane = "xxhash64(_key, _id, _lane), _key, _id, _lane"
     so_far = f"PARTITION BY {lane} ORDER BY _time, _version IS NULL ROWS UNBOUNDED PRECEDING"
     answers = (
         union_all([*offers, asked])
+        .repartition("_key", "_id", "_lane")
         .selectExpr(RENTALS.id, "_time", f"last(_version, true) OVER ({so_far}) AS _found")
         .where(f"{RENTALS.id} IS NOT NULL AND (_time < _found.effective_to) IS NOT FALSE")
         .groupBy(RENTALS.id)

@@ -274,3 +274,9 @@ def test_rentals_are_read_once_if_their_unknown_ids_fit_a_broadcast(warehouse, m
     checked = values(table.read(), "rental_id", "_ref_checks_passed")
     assert checked == [(None, False), ("R1", True), ("R2", False), ("R3", False)]
     assert table.folder.glob("_staging-*") == []
+
+
+def test_version_lookups_shuffle_no_hash_beside_their_ids(even_star, plan_of):
+    versions = {link: even_star.versions(link.dimension) for link in LINKS}
+    plan = plan_of(tie_to_versions(even_star.facts(*RENTALS.columns), versions, Profile()))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#.*_lane", plan) == ["_key"]

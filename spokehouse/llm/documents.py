@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most this many words of 64 bits, however many ids it stands for.
+SIEVE_WORDS = 1 << 19
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``. Of rows that share one, keep that with the greatest ``content``.
@@ -21,6 +24,25 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     return ranked.groupBy(key).agg(F.max_by("row", "order").alias("row")).select("row.*")
 
 
+def sifted(docs: DataFrame, ids: DataFrame, words: int = SIEVE_WORDS) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among ``ids``, a frame of one column, and the others, which surely are not.
+
+    A hashed bitmap of the ids is broadcast, so only the first part has to be shuffled for an exact join. The fuller
+    the bitmap, the larger that part.
+    """
+
+    def place(key: str) -> tuple[Column, Column]:
+        key = f"xxhash64(bigint(`{key}`))"
+        return F.expr(f"pmod(shiftright({key}, 6), {words})"), F.expr(f"shiftleft(1L, int({key} & 63))")
+
+    word, bits = (name + "_" * max(map(len, docs.columns)) for name in ("word", "bits"))
+    (id_word, id_bit), (own_word, own_bit) = place(*ids.columns), place("doc_id")
+    sieve = ids.groupBy(id_word.alias(word)).agg(F.bit_or(id_bit).alias(bits))
+    marked = docs.join(F.broadcast(sieve), own_word == F.col(word), "left")
+    is_hit = F.coalesce(bits, F.lit(0)).bitwiseAND(own_bit) != 0
+    return marked.where(is_hit).drop(word, bits), marked.where(~is_hit).drop(word, bits)
+
+
 def edited(docs: DataFrame, edits: DataFrame, apply: Callable[[Column, Column], Column]) -> DataFrame:
     """``docs`` in their own columns, with ``apply(text, spans)`` as their text.
 

@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.documents import one_row_per_id
+from spokehouse.llm.documents import one_row_per_id, sifted
 from spokehouse.llm.runtime import Workspace, prepare_workers, stored, temporary_workspace
 from spokehouse.llm.skew import HotKeys
 from spokehouse.llm.words import Words, runs
@@ -88,8 +88,9 @@ def drop_near_duplicates(
     """The document with the smallest id of each component of ``similarity_classes``, in the columns of ``docs``."""
     docs = one_row_per_id(docs)
     classes = _classes(docs, shingle_words, threshold, COUNTERS, LANE_SHINGLES, count_links=False)
-    kept = classes.where("doc_id = component_id")
-    return docs.join(kept, docs["doc_id"] == kept["component_id"], "left_semi")
+    copies = classes.where("doc_id != component_id").selectExpr("doc_id AS copy_id")
+    suspects, others = sifted(docs, copies)
+    return others.union(suspects.join(copies, suspects["doc_id"] == copies["copy_id"], "left_anti"))
 
 
 def _classes(
@@ -203,7 +204,7 @@ class _Tiles:
         first, last = (F.lit(list(roles))[F.col("role")] for roles in zip(*_MEETS.values(), strict=True))
         start, end = F.col("starts")[first], F.col("starts")[last + 1]
         laned = self._in_lanes(members, self._hosts(members)).where(start < end)
-        return self._compared(laned, F.sequence(start, end - 1))
+        return self._compared(members, laned, F.sequence(start, end - 1))
 
     def connecting_links(self, members: DataFrame) -> DataFrame:
         """Enough of ``all_links`` to give the same components.
@@ -216,7 +217,7 @@ class _Tiles:
         if hosts.where(is_crowded).isEmpty():
             return self.all_links(members)
         crowd = self.workspace.store(self._in_lanes(alike, hosts).where(is_crowded))
-        ring = self._compared(crowd, F.expr("array(pmod(lane - 1, lanes), pmod(lane + 1, lanes))"))
+        ring = self._compared(crowd, crowd, F.expr("array(pmod(lane - 1, lanes), pmod(lane + 1, lanes))"))
 
         placed = self.workspace.store(crowd.select("host", "node").join(_components(ring, self.workspace), "node"))
         sizes = placed.groupBy("host", "component").count()
@@ -239,9 +240,10 @@ class _Tiles:
         lane = F.expr("starts[role] + pmod(xxhash64(node), starts[role + 1] - starts[role])")
         return HotKeys(hosts, "host", "guests").join(members, hosts, "host").withColumn("lane", lane)
 
-    def _compared(self, laned: DataFrame, other_lanes: Column) -> DataFrame:
-        """Give members their texts, and verify each in the tiles of its ``lane`` with the ``other_lanes``."""
-        with_texts = laned.join(self.docs.withColumnRenamed("doc_id", "node"), "node")
+    def _compared(self, members: DataFrame, laned: DataFrame, other_lanes: Column) -> DataFrame:
+        """Give ``laned`` members their texts, and verify each in the tiles of its ``lane`` with the ``other_lanes``."""
+        docs, _ = sifted(self.docs, members.select("node"))
+        with_texts = laned.join(docs.withColumnRenamed("doc_id", "node"), "node")
         tiles = with_texts.withColumn("other", F.explode(other_lanes)).selectExpr(
             *("host", "least(lane, other) AS low_lane", "greatest(lane, other) AS high_lane"),
             *("lane", "node", "group", "size", "copies", "prefix", "text"),

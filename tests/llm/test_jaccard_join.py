@@ -4,6 +4,7 @@ from fractions import Fraction
 import pytest
 
 from spokehouse.llm import jaccard_join
+from spokehouse.llm.documents import sifted
 from spokehouse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tests.builders import frame, values
 from tests.llm.corpus import ODD_TEXTS, documents, mutated, prose, words_of
@@ -88,3 +89,13 @@ def test_an_empty_table_has_no_classes_and_a_threshold_of_zero_is_refused(spark)
     assert similarity_classes(documents(spark, {})).collect() == []
     with pytest.raises(ValueError, match="threshold"):
         similarity_classes(documents(spark, {}), threshold=0)
+
+
+@pytest.mark.parametrize(("words", "most_suspects"), [(1 << 19, 105), (1, 1000)])
+def test_sifting_spares_most_documents_the_join_and_never_loses_a_listed_one(spark, words, most_suspects):
+    docs = spark.range(-500, 500).selectExpr("int(id) AS doc_id", "'text' AS text")
+    suspects, others = sifted(docs, spark.range(-500, 500, 10), words)
+    assert suspects.columns == others.columns == docs.columns
+    suspects, others = values(suspects, "doc_id"), values(others, "doc_id")
+    assert set(range(-500, 500, 10)) <= set(suspects) and len(suspects) <= most_suspects
+    assert sorted(suspects + others) == list(range(-500, 500))

@@ -1,6 +1,6 @@
 """Lookups from rentals into the riders, bikes and stations they name, of which a few are named very often.
 
-No side is forced into a broadcast: Spark chooses one where a table is small enough. Otherwise the rows of a hot id
+No table is forced into a broadcast: Spark chooses one where it is small enough. Otherwise the rows of a hot id
 are salted over as many lanes as its size calls for, and its entries in the table are listed under each lane.
 """
 
@@ -66,13 +66,21 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
     return rentals.join(answers, RENTALS.id, "left")
 
 
+def lookup_ids(batch: Batch, link: Link | None = None) -> DataFrame:
+    """The batch's ``ids`` for a semi or anti join. Those of a small batch are broadcast.
+
+    Left to itself, Spark finds out that they are few only after it has shuffled the whole table on the other side.
+    """
+    return F.broadcast(batch.ids(link)) if batch.profile.rows <= SMALL_BATCH_ROWS else batch.ids(link).distinct()
+
+
 def rows_named_by(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """The stored rows whose id is among ``ids``, a frame of that one column. Null is an id like any other.
 
-    Spark broadcasts the ids of a small batch, so a join that follows shuffles no more than the batch touches.
+    With the ``lookup_ids`` of a small batch, a join that follows shuffles no more than the batch touches.
     """
     (column,) = ids.columns
-    return stored.join(ids.toDF("_named").distinct(), F.expr(f"{column} <=> _named"), "left_semi")
+    return stored.join(ids.toDF("_named"), F.expr(f"{column} <=> _named"), "left_semi")
 
 
 def rows_to_look_in(stored: DataFrame, batch: Batch, link: Link | None = None) -> DataFrame:
@@ -83,7 +91,7 @@ def rows_to_look_in(stored: DataFrame, batch: Batch, link: Link | None = None) -
     """
     size = batch.profile.rows
     if size <= SMALL_BATCH_ROWS or (link and stored.count() > 2 * size):
-        return rows_named_by(stored, batch.ids(link))
+        return rows_named_by(stored, lookup_ids(batch, link))
     return stored
 
 

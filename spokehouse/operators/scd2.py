@@ -45,7 +45,6 @@ def merge_versions(current: DataFrame, offers: DataFrame, ids: DataFrame, dimens
     is_stored = f"{dimension.surrogate_key} IS NOT NULL"
     whole_id = f"{timeline(dimension.id, 'effective_from')} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     # Only versions whose id may have an offer are shuffled.
-    ids = ids.distinct()
     concerned, untouched = (current.join(ids, dimension.id, kind) for kind in ("left_semi", "left_anti"))
     stored = with_id_hash(concerned.drop("effective_to", "is_current"), dimension.id)
     candidates = (

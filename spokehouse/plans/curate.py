@@ -20,7 +20,7 @@ from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
 from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.joins import rows_near, rows_to_look_in
+from spokehouse.operators.joins import lookup_ids, rows_near, rows_to_look_in
 from spokehouse.operators.keys import fresh_key
 from spokehouse.operators.scd2 import build_versions, merge_versions
 from spokehouse.operators.validation import first_valid_offers, valid_offers
@@ -116,7 +116,7 @@ def _merge_versions(warehouse: Warehouse, batch: Batch, offers: DataFrame, label
     table, dimension = warehouse.dimensions[batch.domain], DIMENSIONS[batch.domain]
     key, head = dimension.surrogate_key, table.head()
     if merges := [commit for commit in table.live_commits() if commit.kind != APPEND]:
-        versions = merge_versions(table.read().where("is_current"), offers, batch.ids(), dimension)
+        versions = merge_versions(table.read().where("is_current"), offers, lookup_ids(batch), dimension)
         # Every merge inserts, so the last one holds the greatest key.
         new_key = F.coalesce(key, fresh_key(key, table.read(after=merges[-1].number - 1)))
         versions = versions.withColumns({"_is_new": F.isnull(key), key: new_key})

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.domains import Domain
 from spokehouse.operators.frames import union_all
 from spokehouse.session import concurrently
+from spokehouse.sources.folder import Folder
 from spokehouse.sources.scratch import scratch_folder
 from spokehouse.streaming.jobs import UNTIL_CAUGHT_UP, start_ingestion, start_outage_tracking, start_pipeline
 from spokehouse.warehouse import Warehouse
@@ -51,9 +52,15 @@ def backfill_uploads(warehouse: Warehouse, lines: DataFrame, later_than: datetim
 
     A run is dated at the end of its day or, if that is not ``later_than`` what is stored, just after that.
     """
-    archive, run_times = f"{scratch_folder(warehouse.spark)}/landing.parquet", {}
-    for (day,) in sorted(_files(lines).selectExpr("to_date(arrived_at)").distinct().collect()):
-        _files_of(lines, f"to_date(arrived_at) = DATE'{day}'").write.parquet(f"{archive}/{day}")
+    scratch = Folder(warehouse.spark, scratch_folder(warehouse.spark))
+    archive, run_times = f"{scratch.path}/landing.parquet", {}
+    # One pass sorts the lines into days, however many there are. Each day's folder then lands in its turn.
+    days = _files(lines).selectExpr("file_path", "to_date(arrived_at) AS day")
+    lines.join(days, "file_path").write.partitionBy("day").parquet(f"{scratch.path}/waiting")
+    scratch.make("landing.parquet")
+    for waiting in scratch.glob("waiting/day=*"):
+        day = date.fromisoformat(waiting.rpartition("=")[2])
+        scratch.rename(waiting, f"landing.parquet/{day}")
         later_than = run_times[day] = max(datetime.combine(day, time.max, UTC), later_than + timedelta(seconds=1))
         start_pipeline(warehouse, archive, UNTIL_CAUGHT_UP, day, partial(run_times.get, day)).awaitTermination()
     return run_times

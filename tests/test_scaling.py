@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from spokehouse.plans.curate import curate_batch, curate_loads
 from spokehouse.plans.maintenance import repair_late_keys
 from spokehouse.plans.validate import validate_all
 from spokehouse.sources.extract import Extract
+from spokehouse.streaming import backfill
 from tests.builders import bag, batch_of, bike, by_domain, deliver, frame, march, rental, station, user, values
 from tests.extracts import awkward_tables
 
@@ -280,3 +282,37 @@ def test_version_lookups_shuffle_no_hash_beside_their_ids(even_star, plan_of):
     versions = {link: even_star.versions(link.dimension) for link in LINKS}
     plan = plan_of(tie_to_versions(even_star.facts(*RENTALS.columns), versions, Profile()))
     assert re.findall(r"Exchange hashpartitioning\((\w+)#.*_lane", plan) == ["_key"]
+
+
+def test_a_small_batch_picks_out_stored_rows_without_shuffling_them(spark, warehouse, set_conf, monkeypatch, plan_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    curate_loads(warehouse, by_domain(spark, [bike(), bike("B2"), rental()]))
+    versions = written_frames(warehouse.curated[BIKES], "advance", monkeypatch)
+    facts = written_frames(warehouse.facts, "append", monkeypatch)
+    increment = [bike(loaded=march(3), battery_level="5"), rental("R1", march(4)), rental("R2", march(4))]
+    curate_loads(warehouse, by_domain(spark, increment * 2))
+    assert set(re.findall(r"(\w+Join) .*Left(?:Semi|Anti)", plan_of(versions[0]))) == {"BroadcastHashJoin"}
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", plan_of(facts[0]))) == {"BroadcastHashJoin"}
+    stored = values(warehouse.curated[BIKES].read(), "bike_id", "battery_level", "is_current")
+    assert stored == [("B1", 5, True), ("B1", 80, False), ("B2", 80, True)]
+    assert values(warehouse.facts.read(), "rental_id", "bike_from") == [("R1", march(1)), ("R2", march(3))]
+
+
+def test_archived_uploads_are_not_read_again_for_each_day(spark, warehouse, monkeypatch):
+    reads, landed = spark.sparkContext.accumulator(0), {}
+
+    def counted(path):
+        reads.add(1)
+        return path
+
+    def start_pipeline(_warehouse, archive, _cadence, day, _clock):
+        landed[day.day] = values(spark.read.parquet(archive, recursiveFileLookup=True), "line")
+        return Mock()
+
+    monkeypatch.setattr(backfill, "start_pipeline", start_pipeline)
+    rows = [(f"{day}.csv", line, march(day + line - 1), f"{day}.{line}") for day in range(1, 6) for line in (1, 2)]
+    lines = frame(spark, schemas.LANDED_LINES, rows)
+    lines = lines.withColumn("file_path", F.udf(counted).asNondeterministic()("file_path"))
+    backfill.backfill_uploads(warehouse, lines, march(1).astimezone())
+    assert landed == {day: [row[3] for row in rows[: 2 * day]] for day in range(1, 6)}
+    assert reads.value == 2 * len(rows)

@@ -114,6 +114,8 @@ def _is_hot_sql(batch: Batch) -> str | None:
 
 
 def _gathered(rows: DataFrame, batch: Batch, shuffle_key: str) -> DataFrame:
-    rows, tasks = with_id_hash(rows, batch.domain.id), batch.profile.rows // ROWS_PER_TASK
+    """The ``ID_HASH`` does not compress, so unless it is the key it is computed after the shuffle."""
+    id_column, tasks = batch.domain.id, batch.profile.rows // ROWS_PER_TASK
+    rows = with_id_hash(rows, id_column) if shuffle_key == ID_HASH else rows
     is_large = tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, shuffle_key) if is_large else rows.repartition(shuffle_key)
+    return with_id_hash(rows.repartition(tasks, shuffle_key) if is_large else rows.repartition(shuffle_key), id_column)

@@ -60,10 +60,11 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
         .repartition("_key", "_id", "_lane")
         .selectExpr(RENTALS.id, "_time", f"last(_version, true) OVER ({so_far}) AS _found")
         .where(f"{RENTALS.id} IS NOT NULL AND (_time < _found.effective_to) IS NOT FALSE")
-        .groupBy(RENTALS.id)
-        .agg(*[F.expr(f"max(_found.{column}) AS {column}") for column in attached])
+        .select(RENTALS.id, *[f"_found.{column}" for column in attached])
     )
-    return rentals.join(answers, RENTALS.id, "left")
+    # A rental's answers come from different tasks, so there is next to nothing to combine before the shuffle.
+    combined = [F.max(column).alias(column) for column in attached]
+    return rentals.join(answers.repartition(RENTALS.id).groupBy(RENTALS.id).agg(*combined), RENTALS.id, "left")
 
 
 def lookup_ids(batch: Batch, link: Link | None = None) -> DataFrame:

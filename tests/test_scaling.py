@@ -316,3 +316,16 @@ def test_archived_uploads_are_not_read_again_for_each_day(spark, warehouse, monk
     backfill.backfill_uploads(warehouse, lines, march(1).astimezone())
     assert landed == {day: [row[3] for row in rows[: 2 * day]] for day in range(1, 6)}
     assert reads.value == 2 * len(rows)
+
+
+def test_offers_are_shuffled_without_their_sort_hash(even_star, capsys):
+    for rows in (even_star.facts(*RENTALS.columns), even_star.versions(DIM_BIKE)):
+        rows.explain("formatted")
+        (shuffled,) = re.findall(r"\) Exchange\nInput(.*)", capsys.readouterr().out)
+        assert "bike_id" in shuffled and "_id_hash" not in shuffled
+
+
+def test_the_answers_of_version_lookups_are_combined_only_after_their_shuffle(even_star, plan_of):
+    versions = {link: even_star.versions(link.dimension) for link in LINKS}
+    plan = plan_of(tie_to_versions(even_star.facts(*RENTALS.columns), versions, Profile()))
+    assert "partial_max" in plan and not re.search(r"Exchange .*\n.*partial_max", plan)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -11,10 +12,14 @@ from pyspark.sql import functions as F
 from spokehouse.domains import LINKS, RENTALS, Link
 from spokehouse.functions.numeric import money_parts, summed_money_parts
 from spokehouse.functions.times import date_key, date_key_sql, instant_sql
-from spokehouse.operators.batch import Profile
+from spokehouse.operators.batch import SAMPLE_SHARE, Batch, Profile
 from spokehouse.operators.dedup import keep_first
 from spokehouse.operators.frames import union_all
-from spokehouse.operators.joins import join_as_of, join_on_id
+from spokehouse.operators.joins import TASK, join_as_of, join_on_id
+
+# New facts are spread over all cores, as far as that keeps each writing task within these sizes.
+MIN_FACTS_PER_TASK = 20_000
+MAX_FACTS_PER_TASK = 300_000
 
 
 def as_facts(offers: DataFrame) -> DataFrame:
@@ -29,8 +34,36 @@ def as_facts(offers: DataFrame) -> DataFrame:
     )
 
 
-def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile) -> DataFrame:
-    """Add, per link, the key and start of the version that was current at ``_curated_at``; null without one."""
+def dealt_by_month(facts: DataFrame, batch: Batch) -> tuple[DataFrame, int]:
+    """The facts of a batch, each with the ``TASK`` that is to write it, and the number of tasks.
+
+    The months are laid end to end and cut into equal parts, so a large month is split and small ones share a task.
+    Their sizes come from a sample, which only steers the layout. A month that it misses is small and stays whole.
+    """
+    rows, cores = batch.profile.rows, facts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / MAX_FACTS_PER_TASK), min(rows // MIN_FACTS_PER_TASK, cores), 1)
+    starts = batch.rows.select("start_time").sample(fraction=SAMPLE_SHARE, seed=0)
+    starts = starts.selectExpr("try_cast(start_time AS TIMESTAMP) AS start_time")
+    months = starts.selectExpr(f"({date_key_sql('start_time')}) DIV 100 AS month").groupBy("month").count()
+    sizes = {month: size for month, size in months.collect() if month is not None} if tasks > 1 else {}
+    task, parts, total = f"pmod(start_month, {tasks})", [], 0
+    # A map is searched from its start, so the largest months come first.
+    for month in sorted(sizes, key=lambda month: (-sizes[month], month)):
+        parts.append(f"{month}, array({total * tasks}L, {sizes[month] * tasks}L)")
+        total += sizes[month]
+    if parts:
+        part = f"map({', '.join(parts)})[start_month]"
+        task = f"coalesce(({part}[0] + pmod(xxhash64({RENTALS.id}), {part}[1])) DIV {total}, {task})"
+    return facts.selectExpr("*", f"int({task}) AS {TASK}"), tasks
+
+
+def tie_to_versions(
+    facts: DataFrame, versions: Mapping[Link, DataFrame], profile: Profile, tasks: int | None = None
+) -> DataFrame:
+    """Add, per link, the key and start of the version that was current at ``_curated_at``; null without one.
+
+    Facts that are ``dealt_by_month`` to ``tasks`` end up in those.
+    """
     # Versions closed before the batch began cannot match, and Parquet skips their files.
     candidates = {
         link.id: table.where(f"effective_to IS NULL OR effective_to > {instant_sql(profile.first_load)}").selectExpr(
@@ -42,7 +75,7 @@ def tie_to_versions(facts: DataFrame, versions: Mapping[Link, DataFrame], profil
         )
         for link, table in versions.items()
     }
-    return join_as_of(facts, candidates, "_curated_at", profile)
+    return join_as_of(facts, candidates, "_curated_at", profile, tasks)
 
 
 def has_open_key() -> Column:

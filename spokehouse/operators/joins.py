@@ -24,6 +24,9 @@ MAX_ID_RANGES = 64
 # About this many ids fill the 10 MB up to which Spark broadcasts by default.
 SMALL_BATCH_ROWS = 250_000
 
+# The number of the task that a rental is to end up in.
+TASK = "_task"
+
 
 def join_on_id(rentals: DataFrame, table: DataFrame, key: str, profile: Profile) -> DataFrame:
     """Attach the other columns of ``table``, which holds each ``key`` at most once."""
@@ -33,14 +36,18 @@ def join_on_id(rentals: DataFrame, table: DataFrame, key: str, profile: Profile)
     return rentals.join(entries, is_match, "left").drop("_id", "_lane")
 
 
-def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str, profile: Profile) -> DataFrame:
+def join_as_of(
+    rentals: DataFrame, versions: Mapping[str, DataFrame], time: str, profile: Profile, tasks: int | None = None
+) -> DataFrame:
     """For each key of ``versions``, attach the other columns of that with ``effective_from <= time < effective_to``.
 
     Each rental has an id of its own. Only ids and times travel: they are sorted in among the versions, where each
     takes the last one before it, so the work is linear however many versions an id has. The answers for all keys
-    then rejoin the rentals at once.
+    then rejoin the rentals at once. If the rentals are dealt to ``tasks`` of bounded size, they do so in each
+    rental's ``TASK``, so that one shuffle serves both the join and the layout of the result.
     """
     rentals = rentals.where(f"{RENTALS.id} IS NOT NULL")
+    address = [RENTALS.id, TASK] if tasks else [RENTALS.id]
     questions, offers, attached = [], [], []
     for number, (key, table) in enumerate(versions.items()):
         own = [column for column in table.columns if column not in (key, "effective_from", "effective_to")]
@@ -50,7 +57,7 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
         offers.append(table.selectExpr(*place, version))
         attached += own
     stacked = f"stack({len(questions)}, {', '.join(questions)}) AS (_key, _id, _lane)"
-    asked = rentals.selectExpr(RENTALS.id, f"{time} AS _time", stacked).where("_id IS NOT NULL")
+    asked = rentals.selectExpr(*address, f"{time} AS _time", stacked).where("_id IS NOT NULL")
 
     # The hash only speeds up the sort. It does not compress, so it is computed after the shuffle.
     lane = "xxhash64(_key, _id, _lane), _key, _id, _lane"
@@ -58,12 +65,15 @@ def join_as_of(rentals: DataFrame, versions: Mapping[str, DataFrame], time: str,
     answers = (
         union_all([*offers, asked])
         .repartition("_key", "_id", "_lane")
-        .selectExpr(RENTALS.id, "_time", f"last(_version, true) OVER ({so_far}) AS _found")
+        .selectExpr(*address, "_time", f"last(_version, true) OVER ({so_far}) AS _found")
         .where(f"{RENTALS.id} IS NOT NULL AND (_time < _found.effective_to) IS NOT FALSE")
-        .select(RENTALS.id, *[f"_found.{column}" for column in attached])
+        .select(*address, *[f"_found.{column}" for column in attached])
     )
     # A rental's answers come from different tasks, so there is next to nothing to combine before the shuffle.
     combined = [F.max(column).alias(column) for column in attached]
+    if tasks:
+        answers = answers.repartitionById(tasks, TASK).groupBy(*address).agg(*combined)
+        return rentals.repartitionById(tasks, TASK).join(answers.hint("shuffle_hash"), address, "left").drop(TASK)
     return rentals.join(answers.repartition(RENTALS.id).groupBy(RENTALS.id).agg(*combined), RENTALS.id, "left")
 
 

@@ -18,7 +18,7 @@ from spokehouse.domains import DIMENSIONS, DOMAINS, RENTALS, Domain
 from spokehouse.functions.times import instant_sql
 from spokehouse.operators.batch import Batch
 from spokehouse.operators.calendar import build_calendar
-from spokehouse.operators.facts import as_facts, clustered_by_date, tie_to_versions
+from spokehouse.operators.facts import as_facts, dealt_by_month, ordered_by_date, tie_to_versions
 from spokehouse.operators.frames import union_all
 from spokehouse.operators.joins import lookup_ids, rows_near, rows_to_look_in
 from spokehouse.operators.keys import fresh_key
@@ -133,5 +133,6 @@ def _insert_facts(warehouse: Warehouse, batch: Batch, offers: DataFrame, label:
         offers = offers.join(rows_to_look_in(rows_near(table.read(), batch.ids()), batch), RENTALS.id, "left_anti")
         versions = {link: rows_to_look_in(stored, batch, link) for link, stored in versions.items()}
         last_inserted = table.read(after=last_insert - 1)
-    facts = clustered_by_date(tie_to_versions(as_facts(offers), versions, batch.profile))
+    facts, tasks = dealt_by_month(as_facts(offers), batch)
+    facts = ordered_by_date(tie_to_versions(facts, versions, batch.profile, tasks))
     return table.append(facts.withColumn("rental_sk", fresh_key("rental_sk", last_inserted)), label)["rows"], 0

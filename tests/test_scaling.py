@@ -19,7 +19,7 @@ from spokehouse.operators.dedup import ROWS_PER_TASK, newest_with_deliveries
 from spokehouse.operators.facts import started_on, tie_to_versions
 from spokehouse.operators.joins import join_as_of, join_on_id, rows_near
 from spokehouse.operators.validation import check_references, first_valid_offers, newer_than_stored, validate
-from spokehouse.plans.curate import curate_batch, curate_loads
+from spokehouse.plans.curate import curate_batch, curate_loads, curate_validated
 from spokehouse.plans.maintenance import repair_late_keys
 from spokehouse.plans.validate import validate_all
 from spokehouse.sources.extract import Extract
@@ -329,3 +329,30 @@ def test_the_answers_of_version_lookups_are_combined_only_after_their_shuffle(ev
     versions = {link: even_star.versions(link.dimension) for link in LINKS}
     plan = plan_of(tie_to_versions(even_star.facts(*RENTALS.columns), versions, Profile()))
     assert "partial_max" in plan and not re.search(r"Exchange .*\n.*partial_max", plan)
+
+
+def test_validated_rentals_are_shuffled_once_on_their_way_to_the_facts(warehouse, set_conf, monkeypatch, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    deliver(warehouse, station(), rental("R1"), rental("R2", end_station_id="S9", start_time="2025-01-05 08:00:00"))
+    validate_all(warehouse, march(3))
+    written = written_frames(warehouse.facts, "append", monkeypatch)
+    curate_validated(warehouse, march(3))
+    assert wide_exchanges(written[0], capsys) == 1
+    facts = values(warehouse.facts.read(), "rental_id", "start_month", "start_station_from", "end_station_from")
+    assert facts == [("R1", 202503, march(3), march(3)), ("R2", 202501, march(3), None)]
+
+
+def test_a_large_month_is_split_evenly_and_small_ones_stay_whole(spark, warehouse, set_conf, monkeypatch, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("spokehouse.operators.facts.MAX_FACTS_PER_TASK", 2000)
+    start = "if(id < 5, concat(2010 + id, '-01-05 08:00:00'), if(id < 4000, '2025-02-05 08:00:00', start_time))"
+    raw = by_domain(spark, [station(), rental()])
+    varied = {"rental_id": F.expr("concat('R', id)"), "start_time": F.expr(start)}
+    raw[RENTALS] = spark.range(20_000).crossJoin(F.broadcast(raw[RENTALS])).withColumns(varied).drop("id")
+    written = written_frames(warehouse.facts, "append", monkeypatch)
+    curate_loads(warehouse, raw)
+    assert wide_exchanges(written[0], capsys) == 3
+    facts = warehouse.facts.read()
+    assert values(facts, "count(*)", "count(DISTINCT rental_sk)", "count(end_station_sk)") == [(20_000,) * 3]
+    files = values(facts.withColumn("file", F.input_file_name()).groupBy("file").count(), "count")
+    assert max(files) < 3000 and len(files) <= 10 + 7
